@@ -19,12 +19,24 @@ from tallyward.jobs import (
     learning,
     lineage,
     readings,
+    spot_checks,
     streams,
     suites,
     warehouse,
 )
 
-MODULES = (suites, catalog, readings, warehouse, history, lineage, streams, estimates, learning)
+MODULES = (
+    suites,
+    spot_checks,
+    catalog,
+    readings,
+    warehouse,
+    history,
+    lineage,
+    streams,
+    estimates,
+    learning,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

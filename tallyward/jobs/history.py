@@ -109,3 +109,9 @@ def orphaned_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphaned_tasks(
         results, catalog, PERIOD_START, lake.read("definition_changes"), lake.read("check_suite")
     )
+
+
+def silenced_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits that loosened a check or switched it off while it was failing, and who made them."""
+    lake = Lake(spark, data_dir)
+    return audits.silenced_failures(lake.read("check_results"), lake.read("definition_changes"))

@@ -1,5 +1,6 @@
 """The results of the jobs on the result history, stated in DuckDB's SQL."""
 
+from tallyward.jobs.catalog_sql import DEFINITION_FIELD_CHANGES
 from tallyward.jobs.lake_sql import (
     DECIDING_CHANGES,
     KNOWN_CHANGES,
@@ -178,3 +179,14 @@ ORPHANED_TASKS = f"""
     SELECT check_id, problem, since, count(DISTINCT executed_at) AS stray_runs,
         max(executed_at) AS last_run
     FROM standing WHERE problem IS NOT NULL AND executed_at > since GROUP BY ALL"""
+
+SILENCED_FAILURES = f"""
+    WITH commits AS (
+        SELECT check_id, version, arg_max(committed_at, change_id) AS committed_at
+        FROM definition_changes WHERE action = 'INSERT' GROUP BY ALL),
+    edits AS (
+        SELECT * EXCLUDE (loosened)
+        FROM ({DEFINITION_FIELD_CHANGES}) JOIN commits USING (check_id, version) WHERE loosened)
+    SELECT e.*, executed_at AS failed_at
+    FROM edits e ASOF JOIN ({RUNS}) r ON e.check_id = r.check_id AND committed_at >= executed_at
+    WHERE result = 'KO'"""

@@ -43,6 +43,9 @@ READING_KEY = ("reading_id",)
 MEASUREMENT_KEY = ("meter_id", "read_at")
 LANDING_ORDER = ("loaded_at", "landing_id")
 
+# The meter id that senders use when they do not know the real one.
+PLACEHOLDER_METER = 0
+
 TABLES = {
     "check_definitions": DEFINITIONS,
     "previous_definitions": DEFINITIONS,

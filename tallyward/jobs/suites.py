@@ -1,6 +1,7 @@
 """Jobs that run declared checks and record their verdicts."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +106,10 @@ def run_due_checks(
     """
     lake = Lake(spark, data_dir)
     history = _history(spark, store, base=lake.read("check_results"))
-    appended = suite.run_due_checks(lake.read("check_suite"), lake.catalog(), history, as_of)
+    cycle = partial(suite.run_due_checks, lake.read("check_suite"), lake.catalog(), history, as_of)
+    cycle()
+    # A second start, as after a crash, finds the cycle committed and only reads it back.
+    appended = cycle()
     earlier = history.read_before(suite.cycle_name(as_of))
     last_runs = earlier.groupBy("check_id").agg(F.max("executed_at").alias("last_run"))
     return appended.join(last_runs, "check_id", "left").select(

@@ -12,6 +12,7 @@ from tallyward.jobs.lake import (
     LANDING_ORDER,
     MEASUREMENT_KEY,
     PERIOD_END,
+    PLACEHOLDER_METER,
     READING,
     READING_KEY,
     Lake,
@@ -21,6 +22,7 @@ from tallyward.operators import changes, consistency, reconciliation, uniqueness
 from tallyward.operators.definitions import task_name
 from tallyward.plans.results import ResultHistory, write_name
 from tallyward.sources.tables import Table
+from tallyward.sources.workspace import materialize
 
 
 def reconcile_keys(
@@ -90,6 +92,17 @@ def explain_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return slices.withColumnRenamed("total", "readings")
 
 
+def batches_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries to load again: those that last brought a reading which the warehouse lacks."""
+    staged, warehouse = Lake(spark, data_dir).source_and_target()
+    landings = staged.dropna(subset=READING_KEY).select(*READING_KEY, "batch_id", *LANDING_ORDER)
+    last_landed = changes.last_rows(landings, READING_KEY, LANDING_ORDER)
+    batches = reconciliation.missing_by_group(last_landed, warehouse, READING_KEY, ["batch_id"])
+    return batches.where("missing > 0").selectExpr(
+        "batch_id", "total AS readings", "missing", "missing = total AS lost_whole"
+    )
+
+
 def discover_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of up to three id and time columns could be the warehouse's key."""
     columns = ["reading_id", "feed_id", "meter_id", "read_at", "created_at"]
@@ -121,3 +134,38 @@ def capture_reading_changes(
     published = lake.read("warehouse_readings").dropna(subset=READING_KEY).select(*READING.names)
     log = changes.capture_changes(published, lake.latest_readings(), READING_KEY).drop("version")
     return Table(spark, f"{output_folder(spark, store)}/reading_changes").replace(log)
+
+
+def purge_unsourced_readings(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """The warehouse without the readings that were never staged. Rows without an id stay."""
+    staged, warehouse = Lake(spark, data_dir).source_and_target()
+    unmatched = reconciliation.reconcile_keys(staged, warehouse, READING_KEY)
+    folder = output_folder(spark, store)
+    purged_ids = Table(spark, f"{folder}/purged_ids").replace(
+        unmatched.where(F.col("side") == reconciliation.TARGET_ONLY).dropna()
+    )
+    remaining = changes.drop_rows(warehouse, purged_ids, READING_KEY)
+    return Table(spark, f"{folder}/purged_readings").replace(remaining)
+
+
+def sync_meter_register(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, store: str | None = None
+) -> DataFrame:
+    """The meter register after each meter is put on the feed through which it last reported.
+
+    Meters that report without being registered are added, so that their readings are no orphans.
+    """
+    lake, key = Lake(spark, data_dir), ["meter_id"]
+    register = lake.read("meters")
+    reports = lake.read("staged_readings").where(F.col("meter_id") != PLACEHOLDER_METER)
+    reports = reports.select(*key, F.col("feed_id").alias("reported"), *LANDING_ORDER).dropna()
+    moved = (
+        changes.last_rows(reports, key, LANDING_ORDER)
+        .join(register, key, "left")
+        .where("reported IS DISTINCT FROM feed_id")
+        .withColumn("feed_id", F.col("reported"))
+    )
+    synced = changes.upsert_rows(register, materialize(moved), key, as_of=as_of)
+    return Table(spark, f"{output_folder(spark, store)}/meters").replace(synced)

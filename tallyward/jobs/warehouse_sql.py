@@ -145,3 +145,26 @@ READING_CHANGES = f"""
         SELECT *, 'DELETE' AS action FROM (FROM held EXCEPT FROM wanted)
         UNION ALL
         SELECT *, 'INSERT' FROM (FROM wanted EXCEPT FROM held))"""
+
+BATCHES_TO_RELOAD = f"""
+    SELECT batch_id, count(*) AS readings, count(*) FILTER (published IS NULL) AS missing,
+        missing = readings AS lost_whole
+    FROM ({LATEST_READINGS})
+    LEFT JOIN (SELECT DISTINCT reading_id, true AS published FROM warehouse_readings)
+        USING (reading_id)
+    GROUP BY batch_id HAVING missing > 0"""
+
+SOURCED_READINGS = """
+    SELECT * FROM warehouse_readings
+    WHERE reading_id IS NULL OR reading_id IN (SELECT reading_id FROM staged_readings)"""
+
+SYNCED_METERS = f"""
+    WITH reports AS (
+        SELECT meter_id, feed_id AS reported FROM staged_readings
+        WHERE meter_id <> 0 AND feed_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY meter_id ORDER BY loaded_at DESC, landing_id DESC) = 1)
+    SELECT meter_id, serial_no, radio_addr, coalesce(reported, m.feed_id) AS feed_id, site,
+        installed_on,
+        if(reported IS NULL OR reported = m.feed_id, updated_at, {NOW}) AS updated_at
+    FROM meters m FULL JOIN reports USING (meter_id)"""

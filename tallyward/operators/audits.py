@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import all_filled, union_all
 from tallyward.functions.text import stripped
 from tallyward.functions.times import instant
-from tallyward.functions.verdicts import CHECK_TYPES, CONSISTENCY, FRESHNESS, effective_threshold
+from tallyward.functions.verdicts import (
+    CHECK_TYPES,
+    CONSISTENCY,
+    FRESHNESS,
+    KO,
+    effective_threshold,
+)
 from tallyward.operators.changes import (
     change_order,
     deciding_changes,
@@ -104,6 +110,26 @@ def field_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def silenced_failures(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The edits that loosened a check, or switched it off, while its latest run was a ``KO``.
+
+    Such an edit may hide a problem instead of solving it. ``failed_at`` is the time of that run.
+    """
+    commits = changes.where(is_insert()).groupBy("check_id", "version")
+    commit_times = commits.agg(F.max_by("committed_at", "change_id").alias("committed_at"))
+    edits = materialize(
+        field_changes(changes).where("loosened").join(commit_times, ["check_id", "version"])
+    )
+    timeline = union_all([runs(history), edits])
+    position = F.unix_micros(F.coalesce("executed_at", "committed_at"))
+    run = F.when(F.isnotnull("result"), F.struct("executed_at", "result"))
+    return (
+        with_running_max(timeline, DEFINITION_KEY, position, run, "latest")
+        .where(F.col("loosened") & (F.col("latest.result") == KO))
+        .select(*edits.drop("loosened").columns, F.col("latest.executed_at").alias("failed_at"))
+    )
+
+
 def runs_with_definition_version(
     history: DataFrame, baseline: DataFrame, changes: DataFrame
 ) -> DataFrame:

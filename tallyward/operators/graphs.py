@@ -18,12 +18,13 @@ from tallyward.operators.changes import first_rows
 from tallyward.sources.workspace import materialize
 
 
-def _settle(state: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``improve`` until it marks no row as ``changed``."""
-    state = materialize(state)
-    while not state.where("changed").isEmpty():
+def _settle(start: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``improve`` until it marks no row as ``changed``. At the start all rows count as such."""
+    state = start.withColumn("changed", F.lit(True))
+    while True:
         state = materialize(improve(state))
-    return state.drop("changed")
+        if state.where("changed").isEmpty():
+            return state.drop("changed")
 
 
 def _accept(
@@ -64,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     start = arcs.groupBy(F.col("dst").alias("node")).agg(
         F.min(F.least("src", "dst")).alias("component")
     )
-    return _settle(start.selectExpr("*", "node AS former", "true AS changed"), improve).drop("former")
+    return _settle(start.selectExpr("*", "node AS former"), improve).drop("former")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -74,47 +75,72 @@ def strong_components(edges: DataFrame) -> DataFrame:
     two are the same node, it names the component. Edges between nodes that disagree cannot lie on
     a cycle; the search is repeated on the few that remain.
     """
-    found = [edges.selectExpr("src AS node", "src AS component").limit(0)]
-    edges = _between_inner_nodes(edges)
-    while not edges.isEmpty():
+    found = [edges.selectExpr("src AS node", "src AS component").where("false")]
+    while not (edges := _between_cycles(edges)).isEmpty():
         extremes = _least_relatives(edges)
         found.append(extremes.where("above = below").selectExpr("node", "above AS component"))
         undecided = extremes.where("above != below")
         alike = edges.join(undecided.withColumnRenamed("node", "src"), "src").join(
             undecided.withColumnRenamed("node", "dst"), ["dst", "above", "below"], "left_semi"
         )
-        edges = _between_inner_nodes(materialize(alike.select("src", "dst")))
+        edges = materialize(alike.select("src", "dst"))
     members = union_all(found).where("node != component")
     return members.unionByName(members.selectExpr("component AS node", "component").distinct())
 
 
-def _between_inner_nodes(edges: DataFrame) -> DataFrame:
-    """The edges that another edge leads to and another leads on from, as on any cycle."""
-    turned = _reversed(edges)
-    return materialize(
-        edges.join(turned.select("src").distinct(), "src", "left_semi").join(
-            turned.select("dst").distinct(), "dst", "left_semi"
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """The graph and its mirror image, told apart by ``forward``, so that one pass serves both."""
+    ways = F.expr("array(struct(true, src, dst), struct(false, dst AS src, src AS dst))")
+    return edges.select(F.inline(ways).alias("forward", "src", "dst"))
+
+
+def _between_cycles(edges: DataFrame) -> DataFrame:
+    """The edges that have a cycle both above and below them, by raking and compressing.
+
+    An edge that starts where no edge ends is raked away. One that starts at a node with a single
+    parent moves its start up to that parent (Miller and Reif, 1985).
+    """
+    if edges.isEmpty():
+        return edges
+
+    def improve(state: DataFrame) -> DataFrame:
+        left = state.where("src IS NOT NULL")
+        moved = F.when(F.min("src") == F.max("src"), F.min("src")).otherwise(F.col("dst"))
+        starts = left.groupBy("forward", "dst").agg(moved).toDF("forward", "src", "moved")
+        return left.join(starts, ["forward", "src"], "left").selectExpr(
+            "forward", "moved AS src", "dst", "edge", "moved IS NULL AS changed"
         )
-    )
+
+    edge = F.expr("if(forward, struct(src, dst), struct(dst AS src, src AS dst))")
+    kept = _settle(_both_ways(edges).withColumn("edge", edge), improve)
+    return materialize(kept.groupBy("edge").count().where("count = 2").select("edge.*"))
 
 
 def _least_relatives(edges: DataFrame) -> DataFrame:
-    """For each ``node``, the least node that reaches it (``above``) and that it reaches (``below``)."""
-    arcs = edges.withColumn("forward", F.lit(True)).unionByName(
-        _reversed(edges).withColumn("forward", F.lit(False))
-    )
+    """For each ``node``, its least ancestor (``above``) and descendant (``below``), or itself.
+
+    Every node must have a parent and a child. ``far`` is an ancestor whose distance doubles.
+    """
+    arcs = _both_ways(edges)
 
     def improve(state: DataFrame) -> DataFrame:
-        shortcuts = state.selectExpr("forward", "label AS src", "node AS dst").where("src != dst")
-        senders = state.selectExpr("forward", "node AS src", "label")
-        offers = arcs.unionByName(shortcuts).join(senders, ["forward", "src"])
-        offers = offers.selectExpr("forward", "dst AS node", "label")
-        return _accept(state, offers, ["forward", "node"], ["label"])
+        jumps = state.selectExpr("forward", "far AS src", "node AS dst", "true AS jumped")
+        senders = state.selectExpr("forward", "node AS src", "label", "far")
+        heard = union_all([arcs, jumps]).join(senders, ["forward", "src"])
+        offers = union_all(
+            [
+                state.selectExpr("forward", "node", "label", "label AS former"),
+                heard.selectExpr("forward", "dst AS node", "label", "if(jumped, far, NULL) AS far"),
+            ]
+        )
+        return offers.groupBy("forward", "node").agg(
+            F.min("label").alias("label"),
+            F.max("far").alias("far"),
+            (F.min("label") < F.max("former")).alias("changed"),
+        )
 
-    start = (
-        arcs.select("forward", "src", F.explode(F.array("src", "dst")).alias("node"))
-        .groupBy("forward", "node")
-        .agg(F.min(F.least("src", "node")).alias("label"), F.lit(True).alias("changed"))
+    start = arcs.groupBy("forward", F.col("dst").alias("node")).agg(
+        F.min(F.least("src", "dst")).alias("label"), F.min("src").alias("far")
     )
     forward, label = F.col("forward"), F.col("label")
     return (
@@ -141,7 +167,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         return _accept(state, offers, ["node"], [-F.col("hops")])
 
     start = edges.groupBy(F.col("dst").alias("node")).agg(
-        F.min("src").alias("start"), F.lit(1).alias("hops"), F.lit(True).alias("changed")
+        F.min("src").alias("start"), F.lit(1).alias("hops")
     )
     return _settle(start, improve).drop("start")
 
@@ -160,8 +186,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, nearest_only: bool) ->
         offers = extended.selectExpr("dst AS node", "origin", "hops + length AS hops")
         return _accept(state, offers, keys, ["hops", "origin"])
 
-    start = origins.selectExpr("node", "node AS origin", "0 AS hops", "true AS changed")
-    return _settle(improve(start), improve)
+    return _settle(origins.selectExpr("node", "node AS origin", "0 AS hops"), improve)
 
 
 def _bypass_relays(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -191,5 +216,5 @@ def _bypass_relays(edges: DataFrame, origins: DataFrame) -> DataFrame:
             "above.from_relay IS FALSE AS changed",
         )
 
-    settled = _settle(start.withColumn("changed", F.col("from_relay")), improve)
+    settled = _settle(materialize(start), improve)
     return settled.where("NOT from_relay").select("src", "dst", "length")

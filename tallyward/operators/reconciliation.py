@@ -116,6 +116,18 @@ def reconcile_row_values(
     )
 
 
+def missing_by_group(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], groups: Sequence[str]
+) -> DataFrame:
+    """Per group of the source, which has one row per key: its ``total`` and its ``missing`` keys."""
+    arrived = target.select(*keys).distinct().withColumn("_arrived", F.lit(True))
+    return (
+        source.join(arrived, list(keys), "left")
+        .groupBy(*groups)
+        .agg(F.count("*").alias("total"), F.count_if(F.isnull("_arrived")).alias("missing"))
+    )
+
+
 def explain_missing(
     source: DataFrame,
     target: DataFrame,
@@ -129,12 +141,7 @@ def explain_missing(
     ``source`` has one row per key. A slice fixes one or two ``dimensions``. Its ``lift`` is its
     share of missing keys divided by that of the whole source.
     """
-    arrived = target.select(*keys).distinct().withColumn("_arrived", F.lit(True))
-    cells = (
-        source.join(arrived, list(keys), "left")
-        .groupBy(*dimensions)
-        .agg(F.count("*").alias("total"), F.count_if(F.isnull("_arrived")).alias("missing"))
-    )
+    cells = missing_by_group(source, target, keys, dimensions)
     sums = [F.sum(name).alias(name) for name in ("total", "missing")]
     fixed = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
     slicings = [list(names) for width in (1, 2) for names in combinations(dimensions, width)]

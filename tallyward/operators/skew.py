@@ -38,12 +38,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key, however skewed they are.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A first pass over the key
-    columns finds the hot keys. Their rows are not shuffled at all: their lookup rows, of which
-    there are at most ``MAX_HOT_KEYS``, are broadcast to them. All other rows take an ordinary
-    join. The estimate only picks the route; the result is that of a plain join.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Unless the whole lookup is small
+    enough for Spark to broadcast, a first pass over the key columns finds the hot keys. Their rows
+    are not shuffled at all: their lookup rows, of which there are at most ``MAX_HOT_KEYS``, are
+    broadcast to them. All other rows take an ordinary join. The estimate only picks the route; the
+    result is that of a plain join.
     """
     keys = list(keys)
+    if _fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot = (
         frequent_values(rows, fingerprint, error=1 / MAX_HOT_KEYS)
@@ -58,6 +61,11 @@ def lookup_join(
     return rows.where(~is_hot).join(lookup, keys, how).unionByName(in_place)
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says; many tasks share a large count."""
     count = F.col(times)

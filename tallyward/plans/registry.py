@@ -121,16 +121,15 @@ class CheckRegistry:
         self.definitions.replace(_without_removed(definitions, deployment))
         return deployment
 
-    def install(
-        self, definitions: DataFrame, ids: DataFrame, deployment: DataFrame, name: str
-    ) -> None:
-        """Give the distinct ``ids`` the tasks of ``deployment`` or none, and store ``definitions``.
-
-        Definitions that the deployment removes are left out. Each write happens once per ``name``.
-        """
+    def replace_tasks(self, ids: DataFrame, deployment: DataFrame, name: str) -> None:
+        """Give the distinct ``ids`` their tasks from ``deployment``, or none, once per ``name``."""
         untouched = self.tasks.read().join(ids, "check_id", "left_anti")
         self.tasks.replace(untouched.unionByName(tasks_of(deployment)), name)
-        self.definitions.replace(_without_removed(definitions, deployment), name)
+
+    def remove_keyless(self, deployment: DataFrame, name: str) -> None:
+        """Delete the definitions that ``deployment`` removes. If there are none, write nothing."""
+        if not deployment.where(F.col("state") == REMOVED).isEmpty():
+            self.definitions.replace(_without_removed(self.definitions.read(), deployment), name)
 
     def dispatch(self, changes: DataFrame, name: str) -> DataFrame:
         """Let a batch of changes with a ``change_id`` take effect on definitions and tasks.
@@ -144,7 +143,8 @@ class CheckRegistry:
         decided = materialize(deciding_changes(changes, DEFINITION_KEY))
         deployment = materialize(plan_deployment(decided.where(is_insert())))
         after = apply_decisions(before, decided, DEFINITION_KEY)
-        self.install(after, decided.select("check_id"), deployment, name)
+        self.replace_tasks(decided.select("check_id"), deployment, name)
+        self.definitions.replace(_without_removed(after, deployment), name)
 
         counts = (
             known_changes(changes)

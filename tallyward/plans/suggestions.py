@@ -4,6 +4,7 @@ Each table is profiled in one scan that returns one row. The proposals are drawn
 and come as complete definitions, each with the ``evidence`` for it.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -41,6 +42,8 @@ _RHYTHM_HOURS = 28 * 24
 _MIN_ACTIVE_HOURS = 3
 _DAILY = "1440 MINUTE"
 
+type Key = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class _Profile:
@@ -48,18 +51,14 @@ class _Profile:
     schema: StructType
     rows: int
     # The estimated number of distinct values of each candidate key.
-    distinct: dict[tuple[str, ...], int]
+    distinct: dict[Key, int]
     # Per time column, how many whole hours ago its recent values lie; -1 stands for the future.
     ages: dict[str, list[int]]
 
-    def keys(self) -> list[tuple[str, ...]]:
-        """All nearly unique columns, and the best nearly unique pair of the other columns."""
+    def minimal_keys(self) -> list[Key]:
+        """The nearly unique candidates that contain no smaller one."""
         usable = [key for key, count in self.distinct.items() if count > _KEY_SHARE * self.rows]
-        singles = [key for key in usable if len(key) == 1]
-        pairs = [key for key in usable if not any((name,) in singles for name in key)]
-        # Between pairs that are about as good, the one with the finer owner is the likelier key.
-        pairs.sort(key=lambda key: (-round(self.distinct[key] / self.rows, 2), self.distinct[key[:1]]))
-        return singles + pairs[:1]
+        return [key for key in usable if not any(set(other) < set(key) for other in usable)]
 
 
 def suggest_checks(
@@ -78,7 +77,10 @@ def suggest_checks(
     profiles = map_concurrently(spark, lambda item: _profile(*item, as_of), tables.items())
     profiles.sort(key=lambda profile: -profile.rows)
 
-    proposals = [proposal for p in profiles for proposal in _freshness(p) + _uniqueness(p)]
+    tables_with_key = Counter(key for profile in profiles for key in profile.minimal_keys())
+    proposals = []
+    for profile in profiles:
+        proposals += _freshness(profile) + _uniqueness(profile, tables_with_key)
     for source, target in combinations(profiles, 2):
         proposals += _consistency(source, target, schema)
     common = {
@@ -150,7 +152,12 @@ def _freshness(table: _Profile) -> list[dict[str, Any]]:
     ]
 
 
-def _uniqueness(table: _Profile) -> list[dict[str, Any]]:
+def _uniqueness(table: _Profile, tables_with_key: Counter[Key]) -> list[dict[str, Any]]:
+    # A precise time makes almost any pair unique. The intended one is likely to travel with the
+    # data into other tables, and to name the finest owner.
+    singles = [key for key in table.minimal_keys() if len(key) == 1]
+    pairs = [key for key in table.minimal_keys() if len(key) == 2]
+    pairs.sort(key=lambda key: (tables_with_key[key], table.distinct[key[:1]], table.distinct[key]))
     return [
         _proposal(
             UNIQUENESS,
@@ -160,14 +167,14 @@ def _uniqueness(table: _Profile) -> list[dict[str, Any]]:
             schedule=_DAILY,
             evidence=f"About {min(table.distinct[key], table.rows)} values in {table.rows} rows.",
         )
-        for key in table.keys()
+        for key in singles + pairs[-1:]
     ]
 
 
 def _consistency(source: _Profile, target: _Profile, schema: str) -> list[dict[str, Any]]:
     source_types = {field.name: field.dataType for field in source.schema}
     shared = StructType([f for f in target.schema if source_types.get(f.name) == f.dataType])
-    keys = [key for key in source.keys() if key in target.keys()]
+    keys = [key for key in source.minimal_keys() if key in target.minimal_keys()]
     if not keys or 2 * len(shared) <= len(target.schema):
         return []
     totals = [f"sum({name}) AS {name}" for name in _columns_of(shared, DecimalType)]

@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from tallyward.sources.folder import FILES_PER_BATCH, list_paths, stream_files
 
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _FOLDER = re.compile(rf"(\d+)-(append|replace)-({_NAME.pattern})-[0-9a-f]{{8}}")
 
@@ -124,12 +125,14 @@ class Table:
             raise ValueError(f"A write is named with letters, digits, '_', '.' and '-': {name!r}")
         if self.schema is None:
             self.schema = rows.schema
-        if not self.has(name):
-            folder = f"{self.version() + 1:010d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
-            writer = rows.select(*self.schema.names).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{folder}")
-        return self.read_commit(name)
+        commits = self.commits()
+        commit = next((commit for commit in commits if commit.name == name), None)
+        if commit is None:
+            version = commits[-1].version + 1 if commits else 1
+            path = f"{self.path}/{version:010d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
+            rows.select(*self.schema.names).write.option(_WRITE_MARKER, "true").parquet(path)
+            commit = Commit(version, kind == "replace", name, path)
+        return self._scan([commit])
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if commits:
@@ -146,8 +149,12 @@ def within_range(stored: DataFrame, arriving: DataFrame, name: str) -> DataFrame
     Nulls are kept if ``arriving`` has any. The bounds are fetched first so that they reach the scan:
     where the column grows with time, as ids and timestamps do, most stored files are skipped.
     """
-    least, greatest, nulls = arriving.agg(
-        F.min(name), F.max(name), F.count_if(F.isnull(name))
-    ).first()
-    in_range = F.col(name).between(F.lit(least), F.lit(greatest))
+    if not stored.inputFiles():
+        return stored
+    # Python would receive a time in its local zone, where one hour a year is ambiguous.
+    is_time = arriving.schema[name].dataType == TimestampType()
+    value = F.unix_micros(name) if is_time else F.col(name)
+    *bounds, nulls = arriving.agg(F.min(value), F.max(value), F.count_if(value.isNull())).first()
+    least, greatest = (F.timestamp_micros(F.lit(b)) if is_time else F.lit(b) for b in bounds)
+    in_range = F.col(name).between(least, greatest)
     return stored.where(in_range | F.isnull(name) if nulls else in_range)

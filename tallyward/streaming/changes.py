@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.columns import union_all
 from tallyward.operators.changes import apply_decisions, deciding_changes
-from tallyward.operators.definitions import plan_deployment
+from tallyward.operators.definitions import REMOVED, plan_deployment
 from tallyward.operators.skew import lookup_join
-from tallyward.plans.registry import CheckRegistry, publish_changes
+from tallyward.plans.registry import DROPPED, CheckRegistry, publish_changes
 from tallyward.schemas import DEFINITION_KEY, STRING, schema_of
 from tallyward.sources.folder import FILES_PER_BATCH
 from tallyward.sources.workspace import materialize
@@ -54,7 +55,7 @@ class Dispatcher(StreamConsumer):
         self.states = KeyedTable(self.spark, f"{path}/states", states, DEFINITION_KEY)
 
     def dispatch_pending(self) -> DataFrame:
-        """Log and dispatch all edits so far. Returns what last became of each deployed definition."""
+        """Log and dispatch all edits so far. Returns what last became of each id."""
         publish_changes(self._registry.definitions, self._registry.changes, DEFINITION_KEY)
         return self.catch_up().states.read()
 
@@ -63,5 +64,9 @@ class Dispatcher(StreamConsumer):
         definitions = self._registry.definitions.read_before(name)
         changed = lookup_join(definitions, ids, DEFINITION_KEY, "left_semi")
         deployment = materialize(plan_deployment(changed))
-        self.states.upsert(deployment, name)
-        self._registry.install(definitions, ids, deployment, name)
+        # Removing a keyless definition comes back as a change, which must not hide the reason.
+        removed = self.states.read(before=name).where(F.col("state") == REMOVED)
+        dropped = ids.join(union_all([deployment, removed]), "check_id", "left_anti")
+        self.states.upsert(union_all([deployment, dropped.withColumn("state", F.lit(DROPPED))]), name)
+        self._registry.replace_tasks(ids, deployment, name)
+        self._registry.remove_keyless(deployment, name)

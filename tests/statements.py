@@ -11,6 +11,8 @@ from tallyward.jobs import (
     lineage_sql,
     readings,
     readings_sql,
+    spot_checks,
+    spot_checks_sql,
     streams,
     streams_sql,
     suites,
@@ -21,6 +23,9 @@ from tallyward.jobs import (
 
 STATEMENTS = {
     suites.run_shared_table_suite: suites_sql.SHARED_TABLE_VERDICTS,
+    spot_checks.check_freshness: spot_checks_sql.TABLE_FRESHNESS,
+    spot_checks.check_uniqueness: spot_checks_sql.KEY_UNIQUENESS,
+    spot_checks.check_consistency: spot_checks_sql.LOAD_CONSISTENCY,
     catalog.load_definitions: catalog_sql.LOADED_DEFINITIONS,
     catalog.validate_definitions: catalog_sql.VALIDATED_DEFINITIONS,
     catalog.deploy_checks: catalog_sql.DEPLOYED_CHECKS,
@@ -55,6 +60,9 @@ STATEMENTS = {
     warehouse.discover_candidate_keys: warehouse_sql.CANDIDATE_KEYS,
     warehouse.merge_readings: warehouse_sql.MERGED_READINGS,
     warehouse.capture_reading_changes: warehouse_sql.READING_CHANGES,
+    warehouse.batches_to_reload: warehouse_sql.BATCHES_TO_RELOAD,
+    warehouse.purge_unsourced_readings: warehouse_sql.SOURCED_READINGS,
+    warehouse.sync_meter_register: warehouse_sql.SYNCED_METERS,
     history.append_results: history_sql.TYPED_RESULTS,
     history.compact_result_history: history_sql.COMPACTED_RESULTS,
     history.due_checks: history_sql.DUE_CHECKS,
@@ -68,6 +76,7 @@ STATEMENTS = {
     history.threshold_what_if: history_sql.THRESHOLD_WHAT_IF,
     history.results_with_definition_version: history_sql.RUNS_WITH_DEFINITION_VERSION,
     history.orphaned_tasks: history_sql.ORPHANED_TASKS,
+    history.silenced_failures: history_sql.SILENCED_FAILURES,
     lineage.downstream_impact: lineage_sql.DOWNSTREAM_IMPACT,
     lineage.failure_root_causes: lineage_sql.FAILURE_ROOT_CAUSES,
     lineage.check_run_order: lineage_sql.CHECK_RUN_ORDER,

@@ -1,18 +1,23 @@
 """Helpers for building small frames and for comparing results regardless of row order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyward.plans.declared import frame_of
+from tallyward.schemas import DEFINITIONS
+from tallyward.sources.tables import Table
 
 NOW = datetime(2024, 1, 31)
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def minutes_ago(minutes: float) -> datetime:
@@ -26,6 +31,56 @@ def frame(spark: SparkSession, schema: str | StructType, rows: Iterable) -> Data
     return frame_of(spark, records, schema)
 
 
+def definition(check_id: str, check_type: str = "UNIQUENESS", **settings) -> dict:
+    """A valid definition of the given type, unless ``settings`` spoil it."""
+    return {
+        "check_id": check_id,
+        "check_name": f"Check {check_id}",
+        "check_type": check_type,
+        "target_schema": "lake",
+        "target_table": "things",
+        "columns_key": "id",
+        "schedule": "15 MINUTE",
+        "reference_value": 60,
+        "consistency_source_query": "select 1 as n",
+        "consistency_target_query": "select 1 as n",
+        **settings,
+    }
+
+
+def definitions(spark: SparkSession, *rows: dict) -> DataFrame:
+    return frame(spark, DEFINITIONS, rows)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def crash_after(writes: int) -> Iterator[None]:
+    """Expect the block to be stopped, by a made-up failure, right after that many table writes."""
+    write, done = Table._write, []
+
+    def write_then_fail(table, *arguments):
+        done.append(write(table, *arguments))
+        if len(done) >= writes:
+            raise RuntimeError("simulated crash")
+        return done[-1]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Table, "_write", write_then_fail)
+        yield
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

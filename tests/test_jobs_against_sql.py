@@ -1,12 +1,63 @@
-"""Every job that has a statement in SQL returns what DuckDB computes from it."""
+"""Every job that has a statement in SQL returns what DuckDB computes from it.
+
+Small jobs spend their time waiting, so those of a class run side by side and each test waits for
+its own.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
+from tallyward.operators import skew, thresholds
+from tests.odd_lake import build_odd_lake
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCAST, assert_matches_sql, plan_of, settings
+
+each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+@contextmanager
+def _compare_selected(request, spark, lake: str) -> Iterator[dict]:
+    def compare(job) -> None:
+        result = job(spark, lake)
+        plan = plan_of(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_matches_sql(result, lake, STATEMENTS[job])
+
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestSampleLake:
+    @pytest.fixture(scope="class")
+    def comparisons(self, request, spark, data_root):
+        with _compare_selected(request, spark, str(data_root / "sf0.01")) as pending:
+            yield pending
+
+    @each_job
+    def test_job(self, comparisons, job):
+        comparisons[job].result()
+
+
+class TestOddLake:
+    """Spoiled tables, the routes that only large tables take, and a session far from UTC."""
 
+    @pytest.fixture(scope="class")
+    def comparisons(self, request, spark, data_root, tmp_path_factory):
+        lake = build_odd_lake(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
+        unusual = {**NO_BROADCAST, "spark.sql.session.timeZone": "Asia/Kathmandu"}
+        with pytest.MonkeyPatch.context() as patch, settings(spark, unusual):
+            patch.setattr(skew, "HOT_KEY_ROWS", 8)
+            patch.setattr(thresholds, "SHORT_SERIES", 12)
+            with _compare_selected(request, spark, lake) as pending:
+                yield pending
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_on_the_sample_lake(spark, data_root, job):
-    lake = str(data_root / "sf0.01")
-    assert_matches_sql(job(spark, lake), lake, STATEMENTS[job])
+    @each_job
+    def test_job(self, comparisons, job):
+        comparisons[job].result()
