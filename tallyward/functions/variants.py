@@ -14,11 +14,11 @@ _ISO_LOCAL_TIME = _ISO_DATE + r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
-def parse_json(text: ColumnOrName) -> Column:
-    """JSON text as a variant, or null if it is not valid JSON."""
+def parse_json(text: ColumnOrName, path: str = "$", as_type: str = "variant") -> Column:
+    """The value at ``path`` in JSON text; null if the text is invalid or the value is absent."""
     # Spark's parser ignores whatever follows the first value. Inside an envelope it is an error.
     enveloped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(enveloped, "$[0].value", "variant")
+    return F.try_variant_get(enveloped, "$[0].value" + path.removeprefix("$"), as_type)
 
 
 def variant_object(**values: ColumnOrName) -> Column:
@@ -33,11 +33,6 @@ def member(value: ColumnOrName, name: str) -> Column:
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
-def members(value: ColumnOrName) -> Column:
-    """An object as a map from member name to variant; null for any other kind."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
-
-
 def is_object(value: ColumnOrName) -> Column:
     """True for an object, false for any other kind and for null."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()

@@ -22,6 +22,8 @@ from tallyward.operators.history import RUN_KEY
 from tallyward.operators.sequences import with_previous
 from tallyward.schemas import DEFINITION_KEY, VARIANT
 
+_MEMBERS = "map<string, variant>"
+
 
 def parsed_details(history: DataFrame) -> Column:
     """``details`` as a variant. Text that is not JSON is kept as a variant string."""
@@ -30,28 +32,29 @@ def parsed_details(history: DataFrame) -> Column:
     return F.coalesce(variants.parse_json("details"), F.col("details").cast("variant"))
 
 
-def typed_measures(history: DataFrame) -> DataFrame:
-    """Replace ``details`` by the measures of all check types, each null where it does not apply."""
+def _detail(history: DataFrame, path: str, as_type: str = "variant") -> Column:
+    is_variant = history.schema["details"].dataType == VARIANT
+    return (F.try_variant_get if is_variant else variants.parse_json)("details", path, as_type)
 
-    def detail(name: str) -> Column:
-        return variants.member("details", name)
 
-    metrics = F.filter(F.map_values(variants.members("details")), variants.is_object)
+def typed_measures(history: DataFrame) -> DataFrame:
+    """Replace ``details`` by the measures of all check types, each null where it does not apply."""
+    parsed = history.withColumn("details", parsed_details(history))
+    metrics = F.filter(F.map_values(_detail(parsed, "$", _MEMBERS)), variants.is_object)
     measures = {
-        "max_date": variants.as_time(detail("MAX_DATE")),
-        "sla_minutes": variants.as_whole_number(detail("SLA_MINUTES")),
-        "total_rows": variants.as_whole_number(detail("TOTAL_ROWS")),
-        "duplicated_keys": variants.as_whole_number(detail("NUM_DUPLICADOS")),
-        "key_text": variants.as_text(detail("CLAVES")),
+        "max_date": variants.as_time(_detail(parsed, "$.MAX_DATE")),
+        "sla_minutes": variants.as_whole_number(_detail(parsed, "$.SLA_MINUTES")),
+        "total_rows": variants.as_whole_number(_detail(parsed, "$.TOTAL_ROWS")),
+        "duplicated_keys": variants.as_whole_number(_detail(parsed, "$.NUM_DUPLICADOS")),
+        "key_text": variants.as_text(_detail(parsed, "$.CLAVES")),
         "metric_count": F.array_size(metrics),
     }
-    parsed = history.withColumn("details", parsed_details(history))
     return parsed.withColumns(measures).drop("details")
 
 
 def row_counts(history: DataFrame) -> DataFrame:
     """The greatest ``total_rows`` that each check recorded at each time."""
-    total_rows = variants.as_whole_number(variants.member(parsed_details(history), "TOTAL_ROWS"))
+    total_rows = variants.as_whole_number(_detail(history, "$.TOTAL_ROWS"))
     return (
         history.where(all_filled(RUN_KEY))
         .groupBy(*RUN_KEY)
@@ -79,7 +82,7 @@ def row_count_jumps(history: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 
 def _metric_rows(history: DataFrame) -> DataFrame:
     """One row per member of a consistency verdict; ``rel_diff`` is null unless it is a metric."""
-    entries = F.explode(variants.members(parsed_details(history))).alias("metric", "entry")
+    entries = F.explode(_detail(history, "$", _MEMBERS)).alias("metric", "entry")
     return (
         history.where(all_filled(RUN_KEY) & (F.col("check_type") == CONSISTENCY))
         .select(*RUN_KEY, "result", entries)

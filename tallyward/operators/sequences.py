@@ -86,4 +86,7 @@ def with_running_max(
 
 
 def _sliced(rows: DataFrame, position: Column, slice_size: int) -> DataFrame:
-    return rows.withColumns({"_position": position, "_slice": floor_div(position, slice_size)})
+    # A slice that cannot be null gives a join no filter to add to one of its sides. Both sides then
+    # read the same shuffle instead of computing their input twice.
+    number = F.coalesce(floor_div(position, slice_size), F.lit(0))
+    return rows.withColumns({"_position": position, "_slice": number})

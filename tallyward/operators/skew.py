@@ -38,15 +38,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key, however skewed they are.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Unless the whole lookup is small
-    enough for Spark to broadcast, a first pass over the key columns finds the hot keys. Their rows
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Unless one side is so small that
+    Spark broadcasts it anyway, a first pass over the key columns finds the hot keys. Their rows
     are not shuffled at all: their lookup rows, of which there are at most ``MAX_HOT_KEYS``, are
     broadcast to them. All other rows take an ordinary join. The estimate only picks the route; the
     result is that of a plain join.
     """
     keys = list(keys)
-    if _fits_broadcast(lookup):
-        return rows.join(lookup, keys, how)
+    plain = rows.join(lookup, keys, how)
+    if _is_broadcast_join(plain):
+        return plain
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot = (
         frequent_values(rows, fingerprint, error=1 / MAX_HOT_KEYS)
@@ -55,15 +56,18 @@ def lookup_join(
         .take(MAX_HOT_KEYS)
     )
     if not hot:
-        return rows.join(lookup, keys, how)
+        return plain
     is_hot = fingerprint.isin([key.value for key in hot])
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return rows.where(~is_hot).join(lookup, keys, how).unionByName(in_place)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _is_broadcast_join(joined: DataFrame) -> bool:
+    """Whether Spark, by its own size check, plans the topmost join without a shuffle."""
+    step = joined._jdf.queryExecution().sparkPlan()
+    while step.children().size() == 1:
+        step = step.children().head()
+    return step.nodeName() == "BroadcastHashJoin"
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
