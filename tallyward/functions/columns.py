@@ -30,6 +30,11 @@ def all_filled(names: Iterable[str]) -> Column:
     return reduce(operator.and_, map(F.isnotnull, names))
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator's output, which the optimizer does not copy into later filters."""
+    return F.explode(F.array(value))
+
+
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """The columns of ``rows`` that are not among ``names``, in table order."""
     excluded = set(names)

@@ -68,8 +68,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         Lake(spark, data_dir).read("staged_readings"),
         MEASUREMENT_KEY,
         where="status != 'ESTIMATED'",
-        # Inside a struct, null counts as a value.
-        kwh_values=F.count_distinct(F.struct("kwh")),
+        kwh_values=F.count_distinct("kwh") + F.max(F.isnull("kwh")).cast("long"),
     )
 
 

@@ -18,8 +18,9 @@ from tallyward.jobs.lake import (
     Lake,
     output_folder,
 )
-from tallyward.operators import changes, consistency, reconciliation, uniqueness
+from tallyward.operators import candidate_keys, changes, consistency, reconciliation
 from tallyward.operators.definitions import task_name
+from tallyward.operators.skew import HotKeys
 from tallyward.plans.results import ResultHistory, write_name
 from tallyward.sources.tables import Table
 from tallyward.sources.workspace import materialize
@@ -107,7 +108,7 @@ def discover_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of up to three id and time columns could be the warehouse's key."""
     columns = ["reading_id", "feed_id", "meter_id", "read_at", "created_at"]
     warehouse = Lake(spark, data_dir).read("warehouse_readings")
-    return uniqueness.discover_candidate_keys(warehouse, columns)
+    return candidate_keys.discover_candidate_keys(warehouse, columns)
 
 
 def merge_readings(
@@ -132,8 +133,11 @@ def capture_reading_changes(
     """The change log that would bring the warehouse in line with the latest staged readings."""
     lake = Lake(spark, data_dir)
     published = lake.read("warehouse_readings").dropna(subset=READING_KEY).select(*READING.names)
-    log = changes.capture_changes(published, lake.latest_readings(), READING_KEY).drop("version")
-    return Table(spark, f"{output_folder(spark, store)}/reading_changes").replace(log)
+    log = changes.capture_changes(
+        published, lake.latest_readings(), READING_KEY, skew=HotKeys(published, READING_KEY)
+    )
+    reading_changes = Table(spark, f"{output_folder(spark, store)}/reading_changes")
+    return reading_changes.replace(log.drop("version"))
 
 
 def purge_unsourced_readings(

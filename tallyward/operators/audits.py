@@ -14,6 +14,8 @@ from tallyward.functions.verdicts import (
     FRESHNESS,
     KO,
     effective_threshold,
+    severity,
+    verdict_of,
 )
 from tallyward.operators.changes import (
     change_order,
@@ -23,8 +25,8 @@ from tallyward.operators.changes import (
     updates,
 )
 from tallyward.operators.definitions import is_active, working_checks
-from tallyward.operators.history import runs
-from tallyward.operators.sequences import with_running_max
+from tallyward.operators.history import verdict_rows
+from tallyward.operators.sequences import as_of_join
 from tallyward.operators.skew import lookup_join
 from tallyward.operators.uniqueness import duplicate_keys
 from tallyward.schemas import DEFINITION_KEY, SETTING_COLUMNS
@@ -120,14 +122,19 @@ def silenced_failures(history: DataFrame, changes: DataFrame) -> DataFrame:
     edits = materialize(
         field_changes(changes).where("loosened").join(commit_times, ["check_id", "version"])
     )
-    timeline = union_all([runs(history), edits])
-    position = F.unix_micros(F.coalesce("executed_at", "committed_at"))
-    run = F.when(F.isnotnull("result"), F.struct("executed_at", "result"))
-    return (
-        with_running_max(timeline, DEFINITION_KEY, position, run, "latest")
-        .where(F.col("loosened") & (F.col("latest.result") == KO))
-        .select(*edits.drop("loosened").columns, F.col("latest.executed_at").alias("failed_at"))
+    moments = edits.selectExpr("check_id", "unix_micros(committed_at) AS at", "committed_at AS point")
+    verdicts = verdict_rows(history).select(
+        "check_id",
+        F.unix_micros("executed_at").alias("at"),
+        F.struct("executed_at", severity("result").alias("severity")).alias("event"),
+    )
+    while_failing = (
+        as_of_join(moments, verdicts, DEFINITION_KEY)
+        .where(verdict_of("event.severity") == KO)
+        .selectExpr("check_id", "point AS committed_at", "event.executed_at AS failed_at")
     )
+    silenced = lookup_join(edits, while_failing, ["check_id", "committed_at"])
+    return silenced.select(*edits.drop("loosened").columns, "failed_at")
 
 
 def runs_with_definition_version(
@@ -136,39 +143,31 @@ def runs_with_definition_version(
     """Each run with the change of its definition that was in force when it ran.
 
     ``definition_state`` is ``CHANGED`` or ``DELETED`` after a change. Before any it is ``BASELINE``
-    or, for an id that the baseline lacks, ``UNKNOWN``. Runs and changes are merged into one
-    timeline per check, so no run is ever paired with all changes of its check.
+    or, for an id that the baseline lacks, ``UNKNOWN``.
     """
-    state = F.when(is_insert(), "CHANGED").otherwise("DELETED").alias("definition_state")
-    timeline = union_all(
+    verdicts = verdict_rows(history).select(
+        "check_id", F.unix_micros("executed_at").alias("at"), severity("result").alias("point")
+    )
+    # The baseline counts as a change without a version, which sorts before any other.
+    steps = union_all(
         [
-            runs(history).withColumn("at", F.unix_micros("executed_at")),
-            known_changes(changes)
-            .groupBy("check_id", F.unix_micros("committed_at").alias("at"))
-            .agg(F.max(F.struct(*change_order(changes), state)).alias("change"))
-            .select("check_id", "at", "change.*"),
-            baseline.select("check_id")
-            .dropna()
-            .distinct()
-            .withColumns({"at": F.lit(_DAWN), "definition_state": F.lit("BASELINE")}),
+            known_changes(changes).withColumn("at", F.unix_micros("committed_at")),
+            baseline.select("check_id", F.lit(_DAWN).alias("at")),
         ]
+    ).select("check_id", "at", F.struct(*change_order(changes)).alias("event"))
+    state = (
+        F.when(F.isnull("event"), "UNKNOWN")
+        .when(F.isnull("event.version"), "BASELINE")
+        .when(F.col("event.is_insert"), "CHANGED")
+        .otherwise("DELETED")
     )
-    # The baseline's null version sorts before that of any change.
-    standing = F.when(
-        F.isnotnull("definition_state"),
-        F.struct("version", "is_insert", "change_id", "definition_state"),
-    )
-    return (
-        with_running_max(timeline, DEFINITION_KEY, F.col("at"), standing, "in_force")
-        .where(F.isnotnull("result"))
-        .select(
-            "check_id",
-            "executed_at",
-            "result",
-            F.coalesce("in_force.definition_state", F.lit("UNKNOWN")).alias("definition_state"),
-            "in_force.version",
-            "in_force.change_id",
-        )
+    return as_of_join(verdicts, steps, DEFINITION_KEY).select(
+        "check_id",
+        F.timestamp_micros("at").alias("executed_at"),
+        verdict_of("point").alias("result"),
+        state.alias("definition_state"),
+        "event.version",
+        "event.change_id",
     )
 
 

@@ -18,6 +18,7 @@ from tallyward.functions.verdicts import (
 from tallyward.operators.consistency import METRICS, consistency_result, with_comparison
 from tallyward.operators.definitions import task_name
 from tallyward.operators.freshness import freshness_details, freshness_result
+from tallyward.operators.skew import HotKeys
 from tallyward.operators.uniqueness import key_counts, uniqueness_details, uniqueness_result
 
 
@@ -34,28 +35,35 @@ class BatchRules:
     threshold: float = DEFAULT_THRESHOLD
 
 
-def judge_batches(rows: DataFrame, manifests: DataFrame, rules: BatchRules) -> DataFrame:
+def _measure_batches(rows: DataFrame, rules: BatchRules, skew: HotKeys) -> DataFrame:
+    def measure(records: DataFrame) -> DataFrame:
+        per_key = key_counts(
+            records.distinct(),
+            [rules.batch_id, rules.key],
+            max_date=F.max(rules.event_time),
+            landed_at=F.max(rules.load_time),
+        )
+        return per_key.groupBy(rules.batch_id).agg(
+            F.sum("row_count").alias("total_rows"),
+            F.count_if(F.col("row_count") > 1).alias("duplicated_keys"),
+            F.max("max_date").alias("max_date"),
+            F.max("landed_at").alias("landed_at"),
+        )
+
+    columns = rules.batch_id, rules.record_id, rules.key, rules.event_time, rules.load_time
+    return skew.per_key(rows.select(*columns), measure)
+
+
+def judge_batches(
+    rows: DataFrame, manifests: DataFrame, rules: BatchRules, skew: HotKeys | None = None
+) -> DataFrame:
     """One row per batch with its measures, its three verdicts and whether it may be ``published``.
 
     Rows with the same record id are copies and count once. A batch is fresh if its newest event is
     within the SLA of its landing, unique if no key occurs twice in it, and consistent if its row
     count is close to the ``declared_rows`` of its manifest or there is nothing to compare.
     """
-    records = rows.select(
-        rules.batch_id, rules.record_id, rules.key, rules.event_time, rules.load_time
-    ).distinct()
-    per_key = key_counts(
-        records,
-        [rules.batch_id, rules.key],
-        max_date=F.max(rules.event_time),
-        landed_at=F.max(rules.load_time),
-    )
-    batches = per_key.groupBy(rules.batch_id).agg(
-        F.sum("row_count").alias("total_rows"),
-        F.count_if(F.col("row_count") > 1).alias("duplicated_keys"),
-        F.max("max_date").alias("max_date"),
-        F.max("landed_at").alias("landed_at"),
-    )
+    batches = _measure_batches(rows, rules, skew or HotKeys(rows, [rules.batch_id]))
     declared = manifests.select(rules.batch_id, "declared_rows").distinct()
     measured = batches.join(declared, rules.batch_id, "left").withColumns(
         {
@@ -79,6 +87,16 @@ def judge_batches(rows: DataFrame, manifests: DataFrame, rules: BatchRules) -> D
     )
 
 
+def records_of(rows: DataFrame, batches: DataFrame, skew: HotKeys) -> DataFrame:
+    """One copy of each row of the distinct ``batches``; ``skew`` tells which of them are huge."""
+    records = skew.per_key(
+        rows,
+        work=lambda ordinary: ordinary.join(batches, skew.keys, "left_semi").distinct(),
+        hot_work=lambda hot: skew.join_in_place(hot, batches, "left_semi").distinct(),
+    )
+    return records.select(*rows.columns)
+
+
 def batch_results(judged: DataFrame, rules: BatchRules, as_of: datetime | None = None) -> DataFrame:
     """The output of :func:`judge_batches` as three rows of the results table per batch."""
     details = {

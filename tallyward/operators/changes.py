@@ -9,18 +9,21 @@ are compared, null equals null and NaN equals NaN.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnOrName, all_filled, column, other_columns, union_all
-from tallyward.functions.times import instant
-from tallyward.operators.sequences import with_previous
-from tallyward.operators.skew import lookup_join
+from tallyward.functions.times import instant, run_time
+from tallyward.operators.sequences import Order, in_order
+from tallyward.operators.skew import HotKeys, lookup_join
+from tallyward.operators.uniqueness import earliest_two
 from tallyward.sources.workspace import materialize
 
+# The actions of a change.
 INSERT, DELETE = "INSERT", "DELETE"
 
-_VERSIONS_PER_SLICE = 1_000
+# What a merge makes of a row.
+INSERTED, UPDATED, UNCHANGED, UNMATCHED = "INSERTED", "UPDATED", "UNCHANGED", "UNMATCHED"
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -79,52 +82,93 @@ def merge_rows(
     ``current`` has the columns ``created_at`` and ``updated_at``; ``incoming`` has its other
     columns and one row per key. ``outcome`` is ``INSERTED``, ``UPDATED``, ``UNCHANGED`` or, for a
     row without an incoming one, ``UNMATCHED``.
+
+    Each side is shuffled once. The stored rows of a hot key stay where they are if nothing replaces
+    them. Otherwise its two oldest stand for all, since they give the same outcome.
     """
-    now = instant(as_of)
-    values = other_columns(current, [*keys, "created_at", "updated_at"])
-    incoming = materialize(incoming.select(*keys, *values))
-    stored = current.groupBy(*keys).agg(
-        F.count("*").alias("_rows"),
-        F.first(F.struct(*values)).alias("_values"),
-        F.min("created_at").alias("created_at"),
-        F.min("updated_at").alias("updated_at"),
+    as_of, skew = run_time(as_of), HotKeys(current, keys)
+    if not skew.exist():
+        return _merge(current, incoming, keys, as_of)
+    replaced = skew.join_in_place(skew.hot(current), incoming, "left_semi")
+    staying = skew.join_in_place(skew.hot(current), incoming, "left_anti")
+    stand_ins = earliest_two(replaced, keys, "created_at").drop("occurrence")
+    merged = _merge(skew.ordinary(current).unionByName(stand_ins), incoming, keys, as_of)
+    return merged.unionByName(staying.withColumn("outcome", F.lit(UNMATCHED)))
+
+
+def _merge(
+    current: DataFrame, incoming: DataFrame, keys: Sequence[str], as_of: datetime
+) -> DataFrame:
+    values = F.struct(*other_columns(current, [*keys, "created_at", "updated_at"]))
+    oldest_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("created_at"))
+    stored = current.select(
+        *keys,
+        "created_at",
+        "updated_at",
+        values.alias("_stored"),
+        F.row_number().over(oldest_first).alias("_rank"),
+        F.lead(F.lit(False), default=True).over(oldest_first).alias("_is_last"),
+    )
+    outcome = (
+        F.when(F.isnull("_incoming"), UNMATCHED)
+        .when(F.isnull("_stored"), INSERTED)
+        .when(F.expr("_is_last AND _stored = _incoming"), UNCHANGED)
+        .otherwise(UPDATED)
     )
-    unchanged = (F.col("_rows") == 1) & (F.col("_values") == F.struct(*values))
-    outcome = F.when(F.isnull("_rows"), "INSERTED").when(unchanged, "UNCHANGED")
-    matched = incoming.join(stored, list(keys), "left").withColumns(
-        {
-            "created_at": F.when(F.isnull("_rows"), now).otherwise(F.col("created_at")),
-            "updated_at": F.when(unchanged, F.col("updated_at")).otherwise(now),
-            "outcome": outcome.otherwise("UPDATED"),
-        }
+
+    def stamped(name: str, *outcomes: str) -> Column:
+        is_set = F.col("outcome").isin(*outcomes)
+        return F.when(is_set, instant(as_of)).otherwise(F.col(name)).alias(name)
+
+    return (
+        stored.join(incoming.select(*keys, values.alias("_incoming")), list(keys), "full")
+        .where("_incoming IS NULL OR _stored IS NULL OR _rank = 1")
+        .withColumns({"outcome": outcome, "_row": F.coalesce("_incoming", "_stored")})
+        .select(
+            *keys,
+            "_row.*",
+            stamped("created_at", INSERTED),
+            stamped("updated_at", INSERTED, UPDATED),
+            "outcome",
+        )
+        .select(*current.columns, "outcome")
     )
-    unmatched = drop_rows(current, incoming, keys).withColumn("outcome", F.lit("UNMATCHED"))
-    return unmatched.unionByName(matched.select(*unmatched.columns))
 
 
 def capture_changes(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], version: int = 1
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    version: int = 1,
+    skew: HotKeys | None = None,
 ) -> DataFrame:
     """The changes that turn the distinct rows of ``before`` into those of ``after``.
 
-    ``is_update`` marks the changes of keys that both lose and gain a row.
+    ``is_update`` marks the changes of non-null keys that both lose and gain a row. Give ``skew`` if
+    only one side can have hot keys, so that the other is not computed just to look for them.
     """
     columns = before.columns
-    stacked = before.withColumn("_gained", F.lit(False)).unionByName(
-        after.select(*columns, F.lit(True).alias("_gained"))
-    )
-    on_both_sides = F.min("_gained") != F.max("_gained")
-    differences = materialize(
-        stacked.groupBy(*columns)
-        .agg(on_both_sides.alias("_kept"), F.max("_gained").alias("_gained"))
-        .where("NOT _kept")
-    )
-    updated = differences.groupBy(*keys).agg(on_both_sides.alias("_updated")).where("_updated")
-    return lookup_join(differences, updated, keys, "left").select(
-        *columns,
-        F.when(F.col("_gained"), INSERT).otherwise(DELETE).alias("action"),
-        F.isnotnull("_updated").alias("is_update"),
-        F.lit(version).cast("long").alias("version"),
+    sides = [
+        before.withColumn("action", F.lit(DELETE)),
+        after.select(*columns, F.lit(INSERT).alias("action")),
+    ]
+    skew = skew or HotKeys(union_all(sides), keys)
+    gains, loses = F.max(is_insert()), F.max(~is_insert())
+
+    def on_one_side(stacked: DataFrame) -> DataFrame:
+        action = F.when(~loses, INSERT).when(~gains, DELETE).alias("action")
+        return stacked.groupBy(*columns).agg(action).where(F.isnotnull("action"))
+
+    # Each side is placed on its own, since one that comes grouped by key needs no shuffle.
+    changes = on_one_side(union_all(skew.ordinary(side).repartition(*keys) for side in sides))
+    by_key = Window.partitionBy(*keys)
+    changes = changes.withColumn("is_update", gains.over(by_key) & loses.over(by_key))
+    if skew.exist():
+        hot = materialize(on_one_side(skew.hot(union_all(sides))))
+        updated = hot.groupBy(*keys).agg((gains & loses).alias("is_update"))
+        changes = changes.unionByName(skew.join_in_place(hot, updated, "left"))
+    return changes.withColumns(
+        {"is_update": all_filled(keys) & F.col("is_update"), "version": F.lit(version).cast("long")}
     )
 
 
@@ -207,17 +251,20 @@ def version_history(baseline: DataFrame, changes: DataFrame, keys: Sequence[str]
     The changes carry ``committed_at``. Rows of ``baseline`` come first and have neither ``version``
     nor ``valid_from``. ``ended_by`` is ``UPDATE``, ``DELETE``, or null for the present state.
     """
-    steps = deciding_changes(changes, [*keys, "version"]).select(
-        *baseline.columns, "version", "action", F.col("committed_at").alias("valid_from")
-    )
-    steps = materialize(steps)
+    changes = known_changes(changes).withColumnRenamed("committed_at", "valid_from")
+    backwards = F.bitwise_not("version")
     ending = F.struct(
         F.col("valid_from").alias("valid_to"),
         F.when(is_insert(), "UPDATE").otherwise(DELETE).alias("ended_by"),
     )
-    steps = steps.withColumn("_ending", ending)
 
-    later = with_previous(steps, keys, -F.col("version"), _VERSIONS_PER_SLICE, _end="_ending")
-    first_steps = steps.groupBy(*keys).agg(F.min_by("_ending", "version").alias("_end"))
-    states = union_all([later.where(is_insert()), lookup_join(baseline, first_steps, keys, "left")])
-    return states.select(*baseline.columns, "version", "valid_from", "_end.*")
+    def end_at_next_step(rows: DataFrame, latest_first: Order) -> DataFrame:
+        steps = deciding_changes(rows, [*keys, "version"]).withColumn("_ending", ending)
+        return latest_first.with_previous(steps, _end="_ending").where(is_insert())
+
+    first_step = F.max_by(ending, F.struct(backwards, *change_order(changes))).alias("_end")
+    states = [
+        lookup_join(baseline, changes.groupBy(*keys).agg(first_step), keys, "left"),
+        in_order(changes, keys, backwards, end_at_next_step),
+    ]
+    return union_all(states).select(*baseline.columns, "version", "valid_from", "_end.*")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import variants
-from tallyward.functions.columns import all_filled, any_of, other_columns
+from tallyward.functions.columns import all_filled, any_of, computed_once, other_columns
 from tallyward.functions.text import is_blank, qualified_name
 from tallyward.functions.times import instant
 from tallyward.functions.verdicts import (
@@ -94,11 +94,11 @@ def parse_requests(requests: DataFrame, as_of: datetime | None = None) -> DataFr
     audit = {"created_at": now, "updated_at": now, "created_by": user, "updated_by": user}
     return (
         requests.where(F.col("operation") == "UPSERT")
-        # As a generator's output the body is parsed once, not again in every later filter.
-        .withColumn("_body", F.explode(F.array(variants.parse_json("body"))))
+        .withColumn("_body", computed_once(variants.parse_json("body")))
         .withColumns(given)
         .withColumns(read)
-        .withColumns({"status": status, **defaulted, **audit})
+        .withColumn("status", computed_once(status))
+        .withColumns(defaulted | audit)
         .drop("_body", *given)
     )
 

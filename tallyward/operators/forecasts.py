@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.times import instant, length_in_micros, utc_day
 from tallyward.functions.verdicts import OK
-from tallyward.operators.history import RUN_KEY, runs
+from tallyward.operators.history import RUN_KEY, over_runs
 from tallyward.operators.measures import row_counts
-from tallyward.operators.sequences import look_back
+from tallyward.operators.sequences import Order
 from tallyward.schemas import DEFINITION_KEY
 
 # The failure model looks at this many earlier runs, so it has at most twice as many rows.
@@ -66,10 +66,11 @@ def failure_examples(history: DataFrame) -> DataFrame:
             }
         )
 
-    outcomes = runs(history).select(*RUN_KEY, (F.col("result") != OK).alias("failed"))
-    position = F.unix_micros("executed_at")
-    examples = look_back(outcomes, DEFINITION_KEY, position, remember, _RUNS_REMEMBERED)
-    return examples.where(F.isnotnull("failed_last"))
+    def describe(rows: DataFrame, order: Order) -> DataFrame:
+        outcomes = rows.select(*RUN_KEY, (F.col("result") != OK).alias("failed"))
+        return order.look_back(outcomes, remember, _RUNS_REMEMBERED)
+
+    return over_runs(history, describe).where(F.isnotnull("failed_last"))
 
 
 def fit_failure_model(examples: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ from tallyward.functions.times import (
 )
 from tallyward.functions.variants import variant_object
 from tallyward.functions.verdicts import ERROR, is_fresh, passes_if
-from tallyward.operators.sequences import with_previous
+from tallyward.operators.sequences import Order, in_order
+from tallyward.operators.skew import lookup_join
+from tallyward.sources.workspace import materialize
 
 
 def freshness_result(now: ColumnOrName) -> Column:
@@ -144,9 +146,16 @@ def freshness_backfill(
 
 
 def pauses(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Each group's distinct times, ``pause_from``, with the next one, ``pause_until``, if any."""
-    times = rows.select(key, F.col(time).alias("pause_from")).dropna().distinct()
-    return with_previous(times, [key], -F.unix_micros("pause_from"), pause_until="pause_from")
+    """Each group's distinct times, ``pause_from``, with the next one, ``pause_until``, if any.
+
+    Rows arrive in bulk and share their times, so these are stored first and the table is read once.
+    """
+
+    def pair_neighbours(times: DataFrame, latest_first: Order) -> DataFrame:
+        return latest_first.with_previous(times, pause_until="pause_from")
+
+    arrivals = materialize(rows.select(key, F.col(time).alias("pause_from")).dropna().distinct())
+    return in_order(arrivals, [key], -F.unix_micros("pause_from"), pair_neighbours)
 
 
 def stale_intervals(
@@ -159,9 +168,9 @@ def stale_intervals(
     now = instant(as_of)
     end = F.coalesce("pause_until", now)
     deadline = shifted("pause_from", F.col("sla_minutes").cast("long") * MINUTE)
+    quiet = pauses(rows.where(F.col(time) <= now), key, time)
     return (
-        pauses(rows.where(F.col(time) <= now), key, time)
-        .join(slas.select(key, "sla_minutes"), key)
+        lookup_join(quiet, slas.select(key, "sla_minutes"), [key])
         .where(~is_fresh("pause_from", "sla_minutes", end))
         .select(
             key,

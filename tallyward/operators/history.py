@@ -5,39 +5,59 @@ distinct pairs of ``check_id`` and ``executed_at`` that have a known verdict, ea
 verdict recorded for it.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import all_filled
 from tallyward.functions.times import seconds_between, utc_day
 from tallyward.functions.verdicts import ERROR, KO, OK, VERDICTS, severity, verdict_of
 from tallyward.operators.definitions import defined_once, is_active
-from tallyward.operators.sequences import look_back, with_previous, with_running_max
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.sequences import Order, in_order
+from tallyward.operators.skew import HotKeys, lookup_join
 from tallyward.schemas import DEFINITION_KEY
 
 RUN_KEY = ("check_id", "executed_at")
 
 
-def _verdict_rows(history: DataFrame) -> DataFrame:
-    return history.where(all_filled(RUN_KEY) & F.col("result").isin(*VERDICTS))
+def verdict_rows(history: DataFrame) -> DataFrame:
+    """``check_id``, ``executed_at`` and ``result`` of the rows that belong to a run."""
+    is_verdict = all_filled(RUN_KEY) & F.col("result").isin(*VERDICTS)
+    return history.where(is_verdict).select(*RUN_KEY, "result")
 
 
 def _count(verdict: str) -> Column:
     return F.count_if(F.col("result") == verdict)
 
 
+def _worst_verdicts(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy(*RUN_KEY).agg(verdict_of(F.max(severity("result"))).alias("result"))
+
+
 def runs(history: DataFrame) -> DataFrame:
     """``check_id``, ``executed_at`` and ``result`` of every run."""
-    worst = verdict_of(F.max(severity("result")))
-    return _verdict_rows(history).groupBy(*RUN_KEY).agg(worst.alias("result"))
+    return _worst_verdicts(verdict_rows(history))
+
+
+def over_runs(
+    history: DataFrame, work: Callable[[DataFrame, Order], DataFrame], backwards: bool = False
+) -> DataFrame:
+    """``work(runs, order)``, where the order leads through each check's runs in time."""
+    time = F.unix_micros("executed_at")
+    return in_order(
+        verdict_rows(history),
+        DEFINITION_KEY,
+        -time if backwards else time,
+        lambda verdicts, order: work(_worst_verdicts(verdicts), order),
+    )
 
 
 def latest_runs(history: DataFrame) -> DataFrame:
     """The latest run of every check."""
     latest = F.max(F.struct("executed_at", severity("result").alias("severity")))
     return (
-        _verdict_rows(history)
+        verdict_rows(history)
         .groupBy("check_id")
         .agg(latest.alias("run"))
         .select("check_id", "run.executed_at", verdict_of("run.severity").alias("result"))
@@ -46,11 +66,10 @@ def latest_runs(history: DataFrame) -> DataFrame:
 
 def verdict_changes(history: DataFrame) -> DataFrame:
     """Each check's first run and the runs whose verdict differs from their ``previous_result``."""
-    ordered = with_previous(
-        runs(history), DEFINITION_KEY, F.unix_micros("executed_at"), previous_result="result"
-    )
-    return ordered.where("previous_result IS DISTINCT FROM result").select(
-        *RUN_KEY, "previous_result", "result"
+    return (
+        over_runs(history, lambda rows, order: order.with_previous(rows, previous_result="result"))
+        .where("previous_result IS DISTINCT FROM result")
+        .select(*RUN_KEY, "previous_result", "result")
     )
 
 
@@ -93,22 +112,33 @@ def table_health(definitions: DataFrame, history: DataFrame) -> DataFrame:
 def quality_scorecard(definitions: DataFrame, history: DataFrame) -> DataFrame:
     """Pass rates by schema, check type and day (``depth`` 3), rolled up to a total (``depth`` 0).
 
-    The runs of an id that is not defined exactly once count under a null schema and type.
+    The runs of an id that is not defined exactly once count under a null schema and type. A check
+    has one schema and one type, so the totals over days count it on its first day and need no
+    distinct count.
     """
     labels = ["target_schema", "check_type"]
     tallies = {"runs": F.count("*"), "ko_runs": _count(KO), "error_runs": _count(ERROR)}
-    check_days = (
-        runs(history)
-        .groupBy("check_id", utc_day("executed_at").alias("run_day"))
-        .agg(*(tally.alias(name) for name, tally in tallies.items()))
-    )
+
+    def tally_days(verdicts: DataFrame) -> DataFrame:
+        calendar = Window.partitionBy("check_id").orderBy("run_day")
+        return (
+            _worst_verdicts(verdicts)
+            .groupBy("check_id", utc_day("executed_at").alias("run_day"))
+            .agg(*(tally.alias(name) for name, tally in tallies.items()))
+            .withColumn("is_first_day", F.row_number().over(calendar) == 1)
+        )
+
+    verdicts = verdict_rows(history)
     levels = [*labels, "run_day"]
+    checks = F.when(F.grouping("run_day") == 0, F.count("*")).otherwise(F.count_if("is_first_day"))
     return (
-        check_days.join(defined_once(definitions.select("check_id", *labels)), "check_id", "left")
+        HotKeys(verdicts, DEFINITION_KEY)
+        .per_key(verdicts, tally_days)
+        .join(defined_once(definitions.select("check_id", *labels)), "check_id", "left")
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count_distinct("check_id").alias("checks"),
+            checks.alias("checks"),
             *(F.sum(name).alias(name) for name in tallies),
         )
         .select("depth", *levels, "runs", "checks", "ko_runs", "error_runs")
@@ -122,20 +152,24 @@ def failure_incidents(history: DataFrame) -> DataFrame:
     The runs of an incident are those that the same ``OK`` run follows. ``resolved_at`` is that
     run's time, and null while the incident is open.
     """
-    backwards = -F.unix_micros("executed_at")
-    passed = F.col("result") == OK
-    return (
-        with_running_max(
-            runs(history), DEFINITION_KEY, backwards, F.when(passed, backwards), "next_pass"
-        )
-        .where(~passed)
-        .groupBy("check_id", "next_pass")
-        .agg(
-            F.min("executed_at").alias("started_at"),
-            F.max("executed_at").alias("last_failed_at"),
-            F.count("*").alias("failed_runs"),
-            _count(ERROR).alias("error_runs"),
+
+    def group_by_next_pass(rows: DataFrame, latest_first: Order) -> DataFrame:
+        passed = F.col("result") == OK
+        negated_time = F.when(passed, -F.unix_micros("executed_at"))
+        return (
+            latest_first.with_running_max(rows, "next_pass", negated_time)
+            .where(~passed)
+            .groupBy("check_id", "next_pass")
+            .agg(
+                F.min("executed_at").alias("started_at"),
+                F.max("executed_at").alias("last_failed_at"),
+                F.count("*").alias("failed_runs"),
+                _count(ERROR).alias("error_runs"),
+            )
         )
+
+    return (
+        over_runs(history, group_by_next_pass, backwards=True)
         .withColumn("resolved_at", F.timestamp_micros(-F.col("next_pass")))
         .withColumn("recovery_seconds", seconds_between("started_at", "resolved_at"))
         .drop("next_pass")
@@ -153,20 +187,18 @@ def flapping_checks(history: DataFrame, window_runs: int = 10, min_flips: int =
         recent_pairs = window.rowsBetween(2 - window_runs, 0)
         return flipped.withColumn("score", F.count_if("flipped").over(recent_pairs))
 
-    judged = runs(history).where(F.col("result") != ERROR)
-    flapping_at = F.when(F.col("score") >= min_flips, F.col("executed_at"))
-    return (
-        look_back(judged, DEFINITION_KEY, F.unix_micros("executed_at"), score, window_runs - 1)
-        .groupBy("check_id")
-        .agg(
+    def summarize(rows: DataFrame, order: Order) -> DataFrame:
+        scored = order.look_back(rows.where(F.col("result") != ERROR), score, window_runs - 1)
+        flapping_at = F.when(F.col("score") >= min_flips, F.col("executed_at"))
+        return scored.groupBy("check_id").agg(
             F.count("*").alias("runs"),
             F.count_if("flipped").alias("flips"),
             F.max("score").cast("int").alias("peak_score"),
             F.min(flapping_at).alias("first_flapping_at"),
             F.max(flapping_at).alias("last_flapping_at"),
         )
-        .where(F.col("peak_score") >= min_flips)
-    )
+
+    return over_runs(history, summarize).where(F.col("peak_score") >= min_flips)
 
 
 def daily_summaries(history: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from tallyward.functions.verdicts import (
     relative_difference,
 )
 from tallyward.operators.history import RUN_KEY
-from tallyward.operators.sequences import with_previous
+from tallyward.operators.sequences import Order, in_order
+from tallyward.operators.skew import HotKeys
 from tallyward.schemas import DEFINITION_KEY, VARIANT
 
 _MEMBERS = "map<string, variant>"
@@ -52,25 +53,30 @@ def typed_measures(history: DataFrame) -> DataFrame:
     return parsed.withColumns(measures).drop("details")
 
 
+def _recorded_counts(history: DataFrame) -> DataFrame:
+    total_rows = variants.as_whole_number(_detail(history, "$.TOTAL_ROWS"))
+    return history.where(all_filled(RUN_KEY)).select(*RUN_KEY, total_rows.alias("total_rows"))
+
+
+def _greatest(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    # Filtering before the grouping would parse the details a second time.
+    return rows.groupBy(*keys).agg(F.max(measure).alias(measure)).where(F.isnotnull(measure))
+
+
 def row_counts(history: DataFrame) -> DataFrame:
     """The greatest ``total_rows`` that each check recorded at each time."""
-    total_rows = variants.as_whole_number(_detail(history, "$.TOTAL_ROWS"))
-    return (
-        history.where(all_filled(RUN_KEY))
-        .groupBy(*RUN_KEY)
-        .agg(F.max(total_rows).alias("total_rows"))
-        .where(F.isnotnull("total_rows"))
-    )
+    return _greatest(_recorded_counts(history), RUN_KEY, "total_rows")
 
 
 def row_count_jumps(history: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The runs whose row count moved by more than ``threshold`` since the one before."""
-    counts = with_previous(
-        row_counts(history),
-        DEFINITION_KEY,
-        F.unix_micros("executed_at"),
-        previous_rows="total_rows",
-    )
+
+    def pair_neighbours(recorded: DataFrame, order: Order) -> DataFrame:
+        points = _greatest(recorded, RUN_KEY, "total_rows")
+        return order.with_previous(points, previous_rows="total_rows")
+
+    time = F.unix_micros("executed_at")
+    counts = in_order(_recorded_counts(history), DEFINITION_KEY, time, pair_neighbours)
     return counts.select(
         *RUN_KEY,
         "previous_rows",
@@ -80,39 +86,48 @@ def row_count_jumps(history: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
     ).where(F.col("rel_diff") > threshold)
 
 
-def _metric_rows(history: DataFrame) -> DataFrame:
+def _comparisons(history: DataFrame) -> DataFrame:
+    return history.where(all_filled(RUN_KEY) & (F.col("check_type") == CONSISTENCY))
+
+
+def metric_rows(history: DataFrame) -> DataFrame:
     """One row per member of a consistency verdict; ``rel_diff`` is null unless it is a metric."""
     entries = F.explode(_detail(history, "$", _MEMBERS)).alias("metric", "entry")
     return (
-        history.where(all_filled(RUN_KEY) & (F.col("check_type") == CONSISTENCY))
+        _comparisons(history)
         .select(*RUN_KEY, "result", entries)
         .withColumn("rel_diff", variants.as_number(variants.member("entry", "REL_DIFF")))
+        .drop("entry")
     )
 
 
-def metric_samples(history: DataFrame) -> DataFrame:
-    """The greatest ``rel_diff`` that each check recorded for each metric at each time."""
-    return (
-        _metric_rows(history)
-        .groupBy("check_id", "metric", "executed_at")
-        .agg(F.max("rel_diff").alias("rel_diff"))
-        .where(F.isnotnull("rel_diff"))
-    )
+def metric_samples(recorded: DataFrame) -> DataFrame:
+    """The greatest ``rel_diff`` among the :func:`metric_rows` of each check, metric and time."""
+    return _greatest(recorded, ["check_id", "metric", "executed_at"], "rel_diff")
+
+
+def busy_comparisons(history: DataFrame) -> HotKeys:
+    """The consistency checks that hold a large share of the history."""
+    return HotKeys(_comparisons(history), DEFINITION_KEY)
 
 
 def metric_drift_daily(history: DataFrame) -> DataFrame:
     """Each metric's mean and greatest difference per day, next to the mean of its previous day."""
-    earlier_days = Window.partitionBy("check_id", "metric").orderBy("run_day")
-    return (
-        metric_samples(history)
-        .groupBy("check_id", "metric", utc_day("executed_at").alias("run_day"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.avg("rel_diff").alias("mean_rel_diff"),
-            F.max("rel_diff").alias("max_rel_diff"),
+
+    def summarize_days(recorded: DataFrame) -> DataFrame:
+        calendar = Window.partitionBy("check_id", "metric").orderBy("run_day")
+        return (
+            metric_samples(recorded)
+            .groupBy("check_id", "metric", utc_day("executed_at").alias("run_day"))
+            .agg(
+                F.count("*").alias("samples"),
+                F.avg("rel_diff").alias("mean_rel_diff"),
+                F.max("rel_diff").alias("max_rel_diff"),
+            )
+            .withColumn("previous_mean", F.lag("mean_rel_diff").over(calendar))
         )
-        .withColumn("previous_mean", F.lag("mean_rel_diff").over(earlier_days))
-    )
+
+    return busy_comparisons(history).per_key(metric_rows(history), summarize_days)
 
 
 def threshold_what_if(history: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -121,7 +136,7 @@ def threshold_what_if(history: DataFrame, percents: Sequence[int]) -> DataFrame:
     ``newly_ko`` and ``newly_ok`` count the runs whose verdict would have been the other one.
     """
     judged = (
-        _metric_rows(history.where(F.col("result").isin(OK, KO)))
+        metric_rows(history.where(F.col("result").isin(OK, KO)))
         .groupBy(*RUN_KEY)
         .agg(
             F.max("rel_diff").alias("rel_diff"),

@@ -10,6 +10,7 @@ from tallyward.functions.columns import ColumnOrName, all_filled, union_all
 from tallyward.functions.verdicts import passes_if
 from tallyward.operators.consistency import side_totals
 from tallyward.operators.skew import lookup_join
+from tallyward.sources.workspace import materialize
 
 SOURCE_ONLY, TARGET_ONLY = "SOURCE_ONLY", "TARGET_ONLY"
 
@@ -141,7 +142,7 @@ def explain_missing(
     ``source`` has one row per key. A slice fixes one or two ``dimensions``. Its ``lift`` is its
     share of missing keys divided by that of the whole source.
     """
-    cells = missing_by_group(source, target, keys, dimensions)
+    cells = materialize(missing_by_group(source, target, keys, dimensions))
     sums = [F.sum(name).alias(name) for name in ("total", "missing")]
     fixed = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
     slicings = [list(names) for width in (1, 2) for names in combinations(dimensions, width)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import floor_div
 from tallyward.functions.times import SECOND, instant, micros_between, schedule_seconds, shifted
 from tallyward.operators.definitions import defined_once, is_active
-from tallyward.operators.sequences import with_previous
+from tallyward.operators.sequences import Order, in_order
 from tallyward.operators.skew import lookup_join
 from tallyward.schemas import DEFINITION_KEY
 
@@ -34,13 +34,14 @@ def missed_runs(definitions: DataFrame, history: DataFrame) -> DataFrame:
 
     Ids that are defined more than once have no single schedule and are left out.
     """
-    schedules = definitions.select(
-        "check_id", schedule_seconds("schedule").alias("interval_seconds")
-    )
+    lengths = definitions.select("check_id", schedule_seconds("schedule").alias("interval_seconds"))
+    schedules = defined_once(lengths).dropna()
     times = history.select("check_id", F.col("executed_at").alias("gap_until")).dropna()
-    scheduled = lookup_join(times, defined_once(schedules).dropna(), DEFINITION_KEY).distinct()
-    gaps = with_previous(scheduled, DEFINITION_KEY, F.unix_micros("gap_until"), gap_from="gap_until")
 
+    def pair_neighbours(rows: DataFrame, order: Order) -> DataFrame:
+        return order.with_previous(order.join(rows.distinct(), schedules), gap_from="gap_until")
+
+    gaps = in_order(times, DEFINITION_KEY, F.unix_micros("gap_until"), pair_neighbours)
     interval = F.col("interval_seconds") * SECOND
     intervals = floor_div(2 * micros_between("gap_from", "gap_until") + interval, 2 * interval)
     return gaps.select(

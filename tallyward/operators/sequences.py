@@ -1,92 +1,145 @@
-"""Ordered computations per key that never gather a whole key in one task.
+"""Ordered computations per key that never gather a hot key in one task.
 
-A window partitioned by key sorts all rows of a busy key in a single task. These functions cut each
-key's rows into slices of consecutive positions, by default an hour of microseconds, work on the
-slices in parallel and pass only a few rows per slice across their borders.
+A window partitioned by key sorts all rows of a key in a single task, which is fine for an ordinary
+key. The rows of hot keys are cut into slices at quantiles of their position, so a burst is split as
+evenly as a steady flow. Slices are worked on in parallel and pass only a few rows to each other.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import floor_div
-from tallyward.functions.times import HOUR
+from tallyward.functions.columns import union_all
+from tallyward.operators.skew import HotKeys, sample_of, shuffle_partitions
 
+# Slices are hashed to partitions, which evens out only if each partition gets several.
+_SLICES_PER_PARTITION = 4
+_MAX_SLICES = 50_000
 
-def look_back(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    derive: Callable[[DataFrame, WindowSpec], DataFrame],
-    reach: int,
-    slice_size: int = HOUR,
-) -> DataFrame:
-    """The result of ``derive(rows, window)`` for a window by ``keys``, ordered by ``position``.
+type Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
 
-    ``derive`` adds columns that depend on a row and at most ``reach`` rows before it. ``position``
-    is a whole number, unique within a key. Only the first ``reach`` rows of a slice need earlier
-    slices, so they are derived again from the first and last ``reach`` rows of all slices.
-    """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_position")
-    across_slices = Window.partitionBy(*keys).orderBy("_position")
-    marked = _sliced(rows, position, slice_size).withColumns(
-        {
-            "_opens": F.row_number().over(in_slice) <= reach,
-            "_closes": F.lead("_position", reach).over(in_slice).isNull(),
-        }
-    )
-    inner = derive(marked, in_slice).where("NOT _opens")
-    opening = derive(marked.where("_opens OR _closes"), across_slices).where("_opens")
-    return inner.unionByName(opening).drop("_position", "_slice", "_opens", "_closes")
 
+class Order:
+    """Window functions over the rows of each key, sorted by the whole number ``position``."""
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], position: Column, slice_size: int = HOUR, **values: str
-) -> DataFrame:
-    """Add a column per keyword with the named column's value in the key's preceding row.
+    def __init__(self, keys: Sequence[str], position: Column):
+        self._keys = list(keys)
+        self._position = position
+        self._whole_key = Window.partitionBy(*keys).orderBy(position)
 
-    Negate ``position`` to get the following row instead.
-    """
+    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """The rows whose key is in ``lookup``, which has one row per key, with its columns."""
+        # The rows are shuffled by key already. Unhinted, Spark might choose to broadcast them.
+        return rows.join(lookup.hint("merge"), self._keys)
+
+    def look_back(self, rows: DataFrame, derive: Derivation, reach: int) -> DataFrame:
+        """``derive(rows, window)``, which adds columns from at most ``reach`` preceding rows."""
+        return derive(rows, self._whole_key)
+
+    def with_previous(self, rows: DataFrame, **values: str) -> DataFrame:
+        """Add a column per keyword with the named column's value in the key's preceding row."""
+
+        def derive(frame: DataFrame, window: WindowSpec) -> DataFrame:
+            lagged = {name: F.lag(value).over(window) for name, value in values.items()}
+            return frame.withColumns(lagged)
+
+        return self.look_back(rows, derive, reach=1)
+
+    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name``: the key's greatest ``value`` up to and including each row."""
+        return rows.withColumn(name, F.max(value).over(_so_far(self._whole_key)))
+
+
+class SlicedOrder(Order):
+    """The same for the ``rows`` of hot keys, in slices that each hold an equal share of them."""
 
-    def derive(frame: DataFrame, window: WindowSpec) -> DataFrame:
-        return frame.withColumns(
-            {name: F.lag(value).over(window) for name, value in values.items()}
+    def __init__(self, rows: DataFrame, skew: HotKeys, position: Column):
+        super().__init__(skew.keys, position)
+        self._skew = skew
+        self._in_slice = Window.partitionBy(*skew.keys, "_slice").orderBy(position)
+        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+        shares = [index / slices for index in range(slices)]
+        sample = sample_of(rows.select(position.cast("double").alias("_at")))
+        cuts = sorted(set(sample.approxQuantile("_at", shares, 0.5 / slices))) or [0.0]
+        self._slicer = Bucketizer(
+            splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol="_slice"
         )
 
-    return look_back(rows, keys, position, derive, 1, slice_size)
+    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        return self._skew.join_in_place(rows, lookup, "inner")
+
+    def look_back(self, rows: DataFrame, derive: Derivation, reach: int) -> DataFrame:
+        """Only the first rows of a slice need earlier ones; they are derived from the borders."""
+        marked = self._sliced(rows).withColumns(
+            {
+                "_opens": F.row_number().over(self._in_slice) <= reach,
+                "_closes": F.lead(self._position, reach).over(self._in_slice).isNull(),
+            }
+        )
+        inner = derive(marked, self._in_slice).where("NOT _opens")
+        opening = derive(marked.where("_opens OR _closes"), self._whole_key).where("_opens")
+        return inner.unionByName(opening).drop("_slice", "_opens", "_closes")
+
+    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Each slice starts from one more row, which carries the maximum of all earlier slices."""
+        sliced = self._sliced(rows).withColumn("_value", value)
+        earlier_slices = _so_far(Window.partitionBy(*self._keys).orderBy("_slice"), last=-1)
+        carried = (
+            sliced.groupBy(*self._keys, "_slice")
+            .agg(F.max("_value").alias("_value"))
+            .withColumn("_value", F.max("_value").over(earlier_slices))
+        )
+        # The carrying rows have no position, which sorts them first.
+        return (
+            union_all([sliced, carried])
+            .withColumn(name, F.max("_value").over(_so_far(self._in_slice)))
+            .where(self._position.isNotNull())
+            .drop("_slice", "_value")
+        )
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        positioned = rows.withColumn("_at", self._position.cast("double"))
+        return self._slicer.transform(positioned).drop("_at").withMetadata("_slice", {})
+
+
+def _so_far(window: WindowSpec, last: int = Window.currentRow) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last)
 
 
-def with_running_max(
+def in_order(
     rows: DataFrame,
     keys: Sequence[str],
     position: Column,
-    value: Column,
-    name: str,
-    slice_size: int = HOUR,
+    work: Callable[[DataFrame, Order], DataFrame],
 ) -> DataFrame:
-    """Add ``name``: the key's greatest ``value`` at or before each row's ``position``.
+    """``work(rows, order)``, for work in which no key depends on another.
 
-    Keys and positions must not be null. Rows at the same position see each other.
+    ``position`` must not be null; negate it to look ahead instead of back. Before it uses the
+    order, ``work`` must reduce the rows to one per key and position.
     """
-    slice_key = [*keys, "_slice"]
-    sliced = _sliced(rows, position, slice_size)
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        sliced.groupBy(*slice_key)
-        .agg(F.max(value).alias("_greatest"))
-        .select(*slice_key, F.max("_greatest").over(earlier_slices).alias("_carried"))
-    )
-    so_far = Window.partitionBy(*slice_key).orderBy("_position")
-    return sliced.join(carried, slice_key).select(
-        *rows.columns, F.greatest("_carried", F.max(value).over(so_far)).alias(name)
+    skew = HotKeys(rows, keys)
+    return skew.per_key(
+        rows,
+        work=lambda ordinary: work(ordinary, Order(keys, position)),
+        hot_work=lambda hot: work(hot, SlicedOrder(hot, skew, position)),
     )
 
 
-def _sliced(rows: DataFrame, position: Column, slice_size: int) -> DataFrame:
-    # A slice that cannot be null gives a join no filter to add to one of its sides. Both sides then
-    # read the same shuffle instead of computing their input twice.
-    number = F.coalesce(floor_div(position, slice_size), F.lit(0))
-    return rows.withColumns({"_position": position, "_slice": number})
+def as_of_join(points: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key and position of ``points``, the greatest ``event`` at or before it.
+
+    Both frames have the keys and the position ``at``, besides their value, ``point`` or ``event``.
+    Of several points at one position the greatest is kept. The two are merged into one timeline per
+    key, so no point is ever paired with all events of its key.
+    """
+
+    def carry_forward(timeline: DataFrame, order: Order) -> DataFrame:
+        moments = timeline.groupBy(*keys, "at").agg(
+            F.max("point").alias("point"), F.max("event").alias("event")
+        )
+        return order.with_running_max(moments, "event", F.col("event")).where("point IS NOT NULL")
+
+    return in_order(union_all([points, events]), keys, F.col("at"), carry_forward)

@@ -1,16 +1,19 @@
 """Cheap screening with summaries of bounded size, for tables too large to check exactly each time."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnOrName, all_filled, union_all
-from tallyward.operators.skew import frequent_values
 
 # HyperLogLog with 2**16 registers: at most 64 KB per sketch and a standard error of 0.4%.
 _LOG_REGISTERS = 16
+# A theta sketch with 2**14 entries is faster to fill, and has a standard error of 0.8%.
+_LOG_PROFILE_ENTRIES = 14
 _QUANTILE_ACCURACY = 2_000
+_SKETCHES_PER_MERGE = 256
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -18,9 +21,16 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys, *map(F.isnull, keys))
 
 
-def approx_distinct(keys: Sequence[str]) -> Column:
-    """An aggregate that estimates the number of distinct keys, null being a value."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(_key_hash(keys), _LOG_REGISTERS))
+def profile_keys(rows: DataFrame, keys: Sequence[Sequence[str]], *further: Column) -> DataFrame:
+    """One row: ``total_rows``, an array with each key's estimated ``distinct`` values, and more.
+
+    Null is a value. The ``further`` aggregates share the scan.
+    """
+    # A sketch interprets its argument row by row, while a projection is compiled.
+    hashes = {f"_hash_{index}": _key_hash(key) for index, key in enumerate(keys)}
+    sketches = (F.theta_sketch_agg(name, _LOG_PROFILE_ENTRIES) for name in hashes)
+    distinct = F.array(*map(F.theta_sketch_estimate, sketches)).alias("distinct")
+    return rows.withColumns(hashes).agg(F.count("*").alias("total_rows"), distinct, *further)
 
 
 def key_summaries(
@@ -75,6 +85,25 @@ def approx_key_overlap(
     )
 
 
+def _frequent_values(rows: DataFrame, key: str, error: float) -> DataFrame:
+    """``key`` and ``approx_rows`` of the most frequent values, without shuffling the rows.
+
+    An estimate is off by at most ``error`` times the number of rows, and a value that is not
+    listed has at most that many. Each task fills a frequent-items sketch of fixed size; the
+    sketches are merged in groups, so that no task has to merge all of them.
+    """
+    tracked = math.ceil(6 / error)
+    group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    return (
+        rows.select(F.col(key).alias("value"), group.alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k(value, {tracked}, {tracked})").alias("items"))
+        .select(F.inline("items"))
+        .groupBy(F.col("item").alias(key))
+        .agg(F.sum("count").alias("approx_rows"))
+    )
+
+
 def approx_heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """Every value of ``key`` that holds at least ``share`` of the rows, and none below half of it.
 
@@ -82,8 +111,7 @@ def approx_heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """
     error = share / 4
     return (
-        frequent_values(rows, F.col(key), error)
-        .withColumnRenamed("value", key)
+        _frequent_values(rows, key, error)
         .withColumn("total_rows", rows.agg(F.count("*")).scalar())
         .where(F.col("approx_rows") >= F.col("total_rows") * (share - error))
     )

@@ -1,36 +1,103 @@
-"""Building blocks for tables in which a few keys hold a large share of the rows."""
+"""Building blocks for tables in which a few keys hold a large share of the rows.
 
-import math
-from collections.abc import Sequence
+A sample of the key columns tells the hot keys from the ordinary ones, and each kind then takes the
+route that suits it. The sample only picks the route: every row is processed, with the same result.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot if it has this many rows and is among this many most frequent keys.
+from tallyward.sources.sizes import fits_broadcast, is_small
+
+# A key is hot if it has this many rows and would fill half a shuffle partition by itself.
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
+# Bounds what is fetched and broadcast. A key beyond it holds less than one row in this many.
+MAX_HOT_KEYS = 10_000
 
-_SKETCHES_PER_MERGE = 256
+_SAMPLED_PER_HOT_KEY = 30
 _COPIES_PER_PIECE = 10_000
 
+type Step = Callable[[DataFrame], DataFrame]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
-def frequent_values(rows: DataFrame, value: Column, error: float) -> DataFrame:
-    """``value`` and ``approx_rows`` of the most frequent values, without shuffling the rows.
+def sample_of(rows: DataFrame) -> DataFrame:
+    """A share of the rows that is just large enough to notice the smallest hot key."""
+    return rows.sample(min(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, 1.0), seed=0)
 
-    An estimate is off by at most ``error`` times the number of rows, and a value that is not
-    listed has at most that many. Each task fills a frequent-items sketch of fixed size; the
-    sketches are merged in groups, so that no task has to merge all of them.
+
+class HotKeys:
+    """The values of ``keys`` that have too many of the ``rows`` for one task. Null is a value.
+
+    They are found on first use by reading the key columns, so ``rows`` should be a scan and not the
+    result of a shuffle. The methods take any frame with these columns.
     """
-    tracked = math.ceil(6 / error)
-    group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
-    return (
-        rows.select(value.alias("value"), group.alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k(value, {tracked}, {tracked})").alias("items"))
-        .select(F.inline("items"))
-        .groupBy(F.col("item").alias("value"))
-        .agg(F.sum("count").alias("approx_rows"))
-    )
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self._rows = rows
+
+    @cached_property
+    def _is_hot(self) -> Column | None:
+        rows = self._rows
+        if is_small(rows):
+            return None
+        fingerprint = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in self.keys))
+        # The rollup adds the size of the whole sample, which sorts first.
+        counts = (
+            sample_of(rows.select(*self.keys))
+            .select(fingerprint.alias("fingerprint"))
+            .rollup("fingerprint")
+            .agg(F.count("*").alias("sampled"))
+            .where(F.col("sampled") >= min(_SAMPLED_PER_HOT_KEY, HOT_KEY_ROWS))
+            .orderBy(F.desc("sampled"), "fingerprint")
+            .take(MAX_HOT_KEYS + 1)
+        )
+        halves = 2 * shuffle_partitions(rows.sparkSession)
+        found = [key.fingerprint for key in counts[1:] if key.sampled * halves >= counts[0].sampled]
+        return fingerprint.isin(found) if found else None
+
+    def exist(self) -> bool:
+        """Whether any key is hot."""
+        return self._is_hot is not None
+
+    def hot(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return rows.where(self._is_hot) if self.exist() else rows.limit(0)
+
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return rows.where(~self._is_hot) if self.exist() else rows
+
+    def per_key(self, rows: DataFrame, work: Step, hot_work: Step | None = None) -> DataFrame:
+        """``work(rows)``, for work in which no key depends on another.
+
+        Ordinary keys are shuffled once, after which their groupings, windows and joins need no
+        further shuffle. Hot keys are never gathered: ``work`` finds their rows spread out and
+        reduces them grouping by grouping. If it has a window by key, give ``hot_work`` for them.
+        """
+        done = work(self.ordinary(rows).repartition(*self.keys))
+        return done.unionByName((hot_work or work)(self.hot(rows))) if self.exist() else done
+
+    def join_in_place(self, hot_rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join rows of hot keys by broadcasting their lookup rows, at most ``MAX_HOT_KEYS``."""
+        return hot_rows.join(F.broadcast(self.hot(lookup)), self.keys, how)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """:func:`lookup_join`, for several joins that share one search for hot keys."""
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), self.keys, how)
+        shuffled = self.ordinary(rows).join(lookup, self.keys, how)
+        if not self.exist():
+            return shuffled
+        return shuffled.unionByName(self.join_in_place(self.hot(rows), lookup, how))
 
 
 def lookup_join(
@@ -38,36 +105,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key, however skewed they are.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Unless one side is so small that
-    Spark broadcasts it anyway, a first pass over the key columns finds the hot keys. Their rows
-    are not shuffled at all: their lookup rows, of which there are at most ``MAX_HOT_KEYS``, are
-    broadcast to them. All other rows take an ordinary join. The estimate only picks the route; the
-    result is that of a plain join.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the session's
+    broadcast limit is broadcast whole. Of a larger one only the rows of the hot keys are, at most
+    ``MAX_HOT_KEYS``, while all other keys take a shuffled join.
     """
-    keys = list(keys)
-    plain = rows.join(lookup, keys, how)
-    if _is_broadcast_join(plain):
-        return plain
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = (
-        frequent_values(rows, fingerprint, error=1 / MAX_HOT_KEYS)
-        .where(F.col("approx_rows") >= HOT_KEY_ROWS)
-        .orderBy(F.desc("approx_rows"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not hot:
-        return plain
-    is_hot = fingerprint.isin([key.value for key in hot])
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return rows.where(~is_hot).join(lookup, keys, how).unionByName(in_place)
-
-
-def _is_broadcast_join(joined: DataFrame) -> bool:
-    """Whether Spark, by its own size check, plans the topmost join without a shuffle."""
-    step = joined._jdf.queryExecution().sparkPlan()
-    while step.children().size() == 1:
-        step = step.children().head()
-    return step.nodeName() == "BroadcastHashJoin"
+    return HotKeys(rows, keys).join(rows, lookup, how)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

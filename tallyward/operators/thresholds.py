@@ -3,20 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import floor_div
 from tallyward.functions.times import instant, started_minutes
 from tallyward.functions.verdicts import FALLBACK_THRESHOLD
 from tallyward.operators.freshness import pauses
-from tallyward.operators.measures import metric_samples
+from tallyward.operators.measures import busy_comparisons, metric_rows, metric_samples
 from tallyward.operators.skew import lookup_join
 from tallyward.sources.workspace import materialize
 
-# A series up to this length is sorted as an array in one task; a longer one never is.
-SHORT_SERIES = 10_000
-
 _SERIES = ["check_id", "metric"]
 _BRACKET_ACCURACY = 20_000
 
@@ -71,58 +67,67 @@ def learn_metric_thresholds(
     The tolerance is the median of the earlier differences plus ``spread_factor`` times their median
     distance from it. Medians keep past incidents from widening it.
     """
-    samples = materialize(metric_samples(history))
-    series = (
-        samples.groupBy(*_SERIES)
-        .agg(
-            (F.count("*") - 1).alias("samples"),
-            F.max("executed_at").alias("latest_at"),
-            F.max_by("rel_diff", "executed_at").alias("latest_rel_diff"),
+    described = busy_comparisons(history).per_key(
+        metric_rows(history), work=_describe_short_series, hot_work=_describe_long_series
+    )
+    threshold = F.col("median") + spread_factor * F.col("spread")
+    return (
+        described.where(F.col("samples") >= min_samples)
+        .select(
+            *_SERIES,
+            "samples",
+            F.col("median").alias("median_rel_diff"),
+            F.greatest(threshold, F.lit(FALLBACK_THRESHOLD)).alias("learned_threshold"),
+            "latest_rel_diff",
         )
-        .where(F.col("samples") >= min_samples)
+        .withColumn("unusual", F.col("latest_rel_diff") > F.col("learned_threshold"))
     )
-    training = lookup_join(samples, series, _SERIES).where("executed_at < latest_at")
 
-    keys = [*_SERIES, "samples", "latest_rel_diff"]
-    is_short = F.col("samples") <= SHORT_SERIES
-    learned = _short_series_spread(training.where(is_short), keys, "rel_diff")
-    if not series.where(~is_short).isEmpty():
-        long_series = materialize(training.where(~is_short))
-        learned = learned.unionByName(_long_series_spread(long_series, keys, "rel_diff"))
 
-    threshold = F.col("median") + spread_factor * F.col("spread")
-    return learned.select(
-        *_SERIES,
-        "samples",
-        F.col("median").alias("median_rel_diff"),
-        F.greatest(threshold, F.lit(FALLBACK_THRESHOLD)).alias("learned_threshold"),
-        "latest_rel_diff",
-    ).withColumn("unusual", F.col("latest_rel_diff") > F.col("learned_threshold"))
-
-
-def _short_series_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    def middle(ordered: str) -> Column:
-        size = F.array_size(ordered)
-        lower, upper = (floor_div(index, 2).cast("int") for index in (size - 1, size))
-        return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
-
-    distances = F.transform("values", lambda item: F.abs(item - F.col("median")))
+def _describe_short_series(recorded: DataFrame) -> DataFrame:
+    """Per series, ``latest_rel_diff`` and the ``samples``, ``median`` and ``spread`` before it."""
+    series = Window.partitionBy(*_SERIES)
+    latest_first = series.orderBy(F.desc("executed_at"))
+    in_the_middle = F.expr("2 * rank BETWEEN samples AND samples + 2")
+    training = (
+        metric_samples(recorded)
+        .withColumns(
+            {
+                "age": F.row_number().over(latest_first),
+                "latest_rel_diff": F.first("rel_diff").over(latest_first),
+                "samples": F.count("*").over(series) - 1,
+            }
+        )
+        .where("age > 1")
+    )
     return (
-        rows.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(value)).alias("values"))
-        .withColumn("median", middle("values"))
-        .withColumn("distances", F.sort_array(distances))
-        .select(*keys, "median", middle("distances").alias("spread"))
+        training.withColumn("rank", F.row_number().over(series.orderBy("rel_diff")))
+        .withColumn("median", F.avg(F.when(in_the_middle, F.col("rel_diff"))).over(series))
+        .withColumn("distance", F.expr("abs(rel_diff - median)"))
+        .withColumn("rank", F.row_number().over(series.orderBy("distance")))
+        .where(in_the_middle)
+        .groupBy(*_SERIES, "samples", "latest_rel_diff", "median")
+        .agg(F.avg("distance").alias("spread"))
     )
 
 
-def _long_series_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    medians = materialize(exact_median(rows, keys, value))
-    distances = lookup_join(rows, medians, keys).select(
-        *keys, F.abs(F.col(value) - F.col("median")).alias("distance")
+def _describe_long_series(recorded: DataFrame) -> DataFrame:
+    """The same as :func:`_describe_short_series`, for series that no single task should sort."""
+    samples = materialize(metric_samples(recorded))
+    series = materialize(
+        samples.groupBy(*_SERIES).agg(
+            (F.count("*") - 1).alias("samples"),
+            F.max("executed_at").alias("latest_at"),
+            F.max_by("rel_diff", "executed_at").alias("latest_rel_diff"),
+        )
+    )
+    training = lookup_join(samples, series, _SERIES).where("executed_at < latest_at")
+    medians = materialize(exact_median(training, _SERIES, "rel_diff"))
+    distances = lookup_join(training, medians, _SERIES).select(
+        *_SERIES, F.expr("abs(rel_diff - median)").alias("distance")
     )
-    spreads = exact_median(materialize(distances), keys, "distance")
-    return medians.join(spreads.withColumnRenamed("median", "spread"), list(keys))
+    spreads = exact_median(distances, _SERIES, "distance").withColumnRenamed("median", "spread")
+    return series.drop("latest_at").join(medians, _SERIES).join(spreads, _SERIES)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -137,7 +142,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     brackets = rows.groupBy(*keys).agg(F.count("*").alias("_size"), bracket.alias("_bracket"))
     clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
     return (
-        lookup_join(rows, brackets, keys)
+        lookup_join(rows, materialize(brackets), keys)
         .groupBy(*keys, "_size", clamped.alias("_value"))
         .agg(F.count("*").alias("_equal"))
         .withColumn("_up_to", F.sum("_equal").over(Window.partitionBy(*keys).orderBy("_value")))

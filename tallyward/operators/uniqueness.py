@@ -6,8 +6,6 @@ one row per task.
 
 from collections.abc import Sequence
 from datetime import datetime
-from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +15,6 @@ from tallyward.functions.text import row_filter
 from tallyward.functions.times import instant, utc_day
 from tallyward.functions.variants import variant_object
 from tallyward.functions.verdicts import passes_if
-from tallyward.operators.skew import lookup_join
-
-# A column with at least this many distinct values per row rules out most duplicates by itself.
-_SELECTIVE_SHARE = 0.8
 
 
 def uniqueness_result() -> Column:
@@ -80,7 +74,7 @@ def earliest_two(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
 
     Spark applies a rank limit within each task before the shuffle, so hot keys stay small.
     """
-    in_time = Window.partitionBy(*keys).orderBy(time)
+    in_time = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(time))
     return rows.withColumn("occurrence", F.row_number().over(in_time)).where("occurrence <= 2")
 
 
@@ -126,81 +120,3 @@ def new_duplicates(earlier: DataFrame, new: DataFrame, keys: Sequence[str]) -> D
         .where(before + F.col("new_rows") > 1)
         .withColumn("kind", kind.otherwise("ALREADY_DUPLICATED"))
     )
-
-
-def discover_candidate_keys(
-    rows: DataFrame,
-    columns: Sequence[str],
-    max_width: int = 3,
-    tolerance: Fraction = Fraction(1, 20),
-) -> DataFrame:
-    """Exact duplicate counts for every combination of up to ``max_width`` of the columns.
-
-    A combination is ``nearly_unique`` if its surplus rows are at most ``tolerance`` of all rows,
-    and ``minimal`` if no smaller combination within it is.
-    """
-    rows = rows.select(*columns)
-    total, *distinct = rows.agg(F.count("*"), *map(F.approx_count_distinct, columns)).first()
-    selective = [c for c, values in zip(columns, distinct) if values >= _SELECTIVE_SHARE * total]
-    candidates = [key for width in range(max_width) for key in combinations(columns, width + 1)]
-
-    # A group of one row per candidate keeps those without any duplicate in the result.
-    texts = F.explode(F.lit([",".join(key) for key in candidates])).alias("key_text")
-    placeholders = rows.sparkSession.range(1).select(texts, F.lit(1).alias("row_count"))
-    surplus = F.col("surplus_rows")
-    measured = (
-        union_all([placeholders, *_duplicate_groups(rows, candidates, selective)])
-        .groupBy("key_text")
-        .agg(
-            F.count_if(F.col("row_count") > 1).alias("duplicated_keys"),
-            F.sum(F.col("row_count") - 1).alias("surplus_rows"),
-        )
-        .withColumn("nearly_unique", surplus <= int(total * tolerance))
-    )
-
-    # One row per candidate is left, so each can see all the others.
-    parts = F.split("key_text", ",")
-    usable = F.collect_list(F.when(F.col("nearly_unique"), parts)).over(Window.partitionBy())
-    within = F.filter("usable", lambda other: F.size(F.array_except(other, parts)) == 0)
-    return measured.withColumn("usable", usable).select(
-        "key_text",
-        (total - surplus).alias("distinct_keys"),
-        "duplicated_keys",
-        "surplus_rows",
-        "nearly_unique",
-        (F.col("nearly_unique") & (F.size(within) == 1)).alias("minimal"),
-    )
-
-
-def _duplicate_groups(
-    rows: DataFrame, candidates: list[tuple[str, ...]], selective: Sequence[str]
-) -> list[DataFrame]:
-    """``key_text`` and ``row_count`` of every duplicated key of every candidate.
-
-    A row that is unique in one column is unique in every combination with it. Candidates with a
-    selective column therefore look only at the few rows that share their value in that column.
-    """
-    groups = []
-    for name in selective:
-        if covered := [key for key in candidates if name in key]:
-            shared = lookup_join(rows, duplicate_keys(rows, [name]), [name], "left_semi")
-            groups.append(_group_by_each(shared.unionByName(rows.where(F.isnull(name))), covered))
-            candidates = [key for key in candidates if name not in key]
-    if candidates:
-        groups.append(_group_by_each(rows, candidates))
-    return groups
-
-
-def _group_by_each(rows: DataFrame, candidates: list[tuple[str, ...]]) -> DataFrame:
-    used = list(dict.fromkeys(name for key in candidates for name in key))
-    texts = {
-        sum(1 << bit for bit, name in enumerate(reversed(used)) if name not in key): ",".join(key)
-        for key in candidates
-    }
-    by_grouping_id = F.create_map(*(F.lit(part) for entry in texts.items() for part in entry))
-    return (
-        rows.groupingSets([list(key) for key in candidates], *used)
-        .agg(F.grouping_id().cast("int").alias("grouping"), F.count("*").alias("row_count"))
-        .where("row_count > 1")
-        .select(by_grouping_id[F.col("grouping")].alias("key_text"), "row_count")
-    )

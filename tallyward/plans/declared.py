@@ -60,12 +60,19 @@ def frame_of(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: Struct
 
 def evaluate_in_pages(
     declarations: DataFrame,
+    order: Sequence[str],
     evaluate_page: Callable[[Sequence[Row]], list[dict[str, Any]]],
     schema: StructType,
 ) -> DataFrame:
-    """The rows that ``evaluate_page`` gives for all pages. Each is stored before the next is read."""
+    """The rows that ``evaluate_page`` gives for all pages.
+
+    If there are several, they follow ``order`` and each is stored before the next is fetched.
+    """
     spark = declarations.sparkSession
+    opening = declarations.take(PAGE_SIZE + 1)
+    if len(opening) <= PAGE_SIZE:
+        return frame_of(spark, evaluate_page(opening), schema).coalesce(1)
     measured = Table(spark, new_folder(spark), schema)
-    for page in batched(declarations.toLocalIterator(), PAGE_SIZE):
+    for page in batched(declarations.orderBy(*order).toLocalIterator(), PAGE_SIZE):
         measured.append(frame_of(spark, evaluate_page(page), schema).coalesce(1))
     return measured.read()

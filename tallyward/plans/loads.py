@@ -6,14 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import ColumnOrName
-from tallyward.operators.batches import BatchRules, batch_results, judge_batches
+from tallyward.functions.columns import ColumnOrName, all_filled
+from tallyward.operators.batches import BatchRules, batch_results, judge_batches, records_of
 from tallyward.operators.changes import last_rows
 from tallyward.operators.duplicates import surplus_rows
-from tallyward.operators.skew import lookup_join
-from tallyward.operators.uniqueness import key_counts, new_duplicates
+from tallyward.operators.skew import HotKeys
+from tallyward.operators.uniqueness import duplicate_keys, key_counts, new_duplicates
 from tallyward.plans.results import ResultHistory
 from tallyward.sources.tables import Table, within_range
+from tallyward.sources.workspace import materialize
 
 
 def check_new_load(load: DataFrame, keys: Sequence[str], counts: Table, name: str) -> DataFrame:
@@ -42,10 +43,18 @@ def quarantine_duplicates(
 ) -> DataFrame:
     """Put each non-null key's last row by ``order`` in ``clean`` and all others in ``quarantine``.
 
-    Returns the quarantined rows, with the reasons that :func:`surplus_rows` describes.
+    Returns the quarantined rows, with the reasons that :func:`surplus_rows` describes. The
+    duplicated keys are found from the key columns alone, and only their rows are then compared.
     """
-    kept = clean.replace(last_rows(rows.dropna(subset=keys), keys, order))
-    return quarantine.replace(surplus_rows(rows, kept, keys, record_id, payload))
+    keyed = rows.where(all_filled(keys))
+    skew = HotKeys(keyed, keys)
+    contested = materialize(duplicate_keys(keyed, keys).select(*keys))
+    rivals = materialize(skew.join(keyed, contested, "left_semi"))
+    winners = materialize(last_rows(rivals, keys, order))
+    unrivalled = skew.join(keyed, contested, "left_anti")
+    clean.replace(unrivalled.unionByName(winners).select(*rows.columns))
+    suspects = rows.where(~all_filled(keys)).unionByName(rivals)
+    return quarantine.replace(surplus_rows(suspects, winners, keys, record_id, payload))
 
 
 class BatchGate:
@@ -68,7 +77,8 @@ class BatchGate:
         that was held back is judged again.
         """
         batch_id = self.rules.batch_id
-        judged = judge_batches(rows, manifests, self.rules)
+        skew = HotKeys(rows, [batch_id])
+        judged = judge_batches(rows, manifests, self.rules, skew)
         if self.decisions.commits():
             judged = judged.join(self.decisions.read().where("published"), batch_id, "left_anti")
         decisions = self.decisions.append(judged, name)
@@ -76,7 +86,6 @@ class BatchGate:
         for table, published in ((self.published, True), (self.quarantine, False)):
             if not table.has(name):
                 batches = decisions.where(F.col("published") == published).select(batch_id)
-                routed = lookup_join(rows, batches, [batch_id], "left_semi")
-                table.append(routed.select(*rows.columns).distinct(), name)
+                table.append(records_of(rows, batches, skew), name)
         self.results.append(batch_results(decisions, self.rules, as_of), name)
         return decisions

@@ -53,7 +53,7 @@ def reconcile_parameterized(specs: DataFrame, catalog: Catalog) -> DataFrame:
         TARGET_ONLY="target_only",
         ERROR="error",
     )
-    return evaluate_in_pages(specs, evaluate_page, _ITERATIONS).select(
+    return evaluate_in_pages(specs, ["spec_id"], evaluate_page, _ITERATIONS).select(
         "spec_id",
         F.col("iteration").cast("int"),
         "result",

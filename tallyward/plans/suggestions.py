@@ -31,7 +31,7 @@ from tallyward.functions.verdicts import (
     FRESHNESS,
     UNIQUENESS,
 )
-from tallyward.operators.sketches import approx_distinct
+from tallyward.operators.sketches import profile_keys
 from tallyward.plans.declared import frame_of, map_concurrently
 from tallyward.schemas import DEFINITIONS, STRING, schema_of
 
@@ -106,16 +106,14 @@ def _profile(name: str, rows: DataFrame, as_of: datetime) -> _Profile:
     owners = [column for column in ids if column.lower().endswith(("id", "key"))]
     candidates = [(column,) for column in ids] + list(product(owners, times))
 
-    def recent_ages(time: str) -> Column:
+    def recent_age(time: str) -> Column:
         age = floor_div(micros_between(F.col(time).cast("timestamp"), instant(as_of)), HOUR)
-        return F.collect_set(F.when(age < 0, -1).when(age < _RHYTHM_HOURS, age))
-
-    count, distinct, ages = rows.agg(
-        F.count("*"), F.array(*map(approx_distinct, candidates)), F.array(*map(recent_ages, times))
-    ).first()
-    return _Profile(
-        name, rows.schema, count, dict(zip(candidates, distinct)), dict(zip(times, map(sorted, ages)))
-    )
+        return F.when(age < 0, -1).when(age < _RHYTHM_HOURS, age)
+
+    aged = {f"_age_{index}": recent_age(time) for index, time in enumerate(times)}
+    active_hours = F.array(*(F.sort_array(F.collect_set(age)) for age in aged))
+    count, distinct, ages = profile_keys(rows.withColumns(aged), candidates, active_hours).first()
+    return _Profile(name, rows.schema, count, dict(zip(candidates, distinct)), dict(zip(times, ages)))
 
 
 def _proposal(check_type: str, table: str, subject: str, **settings: Any) -> dict[str, Any]:

@@ -6,6 +6,7 @@ as typed columns. A check that is invalid or cannot be evaluated gets ``ERROR``
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -95,8 +96,8 @@ def evaluate_tasks(
     if "reason" not in tasks.columns:
         tasks = tasks.withColumn("reason", F.lit(None).cast("string"))
     # Tasks that can share a scan or a query should meet on one page.
-    ordered = tasks.orderBy("target", "source_query", "check_id")
-    measured = evaluate_in_pages(ordered, lambda page: _measure_page(catalog, page), _MEASURED)
+    order = ["target", "source_query", "check_id"]
+    measured = evaluate_in_pages(tasks, order, partial(_measure_page, catalog), _MEASURED)
     return _judge(measured, as_of, strict)
 
 

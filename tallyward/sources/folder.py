@@ -13,9 +13,14 @@ FILES_PER_BATCH = 10_000
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    hadoop = spark._jvm.org.apache.hadoop
+    glob = hadoop.fs.Path(pattern)
     file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(match.getPath().toString() for match in file_system.globStatus(glob) or [])
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(glob))
+    if not paths:
+        return []
+    # As one text, the paths reach Python in one call instead of several each.
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def stream_files(

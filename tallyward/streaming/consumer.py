@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyward.operators.changes import last_rows
+from tallyward.operators.skew import lookup_join
 from tallyward.schemas import BOOLEAN, LONG, schema_of
 from tallyward.sources.tables import Table
 
@@ -44,12 +45,18 @@ class KeyedTable:
             merged = last_rows(self.log.read().unionByName(delta), self._keys, ["_write"])
             self.log.replace(merged.where("NOT _removed"), name)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The present rows, or those that the write called ``before`` finds."""
+    def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The present rows, or those that the write called ``before`` finds.
+
+        ``among`` has distinct values of some key columns. Only their rows are then merged, and they
+        get its other columns.
+        """
         version = self.log.version_before(before) if before else None
         if version is None:
             version = self.log.version()
         rows = self.log.read(version)
+        if among is not None:
+            rows = lookup_join(rows, among, [key for key in self._keys if key in among.columns])
         if len(self.log.live_commits(version)) > 1:
             rows = last_rows(rows, self._keys, ["_write"])
         return rows.where("NOT _removed").drop("_write", "_removed")

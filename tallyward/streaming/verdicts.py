@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import all_filled
+from tallyward.functions.columns import all_filled, union_all
 from tallyward.functions.verdicts import OK, severity
 from tallyward.operators.history import RUN_KEY, alerts, latest_runs, runs, verdict_changes
 from tallyward.operators.skew import lookup_join
 from tallyward.schemas import DEFINITION_KEY, LONG, STRING, TIMESTAMP, schema_of
 from tallyward.sources.tables import Table, within_range
+from tallyward.sources.workspace import materialize
 from tallyward.streaming.consumer import KeyedTable, StreamConsumer
 
 _RUNS = schema_of(check_id=STRING, executed_at=TIMESTAMP, result=STRING)
@@ -66,9 +67,9 @@ class StatusBoard(StreamConsumer):
 
     def _standing(self, news: DataFrame, name: str) -> DataFrame:
         """The stored rows of the checks with news, with a ``last_ok_at`` that still holds."""
-        touched = news.select("check_id").distinct()
-        stored = self.board.read(before=name).join(touched, "check_id", "left_semi")
-        revoked = news.where(F.col("replaces") == OK).select(*RUN_KEY).toDF("check_id", "last_ok_at")
+        stored = self.board.read(before=name, among=news.select("check_id").distinct())
+        failed_after_all = news.where(F.col("replaces") == OK)
+        revoked = failed_after_all.selectExpr("check_id", "executed_at AS last_ok_at")
         outdated = stored.join(revoked, revoked.columns, "left_semi")
         if outdated.isEmpty():
             return stored
@@ -89,9 +90,9 @@ class StatusBoard(StreamConsumer):
 class AlertMonitor(StreamConsumer):
     """An alert for every change of a check's verdict, in the order of the runs and not of arrival.
 
-    A batch reopens the history from its earliest run on. What came before is represented by each
-    check's last stored change, so a late row can add, alter or withdraw alerts while a batch of
-    current rows reads no older run.
+    A batch reopens the history of each of its checks from that check's earliest new run on. What
+    came before is represented by the check's last stored change. So a late row can add, alter or
+    withdraw alerts, but makes no other check look back.
     """
 
     def __init__(self, results: DataFrame, path: str):
@@ -104,22 +105,30 @@ class AlertMonitor(StreamConsumer):
 
     def apply_batch(self, batch: DataFrame, name: str) -> None:
         arrived = self.runs.append(runs(batch), name)
+        if self.runs.version_before(name) == 0:
+            self.changes.upsert(verdict_changes(arrived), name)
+        elif not arrived.isEmpty():
+            self.changes.upsert(self._revisions(arrived, name), name, removed=F.isnull("result"))
+
+    def _revisions(self, arrived: DataFrame, name: str) -> DataFrame:
+        """The changes that differ from the stored ones; a withdrawn one has no ``result``."""
+        starts = arrived.groupBy("check_id").agg(F.min("executed_at").alias("since"))
+        reopened = F.col("executed_at") >= F.col("since")
+        stored = materialize(self.changes.read(before=name, among=starts))
+        anchors = latest_runs(stored.where(~reopened))
+
+        # A literal bound reaches the scan, so a batch of current rows skips all older files.
         earliest = arrived.agg(F.min(F.unix_micros("executed_at"))).first()[0]
-        if earliest is None:
-            return
-        reopened = F.col("executed_at") >= F.timestamp_micros(F.lit(earliest))
-        stored = self.changes.read(before=name)
-        timeline = latest_runs(stored.where(~reopened)).unionByName(self.runs.read().where(reopened))
+        recent = self.runs.read().where(F.col("executed_at") >= F.timestamp_micros(F.lit(earliest)))
+        replayed = lookup_join(recent, starts, DEFINITION_KEY).where(reopened).drop("since")
 
         verdicts = F.struct("previous_result", "result")
-        formerly = stored.where(reopened).select(*RUN_KEY, verdicts.alias("formerly"))
-        edits = (
-            verdict_changes(timeline)
-            .where(reopened)
-            .join(formerly, list(RUN_KEY), "full")
+        formerly = union_all([anchors, stored.where(reopened)])
+        return (
+            verdict_changes(anchors.unionByName(replayed))
+            .join(formerly.select(*RUN_KEY, verdicts.alias("formerly")), list(RUN_KEY), "full")
             .where(~verdicts.eqNullSafe(F.col("formerly")))
         )
-        self.changes.upsert(edits, name, removed=F.isnull("result"))
 
     def read(self) -> DataFrame:
         """All alerts as they stand."""

@@ -2,11 +2,13 @@
 
 import os
 import time
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from tallyward.session import build_session
+from tests.support import large_table_routes
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +42,10 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def small_lake(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(params=["ordinary keys", "hot keys"])
+def either_route(request, spark):
+    """Run a test twice, the second time with every key of two rows or more counting as hot."""
+    with large_table_routes(spark, hot_key_rows=2) if request.param == "hot keys" else nullcontext():
+        yield

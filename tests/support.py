@@ -10,10 +10,13 @@ import duckdb
 import pyarrow
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyward.operators import skew
 from tallyward.plans.declared import frame_of
 from tallyward.schemas import DEFINITIONS
+from tallyward.sources import sizes
 from tallyward.sources.tables import Table
 
 NOW = datetime(2024, 1, 31)
@@ -65,6 +68,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_table_routes(spark: SparkSession, hot_key_rows: int) -> Iterator[None]:
+    """Make small frames take the routes of large ones: no broadcasts, and keys that count as hot."""
+    with pytest.MonkeyPatch.context() as patch, settings(spark, NO_BROADCAST):
+        patch.setattr(sizes, "SMALL_BYTES", 0)
+        patch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
+        yield
+
+
 @contextmanager
 def crash_after(writes: int) -> Iterator[None]:
     """Expect the block to be stopped, by a made-up failure, right after that many table writes."""
@@ -141,3 +153,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """The number of rows that the busiest task of the last stage handles."""
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]

@@ -18,7 +18,7 @@ snapshots = st.dictionaries(st.sampled_from("abcdef"), st.sampled_from([None, ma
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 
-def test_an_edit_is_captured_as_a_pair(spark):
+def test_an_edit_is_captured_as_a_pair(spark, either_route):
     before = frame(spark, TABLE, [("a", 1), ("b", 2), ("c", None), ("c", None), ("n", math.nan)])
     after = frame(spark, TABLE, [("b", 3), ("c", None), ("d", 4), ("n", math.nan)])
     assert_rows(
@@ -101,26 +101,27 @@ def test_upsert_keeps_the_origin_of_the_oldest_row(spark):
     )
 
 
-def test_merging_again_changes_no_row(spark):
+def test_merging_again_changes_no_row(spark, either_route):
     old, older = minutes_ago(10), minutes_ago(20)
     stored = [
         ("same", math.nan, older, old),
-        ("twice", 1, old, old),
-        ("twice", 1, older, older),
+        ("repeated", 1, old, old),
+        ("repeated", 1, older, older),
+        ("repeated", 1, None, old),
         ("edited", None, old, old),
-        (None, 1, old, old),
+        *[(None, 1, old, old), ("left alone", 1, old, old)] * 3,
     ]
     current = frame(spark, f"{TABLE}, created_at timestamp, updated_at timestamp", stored)
-    incoming = frame(spark, TABLE, [("same", math.nan), ("twice", 1), ("edited", 2), ("new", None)])
+    incoming = frame(spark, TABLE, [("same", math.nan), ("repeated", 1), ("edited", 2), ("new", None)])
     merged = merge_rows(current, incoming, KEY, NOW)
     assert_rows(
         merged,
         [
             ("same", math.nan, older, old, "UNCHANGED"),
-            ("twice", 1.0, older, NOW, "UPDATED"),
+            ("repeated", 1.0, older, NOW, "UPDATED"),
             ("edited", 2.0, old, NOW, "UPDATED"),
             ("new", None, NOW, NOW, "INSERTED"),
-            (None, 1.0, old, old, "UNMATCHED"),
+            *[(key, 1.0, old, old, "UNMATCHED") for key in (None, "left alone")] * 3,
         ],
     )
     again = merge_rows(merged.drop("outcome"), incoming, KEY, minutes_ago(-60))

@@ -10,10 +10,9 @@ from contextlib import contextmanager
 
 import pytest
 
-from tallyward.operators import skew, thresholds
 from tests.odd_lake import build_odd_lake
 from tests.statements import STATEMENTS
-from tests.support import NO_BROADCAST, assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, large_table_routes, plan_of, settings
 
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
@@ -28,7 +27,8 @@ def _compare_selected(request, spark, lake: str) -> Iterator[dict]:
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
         assert_matches_sql(result, lake, STATEMENTS[job])
 
-    jobs = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    jobs = [item.callspec.params["job"] for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {job: pool.submit(compare, job) for job in jobs}
         pool.shutdown(cancel_futures=True)
@@ -36,7 +36,8 @@ def _compare_selected(request, spark, lake: str) -> Iterator[dict]:
 
 class TestSampleLake:
     @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, data_root):
+    @classmethod
+    def comparisons(cls, request, spark, data_root):
         with _compare_selected(request, spark, str(data_root / "sf0.01")) as pending:
             yield pending
 
@@ -49,14 +50,15 @@ class TestOddLake:
     """Spoiled tables, the routes that only large tables take, and a session far from UTC."""
 
     @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, data_root, tmp_path_factory):
+    @classmethod
+    def comparisons(cls, request, spark, data_root, tmp_path_factory):
         lake = build_odd_lake(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
-        unusual = {**NO_BROADCAST, "spark.sql.session.timeZone": "Asia/Kathmandu"}
-        with pytest.MonkeyPatch.context() as patch, settings(spark, unusual):
-            patch.setattr(skew, "HOT_KEY_ROWS", 8)
-            patch.setattr(thresholds, "SHORT_SERIES", 12)
-            with _compare_selected(request, spark, lake) as pending:
-                yield pending
+        with (
+            large_table_routes(spark, hot_key_rows=8),
+            settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}),
+            _compare_selected(request, spark, lake) as pending,
+        ):
+            yield pending
 
     @each_job
     def test_job(self, comparisons, job):

@@ -4,17 +4,11 @@ import random
 import statistics
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.sequences import look_back, with_previous, with_running_max
-from tallyward.operators.skew import lookup_join, repeat_rows
+from tallyward.operators.skew import HotKeys, lookup_join, repeat_rows
 from tallyward.operators.thresholds import exact_median
-from tests.support import NO_BROADCAST, assert_rows, frame, settings
-
-
-def _largest_partition(rows) -> int:
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+from tests.support import NO_BROADCAST, assert_rows, frame, largest_partition, plan_of, settings
 
 
 @pytest.fixture
@@ -37,53 +31,44 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, how):
 
 def test_lookup_join_does_not_gather_a_hot_key(spark, skewed):
     lookup = spark.range(90_000).selectExpr("id AS key", "-id AS value")
-    assert _largest_partition(skewed.join(lookup, "key", "left")) >= 30_000
-    assert _largest_partition(lookup_join(skewed, lookup, ["key"], "left")) < 10_000
+    assert largest_partition(skewed.join(lookup, "key", "left")) >= 30_000
+    assert largest_partition(lookup_join(skewed, lookup, ["key"], "left")) < 10_000
 
 
-def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
-    counts = [("none", 0), ("one", 1), ("piece", 10_000), ("many", 200_001)]
-    repeated = repeat_rows(frame(spark, "id string, n long", counts), "n")
-    assert_rows(repeated.groupBy("id").count(), counts[1:])
-    assert _largest_partition(repeated) < 200_001 or spark.sparkContext.defaultParallelism == 1
+def test_only_a_lookup_within_the_sessions_limit_is_broadcast(spark):
+    rows, lookup = spark.range(10).toDF("key"), spark.range(1_000).toDF("key")
 
+    def plan(limit: int) -> str:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+            return plan_of(lookup_join(rows, lookup, ["key"], "left"))
 
-@pytest.fixture(scope="module")
-def events(spark):
-    chance = random.Random(2)
-    rows = [
-        (key, at, chance.choice([None, None, chance.randrange(1000)]))
-        for key, size in (("dense", 150), ("sparse", 12), ("single", 1))
-        for at in chance.sample(range(-100, 100), size)
-    ]
-    return frame(spark, "key string, at long, value long", rows)
+    assert "Broadcast" in plan(100_000) and "Broadcast" not in plan(1_000)
 
 
-@pytest.mark.parametrize("slice_size", [1, 7, 1000])
-def test_look_back_equals_one_window_per_key(events, slice_size):
-    def recent_sum(rows, window):
-        return rows.withColumn("recent", F.sum("value").over(window.rowsBetween(-4, 0)))
+def test_hot_and_ordinary_rows_add_up(skewed):
+    skew = HotKeys(skewed, ["key"])
+    assert_rows(skew.hot(skewed).groupBy("key").count(), [(7, 30_000), (None, 30_000)])
+    assert skew.ordinary(skewed).count() == 30_000
 
-    assert_rows(
-        look_back(events, ["key"], F.col("at"), recent_sum, 4, slice_size),
-        recent_sum(events, Window.partitionBy("key").orderBy("at")),
-    )
 
+def test_keys_that_are_large_but_even_are_not_hot(spark):
+    assert not HotKeys(spark.range(2_000_000).selectExpr("id % 100 AS key"), ["key"]).exist()
 
-def test_a_negated_position_gives_the_following_row(events):
-    assert_rows(
-        with_previous(events, ["key"], -F.col("at"), 7, following="value"),
-        events.withColumn("following", F.lead("value").over(Window.partitionBy("key").orderBy("at"))),
-    )
 
+def test_work_per_key_is_complete_and_gathers_no_hot_key(skewed):
+    def distinct_digits(rows):
+        return rows.groupBy("key").agg(F.count_distinct(F.col("id") % 10))
 
-@pytest.mark.parametrize("slice_size", [1, 7, 1000])
-def test_running_max_equals_one_window_per_key(events, slice_size):
-    tied = F.floor(F.col("at") / 3)
-    assert_rows(
-        with_running_max(events, ["key"], tied, F.col("value"), "top", slice_size),
-        events.withColumn("top", F.max("value").over(Window.partitionBy("key").orderBy(tied))),
-    )
+    skew = HotKeys(skewed, ["key"])
+    assert_rows(skew.per_key(skewed, distinct_digits), distinct_digits(skewed))
+    assert largest_partition(skew.per_key(skewed, lambda rows: rows)) < 10_000
+
+
+def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
+    counts = [("none", 0), ("one", 1), ("piece", 10_000), ("many", 200_001)]
+    repeated = repeat_rows(frame(spark, "id string, n long", counts), "n")
+    assert_rows(repeated.groupBy("id").count(), counts[1:])
+    assert largest_partition(repeated) < 200_001 or spark.sparkContext.defaultParallelism == 1
 
 
 def test_exact_median(spark):

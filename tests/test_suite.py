@@ -152,8 +152,11 @@ def test_checks_on_the_sessions_own_tables(spark, folder):
     assert _results(run_checks(suite, Catalog(spark))) == {"u": "OK"}
 
 
-@pytest.mark.parametrize("writes", [1, 2])
-def test_a_crashed_cycle_neither_loses_nor_repeats_a_verdict(spark, catalog, tmp_path, writes):
+@pytest.mark.parametrize("page_size, writes", [(declared.PAGE_SIZE, 1), (1, 1), (1, 2), (1, 3)])
+def test_a_crashed_cycle_neither_loses_nor_repeats_a_verdict(
+    spark, catalog, tmp_path, monkeypatch, page_size, writes
+):
+    monkeypatch.setattr(declared, "PAGE_SIZE", page_size)
     suite = definitions(
         spark, definition("due"), definition("early"), definition("cron", schedule="0 6 * * *")
     )

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tallyward import check_uniqueness, duplicate_keys
-from tallyward.operators.uniqueness import discover_candidate_keys
+from tallyward.operators.candidate_keys import discover_candidate_keys
 from tests.support import NOW, assert_rows, frame
 
 
@@ -39,7 +39,7 @@ def test_duplicates_are_listed_with_their_size(keyed):
 
 
 @pytest.mark.parametrize("size", [0, 200])
-def test_candidate_keys_match_counting_each_combination(spark, size):
+def test_candidate_keys_match_counting_each_combination(spark, size, either_route):
     chance, names = random.Random(1), "abcd"
     rows = [
         tuple(None if chance.random() < 0.02 else chance.randrange(n) for n in (9000, 3, 500, 60))
