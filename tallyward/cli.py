@@ -1,10 +1,11 @@
-"""Run a ready-made job from the command line."""
+"""Operate a registry of checks, or run a ready-made job on a metering lake."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from tallyward.commands import COMMANDS, InvalidDefinitions
 from tallyward.functions.times import run_time
 from tallyward.jobs import all_jobs
 from tallyward.session import build_session
@@ -14,38 +15,54 @@ def _time(text: str) -> datetime:
     return run_time(None if text == "now" else datetime.fromisoformat(text))
 
 
-# How each optional parameter of a job is read, and what it means.
-_OPTIONS = {
-    "as_of": (_time, "the time to judge the data at: ISO 8601, or 'now'"),
-    "store": (str, "the folder in which the job keeps its tables between runs"),
-    "days": (int, "how many days to look back"),
-    "batch": (str, "the name under which the changes are marked as consumed"),
-    "batches": (int, "the number of batches in which new changes are applied"),
+# How each parameter of a command or a job is read, and what it means.
+_PARAMETERS = {
+    "registry": {"help": "the folder of the definitions, tasks and results"},
+    "definitions": {"help": "a file, folder or glob with one JSON definition per line"},
+    "check_ids": {"nargs": "+", "help": "the ids of the checks"},
+    "user": {"help": "the name to record in the audit columns"},
+    "tables": {"help": "a folder of <table>.parquet tables to check; else the session's catalog"},
+    "schema": {"help": "the schema under which definitions name the tables of that folder"},
+    "data_dir": {"help": "the folder that holds the <table>.parquet tables"},
+    "as_of": {"type": _time, "help": "the time to judge the data at: ISO 8601, or 'now'"},
+    "store": {"help": "the folder in which the job keeps its tables between runs"},
+    "days": {"type": int, "help": "how many days to look back"},
+    "batch": {"help": "the name under which the changes are marked as consumed"},
+    "batches": {"type": int, "help": "the number of batches in which new changes are applied"},
 }
 
 
+def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None:
+    """Offer each parameter after the session: as an option if it has a default."""
+    for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
+        if parameter.default is parameter.empty:
+            parser.add_argument(name, **_PARAMETERS[name])
+        else:
+            flag = "--" + name.replace("_", "-")
+            parser.add_argument(flag, default=parameter.default, **_PARAMETERS[name])
+    parser.add_argument("--output", help="a new folder for the result; else a preview is shown")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyward", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, function in (COMMANDS | all_jobs()).items():
+        description = inspect.getdoc(function)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the <table>.parquet tables")
-        command.add_argument("--output", help="a new folder for the result; else a preview is shown")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            read, meaning = _OPTIONS[parameter.name]
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, type=read, default=parameter.default, help=meaning)
+        command.set_defaults(function=function)
+        _add_parameters(command, function)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name, and write or preview its result."""
+    """Run the command or job that ``arguments`` name, and write or preview its result."""
     options = vars(_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
-    result = job(build_session(), **options)
+    function, output = options.pop("function"), options.pop("output")
+    try:
+        result = function(build_session(), **options)
+    except InvalidDefinitions as faults:
+        raise SystemExit(f"Nothing was declared:\n{faults}") from None
     if output:
         result.write.parquet(output)
     else:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.times import run_time
 from tallyward.operators.changes import (
     apply_changes,
     apply_decisions,
@@ -26,8 +27,10 @@ from tallyward.operators.definitions import (
     plan_deployment,
     tasks_of,
 )
+from tallyward.operators.history import latest_runs
+from tallyward.operators.schedules import due_checks
 from tallyward.plans.results import ResultHistory
-from tallyward.plans.suite import evaluate_tasks
+from tallyward.plans.suite import cycle_name, evaluate_tasks
 from tallyward.schemas import DEFINITION_CHANGES, DEFINITION_KEY, DEFINITIONS, TASKS
 from tallyward.sources.catalogs import Catalog
 from tallyward.sources.tables import Table
@@ -173,6 +176,22 @@ class CheckRegistry:
         deployed = self.tasks.read().where(F.col("state") == DEPLOYED)
         return self.results.append(evaluate_tasks(deployed, catalog, as_of), name)
 
+    def run_due(self, catalog: Catalog, as_of: datetime | None = None) -> DataFrame:
+        """Run the deployed tasks whose schedule has elapsed, once per ``as_of``."""
+        as_of = run_time(as_of)
+        cycle = cycle_name(as_of)
+        if self.results.has(cycle):
+            return self.results.read_commit(cycle)
+        tasks = self.tasks.read().withColumn("is_active", F.col("state") == DEPLOYED)
+        due = due_checks(tasks, self.results.read(), as_of)
+        return self.results.append(evaluate_tasks(due, catalog, as_of), cycle)
+
+    def status(self) -> DataFrame:
+        """Every defined check with the ``state`` that deployment gives it and its latest verdict."""
+        states = plan_deployment(self.definitions.read()).select("check_id", "state", "reason")
+        latest = latest_runs(self.results.read()).withColumnRenamed("executed_at", "last_run")
+        return states.join(latest, "check_id", "left")
+
 
 def _with_known(ids: DataFrame, definitions: DataFrame) -> DataFrame:
     known = definitions.select("check_id", F.lit(True).alias("known")).distinct()

@@ -1,9 +1,13 @@
 """The command line."""
 
+import json
+from datetime import timedelta
+
 import pytest
 
 from tallyward.cli import main
 from tallyward.jobs import all_jobs
+from tests.support import NOW, assert_rows, definition, frame
 
 
 def test_help_lists_every_job(capsys):
@@ -17,3 +21,55 @@ def test_a_job_runs_at_the_given_time_and_writes_its_result(spark, small_lake, t
     main(["freshness_by_feed", small_lake, "--as-of", "2030-01-01T00:00", "--output", output])
     results = {row.result for row in spark.read.parquet(output).collect()}
     assert results == {"KO", "ERROR"}
+
+
+class TestRegistryCommands:
+    @pytest.fixture
+    def run(self, spark, tmp_path, tmp_path_factory):
+        def run(command: str, *arguments):
+            output = str(tmp_path_factory.mktemp("output") / "rows")
+            main([command, str(tmp_path / "registry"), *map(str, arguments), "--output", output])
+            return spark.read.parquet(output)
+
+        return run
+
+    @pytest.fixture
+    def file_of(self, tmp_path_factory):
+        def file_of(*lines: dict | str):
+            path = tmp_path_factory.mktemp("checks") / "checks.jsonl"
+            path.write_text("\n".join(x if isinstance(x, str) else json.dumps(x) for x in lines))
+            return path
+
+        return file_of
+
+    def test_checks_run_on_their_schedules_and_follow_edits(self, spark, tmp_path, run, file_of):
+        things = frame(spark, "id long, seen timestamp", [(1, NOW), (1, None)])
+        things.write.parquet(f"{tmp_path}/things.parquet")
+
+        def cycle(minutes: int):
+            as_of = (NOW + timedelta(minutes=minutes)).isoformat()
+            return run("cycle", "--tables", tmp_path, "--as-of", as_of).select("check_id", "result")
+
+        hourly = definition("fresh", "FRESHNESS", columns_key="seen", schedule="1 HOUR")
+        first = file_of(hourly, "", definition("unique"), definition("off", is_active=False))
+        assert run("declare", first).count() == 3
+        for _ in range(2):
+            assert_rows(cycle(0), [("fresh", "OK"), ("unique", "KO")])
+
+        run("declare", file_of(definition("unique", columns_key="id, seen")))
+        assert_rows(cycle(15), [("unique", "OK")])
+
+        assert_rows(run("drop", "unique", "other"), [("unique", "DROPPED"), ("other", "NOT_FOUND")])
+        assert_rows(cycle(61), [("fresh", "KO")])
+        assert_rows(
+            run("status").select("check_id", "state", "result"),
+            [("fresh", "DEPLOYED", "KO"), ("off", "SUSPENDED", None)],
+        )
+
+    def test_one_faulty_line_keeps_all_from_taking_effect(self, run, file_of):
+        lines = [definition("good"), "{cut off", definition("keyless", columns_key=" ")]
+        with pytest.raises(SystemExit) as stop:
+            run("declare", file_of(*lines, definition("twice"), definition("twice")))
+        reasons = sorted(line.partition(":")[0] for line in str(stop.value).splitlines()[1:])
+        assert reasons == ["DUPLICATE_ID", "DUPLICATE_ID", "MALFORMED", "MISSING_KEY"]
+        assert run("status").isEmpty()
