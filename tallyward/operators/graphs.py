@@ -4,8 +4,8 @@ Each improves one small row per node, pass after pass, until nothing changes; de
 Besides its neighbours, a node also listens to one distant node that it already knows of, so a long
 chain takes about as many passes as its length has binary digits. No transitive closure is built.
 
-Every pass is written to the shared folder, so a lost executor costs part of one pass. A pass joins
-two plain scans, which lets adaptive execution split a hub, and then reduces before it shuffles.
+Every pass is written to the shared folder, so a lost executor costs part of one pass. The row of a
+hub is broadcast to its edges where they lie, and offers to a hub are reduced before their shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnOrName, union_all
 from tallyward.operators.changes import first_rows
+from tallyward.operators.skew import HotKeys, lookup_join, shuffle_partitions
 from tallyward.sources.workspace import materialize
 
 
@@ -40,21 +41,33 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("dst AS src", "src AS dst")
 
 
+def label_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges whose two ends are in ``labels``, with ``src_label`` and ``dst_label``.
+
+    ``labels`` has two columns: a distinct node and its label.
+    """
+    labelled = edges
+    for end in ("src", "dst"):
+        labelled = HotKeys(edges, [end]).join(labelled, labels.toDF(end, f"{end}_label"))
+    return labelled
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with the least node that it is connected to, ``component``, ignoring direction."""
     arcs = materialize(edges.unionByName(_reversed(edges)))
+    hubs = HotKeys(arcs, ["src"])
 
     def improve(state: DataFrame) -> DataFrame:
-        news = state.where("changed")
+        senders = state.withColumnRenamed("node", "src")
+        news = senders.where("changed")
+        followers = state.selectExpr("component AS src", "node")
         offers = union_all(
             [
                 state.selectExpr("node", "component", "component AS former"),
-                arcs.join(news, F.expr("src = node")).selectExpr("dst AS node", "component"),
+                hubs.join(arcs, news).selectExpr("dst AS node", "component"),
                 # A node that finds a better leader tells its former one, whose followers then ask.
                 news.selectExpr("former AS node", "component"),
-                state.selectExpr("node AS dst", "component AS src")
-                .join(state, F.expr("src = node"))
-                .selectExpr("dst AS node", "component"),
+                lookup_join(followers, senders, ["src"]).select("node", "component"),
             ]
         )
         best = offers.groupBy("node").agg(
@@ -79,10 +92,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     while not (edges := _between_cycles(edges)).isEmpty():
         extremes = _least_relatives(edges)
         found.append(extremes.where("above = below").selectExpr("node", "above AS component"))
-        undecided = extremes.where("above != below")
-        alike = edges.join(undecided.withColumnRenamed("node", "src"), "src").join(
-            undecided.withColumnRenamed("node", "dst"), ["dst", "above", "below"], "left_semi"
-        )
+        undecided = extremes.where("above != below").select("node", F.struct("above", "below"))
+        alike = label_edges(edges, undecided).where("src_label = dst_label")
         edges = materialize(alike.select("src", "dst"))
     members = union_all(found).where("node != component")
     return members.unionByName(members.selectExpr("component AS node", "component").distinct())
@@ -107,7 +118,7 @@ def _between_cycles(edges: DataFrame) -> DataFrame:
         left = state.where("src IS NOT NULL")
         moved = F.when(F.min("src") == F.max("src"), F.min("src")).otherwise(F.col("dst"))
         starts = left.groupBy("forward", "dst").agg(moved).toDF("forward", "src", "moved")
-        return left.join(starts, ["forward", "src"], "left").selectExpr(
+        return lookup_join(left, starts, ["forward", "src"], "left").selectExpr(
             "forward", "moved AS src", "dst", "edge", "moved IS NULL AS changed"
         )
 
@@ -126,7 +137,7 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
     def improve(state: DataFrame) -> DataFrame:
         jumps = state.selectExpr("forward", "far AS src", "node AS dst", "true AS jumped")
         senders = state.selectExpr("forward", "node AS src", "label", "far")
-        heard = union_all([arcs, jumps]).join(senders, ["forward", "src"])
+        heard = lookup_join(union_all([arcs, jumps]), senders, ["forward", "src"])
         offers = union_all(
             [
                 state.selectExpr("forward", "node", "label", "label AS former"),
@@ -162,7 +173,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     def improve(state: DataFrame) -> DataFrame:
         known_paths = state.selectExpr("start AS src", "node AS dst", "hops AS length")
-        extended = edges.unionByName(known_paths).join(state, F.expr("src = node"))
+        senders = state.withColumnRenamed("node", "src")
+        extended = lookup_join(edges.unionByName(known_paths), senders, ["src"])
         offers = extended.selectExpr("dst AS node", "start", "hops + length AS hops")
         return _accept(state, offers, ["node"], [-F.col("hops")])
 
@@ -179,35 +191,52 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, nearest_only: bool) ->
     Otherwise it has a row for every origin that reaches it.
     """
     routes = _bypass_relays(edges, origins)
+    hubs = HotKeys(routes, ["src"])
     keys = ["node"] if nearest_only else ["node", "origin"]
 
     def improve(state: DataFrame) -> DataFrame:
-        extended = routes.join(state.where("changed"), F.expr("src = node"))
+        news = state.where("changed").withColumnRenamed("node", "src")
+        extended = hubs.join(routes, news) if nearest_only else _fan_out(routes, news, hubs)
         offers = extended.selectExpr("dst AS node", "origin", "hops + length AS hops")
         return _accept(state, offers, keys, ["hops", "origin"])
 
     return _settle(origins.selectExpr("node", "node AS origin", "0 AS hops"), improve)
 
 
+def _fan_out(routes: DataFrame, news: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Send ``news``, of which a node may have several, along its routes. A hub's are salted."""
+    if not hubs.exist():
+        return routes.join(news, "src")
+    salts = shuffle_partitions(routes.sparkSession)
+    salted = hubs.hot(routes).withColumn("_salt", F.pmod(F.hash("dst"), F.lit(salts)))
+    copied = hubs.hot(news).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    spread = salted.join(copied, ["src", "_salt"]).drop("_salt")
+    return hubs.ordinary(routes).join(news, "src").unionByName(spread)
+
+
 def _bypass_relays(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Let every edge start at the head of the unbranched chain above it, with its true ``length``.
 
     A relay is a node that is no origin and that exactly one edge enters, so every path to it uses
     that edge. Edges below a cycle of relays never find a head; no origin reaches them.
     """
-    entries = union_all([edges.select("dst"), origins.selectExpr("node AS dst", "true AS origin")])
-    relays = entries.groupBy("dst").agg(F.expr("count(*) = 1 AND count(origin) = 0").alias("relay"))
-    start = (
-        edges.join(relays.toDF("dst", "into_relay"), "dst")
-        .join(relays.toDF("src", "relay"), "src", "left")
-        .selectExpr("src", "dst", "1 AS length", "into_relay", "relay IS TRUE AS from_relay")
+    roles = union_all(
+        [
+            edges.selectExpr("src AS node"),
+            edges.selectExpr("dst AS node", "true AS entered"),
+            origins.selectExpr("node", "true AS origin"),
+        ]
+    )
+    relays = roles.groupBy("node").agg(F.expr("count(entered) = 1 AND count(origin) = 0"))
+    start = label_edges(edges, relays).selectExpr(
+        "src", "dst", "1 AS length", "dst_label AS into_relay", "src_label AS from_relay"
     )
 
     def improve(state: DataFrame) -> DataFrame:
         above = state.where("into_relay").select(
             F.col("dst").alias("src"), F.struct("src", "length", "from_relay").alias("above")
         )
-        return state.join(above, "src", "left").selectExpr(
+        return lookup_join(state, above, ["src"], "left").selectExpr(
             "coalesce(above.src, src) AS src",
             "dst",
             "length + coalesce(above.length, 0) AS length",

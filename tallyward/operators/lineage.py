@@ -11,9 +11,9 @@ from tallyward.functions.columns import all_filled
 from tallyward.functions.text import qualified_name
 from tallyward.functions.times import utc_day
 from tallyward.functions.verdicts import KO
-from tallyward.operators.graphs import longest_paths, shortest_paths, strong_components
+from tallyward.operators.graphs import label_edges, longest_paths, shortest_paths, strong_components
 from tallyward.operators.history import RUN_KEY
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import HotKeys, lookup_join
 from tallyward.schemas import DEFINITION_KEY
 from tallyward.sources.workspace import materialize
 
@@ -30,9 +30,13 @@ def _targets(definitions: DataFrame) -> DataFrame:
     return _named_tables(definitions).selectExpr("check_id", "dst AS node").dropna()
 
 
+def _declared_links(definitions: DataFrame) -> DataFrame:
+    return _named_tables(definitions).where("src != dst").select("src", "dst")
+
+
 def table_links(definitions: DataFrame) -> DataFrame:
     """The distinct links from a source table, ``src``, to a table loaded from it, ``dst``."""
-    return _named_tables(definitions).where("src != dst").select("src", "dst").distinct()
+    return _declared_links(definitions).distinct()
 
 
 def failing_tables(definitions: DataFrame, history: DataFrame) -> DataFrame:
@@ -58,11 +62,8 @@ def failure_root_causes(definitions: DataFrame, history: DataFrame) -> DataFrame
     A root has nothing failing above it, except on a cycle that it belongs to.
     """
     failing = materialize(failing_tables(definitions, history))
-    links = materialize(
-        table_links(definitions)
-        .join(failing.toDF("src"), "src", "left_semi")
-        .join(failing.toDF("dst"), "dst", "left_semi")
-    )
+    between_failing = label_edges(_declared_links(definitions), failing.selectExpr("node", "true"))
+    links = materialize(between_failing.select("src", "dst").distinct())
     groups = _cycle_groups(failing, links)
     fed = _group_links(links, groups).selectExpr("dst AS group_name").distinct()
     roots = materialize(lookup_join(groups, fed, ["group_name"], "left_anti").select("node"))
@@ -92,13 +93,8 @@ def _cycle_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _group_links(links: DataFrame, groups: DataFrame) -> DataFrame:
-    return (
-        links.join(groups.toDF("src", "src_group"), "src")
-        .join(groups.toDF("dst", "dst_group"), "dst")
-        .where("src_group != dst_group")
-        .selectExpr("src_group AS src", "dst_group AS dst")
-        .distinct()
-    )
+    crossing = label_edges(links, groups).where("src_label != dst_label")
+    return crossing.selectExpr("src_label AS src", "dst_label AS dst").distinct()
 
 
 def failure_spread_by_link(definitions: DataFrame, history: DataFrame) -> DataFrame:
@@ -123,14 +119,12 @@ def failure_spread_by_link(definitions: DataFrame, history: DataFrame) -> DataFr
         "target_days": F.col("of_target"),
         "shared_days": F.array_intersect("of_source", "of_target"),
     }
-    return (
-        table_links(definitions)
-        .join(table_days.toDF("src", "of_source"), "src", "left")
-        .join(table_days.toDF("dst", "of_target"), "dst", "left")
-        .select(
-            F.col("src").alias("source_name"),
-            F.col("dst").alias("target_name"),
-            *(F.zeroifnull(F.array_size(d)).cast("long").alias(n) for n, d in day_lists.items()),
-        )
-        .withColumn("spread", F.try_divide("shared_days", "source_days"))
-    )
+    links = table_links(definitions)
+    for end, days in (("src", "of_source"), ("dst", "of_target")):
+        hubs = HotKeys(_declared_links(definitions), [end])
+        links = hubs.join(links, table_days.toDF(end, days), "left")
+    return links.select(
+        F.col("src").alias("source_name"),
+        F.col("dst").alias("target_name"),
+        *(F.zeroifnull(F.array_size(d)).cast("long").alias(name) for name, d in day_lists.items()),
+    ).withColumn("spread", F.try_divide("shared_days", "source_days"))

@@ -13,7 +13,13 @@ _LOG_REGISTERS = 16
 # A theta sketch with 2**14 entries is faster to fill, and has a standard error of 0.8%.
 _LOG_PROFILE_ENTRIES = 14
 _QUANTILE_ACCURACY = 2_000
-_SKETCHES_PER_MERGE = 256
+
+# Each task sends one sketch per group to the task that merges them, so their number is bounded.
+_MAX_SKETCHING_TASKS = 10_000
+
+
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(_MAX_SKETCHING_TASKS)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -30,7 +36,8 @@ def profile_keys(rows: DataFrame, keys: Sequence[Sequence[str]], *further: Colum
     hashes = {f"_hash_{index}": _key_hash(key) for index, key in enumerate(keys)}
     sketches = (F.theta_sketch_agg(name, _LOG_PROFILE_ENTRIES) for name in hashes)
     distinct = F.array(*map(F.theta_sketch_estimate, sketches)).alias("distinct")
-    return rows.withColumns(hashes).agg(F.count("*").alias("total_rows"), distinct, *further)
+    hashed = _in_bounded_tasks(rows.withColumns(hashes))
+    return hashed.agg(F.count("*").alias("total_rows"), distinct, *further)
 
 
 def key_summaries(
@@ -38,8 +45,11 @@ def key_summaries(
 ) -> DataFrame:
     """Per group, its exact ``total_rows`` and a ``sketch`` of its keys that can be merged."""
     hashed = _key_hash(keys) if count_nulls else F.when(all_filled(keys), _key_hash(keys))
-    return rows.groupBy(*groups).agg(
-        F.count("*").alias("total_rows"), F.hll_sketch_agg(hashed, _LOG_REGISTERS).alias("sketch")
+    sketch = F.hll_sketch_agg("_hash", _LOG_REGISTERS)
+    return (
+        _in_bounded_tasks(rows.withColumn("_hash", hashed))
+        .groupBy(*groups)
+        .agg(F.count("*").alias("total_rows"), sketch.alias("sketch"))
     )
 
 
@@ -85,34 +95,19 @@ def approx_key_overlap(
     )
 
 
-def _frequent_values(rows: DataFrame, key: str, error: float) -> DataFrame:
-    """``key`` and ``approx_rows`` of the most frequent values, without shuffling the rows.
-
-    An estimate is off by at most ``error`` times the number of rows, and a value that is not
-    listed has at most that many. Each task fills a frequent-items sketch of fixed size; the
-    sketches are merged in groups, so that no task has to merge all of them.
-    """
-    tracked = math.ceil(6 / error)
-    group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
-    return (
-        rows.select(F.col(key).alias("value"), group.alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k(value, {tracked}, {tracked})").alias("items"))
-        .select(F.inline("items"))
-        .groupBy(F.col("item").alias(key))
-        .agg(F.sum("count").alias("approx_rows"))
-    )
-
-
 def approx_heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """Every value of ``key`` that holds at least ``share`` of the rows, and none below half of it.
 
     ``approx_rows`` is off by at most a quarter of that share of ``total_rows``. Null is a value.
+    Each task fills a frequent-items sketch of fixed size, so no row is shuffled.
     """
     error = share / 4
+    tracked = math.ceil(6 / error)
+    items = F.expr(f"approx_top_k(value, {tracked}, {tracked})")
     return (
-        _frequent_values(rows, key, error)
-        .withColumn("total_rows", rows.agg(F.count("*")).scalar())
+        _in_bounded_tasks(rows.select(F.col(key).alias("value")))
+        .agg(items.alias("items"), F.count("*").alias("total_rows"))
+        .select(F.inline("items").alias(key, "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * (share - error))
     )
 
@@ -124,10 +119,10 @@ def approx_quantiles(
 
     Each quantile is one of the values, with a rank that is off by about 0.05% at most.
     """
-    estimates = F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("_value", list(quantiles.values()), _QUANTILE_ACCURACY)
     named = [F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles)]
     return (
-        rows.where(value.isNotNull())
+        _in_bounded_tasks(rows.withColumn("_value", value).where("_value IS NOT NULL"))
         .groupBy(*groups)
         .agg(F.count("*").alias("samples"), estimates.alias("estimates"))
         .select(*groups, "samples", *named)

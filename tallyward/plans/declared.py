@@ -35,15 +35,23 @@ class Failure:
     message: str
 
 
-def attempt[T](measure: Callable[[], T]) -> T | Failure:
-    """The result of ``measure()``, or a failure if its SQL is invalid or its job fails."""
+def attempt[T](measure: Callable[[], T], retries: int = 1) -> T | Failure:
+    """The result of ``measure()``, or a failure if its SQL is invalid or its job fails.
+
+    Spark names the errors that lie in the SQL or the data. A job that ends for any other reason,
+    such as too many lost executors, says nothing about the check and is started again first.
+    """
     try:
         return measure()
-    except (PySparkException, Py4JJavaError, ValueError) as error:
-        text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        message = text.strip().partition("\n")[0]
-        _log.warning("A declared query could not be evaluated: %s", message)
-        return Failure(message)
+    except Py4JJavaError as error:
+        if retries:
+            return attempt(measure, retries - 1)
+        text = error.java_exception.toString()
+    except (PySparkException, ValueError) as error:
+        text = str(error)
+    message = text.strip().partition("\n")[0]
+    _log.warning("A declared query could not be evaluated: %s", message)
+    return Failure(message)
 
 
 def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

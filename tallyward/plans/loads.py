@@ -10,10 +10,11 @@ from tallyward.functions.columns import ColumnOrName, all_filled
 from tallyward.operators.batches import BatchRules, batch_results, judge_batches, records_of
 from tallyward.operators.changes import last_rows
 from tallyward.operators.duplicates import surplus_rows
+from tallyward.operators.increments import sharing_keys
 from tallyward.operators.skew import HotKeys
 from tallyward.operators.uniqueness import duplicate_keys, key_counts, new_duplicates
 from tallyward.plans.results import ResultHistory
-from tallyward.sources.tables import Table, within_range
+from tallyward.sources.tables import Table
 from tallyward.sources.workspace import materialize
 
 
@@ -21,10 +22,10 @@ def check_new_load(load: DataFrame, keys: Sequence[str], counts: Table, name: st
     """The duplicate keys of a load, within itself and against all loads counted before it.
 
     The load's key counts are added to ``counts``, once per ``name``. Earlier rows are never read
-    again, and earlier counts only within the range of the load's first key column.
+    again, and of their counts only those near the load's keys.
     """
     new = record_load(load, keys, counts, name)
-    return new_duplicates(within_range(counts.read_before(name), new, keys[0]), new, keys)
+    return new_duplicates(sharing_keys(counts.read_before(name), new, keys), new, keys)
 
 
 def record_load(load: DataFrame, keys: Sequence[str], counts: Table, name: str) -> DataFrame:

@@ -10,9 +10,10 @@ from tallyward.functions.times import instant, length_in_micros, shifted, window
 from tallyward.functions.verdicts import DEFAULT_THRESHOLD, fails_if
 from tallyward.operators.consistency import side_totals, total_differences
 from tallyward.operators.freshness import freshness_by_group, newest_per_group
+from tallyward.operators.increments import sharing_keys, within_range
 from tallyward.operators.uniqueness import duplicate_keys, earliest_two
 from tallyward.schemas import LONG, TIMESTAMP, schema_of
-from tallyward.sources.tables import Table, within_range
+from tallyward.sources.tables import Table
 from tallyward.streaming.consumer import KeyedTable, StoredAggregate, StreamConsumer
 
 
@@ -127,7 +128,7 @@ class DuplicateMonitor(StreamConsumer):
         fresh = self.records.append(unseen, name)
 
         sightings = union_all(
-            [fresh.withColumn("_fresh", F.lit(True)), within_range(earlier, fresh, key)]
+            [fresh.withColumn("_fresh", F.lit(True)), sharing_keys(earlier, fresh, [key])]
         )
         grown = duplicate_keys(sightings, [key], first_at=F.min(time), _fresh=F.max("_fresh"))
         seconds = earliest_two(sightings, [key], time).where("occurrence = 2")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import all_filled, union_all
 from tallyward.functions.verdicts import OK, severity
 from tallyward.operators.history import RUN_KEY, alerts, latest_runs, runs, verdict_changes
+from tallyward.operators.increments import within_range
 from tallyward.operators.skew import lookup_join
 from tallyward.schemas import DEFINITION_KEY, LONG, STRING, TIMESTAMP, schema_of
-from tallyward.sources.tables import Table, within_range
+from tallyward.sources.tables import Table
 from tallyward.sources.workspace import materialize
 from tallyward.streaming.consumer import KeyedTable, StreamConsumer
 

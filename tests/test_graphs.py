@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from tallyward.operators import graphs
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, large_table_routes
 
 
 def _mixed_edges() -> set[tuple[int, int]]:
@@ -24,6 +24,13 @@ def _mixed_edges() -> set[tuple[int, int]]:
     return {(numbers[src], numbers[dst]) for src, dst in edges}
 
 
+def _hub_edges() -> set[tuple[int, int]]:
+    """Several nodes feed a hub, which feeds many that all feed another; one also feeds it back."""
+    spokes = range(40, 80)
+    into_hub = {(feeder, 5) for feeder in (0, 11, 22, 41)}
+    return into_hub | {(5, spoke) for spoke in spokes} | {(spoke, 3) for spoke in spokes} | {(3, 2)}
+
+
 def _distances(edges, origin: int) -> dict[int, int]:
     hops, frontier = {}, {origin}
     for distance in range(len(edges) + 1):
@@ -48,22 +55,25 @@ def _graph(spark, edges):
     return frame(spark, "src long, dst long", sorted(edges))
 
 
-each_graph = pytest.mark.parametrize("edges", [_mixed_edges(), set()], ids=["mixed", "empty"])
+@pytest.fixture(params=["mixed", "hubs", "empty"])
+def edges(request, spark):
+    if request.param == "hubs":
+        with large_table_routes(spark, hot_key_rows=10):
+            yield _hub_edges()
+    else:
+        yield _mixed_edges() if request.param == "mixed" else set()
 
 
-@each_graph
 def test_connected_components(spark, edges):
     reach = _reach(edges | {(dst, src) for src, dst in edges})
     expected = [(node, min(reached)) for node, reached in reach.items()]
     assert_rows(graphs.connected_components(_graph(spark, edges)), expected)
 
 
-@each_graph
 def test_strong_components(spark, edges):
     assert_rows(graphs.strong_components(_graph(spark, edges)), _cycles(edges).items())
 
 
-@each_graph
 def test_longest_paths(spark, edges):
     group = _cycles(edges)
     parents = defaultdict(set)
@@ -77,7 +87,6 @@ def test_longest_paths(spark, edges):
     assert_rows(graphs.longest_paths(acyclic), [(node, depth[node]) for node in parents])
 
 
-@each_graph
 @pytest.mark.parametrize("nearest_only", [True, False])
 def test_shortest_paths(spark, edges, nearest_only):
     origins = [*range(0, 140, 11), 999]

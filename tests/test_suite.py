@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallyward import (
@@ -121,6 +122,22 @@ def test_equal_work_is_done_once_and_freshness_checks_share_a_scan(spark, catalo
     assert sorted(map(len, scans)) == [1, 1, 3]
 
 
+def test_a_job_that_the_cluster_aborts_is_started_again(spark, catalog, monkeypatch):
+    # A made-up abort, as Spark reports one after losing a task's executor too often.
+    lost = spark._jvm.org.apache.spark.SparkException("Job aborted: ExecutorLostFailure")
+    aborts, measure = {"id": 1, "label": 2}, probes._measure
+
+    def flaky(catalog, scan):
+        if aborts[scan[0].key_text]:
+            aborts[scan[0].key_text] -= 1
+            raise Py4JJavaError("aborted", lost)
+        return measure(catalog, scan)
+
+    monkeypatch.setattr(probes, "_measure", flaky)
+    suite = definitions(spark, definition("once"), definition("always", columns_key="label"))
+    assert _results(run_checks(suite, catalog, as_of=NOW)) == {"once": "OK", "always": "ERROR"}
+
+
 def test_a_suite_longer_than_a_page(spark, catalog, monkeypatch):
     monkeypatch.setattr(declared, "PAGE_SIZE", 2)
     suite = definitions(spark, *(_fresh(str(sla), reference_value=sla) for sla in range(8, 13)))
