@@ -1,9 +1,11 @@
 """Blank tests, table names and the SQL fragments that users write into definitions."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import ColumnOrName
+from tallyward.functions.columns import ColumnOrName, any_of
 
 # The characters with Unicode's White_Space property. Spark's trim knows only U+0020.
 WHITE_SPACE = (
@@ -33,6 +35,14 @@ def row_filter(where: str | None) -> Column:
     return F.expr(where) if has_content(where) else F.lit(True)
 
 
+def share_scan(rows: DataFrame, wheres: Sequence[str | None]) -> tuple[DataFrame, list[Column]]:
+    """The rows that any of several filters keeps, and for each filter which of those it keeps."""
+    filters = [row_filter(where) for where in wheres]
+    if len(set(wheres)) == 1:
+        return rows.where(filters[0]), [F.lit(True)] * len(filters)
+    return rows.where(any_of(filters)), filters
+
+
 def qualified_name(schema: ColumnOrName, table: ColumnOrName) -> Column:
     """``schema.table``, or null if either part is null."""
     return F.concat(schema, F.lit("."), table)

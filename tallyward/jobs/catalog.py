@@ -28,11 +28,12 @@ def load_definitions(
     requests = Lake(spark, data_dir).read("definition_requests")
     parsed = CheckRegistry(spark, output_folder(spark, store)).load(requests, as_of)
     loaded = F.when(F.col("status") == definitions.LOADED, F.struct(*_VALUE_COLUMNS))
-    return parsed.withColumn("loaded", loaded).select("request_id", "status", "check_id", "loaded.*")
+    report = parsed.withColumn("loaded", loaded)
+    return report.select("request_id", "status", "check_id", "loaded.*")
 
 
 def validate_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every definition row, why it cannot be deployed, if so, and the tolerance it would get."""
+    """For every definition row, any reason why it cannot be deployed, and its tolerance."""
     validated = definitions.validate_definitions(Lake(spark, data_dir).read("check_definitions"))
     return validated.select("check_id", "check_type", "reason", "effective_threshold")
 
@@ -82,7 +83,7 @@ def apply_definition_changes(
 def dispatch_definition_changes(
     spark: SparkSession, data_dir: str, store: str | None = None, batch: str = "pending"
 ) -> DataFrame:
-    """Create, replace or drop the task of every changed check, once per ``batch``, and say which."""
+    """Create, replace or drop the task of every changed check, once per ``batch``."""
     lake = Lake(spark, data_dir)
     return _registry(lake, store).dispatch(lake.read("definition_changes"), batch)
 

@@ -36,7 +36,8 @@ def approx_missing_keys(spark: SparkSession, data_dir: str, store: str | None =
     published = Table(spark, f"{output_folder(spark, store)}/key_filter").replace(
         membership.key_filter(warehouse, READING_KEY)
     )
-    return membership.absent_keys(staged, published, READING_KEY, first_loaded_at=F.min("loaded_at"))
+    first_landing = F.min("loaded_at")
+    return membership.absent_keys(staged, published, READING_KEY, first_loaded_at=first_landing)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

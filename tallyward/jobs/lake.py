@@ -116,7 +116,8 @@ class Lake(ParquetFolder):
 
     def latest_readings(self) -> DataFrame:
         """Each reading as it last landed, which is what the warehouse should hold."""
-        return last_rows(self.identified_readings(), READING_KEY, LANDING_ORDER).drop(*LANDING_ORDER)
+        latest = last_rows(self.identified_readings(), READING_KEY, LANDING_ORDER)
+        return latest.drop(*LANDING_ORDER)
 
 
 def output_folder(spark: SparkSession, store: str | None) -> str:

@@ -51,7 +51,7 @@ def predict_check_failure(
 def feed_volume_anomalies(
     spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, days: int = 30
 ) -> DataFrame:
-    """The days of the last week on which a feed delivered far less or more than is normal for it."""
+    """The days of the last week on which a feed delivered far less or more than it usually does."""
     lake, today = Lake(spark, data_dir), run_time(as_of).date()
     volumes = forecasts.daily_volumes(
         lake.read("staged_readings"),

@@ -14,7 +14,8 @@ _FAILING = f"""
         SELECT DISTINCT dst AS node FROM named
         WHERE dst IS NOT NULL AND check_id IN (
             SELECT check_id FROM ({TIMED_RESULTS})
-            QUALIFY result = 'KO' AND executed_at = max(executed_at) OVER (PARTITION BY check_id)))"""
+            QUALIFY result = 'KO'
+                AND executed_at = max(executed_at) OVER (PARTITION BY check_id)))"""
 
 
 def _paths(starts: str, links: str) -> str:

@@ -31,7 +31,9 @@ DELIVERY_RULES = BatchRules(
 )
 
 
-def freshness_by_feed(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
+def freshness_by_feed(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END
+) -> DataFrame:
     """Judge every registered feed by its own SLA, including feeds that never delivered."""
     lake = Lake(spark, data_dir)
     newest = freshness.newest_per_group(lake.read("staged_readings"), "feed_id", "loaded_at")
@@ -55,7 +57,7 @@ def freshness_backfill(
 
 
 def stale_intervals(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
-    """The exact periods in which each feed broke its SLA, also those that no run would have seen."""
+    """The exact periods in which each feed broke its SLA, also those between scheduled runs."""
     lake = Lake(spark, data_dir)
     return freshness.stale_intervals(
         lake.read("staged_readings"), lake.read("feeds"), "feed_id", "loaded_at", as_of
@@ -111,7 +113,9 @@ def incremental_uniqueness(
     return loads.check_new_load(staged.where(is_new), READING_KEY, counts, "last_week")
 
 
-def quarantine_duplicates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def quarantine_duplicates(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Keep the last landed row of each reading and set all other rows aside, with a reason."""
     folder = output_folder(spark, store)
     quarantined = loads.quarantine_duplicates(

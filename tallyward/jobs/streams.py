@@ -51,8 +51,10 @@ def stream_meter_freshness(
     return monitor.catch_up().read(slas, as_of).drop("sla_minutes")
 
 
-def stream_duplicate_keys(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Reading ids that landed more than once, not counting redeliveries, and when they first did."""
+def stream_duplicate_keys(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Reading ids that landed more than once, redeliveries aside, and when they first did."""
     monitor = DuplicateMonitor(
         Lake(spark, data_dir).stream("staged_readings"),
         f"{output_folder(spark, store)}/duplicate_keys",
@@ -95,7 +97,9 @@ def stream_unpublished_readings(
     return monitor.catch_up().read(as_of)
 
 
-def stream_verdict_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_verdict_alerts(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """One alert for each time that a check's verdict changed."""
     results = Lake(spark, data_dir).stream("check_results")
     return AlertMonitor(results, f"{output_folder(spark, store)}/verdict_alerts").catch_up().read()

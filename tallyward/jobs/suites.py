@@ -10,7 +10,7 @@ from tallyward.functions.variants import as_text, member
 from tallyward.functions.verdicts import CONSISTENCY, ERROR, FRESHNESS, UNIQUENESS
 from tallyward.jobs.lake import PERIOD_END, SCHEMA, Lake, output_folder
 from tallyward.operators.consistency import difference_at_scale, list_metrics
-from tallyward.plans import specs, suggestions, suite
+from tallyward.plans import evidence, specs, suggestions, suite
 from tallyward.plans.declared import frame_of
 from tallyward.plans.registry import CheckRegistry
 from tallyward.plans.results import ResultHistory, write_name
@@ -32,7 +32,9 @@ def _run_suite(
     return suite.run_checks(definitions, lake.catalog(), history, as_of, check_type, strict)
 
 
-def _history(spark: SparkSession, store: str | None, base: DataFrame | None = None) -> ResultHistory:
+def _history(
+    spark: SparkSession, store: str | None, base: DataFrame | None = None
+) -> ResultHistory:
     return ResultHistory(spark, f"{output_folder(spark, store)}/results", base)
 
 
@@ -73,6 +75,12 @@ def run_uniqueness_checks(
     )
 
 
+def declared_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that fail each of the suite's uniqueness checks, for whoever has to repair them."""
+    lake = Lake(spark, data_dir)
+    return evidence.declared_duplicate_keys(lake.read("check_suite"), lake.catalog())
+
+
 def run_consistency_checks(
     spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, store: str | None = None
 ) -> DataFrame:

@@ -100,7 +100,8 @@ def field_changes(changes: DataFrame) -> DataFrame:
 
     def edit(name: str) -> Column:
         old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
-        values = F.lit(name), old.cast("string"), new.cast("string"), F.lit(loosened.get(name, False))
+        is_looser = F.lit(loosened.get(name, False))
+        values = F.lit(name), old.cast("string"), new.cast("string"), is_looser
         return F.when(~old.eqNullSafe(new), F.struct(*values))
 
     described = ["column_name", "old_value", "new_value"]
@@ -122,7 +123,9 @@ def silenced_failures(history: DataFrame, changes: DataFrame) -> DataFrame:
     edits = materialize(
         field_changes(changes).where("loosened").join(commit_times, ["check_id", "version"])
     )
-    moments = edits.selectExpr("check_id", "unix_micros(committed_at) AS at", "committed_at AS point")
+    moments = edits.select(
+        "check_id", F.unix_micros("committed_at").alias("at"), F.col("committed_at").alias("point")
+    )
     verdicts = verdict_rows(history).select(
         "check_id",
         F.unix_micros("executed_at").alias("at"),
@@ -178,7 +181,7 @@ def orphaned_tasks(
     changes: DataFrame,
     defined_elsewhere: DataFrame,
 ) -> DataFrame:
-    """Ids that wrote results after they were ``DELETED`` or made ``INACTIVE``, or are ``UNDEFINED``.
+    """Ids that wrote results although they were ``DELETED``, ``INACTIVE`` or ``UNDEFINED``.
 
     ``baseline`` is the catalog at ``baseline_at`` and ``changes`` its log since. The ids in
     ``defined_elsewhere`` belong to another catalog and are not undefined.
@@ -210,7 +213,8 @@ def orphaned_tasks(
     problem = F.when(F.isnull("standing"), "UNDEFINED").otherwise(F.col("standing.problem"))
     return (
         lookup_join(times, standings, DEFINITION_KEY, "left")
-        .withColumns({"problem": problem, "since": F.coalesce("standing.since", instant(baseline_at))})
+        .withColumn("problem", problem)
+        .withColumn("since", F.coalesce("standing.since", instant(baseline_at)))
         .where("problem IS NOT NULL AND executed_at > since")
         .groupBy("check_id", "problem", "since")
         .agg(

@@ -31,7 +31,8 @@ def discover_candidate_keys(
     candidates = [key for width in range(max_width) for key in combinations(columns, width + 1)]
     extensible = [key for key in candidates if len(key) < max_width]
     total, distinct = profile_keys(rows, extensible).first()
-    selective = [key for key, count in zip(extensible, distinct) if count > _SELECTIVE_SHARE * total]
+    enough = _SELECTIVE_SHARE * total
+    selective = [key for key, count in zip(extensible, distinct) if count > enough]
 
     # A group of one row per candidate keeps those without any duplicate in the result.
     texts = F.explode(F.lit([",".join(key) for key in candidates])).alias("key_text")

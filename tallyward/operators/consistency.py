@@ -102,7 +102,7 @@ def list_metrics(comparisons: DataFrame, *keys: str) -> DataFrame:
 
 
 def difference_at_scale(scale: int) -> Column:
-    """The relative difference once ``source_value`` and ``target_value`` keep ``scale`` decimals."""
+    """The relative difference of ``source_value`` and ``target_value`` at ``scale`` decimals."""
     return relative_difference(F.round("source_value", scale), F.round("target_value", scale))
 
 

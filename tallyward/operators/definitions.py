@@ -156,7 +156,8 @@ def defined_once(definitions: DataFrame) -> DataFrame:
 def working_checks(definitions: DataFrame, *columns: str | Column) -> DataFrame:
     """``check_id`` and ``columns`` of the definitions that are valid and active."""
     works = (defect().isNull() & is_active()).alias("works")
-    return defined_once(definitions.select("check_id", *columns, works)).where("works").drop("works")
+    judged = defined_once(definitions.select("check_id", *columns, works))
+    return judged.where("works").drop("works")
 
 
 def task_parameters() -> Column:

@@ -14,7 +14,6 @@ from tallyward.functions.verdicts import OK
 from tallyward.operators.history import RUN_KEY, over_runs
 from tallyward.operators.measures import row_counts
 from tallyward.operators.sequences import Order
-from tallyward.schemas import DEFINITION_KEY
 
 # The failure model looks at this many earlier runs, so it has at most twice as many rows.
 _RUNS_REMEMBERED = 6
@@ -30,7 +29,7 @@ def forecast_row_counts(
     min_points: int = 5,
     min_span: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Per check, the least-squares line through its row counts, at its last run and after ``horizon``."""
+    """Each check's least-squares line of row counts, at its last run and ``horizon`` later."""
     time, rows = F.unix_micros("executed_at"), F.col("total_rows")
     # Time in microseconds is too large to be averaged exactly as a double.
     last_from_mean = (F.max(time) - F.avg(time.cast("decimal(19)"))).cast("double")
@@ -74,7 +73,7 @@ def failure_examples(history: DataFrame) -> DataFrame:
 
 
 def fit_failure_model(examples: DataFrame) -> DataFrame:
-    """The ``probability`` of a failure in every situation that :func:`failure_examples` can tell apart.
+    """The ``probability`` of a failure in each situation that :func:`failure_examples` describes.
 
     ``baseline`` is the failure rate given the last run alone. The rate of the finer situation is
     pulled towards it, the more so the fewer examples there are.
@@ -138,10 +137,10 @@ def daily_volumes(
 def volume_anomalies(
     volumes: DataFrame, key: str, first_test_day: date, factor: float = 2, min_difference: int = 10
 ) -> DataFrame:
-    """Flag the :func:`daily_volumes` from ``first_test_day`` on that are far from ``expected_rows``.
+    """Flag the :func:`daily_volumes` from ``first_test_day`` on that miss their ``expected_rows``.
 
     The expectation is the group's mean volume on the same weekday before that day. A volume is
-    ``LOW`` or ``HIGH`` if it is off by more than ``factor`` and by at least ``min_difference`` rows.
+    ``LOW`` or ``HIGH`` if it is off by more than ``factor`` and at least ``min_difference`` rows.
     """
     trains = F.col("load_day") < F.lit(first_test_day)
     same_weekday = Window.partitionBy(key, F.weekday("load_day"))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from tallyward.functions.columns import ColumnOrName, any_of, ceil_div
-from tallyward.functions.text import row_filter
+from tallyward.functions.columns import ColumnOrName, ceil_div
+from tallyward.functions.text import share_scan
 from tallyward.functions.times import (
     MINUTE,
     instant,
@@ -43,7 +43,7 @@ def measure_freshness(rows: DataFrame, probes: Sequence[tuple[str, str | None]])
     ``probe`` is the pair's index. A date counts as midnight and a time without a zone as UTC.
     Rows that no filter keeps are skipped in the scan.
     """
-    filters = [row_filter(where) for _, where in probes]
+    scanned, filters = share_scan(rows, [where for _, where in probes])
     measures = [
         F.struct(
             F.lit(index).alias("probe"),
@@ -52,8 +52,7 @@ def measure_freshness(rows: DataFrame, probes: Sequence[tuple[str, str | None]])
         )
         for index, ((expression, _), kept) in enumerate(zip(probes, filters))
     ]
-    scanned = rows.where(any_of(filters)).agg(F.array(*measures).alias("measures"))
-    return scanned.select(F.inline("measures"))
+    return scanned.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
 
 
 def _newest(rows: DataFrame, expression: str, kept: Column) -> Column:
@@ -77,7 +76,8 @@ def check_freshness(
     """One verdict: is the greatest value of the SQL expression ``time`` within the SLA?"""
     return (
         measure_freshness(rows, [(time, where)])
-        .withColumns({"sla_minutes": F.lit(sla_minutes).cast("long"), "executed_at": instant(as_of)})
+        .withColumn("sla_minutes", F.lit(sla_minutes).cast("long"))
+        .withColumn("executed_at", instant(as_of))
         .withColumn("result", freshness_result("executed_at"))
         .select("result", "max_date", "sla_minutes", "total_rows", "executed_at")
     )

@@ -20,7 +20,7 @@ from tallyward.sources.workspace import materialize
 
 
 def _settle(start: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``improve`` until it marks no row as ``changed``. At the start all rows count as such."""
+    """Apply ``improve`` until it marks no row as ``changed``, which all rows are at the start."""
     state = start.withColumn("changed", F.lit(True))
     while True:
         state = materialize(improve(state))
@@ -53,7 +53,7 @@ def label_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with the least node that it is connected to, ``component``, ignoring direction."""
+    """Every ``node`` with the least node connected to it, ``component``, ignoring direction."""
     arcs = materialize(edges.unionByName(_reversed(edges)))
     hubs = HotKeys(arcs, ["src"])
 
@@ -185,7 +185,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame, nearest_only: bool) -> DataFrame:
-    """``node``, ``origin`` and least ``hops`` for all that the distinct ``origins`` (``node``) reach.
+    """``node``, ``origin`` and least ``hops`` for all that the distinct nodes in ``origins`` reach.
 
     With ``nearest_only`` a node has one row, for its nearest origin and on a tie the least.
     Otherwise it has a row for every origin that reaches it.

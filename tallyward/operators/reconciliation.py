@@ -97,7 +97,7 @@ def reconcile_row_values(
     ``source`` has one row per key. ``lost_values`` counts the mismatches in which the target holds
     null. Null equals null and NaN equals NaN.
     """
-    expected = source.select(*keys, F.col(group).alias("_group"), F.struct(*columns).alias("_source"))
+    expected = source.select(*keys, group, F.struct(*columns)).toDF(*keys, "_group", "_source")
     pairs = lookup_join(target.select(*keys, *columns).where(all_filled(keys)), expected, keys)
 
     def tally(name: str) -> Column:
@@ -120,7 +120,7 @@ def reconcile_row_values(
 def missing_by_group(
     source: DataFrame, target: DataFrame, keys: Sequence[str], groups: Sequence[str]
 ) -> DataFrame:
-    """Per group of the source, which has one row per key: its ``total`` and its ``missing`` keys."""
+    """The ``total`` and ``missing`` keys per group of the source, which has one row per key."""
     arrived = target.select(*keys).distinct().withColumn("_arrived", F.lit(True))
     return (
         source.join(arrived, list(keys), "left")

@@ -1,4 +1,4 @@
-"""Cheap screening with summaries of bounded size, for tables too large to check exactly each time."""
+"""Cheap screening with summaries of bounded size, for tables too large to check exactly."""
 
 import math
 from collections.abc import Mapping, Sequence

@@ -88,6 +88,7 @@ def _describe_short_series(recorded: DataFrame) -> DataFrame:
     """Per series, ``latest_rel_diff`` and the ``samples``, ``median`` and ``spread`` before it."""
     series = Window.partitionBy(*_SERIES)
     latest_first = series.orderBy(F.desc("executed_at"))
+    all_times = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_the_middle = F.expr("2 * rank BETWEEN samples AND samples + 2")
     training = (
         metric_samples(recorded)
@@ -95,7 +96,7 @@ def _describe_short_series(recorded: DataFrame) -> DataFrame:
             {
                 "age": F.row_number().over(latest_first),
                 "latest_rel_diff": F.first("rel_diff").over(latest_first),
-                "samples": F.count("*").over(series) - 1,
+                "samples": F.count("*").over(all_times) - 1,
             }
         )
         .where("age > 1")

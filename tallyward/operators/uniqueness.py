@@ -10,8 +10,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import ColumnOrName, union_all
-from tallyward.functions.text import row_filter
+from tallyward.functions.columns import ColumnOrName, other_columns, union_all
+from tallyward.functions.text import row_filter, share_scan
 from tallyward.functions.times import instant, utc_day
 from tallyward.functions.variants import variant_object
 from tallyward.functions.verdicts import passes_if
@@ -24,7 +24,9 @@ def uniqueness_result() -> Column:
 
 def uniqueness_details(key_text: ColumnOrName) -> Column:
     """The details that the history keeps of a uniqueness verdict."""
-    return variant_object(NUM_DUPLICADOS="duplicated_keys", CLAVES=key_text, TOTAL_ROWS="total_rows")
+    return variant_object(
+        NUM_DUPLICADOS="duplicated_keys", CLAVES=key_text, TOTAL_ROWS="total_rows"
+    )
 
 
 def key_counts(rows: DataFrame, keys: Sequence[ColumnOrName], **measures: Column) -> DataFrame:
@@ -40,19 +42,39 @@ def duplicate_keys(
     return key_counts(rows.where(row_filter(where)), keys, **measures).where("row_count > 1")
 
 
-def measure_uniqueness(rows: DataFrame, key_text: str, where: str | None = None) -> DataFrame:
-    """One row: ``duplicated_keys``, which counts keys and not surplus rows, and ``total_rows``.
+def declared_key(rows: DataFrame, key_text: str, **further: Column) -> DataFrame:
+    """The parts of each row's key as ``part_0``, ``part_1`` and so on, and ``further`` columns.
 
     ``key_text`` is a comma-separated list of SQL expressions, which may hold commas themselves.
     """
     key = F.expr(f"struct({key_text}\n)")
     # Analysing the grouping rejects aggregates in the key. Flat columns then group faster.
     width = len(rows.groupBy(key).count().schema[0].dataType)
-    parts = [f"part_{index}" for index in range(width)]
-    keys = rows.where(row_filter(where)).select(key.alias("key")).select("key.*").toDF(*parts)
-    return key_counts(keys, parts).agg(
-        F.count_if(F.col("row_count") > 1).alias("duplicated_keys"),
-        F.zeroifnull(F.sum("row_count")).alias("total_rows"),
+    packed = rows.select(key, *further.values()).toDF("key", *further)
+    return packed.select("key.*", *further).toDF(*(f"part_{n}" for n in range(width)), *further)
+
+
+def measure_uniqueness(rows: DataFrame, key_text: str, wheres: Sequence[str | None]) -> DataFrame:
+    """``duplicated_keys`` and ``total_rows`` under each of the filters, in one scan and shuffle.
+
+    ``probe`` is the filter's index. What is counted are keys, not their surplus rows.
+    """
+    scanned, filters = share_scan(rows, wheres)
+    kept = {f"kept_{index}": keeps for index, keeps in enumerate(filters)}
+    keyed = declared_key(scanned, key_text, **kept)
+    measures = [
+        F.struct(
+            F.lit(index).alias("probe"),
+            F.count_if(F.col(name) > 1).alias("duplicated_keys"),
+            F.zeroifnull(F.sum(name)).alias("total_rows"),
+        )
+        for index, name in enumerate(kept)
+    ]
+    return (
+        keyed.groupBy(*other_columns(keyed, kept))
+        .agg(*(F.count_if(name).alias(name) for name in kept))
+        .agg(F.array(*measures).alias("measures"))
+        .select(F.inline("measures"))
     )
 
 
@@ -60,7 +82,7 @@ def check_uniqueness(
     rows: DataFrame, key_text: str, where: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """One verdict: is the single, composite or computed key ``key_text`` unique?"""
-    return measure_uniqueness(rows, key_text, where).select(
+    return measure_uniqueness(rows, key_text, [where]).select(
         uniqueness_result().alias("result"),
         "duplicated_keys",
         F.lit(key_text).alias("key_text"),

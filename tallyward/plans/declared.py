@@ -54,7 +54,9 @@ def attempt[T](measure: Callable[[], T], retries: int = 1) -> T | Failure:
     return Failure(message)
 
 
-def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def map_concurrently[T, R](
+    spark: SparkSession, work: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
     """Run the Spark jobs of several items side by side, in the caller's job group and pool."""
     with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -74,7 +74,7 @@ class BatchGate:
         """Judge the batches of the load called ``name`` and return the decisions on them.
 
         The decisions are stored first and every later write follows from them under the same name,
-        so a restart finishes what is missing. A batch that an earlier load published is skipped; one
+        so a restart finishes what is missing. A batch that was published before is skipped; one
         that was held back is judged again.
         """
         batch_id = self.rules.batch_id

@@ -1,13 +1,13 @@
 """The distinct measurements that a page of tasks needs, and how they share their scans."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
+from itertools import batched, chain
 from typing import Any
 
-from pyspark.sql import Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from tallyward.functions.verdicts import FRESHNESS, UNIQUENESS
 from tallyward.operators.consistency import measure_metrics
@@ -46,6 +46,8 @@ class Metrics:
 
 
 type Probe = NewestTime | DuplicatedKeys | Metrics
+type Scan = Sequence[Probe]
+type Plan = DataFrame | Failure
 type Reading = dict[str, Any] | Failure
 
 
@@ -58,46 +60,81 @@ def probes_of(task: Row) -> dict[str, Probe]:
     return {"source_": Metrics(task.source_query), "target_": Metrics(task.target_query)}
 
 
-def measure_all(catalog: Catalog, probes: Iterable[Probe]) -> dict[Probe, Reading]:
-    """Measure each distinct probe once. The freshness probes of one table share a scan."""
-    scans: list[Sequence[Probe]] = []
-    by_table = defaultdict(list)
-    for probe in dict.fromkeys(probes):
-        if isinstance(probe, NewestTime):
-            by_table[probe.target].append(probe)
-        else:
-            scans.append([probe])
-    for sharing in by_table.values():
-        scans.extend(batched(sharing, _PROBES_PER_SCAN))
-    scans.sort(key=len, reverse=True)
-
-    readings = {}
-    for measured in map_concurrently(catalog.spark, lambda scan: _isolate(catalog, scan), scans):
+def measure_all(catalog: Catalog, needs: Sequence[Collection[Probe]]) -> dict[Probe, Reading]:
+    """Measure what several tasks need, each distinct probe once and in as few scans as possible.
+
+    All SQL is analysed before any of it runs. An invalid probe then leaves its scan without
+    splitting it, and a probe whose tasks all need an invalid one too is not measured.
+    """
+    analysed = map_concurrently(catalog.spark, partial(_analyse, catalog), _scans(chain(*needs)))
+    planned = list(chain(*analysed))
+    readings = {
+        scan[0]: plan for scan, plan in planned if len(scan) == 1 and isinstance(plan, Failure)
+    }
+    wanted = {probe for need in needs if readings.keys().isdisjoint(need) for probe in need}
+    useful = [(scan, plan) for scan, plan in planned if wanted.intersection(scan)]
+    for measured in map_concurrently(catalog.spark, lambda item: _isolate(catalog, *item), useful):
         readings |= measured
     return readings
 
 
-def _isolate(catalog: Catalog, scan: Sequence[Probe]) -> dict[Probe, Reading]:
-    """Measure a scan. If it fails, halve it until the failing probes stand alone."""
-    readings = attempt(lambda: _measure(catalog, scan))
-    if not isinstance(readings, Failure):
-        return dict(zip(scan, readings))
-    if len(scan) == 1:
-        return {scan[0]: readings}
-    half = len(scan) // 2
-    return _isolate(catalog, scan[:half]) | _isolate(catalog, scan[half:])
+def _scans(probes: Iterable[Probe]) -> list[Scan]:
+    """Freshness probes of one table share a scan, and so do uniqueness probes of one key."""
+    sharing = defaultdict(list)
+    for probe in dict.fromkeys(probes):
+        match probe:
+            case NewestTime(target):
+                sharing[target].append(probe)
+            case DuplicatedKeys(target, key_text):
+                sharing[target, key_text].append(probe)
+            case Metrics():
+                sharing[probe].append(probe)
+    return [scan for alike in sharing.values() for scan in batched(alike, _PROBES_PER_SCAN)]
+
+
+def _analyse(catalog: Catalog, scan: Scan) -> list[tuple[Scan, Plan]]:
+    """The scan with its plan, or else each invalid probe alone and all valid ones together."""
+    plan = _try_plan(catalog, scan)
+    if len(scan) == 1 or not isinstance(plan, Failure):
+        return [(scan, plan)]
+    alone = {probe: _try_plan(catalog, [probe]) for probe in scan}
+    valid = [probe for probe in scan if not isinstance(alone[probe], Failure)]
+    invalid = [([probe], alone[probe]) for probe in scan if probe not in valid]
+    return [*invalid, (valid, _try_plan(catalog, valid))] if valid else invalid
+
 
+def _try_plan(catalog: Catalog, scan: Scan) -> Plan:
+    return attempt(lambda: _plan(catalog, scan))
 
-def _measure(catalog: Catalog, scan: Sequence[Probe]) -> list[dict[str, Any]]:
+
+def _plan(catalog: Catalog, scan: Scan) -> DataFrame:
+    """The query that gives one row of measurements for each probe of a scan, in order."""
     match scan[0]:
         case NewestTime(target):
             pairs = [(probe.expression, probe.row_filter) for probe in scan]
+            measured = measure_freshness(catalog.table(target, *chain(*pairs)), pairs)
             # Microseconds, because Python's datetime cannot hold every Spark timestamp.
-            measured = measure_freshness(catalog.table(target), pairs).select(
-                F.unix_micros("max_date").alias("max_micros"), "total_rows"
-            )
-        case DuplicatedKeys(target, key_text, row_filter):
-            measured = measure_uniqueness(catalog.table(target), key_text, row_filter)
+            return measured.selectExpr("unix_micros(max_date) AS max_micros", "total_rows")
+        case DuplicatedKeys(target, key_text):
+            filters = [probe.row_filter for probe in scan]
+            rows = catalog.table(target, key_text, *filters)
+            return measure_uniqueness(rows, key_text, filters).drop("probe")
         case Metrics(query):
-            measured = measure_metrics(catalog.query(query))
-    return [row.asDict() for row in measured.collect()]
+            return measure_metrics(catalog.query(query))
+
+
+def _isolate(catalog: Catalog, scan: Scan, plan: Plan) -> dict[Probe, Reading]:
+    """Measure a scan. If its data makes it fail, halve it until the failing probes stand alone."""
+    readings = plan if isinstance(plan, Failure) else attempt(lambda: _measure(plan))
+    if not isinstance(readings, Failure):
+        return dict(zip(scan, readings))
+    if len(scan) == 1:
+        return {scan[0]: readings}
+    halves = scan[: len(scan) // 2], scan[len(scan) // 2 :]
+    first, second = (_isolate(catalog, half, _try_plan(catalog, half)) for half in halves)
+    return first | second
+
+
+def _measure(plan: DataFrame) -> list[dict[str, Any]]:
+    # A frame remembers a failed execution, so every attempt takes a new one.
+    return [row.asDict() for row in plan.select("*").collect()]

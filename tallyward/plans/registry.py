@@ -91,7 +91,7 @@ class CheckRegistry:
     def declare(
         self, definitions: DataFrame, as_of: datetime | None = None, name: str | None = None
     ) -> None:
-        """Insert definition rows as they are, with defaults for absent columns, once per ``name``."""
+        """Insert definition rows, with defaults for absent columns, once per ``name``."""
         self.definitions.append(load_definitions(definitions, as_of), name)
 
     def upsert(self, requests: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -137,7 +137,7 @@ class CheckRegistry:
     def dispatch(self, changes: DataFrame, name: str) -> DataFrame:
         """Let a batch of changes with a ``change_id`` take effect on definitions and tasks.
 
-        Returns an ``outcome`` per id. Storing that report marks the batch ``name`` as consumed, so a
+        Returns an ``outcome`` per id. Storing that report marks the batch ``name`` as consumed: a
         second call only returns it again.
         """
         if self.dispatches.has(name):
@@ -163,14 +163,15 @@ class CheckRegistry:
         report = (
             _with_known(counts, before)
             .join(deployment, "check_id", "left")
-            .select("check_id", "changes", "version", outcome.alias("outcome"), "reason", "task_name")
+            .withColumn("outcome", outcome)
+            .select("check_id", "changes", "version", "outcome", "reason", "task_name")
         )
         return self.dispatches.append(report, name)
 
     def run(
         self, catalog: Catalog, as_of: datetime | None = None, name: str | None = None
     ) -> DataFrame:
-        """Run each deployed task with its frozen parameters, once per ``name``. Returns the verdicts."""
+        """Run each deployed task with its frozen parameters, once per ``name``."""
         if name and self.results.has(name):
             return self.results.read_commit(name)
         deployed = self.tasks.read().where(F.col("state") == DEPLOYED)
@@ -187,7 +188,7 @@ class CheckRegistry:
         return self.results.append(evaluate_tasks(due, catalog, as_of), cycle)
 
     def status(self) -> DataFrame:
-        """Every defined check with the ``state`` that deployment gives it and its latest verdict."""
+        """Every defined check with its deployment ``state`` and its latest verdict."""
         states = plan_deployment(self.definitions.read()).select("check_id", "state", "reason")
         latest = latest_runs(self.results.read()).withColumnRenamed("executed_at", "last_run")
         return states.join(latest, "check_id", "left")

@@ -37,7 +37,7 @@ from tallyward.schemas import DEFINITIONS, STRING, schema_of
 
 # Columns with this many distinct values per row were probably meant to be a key.
 _KEY_SHARE = 0.9
-# The rhythm of a time column is read from this many hours, of which it must have been active in some.
+# The rhythm of a time column is read from this many hours; it must have values in several of them.
 _RHYTHM_HOURS = 28 * 24
 _MIN_ACTIVE_HOURS = 3
 _DAILY = "1440 MINUTE"
@@ -113,7 +113,9 @@ def _profile(name: str, rows: DataFrame, as_of: datetime) -> _Profile:
     aged = {f"_age_{index}": recent_age(time) for index, time in enumerate(times)}
     active_hours = F.array(*(F.sort_array(F.collect_set(age)) for age in aged))
     count, distinct, ages = profile_keys(rows.withColumns(aged), candidates, active_hours).first()
-    return _Profile(name, rows.schema, count, dict(zip(candidates, distinct)), dict(zip(times, ages)))
+    return _Profile(
+        name, rows.schema, count, dict(zip(candidates, distinct)), dict(zip(times, ages))
+    )
 
 
 def _proposal(check_type: str, table: str, subject: str, **settings: Any) -> dict[str, Any]:

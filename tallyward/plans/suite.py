@@ -21,7 +21,7 @@ from tallyward.operators.freshness import freshness_details, freshness_result
 from tallyward.operators.schedules import due_checks
 from tallyward.operators.uniqueness import uniqueness_details, uniqueness_result
 from tallyward.plans.declared import Failure, evaluate_in_pages
-from tallyward.plans.probes import measure_all, probes_of
+from tallyward.plans.probes import Probe, Reading, measure_all, probes_of
 from tallyward.plans.results import ResultHistory, write_name
 from tallyward.schemas import LONG, STRING, TASKS, schema_of
 from tallyward.sources.catalogs import Catalog
@@ -103,18 +103,19 @@ def evaluate_tasks(
 
 def _measure_page(catalog: Catalog, tasks: Sequence[Row]) -> list[dict[str, Any]]:
     needs = [{} if task.reason else probes_of(task) for task in tasks]
-    readings = measure_all(catalog, (probe for need in needs for probe in need.values()))
-    rows = []
-    for task, need in zip(tasks, needs):
-        measures = {}
-        for prefix, probe in need.items():
-            reading = readings[probe]
-            if isinstance(reading, Failure):
-                measures = {"reason": EVALUATION_FAILED, "message": reading.message}
-                break
-            measures |= {prefix + name: value for name, value in reading.items()}
-        rows.append(task.asDict() | measures)
-    return rows
+    readings = measure_all(catalog, [need.values() for need in needs])
+    return [task.asDict() | _measures(need, readings) for task, need in zip(tasks, needs)]
+
+
+def _measures(need: dict[str, Probe], readings: dict[Probe, Reading]) -> dict[str, Any]:
+    for probe in need.values():
+        if isinstance(failure := readings.get(probe), Failure):
+            return {"reason": EVALUATION_FAILED, "message": failure.message}
+    return {
+        prefix + name: value
+        for prefix, probe in need.items()
+        for name, value in readings[probe].items()
+    }
 
 
 def _judge(measured: DataFrame, as_of: datetime, strict: bool) -> DataFrame:

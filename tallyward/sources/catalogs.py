@@ -20,8 +20,8 @@ class Catalog:
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
-    def table(self, name: str) -> DataFrame:
-        """The table called ``schema.table``."""
+    def table(self, name: str, *expressions: str | None) -> DataFrame:
+        """The table called ``schema.table``, ready for ``expressions`` that may hold subqueries."""
         return self.spark.table(name)
 
     def query(self, sql: str | None, params: Mapping[str, Any] | None = None) -> DataFrame:
@@ -54,19 +54,20 @@ class FolderCatalog(Catalog):
         self._unregistered = {name.lower(): name for name in folder.names()}
         self._lock = threading.Lock()
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, *expressions: str | None) -> DataFrame:
         schema, _, table = name.rpartition(".")
         if schema != self._schema:
             raise ValueError(f"Unknown schema: {schema}")
-        self._register_mentioned(table)
+        self._register_mentioned(table, *expressions)
         return super().table(table)
 
     def query(self, sql: str | None, params: Mapping[str, Any] | None = None) -> DataFrame:
-        self._register_mentioned(sql or "")
+        self._register_mentioned(sql)
         return super().query(sql, params)
 
-    def _register_mentioned(self, text: str) -> None:
+    def _register_mentioned(self, *texts: str | None) -> None:
+        words = re.findall(r"\w+", " ".join(filter(None, texts)).lower())
         with self._lock:
-            for word in self._unregistered.keys() & re.findall(r"\w+", text.lower()):
+            for word in self._unregistered.keys() & words:
                 self._folder.read(self._unregistered[word]).createOrReplaceTempView(word)
                 del self._unregistered[word]

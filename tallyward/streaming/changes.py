@@ -67,6 +67,7 @@ class Dispatcher(StreamConsumer):
         # Removing a keyless definition comes back as a change, which must not hide the reason.
         removed = self.states.read(before=name).where(F.col("state") == REMOVED)
         dropped = ids.join(union_all([deployment, removed]), "check_id", "left_anti")
-        self.states.upsert(union_all([deployment, dropped.withColumn("state", F.lit(DROPPED))]), name)
+        states = union_all([deployment, dropped.withColumn("state", F.lit(DROPPED))])
+        self.states.upsert(states, name)
         self._registry.replace_tasks(ids, deployment, name)
         self._registry.remove_keyless(deployment, name)

@@ -50,7 +50,8 @@ class ConsistencyMonitor(StoredAggregate):
 
     def stored(self, groups: DataFrame) -> DataFrame:
         worst = F.greatest(*total_differences(self._amount).values())
-        return groups.withColumns({"max_rel_diff": worst, "result": fails_if(worst > self._threshold)})
+        result = fails_if(worst > self._threshold)
+        return groups.withColumns({"max_rel_diff": worst, "result": result})
 
     def read(self) -> DataFrame:
         """The verdicts as they stand. A late row revises that of its window."""

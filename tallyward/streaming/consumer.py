@@ -79,7 +79,7 @@ class StreamConsumer(ABC):
         """Store the effect of one batch, using ``name`` for every write."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Poll at an interval such as ``"1 minute"``, or without one stop when all input is read."""
+        """Poll at an interval such as ``"1 minute"``; without one, stop when all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._stream.writeStream.outputMode("update")

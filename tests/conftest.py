@@ -47,5 +47,6 @@ def small_lake(data_root) -> str:
 @pytest.fixture(params=["ordinary keys", "hot keys"])
 def either_route(request, spark):
     """Run a test twice, the second time with every key of two rows or more counting as hot."""
-    with large_table_routes(spark, hot_key_rows=2) if request.param == "hot keys" else nullcontext():
+    is_hot = request.param == "hot keys"
+    with large_table_routes(spark, hot_key_rows=2) if is_hot else nullcontext():
         yield

@@ -70,7 +70,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def large_table_routes(spark: SparkSession, hot_key_rows: int) -> Iterator[None]:
-    """Make small frames take the routes of large ones: no broadcasts, and keys that count as hot."""
+    """Make small frames take the routes of large ones, with hot keys and without broadcasts."""
     with pytest.MonkeyPatch.context() as patch, settings(spark, NO_BROADCAST):
         patch.setattr(sizes, "SMALL_BYTES", 0)
         patch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)

@@ -112,7 +112,8 @@ def test_merging_again_changes_no_row(spark, either_route):
         *[(None, 1, old, old), ("left alone", 1, old, old)] * 3,
     ]
     current = frame(spark, f"{TABLE}, created_at timestamp, updated_at timestamp", stored)
-    incoming = frame(spark, TABLE, [("same", math.nan), ("repeated", 1), ("edited", 2), ("new", None)])
+    arriving = [("same", math.nan), ("repeated", 1), ("edited", 2), ("new", None)]
+    incoming = frame(spark, TABLE, arriving)
     merged = merge_rows(current, incoming, KEY, NOW)
     assert_rows(
         merged,

@@ -25,7 +25,7 @@ def test_failure_model_against_its_baseline(spark, data_root, tmp_path, size, al
             FROM ({RUNS}) QUALIFY failed_last IS NOT NULL"""
         examples = rows_of(query(connection, sql))
     rates = {
-        before: fmean(failed for _, at, failed, last in examples if at < LAST_DAY and last == before)
+        before: fmean(fail for _, at, fail, last in examples if at < LAST_DAY and last == before)
         for before in (True, False)
     }
     held_out = [example for example in examples if example[1] >= LAST_DAY]

@@ -57,7 +57,12 @@ def test_a_restarted_gate_publishes_each_batch_once_and_whole(spark, tmp_path, w
 
     assert_rows(
         decisions.select("batch", "freshness", "uniqueness", "consistency"),
-        [(1, "OK", "OK", "OK"), (2, "KO", "OK", "OK"), (3, "OK", "KO", "OK"), (4, "OK", "OK", "KO")],
+        [
+            (1, "OK", "OK", "OK"),
+            (2, "KO", "OK", "OK"),
+            (3, "OK", "KO", "OK"),
+            (4, "OK", "OK", "KO"),
+        ],
     )
     assert_rows(gate.published.read(), good)
     assert_rows(gate.quarantine.read(), held_back)

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from tallyward import check_freshness, check_uniqueness, reconcile_keys
-from tallyward.jobs import estimates, history, readings, warehouse
+from tallyward.jobs import estimates, history, learning, readings, warehouse
 from tallyward.jobs.lake import Lake
+from tallyward.operators.changes import capture_changes, merge_rows
 from tallyward.operators.freshness import measure_freshness
 from tests.support import NO_BROADCAST, plan_of, settings
 
@@ -52,13 +53,38 @@ def test_key_reconciliation_is_one_shuffle_and_no_join(spark, small_lake):
     assert _columns_read(plan) == [{"reading_id"}] * 2
 
 
+@pytest.mark.parametrize(
+    "job, shuffles",
+    [
+        (history.failure_incidents, 1),
+        (history.flapping_checks, 1),
+        (history.metric_drift_daily, 1),
+        (history.row_count_jumps, 1),
+        (history.results_with_definition_version, 1),
+        (learning.learn_metric_thresholds, 1),
+        (history.missed_runs, 2),
+    ],
+)
+def test_ordered_reports_shuffle_each_input_once(spark, small_lake, job, shuffles):
+    assert plan_of(job(spark, small_lake)).count("Exchange") == shuffles
+
+
+def test_merging_and_capturing_shuffle_each_side_once(spark, small_lake):
+    lake = Lake(spark, small_lake)
+    stored, latest = lake.read("warehouse_readings"), lake.latest_readings()
+    merged = merge_rows(stored, latest, ["reading_id"])
+    captured = capture_changes(stored.select(*latest.columns), latest, ["reading_id"])
+    assert [plan_of(rows).count("Exchange") for rows in (merged, captured)] == [2, 2]
+
+
 def test_a_nested_key_reads_only_its_field(spark, small_lake):
     plan = plan_of(readings.duplicate_keys_normalized(spark, small_lake))
     assert _columns_read(plan) == [{"meter_id", "serial_no", "site", "region"}]
 
 
 def test_hot_keys_are_cut_to_two_rows_before_the_backfill_shuffles(spark, small_lake):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(readings.uniqueness_backfill(spark, small_lake)))
+    plan = plan_of(readings.uniqueness_backfill(spark, small_lake))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.parametrize("job", [history.metric_drift_daily, history.threshold_what_if])

@@ -109,7 +109,8 @@ def test_a_batch_is_dispatched_once_even_across_a_crash(spark, tmp_path, writes)
         "new": ("DEPLOYED", "id"),
         "paused": ("SUSPENDED", "id"),
     }
-    assert [t.version() for t in (registry.tasks, registry.definitions, registry.dispatches)] == [1] * 3
+    written = registry.tasks, registry.definitions, registry.dispatches
+    assert [table.version() for table in written] == [1] * 3
 
 
 def test_the_dispatcher_follows_edits_and_rests_without_them(spark, tmp_path):

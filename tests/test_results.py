@@ -21,7 +21,9 @@ def test_a_measure_of_another_kind_reads_as_null(spark, tmp_path):
     noon, nothing = datetime(2024, 1, 30, 12), (None,) * 5
     # The broken details are made up for the test.
     cases = {
-        '{"MAX_DATE":"2024-01-30T12:00:00Z","SLA_MINUTES":5,"TOTAL_ROWS":0}': (noon, 5, 0, None, None, 0),
+        '{"MAX_DATE":"2024-01-30T12:00:00Z","SLA_MINUTES":5,"TOTAL_ROWS":0}': (
+            (noon, 5, 0, None, None, 0)
+        ),
         '{"MAX_DATE":"2024-01-30T14:00+02:00"}': (noon, *nothing[1:], 0),
         '{"MAX_DATE":"2024-01-30T12:00:00"}': (noon, *nothing[1:], 0),
         '{"MAX_DATE":"2024-01-30"}': (datetime(2024, 1, 30), *nothing[1:], 0),
@@ -75,4 +77,5 @@ def test_compaction_of_a_stored_history_survives_a_crash(spark, tmp_path, writes
 
     kept = typed_measures(recent).select("executed_at", "total_rows")
     assert_rows(kept, [(minutes_ago(60), 1), (None, 1)])
-    assert_rows(summaries, [("a", "OK", minutes_ago(90).date(), 3, minutes_ago(90), minutes_ago(61))])
+    first, last = minutes_ago(90), minutes_ago(61)
+    assert_rows(summaries, [("a", "OK", first.date(), 3, first, last)])

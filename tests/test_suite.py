@@ -16,6 +16,7 @@ from tallyward import (
     run_due_checks,
 )
 from tallyward.plans import declared, probes
+from tallyward.plans.evidence import declared_duplicate_keys
 from tests.support import (
     NOW,
     assert_rows,
@@ -35,6 +36,7 @@ def folder(spark, tmp_path_factory):
     frame(spark, "id long, label string, seen timestamp", rows).write.parquet(
         f"{path}/things.parquet"
     )
+    frame(spark, "id long", [(2,)]).write.parquet(f"{path}/watched.parquet")
     return ParquetFolder(spark, path)
 
 
@@ -80,7 +82,8 @@ def test_broken_checks_do_not_stop_the_others(spark, catalog):
         _consistent("statement", "drop view things"),
     ]
     suite = definitions(spark, *broken, *working["OK"], *working["KO"])
-    expected = {c["check_id"]: r for r, checks in (working | {"ERROR": broken}).items() for c in checks}
+    by_result = working | {"ERROR": broken}
+    expected = {c["check_id"]: result for result, checks in by_result.items() for c in checks}
     assert _results(run_checks(suite, catalog, as_of=NOW)) == expected
 
 
@@ -99,7 +102,8 @@ def test_history_keeps_the_details_of_every_kind_of_verdict(spark, catalog, tmp_
 
     assert history.read().count() == 8
     latest = history.read().where(F.col("executed_at") == NOW)
-    details = {i: json.loads(d) for i, d in latest.select("check_id", F.to_json("details")).collect()}
+    texts = latest.select("check_id", F.to_json("details")).collect()
+    details = {check_id: json.loads(text) for check_id, text in texts}
     assert details == {
         "f": {"MAX_DATE": "2024-01-30T23:50:00.000000Z", "SLA_MINUTES": 60, "TOTAL_ROWS": 3},
         "u": {"NUM_DUPLICADOS": 1, "CLAVES": "label", "TOTAL_ROWS": 3},
@@ -108,9 +112,21 @@ def test_history_keeps_the_details_of_every_kind_of_verdict(spark, catalog, tmp_
     }
 
 
-def test_equal_work_is_done_once_and_freshness_checks_share_a_scan(spark, catalog, monkeypatch):
-    scans, measure = [], probes._measure
-    monkeypatch.setattr(probes, "_measure", lambda c, scan: scans.append(scan) or measure(c, scan))
+@pytest.fixture
+def scan_sizes(monkeypatch) -> list[int]:
+    """How many probes each scan that ran to its end has measured."""
+    sizes, measure = [], probes._measure
+
+    def counted(*arguments):
+        readings = measure(*arguments)
+        sizes.append(len(readings))
+        return readings
+
+    monkeypatch.setattr(probes, "_measure", counted)
+    return sizes
+
+
+def test_equal_work_is_done_once_and_freshness_checks_share_a_scan(spark, catalog, scan_sizes):
     suite = definitions(
         spark,
         *(_fresh(f"f{n}", where_clause=f"id = {n}") for n in (1, 2, 3)),
@@ -119,23 +135,67 @@ def test_equal_work_is_done_once_and_freshness_checks_share_a_scan(spark, catalo
     )
     results = _results(run_checks(suite, catalog, as_of=NOW))
     assert [results[f"f{n}"] for n in (1, 2, 3)] == ["OK", "KO", "KO"]
-    assert sorted(map(len, scans)) == [1, 1, 3]
+    assert sorted(scan_sizes) == [1, 1, 3]
+
+
+def test_one_key_under_several_filters_shares_a_scan(spark, catalog, scan_sizes):
+    filters = {"all": None, "later": "id > 1", "none": "id > 9", "timed": "seen is not null"}
+    checks = (definition(i, columns_key="label", where_clause=f) for i, f in filters.items())
+    outcomes = run_checks(definitions(spark, *checks), catalog, as_of=NOW)
+    assert_rows(
+        outcomes.select("check_id", "duplicated_keys", "total_rows"),
+        [("all", 1, 3), ("later", 0, 2), ("none", 0, 0), ("timed", 1, 2)],
+    )
+    assert scan_sizes == [4]
 
 
-def test_a_job_that_the_cluster_aborts_is_started_again(spark, catalog, monkeypatch):
-    # A made-up abort, as Spark reports one after losing a task's executor too often.
-    lost = spark._jvm.org.apache.spark.SparkException("Job aborted: ExecutorLostFailure")
-    aborts, measure = {"id": 1, "label": 2}, probes._measure
+def test_a_cast_fails_only_the_checks_that_keep_its_row(spark, catalog):
+    key = "cast(if(id = 3, label, '1') as int)"
+    checks = (definition(str(n), columns_key=key, where_clause=f"id <= {n}") for n in (1, 2, 3))
+    outcomes = run_checks(definitions(spark, *checks), catalog, as_of=NOW)
+    assert _results(outcomes) == {"1": "OK", "2": "KO", "3": "ERROR"}
 
-    def flaky(catalog, scan):
-        if aborts[scan[0].key_text]:
-            aborts[scan[0].key_text] -= 1
-            raise Py4JJavaError("aborted", lost)
-        return measure(catalog, scan)
+
+def test_mistakes_in_the_sql_cost_no_scan(spark, catalog, scan_sizes):
+    suite = definitions(
+        spark,
+        *(_fresh(f"f{n}", where_clause=f"id = {n}") for n in range(7)),
+        _fresh("mistyped", columns_key="sene"),
+        _consistent("half valid", "select count(*) as n from things", "select n from nothing"),
+    )
+    results = _results(run_checks(suite, catalog, as_of=NOW))
+    assert results["mistyped"] == results["half valid"] == "ERROR"
+    assert scan_sizes == [7]
+
+
+@pytest.mark.parametrize("neighbours", [[], [_fresh("other f"), definition("other u")]])
+def test_a_filter_may_consult_another_table(spark, folder, neighbours):
+    watched = "id in (select id from watched)"
+    checks = _fresh("f", where_clause=watched), definition("u", where_clause=watched)
+    outcomes = run_checks(
+        definitions(spark, *checks, *neighbours), FolderCatalog(folder, "lake"), as_of=NOW
+    )
+    assert_rows(
+        outcomes.where("check_id in ('f', 'u')").select("check_id", "result", "total_rows"),
+        [("f", "KO", 1), ("u", "OK", 1)],
+    )
+
+
+@pytest.mark.parametrize("aborts, result", [(1, "OK"), (2, "ERROR")])
+def test_a_job_that_the_cluster_aborts_is_started_again(
+    spark, catalog, monkeypatch, aborts, result
+):
+    # Made-up aborts, as Spark reports them after losing a task's executor too often.
+    lost = [spark._jvm.org.apache.spark.SparkException("ExecutorLostFailure")] * aborts
+    measure = probes._measure
+
+    def flaky(plan):
+        if lost:
+            raise Py4JJavaError("Job aborted", lost.pop())
+        return measure(plan)
 
     monkeypatch.setattr(probes, "_measure", flaky)
-    suite = definitions(spark, definition("once"), definition("always", columns_key="label"))
-    assert _results(run_checks(suite, catalog, as_of=NOW)) == {"once": "OK", "always": "ERROR"}
+    assert _results(run_checks(definitions(spark, definition("u")), catalog)) == {"u": result}
 
 
 def test_a_suite_longer_than_a_page(spark, catalog, monkeypatch):
@@ -145,6 +205,22 @@ def test_a_suite_longer_than_a_page(spark, catalog, monkeypatch):
     assert _results(run_checks(suite, catalog, as_of=NOW)) == expected
 
 
+def test_the_keys_behind_a_failed_uniqueness_check(spark, catalog):
+    suite = definitions(
+        spark,
+        definition("passes"),
+        definition("composite", columns_key="label, nullif(id, id)"),
+        definition("filtered", columns_key="id > 0", where_clause="id > 1"),
+        definition("off", columns_key="label", is_active=False),
+        definition("broken", columns_key="cast(label as int)"),
+    )
+    assert_rows(
+        declared_duplicate_keys(suite, catalog),
+        [("composite", '["a",null]', 2), ("filtered", '["true"]', 2)],
+    )
+    assert declared_duplicate_keys(definitions(spark), catalog).isEmpty()
+
+
 def test_an_empty_suite(spark, catalog):
     assert run_checks(definitions(spark), catalog).count() == 0
 

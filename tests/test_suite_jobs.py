@@ -44,8 +44,13 @@ def _evaluate(connection, check: dict) -> dict:
         return {"passed": passed, "max_date": newest, "total_rows": total}
     if check["check_type"] == "UNIQUENESS":
         sizes = [n for (n,) in connection.sql(f"SELECT count(*) {rows} GROUP BY {key}").fetchall()]
-        repeated = sum(size > 1 for size in sizes)
-        return {"passed": not repeated, "duplicated_keys": repeated, "total_rows": sum(sizes)}
+        repeats = [size for size in sizes if size > 1]
+        return {
+            "passed": not repeats,
+            "repeats": repeats,
+            "duplicated_keys": len(repeats),
+            "total_rows": sum(sizes),
+        }
     source = _metrics(connection, check["consistency_source_query"])
     target = _metrics(connection, check["consistency_target_query"])
     pairs = {name: (source[name], target[name]) for name in source.keys() & target.keys()}
@@ -84,7 +89,8 @@ def checks(small_lake) -> list[dict]:
 
 
 def _of_type(checks: list[dict], check_type: str) -> list[dict]:
-    chosen = [c for c in checks if c["check_type"] == check_type and c["result"] and not c["reason"]]
+    ran = [check for check in checks if check["result"] and not check["reason"]]
+    chosen = [check for check in ran if check["check_type"] == check_type]
     assert {check["result"] for check in chosen} == {"OK", "KO", "ERROR"}
     return chosen
 
@@ -132,6 +138,13 @@ def test_checks_of_one_type(spark, small_lake, checks, tmp_path, job, check_type
     assert_rows(stored.select("check_id", "result"), _columns(expected, "check_id result"))
 
 
+def test_keys_behind_the_uniqueness_verdicts(spark, small_lake, checks):
+    expected = [(check["check_id"], size) for check in checks for size in check["repeats"] or ()]
+    keys = suites.declared_duplicate_keys(spark, small_lake)
+    assert_rows(keys.drop("key_values"), expected)
+    assert keys.select("check_id", "key_values").distinct().count() == len(expected) > 0
+
+
 def test_metric_differences(spark, small_lake, checks):
     expected = [
         (check["check_id"], name, s, t, _difference(s, t), _difference(_whole(s), _whole(t)))

@@ -50,7 +50,8 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
 
 def test_files_without_a_marker_are_not_part_of_the_table(spark, tmp_path):
     table = Table(spark, str(tmp_path), spark.range(0).schema)
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    unmarked = spark.range(5).write.option(marker, False)
     unmarked.parquet(f"{tmp_path}/0000000001-append-load-0123abcd")
     assert not table.has("load") and _ids(table.read()) == []
 
