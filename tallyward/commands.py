@@ -65,10 +65,20 @@ def cycle(
 
     Start this from your scheduler, as often as the most frequent check should run.
     """
-    checks = CheckRegistry(spark, registry)
-    Dispatcher(checks).dispatch_pending()
-    catalog = FolderCatalog(ParquetFolder(spark, tables), schema) if tables else Catalog(spark)
-    return checks.run_due(catalog, as_of)
+    return _dispatched(spark, registry).run_due(_catalog(spark, tables, schema), as_of)
+
+
+def rerun(
+    spark: SparkSession,
+    registry: str,
+    check_ids: Sequence[str],
+    tables: str | None = None,
+    schema: str = "lake",
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Run some checks without waiting for their schedule, for example after a repair."""
+    catalog = _catalog(spark, tables, schema)
+    return _dispatched(spark, registry).run(catalog, as_of, check_ids=check_ids)
 
 
 def status(spark: SparkSession, registry: str) -> DataFrame:
@@ -76,4 +86,14 @@ def status(spark: SparkSession, registry: str) -> DataFrame:
     return CheckRegistry(spark, registry).status()
 
 
-COMMANDS = {"declare": declare, "drop": drop, "cycle": cycle, "status": status}
+def _dispatched(spark: SparkSession, registry: str) -> CheckRegistry:
+    checks = CheckRegistry(spark, registry)
+    Dispatcher(checks).dispatch_pending()
+    return checks
+
+
+def _catalog(spark: SparkSession, tables: str | None, schema: str) -> Catalog:
+    return FolderCatalog(ParquetFolder(spark, tables), schema) if tables else Catalog(spark)
+
+
+COMMANDS = {"declare": declare, "drop": drop, "cycle": cycle, "rerun": rerun, "status": status}

@@ -117,16 +117,16 @@ def quarantine_duplicates(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Keep the last landed row of each reading and set all other rows aside, with a reason."""
-    folder = output_folder(spark, store)
-    quarantined = loads.quarantine_duplicates(
+    kept, surplus = duplicates.split_duplicates(
         Lake(spark, data_dir).read("staged_readings"),
         READING_KEY,
         LANDING_ORDER,
         record_id="landing_id",
         payload=[*MEASUREMENT_KEY, "kwh"],
-        clean=Table(spark, f"{folder}/clean"),
-        quarantine=Table(spark, f"{folder}/quarantine"),
     )
+    folder = output_folder(spark, store)
+    Table(spark, f"{folder}/clean").replace(kept)
+    quarantined = Table(spark, f"{folder}/quarantine").replace(surplus)
     return quarantined.select("landing_id", "reading_id", "kept_landing_id", "reason")
 
 

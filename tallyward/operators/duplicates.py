@@ -5,41 +5,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import all_filled, union_all
+from tallyward.functions.columns import ColumnOrName, all_filled, union_all
+from tallyward.operators.changes import last_rows
 from tallyward.operators.graphs import connected_components
-from tallyward.operators.skew import lookup_join, repeat_rows
+from tallyward.operators.skew import HotKeys, lookup_join, repeat_rows
 from tallyward.operators.uniqueness import duplicate_keys, key_counts
 from tallyward.sources.workspace import materialize
 
 
-def surplus_rows(
-    rows: DataFrame, kept: DataFrame, keys: Sequence[str], record_id: str, payload: Sequence[str]
-) -> DataFrame:
-    """``rows`` without ``kept``, which holds one of them per non-null key, each with a ``reason``.
+def split_duplicates(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    record_id: str,
+    payload: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """The last row by ``order`` of each non-null key, and all other rows with a ``reason``.
 
     Rows with the same ``record_id`` must be copies. The reason is ``NULL_KEY``, ``REPLAY`` for a
     further copy of the kept row, ``RESENT`` for another record with the same ``payload``, or else
     ``SUPERSEDED``. ``kept_<record_id>`` points to the row that stayed.
+
+    The duplicated keys are found from the key columns alone, and only their rows are compared.
     """
-    kept_id = f"kept_{record_id}"
     keyed = rows.where(all_filled(keys))
     keyless = rows.where(~all_filled(keys)).withColumn("reason", F.lit("NULL_KEY"))
+    skew = HotKeys(keyed, keys)
+    contested = materialize(duplicate_keys(keyed, keys).select(*keys))
+    rivals = materialize(skew.join(keyed, contested, "left_semi"))
+    winners = materialize(last_rows(rivals, keys, order))
+
+    kept = skew.join(keyed, contested, "left_anti").unionByName(winners)
+    surplus = union_all([_losers(rivals, winners, skew, record_id, payload), keyless])
+    return kept.select(*rows.columns), surplus.select(*rows.columns, f"kept_{record_id}", "reason")
 
-    winners = kept.select(*keys, F.col(record_id).alias(kept_id), F.struct(*payload).alias("_kept"))
+
+def _losers(
+    rivals: DataFrame, winners: DataFrame, skew: HotKeys, record_id: str, payload: Sequence[str]
+) -> DataFrame:
+    kept_id = f"kept_{record_id}"
+    kept = winners.select(*skew.keys, record_id, F.struct(*payload))
     unchanged = F.struct(*payload) == F.col("_kept")
     beaten = (
-        lookup_join(keyed, winners, keys)
+        skew.join(rivals, kept.toDF(*skew.keys, kept_id, "_kept"))
         .where(F.col(record_id) != F.col(kept_id))
         .withColumn("reason", F.when(unchanged, "RESENT").otherwise("SUPERSEDED"))
     )
 
-    copies = duplicate_keys(keyed, [record_id]).select(
+    # Copies cannot be told apart, so those of a winner are counted and all but one made anew.
+    copies = duplicate_keys(rivals, [record_id]).select(
         record_id, (F.col("row_count") - 1).alias("_further")
     )
-    replays = repeat_rows(kept.join(copies, record_id), "_further").withColumns(
+    replays = repeat_rows(winners.join(copies, record_id), "_further").withColumns(
         {kept_id: F.col(record_id), "reason": F.lit("REPLAY")}
     )
-    return union_all([beaten, replays, keyless]).select(*rows.columns, kept_id, "reason")
+    return union_all([beaten, replays])
 
 
 def duplicate_clusters(rows: DataFrame, row_id: str, keys: Sequence[Column]) -> DataFrame:

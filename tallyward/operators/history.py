@@ -53,15 +53,22 @@ def over_runs(
     )
 
 
+def latest_verdict(time: str = "executed_at") -> Column:
+    """An aggregate: the worst ``result`` at the greatest ``time``.
+
+    It consists of plain maxima, which Spark keeps in a hash table; one of a struct needs a sort.
+    """
+
+    def ends_with(verdict: str) -> Column:
+        return F.max(F.when(F.col("result") == verdict, F.col(time))) == F.max(time)
+
+    return F.when(ends_with(ERROR), ERROR).when(ends_with(KO), KO).otherwise(OK)
+
+
 def latest_runs(history: DataFrame) -> DataFrame:
     """The latest run of every check."""
-    latest = F.max(F.struct("executed_at", severity("result").alias("severity")))
-    return (
-        verdict_rows(history)
-        .groupBy("check_id")
-        .agg(latest.alias("run"))
-        .select("check_id", "run.executed_at", verdict_of("run.severity").alias("result"))
-    )
+    checks = verdict_rows(history).groupBy("check_id")
+    return checks.agg(F.max("executed_at").alias("executed_at"), latest_verdict().alias("result"))
 
 
 def verdict_changes(history: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.schemas import TIMESTAMP
-from tallyward.sources.sizes import estimated_bytes, fits_broadcast
+from tallyward.sources.sizes import fits_broadcast, is_known_empty
 
 
 def within_range(stored: DataFrame, arriving: DataFrame, name: str) -> DataFrame:
@@ -15,7 +15,7 @@ def within_range(stored: DataFrame, arriving: DataFrame, name: str) -> DataFrame
     Nulls are kept if ``arriving`` has any. The bounds are fetched first so that they reach the
     scan: where the column grows with time, as ids and timestamps do, most stored files are skipped.
     """
-    if estimated_bytes(stored) == 0:
+    if is_known_empty(stored):
         return stored
     # Python would receive a time in its local zone, where one hour a year is ambiguous.
     is_time = arriving.schema[name].dataType == TIMESTAMP

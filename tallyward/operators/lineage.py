@@ -41,9 +41,8 @@ def table_links(definitions: DataFrame) -> DataFrame:
 
 def failing_tables(definitions: DataFrame, history: DataFrame) -> DataFrame:
     """The tables, as ``node``, that have a check with a ``KO`` among its latest results."""
-    latest = F.max(F.struct("executed_at", F.col("result").eqNullSafe(KO).alias("failed")))
-    checks = history.where(all_filled(RUN_KEY)).groupBy("check_id").agg(latest.alias("latest"))
-    failing = checks.where("latest.failed")
+    fails_last = F.max(F.when(F.col("result") == KO, F.col("executed_at"))) == F.max("executed_at")
+    failing = history.groupBy("check_id").agg(fails_last.alias("fails")).where("fails")
     targets = lookup_join(_targets(definitions), failing, DEFINITION_KEY, "left_semi")
     return targets.select("node").distinct()
 

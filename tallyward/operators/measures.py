@@ -41,7 +41,8 @@ def _detail(history: DataFrame, path: str, as_type: str = "variant") -> Column:
 def typed_measures(history: DataFrame) -> DataFrame:
     """Replace ``details`` by the measures of all check types, each null where it does not apply."""
     parsed = history.withColumn("details", parsed_details(history))
-    metrics = F.filter(F.map_values(_detail(parsed, "$", _MEMBERS)), variants.is_object)
+    # Only a member that is an object converts to a struct.
+    metrics = F.array_compact(F.map_values(_detail(parsed, "$", "map<string, struct<>>")))
     measures = {
         "max_date": variants.as_time(_detail(parsed, "$.MAX_DATE")),
         "sla_minutes": variants.as_whole_number(_detail(parsed, "$.SLA_MINUTES")),

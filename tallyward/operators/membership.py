@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import all_filled, any_of
+from tallyward.operators.skew import HotKeys
 from tallyward.operators.uniqueness import key_counts
 
 _WORDS = [f"word_{index}" for index in range(8)]
 _KEYS_PER_BLOCK = 32
 
-# About 50 MB of rows, which is enough for 16 million keys.
-MAX_BROADCAST_BLOCKS = 500_000
+# About 100 MB of rows, which is enough for 32 million keys.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def _block(keys: Sequence[str], blocks: int) -> Column:
@@ -50,7 +51,8 @@ def absent_keys(
     """``row_count`` and ``measures`` of the non-null keys that a :func:`key_filter` surely lacks.
 
     The key columns must have the types that the filter was built with. A small filter is broadcast
-    and sieves the rows where they lie. A large one is joined, once each key is down to one row.
+    and sieves the rows where they lie. To a large one the rows are shuffled once, a hot key as a
+    single row.
     """
     keyed = rows.where(all_filled(keys))
     header = stored_filter.select("blocks").first()
@@ -62,4 +64,6 @@ def absent_keys(
 
     if blocks <= MAX_BROADCAST_BLOCKS:
         return key_counts(sieve(keyed, F.broadcast(stored_filter)), keys, **measures)
-    return sieve(key_counts(keyed, keys, **measures), stored_filter)
+    skew = HotKeys(keyed, keys)
+    absent = key_counts(sieve(skew.ordinary(keyed), stored_filter), keys, **measures)
+    return absent.unionByName(sieve(key_counts(skew.hot(keyed), keys, **measures), stored_filter))

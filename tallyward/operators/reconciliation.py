@@ -10,6 +10,7 @@ from tallyward.functions.columns import ColumnOrName, all_filled, union_all
 from tallyward.functions.verdicts import passes_if
 from tallyward.operators.consistency import side_totals
 from tallyward.operators.skew import lookup_join
+from tallyward.operators.uniqueness import key_counts
 from tallyward.sources.workspace import materialize
 
 SOURCE_ONLY, TARGET_ONLY = "SOURCE_ONLY", "TARGET_ONLY"
@@ -73,20 +74,19 @@ def orphan_references(rows: DataFrame, parents: Mapping[str, DataFrame], time: s
     """Values that point to nothing, with their row count and their first and last ``time``.
 
     ``parents`` maps a column to the table that should hold each of its non-null values, under the
-    same name. Rows are reduced to one per value before they meet that table.
+    same name. All values and all parents are stacked and grouped, in one scan and one shuffle.
     """
-    return union_all(
-        rows.where(F.isnotnull(name))
-        .groupBy(F.col(name).alias("missing_id"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(time).alias(f"first_{time}"),
-            F.max(time).alias(f"last_{time}"),
-        )
-        .join(parent.select(F.col(name).alias("missing_id")), "missing_id", "left_anti")
-        .select(F.lit(name).alias("column_name"), "*")
-        for name, parent in parents.items()
+    names, value = list(parents), ["_column", "missing_id"]
+    used = rows.select(F.posexplode(F.array(*names)).alias(*value), time)
+    defined = (
+        parents[name].select(F.lit(index), name, F.lit(True)).toDF(*value, "_known")
+        for index, name in enumerate(names)
     )
+    stacked = union_all([used, *defined]).where(F.isnotnull("missing_id"))
+    span = {f"first_{time}": F.min(time), f"last_{time}": F.max(time)}
+    orphans = key_counts(stacked, value, _known=F.max("_known"), **span).where(F.isnull("_known"))
+    column_name = F.get(F.lit(names), "_column").alias("column_name")
+    return orphans.select(column_name, "missing_id", "row_count", *span)
 
 
 def reconcile_row_values(

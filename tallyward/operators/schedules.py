@@ -39,7 +39,7 @@ def missed_runs(definitions: DataFrame, history: DataFrame) -> DataFrame:
     times = history.select("check_id", F.col("executed_at").alias("gap_until")).dropna()
 
     def pair_neighbours(rows: DataFrame, order: Order) -> DataFrame:
-        return order.with_previous(order.join(rows.distinct(), schedules), gap_from="gap_until")
+        return order.join(order.with_previous(rows.distinct(), gap_from="gap_until"), schedules)
 
     gaps = in_order(times, DEFINITION_KEY, F.unix_micros("gap_until"), pair_neighbours)
     interval = F.col("interval_seconds") * SECOND

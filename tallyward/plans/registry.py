@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,15 @@ DROPPED, NOT_FOUND, CREATED, REPLACED = "DROPPED", "NOT_FOUND", "CREATED", "REPL
 def publish_changes(table: Table, log: Table, keys: Sequence[str]) -> None:
     """Append to ``log`` what has changed in ``table`` since this was last done.
 
-    The table's version 0 is the baseline and gives no changes. Each entry of the log is named after
-    the version that it leads to, so a stop at any point neither loses nor repeats a change.
+    The table's version 0 is the baseline and gives no changes. Consecutive appends are logged
+    together, but each replacement on its own, so that no edit is hidden by one that undoes it. An
+    entry is named after the version that it leads to; a stop neither loses nor repeats a change.
     """
     logged = max((int(commit.name) for commit in log.commits()), default=0)
-    current = table.version()
-    if current > logged:
-        changes = capture_changes(table.read(logged), table.read(current), keys, current)
-        log.append(changes, str(current))
+    replacements = [c.version for c in table.commits() if c.replaces and c.version > logged]
+    versions = {logged, *(version - 1 for version in replacements), *replacements, table.version()}
+    for old, new in pairwise(sorted(versions)):
+        log.append(capture_changes(table.read(old), table.read(new), keys, new), str(new))
 
 
 class CheckRegistry:
@@ -169,12 +171,21 @@ class CheckRegistry:
         return self.dispatches.append(report, name)
 
     def run(
-        self, catalog: Catalog, as_of: datetime | None = None, name: str | None = None
+        self,
+        catalog: Catalog,
+        as_of: datetime | None = None,
+        name: str | None = None,
+        check_ids: Sequence[str] = (),
     ) -> DataFrame:
-        """Run each deployed task with its frozen parameters, once per ``name``."""
+        """Run the deployed tasks, or those of ``check_ids``, once per ``name``.
+
+        A task has the parameters of its last deployment. Returns the verdicts as stored.
+        """
         if name and self.results.has(name):
             return self.results.read_commit(name)
         deployed = self.tasks.read().where(F.col("state") == DEPLOYED)
+        if check_ids:
+            deployed = deployed.where(F.col("check_id").isin(*check_ids))
         return self.results.append(evaluate_tasks(deployed, catalog, as_of), name)
 
     def run_due(self, catalog: Catalog, as_of: datetime | None = None) -> DataFrame:

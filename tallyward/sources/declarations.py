@@ -1,4 +1,4 @@
-"""Check definitions kept as files, for teams that review them like code."""
+"""Check definitions kept as files, so that they can live in version control."""
 
 from datetime import datetime
 

@@ -11,6 +11,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_known_empty(rows: DataFrame) -> bool:
+    """Whether the plan alone shows that there are no rows, which the optimizer sizes at a byte."""
+    return estimated_bytes(rows) <= 1
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether spreading ``rows`` over tasks would cost more than it saves."""
     return estimated_bytes(rows) <= SMALL_BYTES

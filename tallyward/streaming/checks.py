@@ -14,6 +14,7 @@ from tallyward.operators.increments import sharing_keys, within_range
 from tallyward.operators.uniqueness import duplicate_keys, earliest_two
 from tallyward.schemas import LONG, TIMESTAMP, schema_of
 from tallyward.sources.tables import Table
+from tallyward.sources.workspace import materialize
 from tallyward.streaming.consumer import KeyedTable, StoredAggregate, StreamConsumer
 
 
@@ -131,9 +132,11 @@ class DuplicateMonitor(StreamConsumer):
         sightings = union_all(
             [fresh.withColumn("_fresh", F.lit(True)), sharing_keys(earlier, fresh, [key])]
         )
-        grown = duplicate_keys(sightings, [key], first_at=F.min(time), _fresh=F.max("_fresh"))
-        seconds = earliest_two(sightings, [key], time).where("occurrence = 2")
-        summaries = grown.where("_fresh").join(
+        repeated = duplicate_keys(sightings, [key], first_at=F.min(time), _fresh=F.max("_fresh"))
+        grown = materialize(repeated.where("_fresh"))
+        rivals = sharing_keys(sightings, grown, [key])
+        seconds = earliest_two(rivals, [key], time).where("occurrence = 2")
+        summaries = grown.join(
             seconds.select(key, time).toDF("_key", "duplicated_at"),
             F.col(key).eqNullSafe(F.col("_key")),
         )

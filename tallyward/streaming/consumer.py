@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tallyward.operators.changes import last_rows
 from tallyward.operators.skew import lookup_join
 from tallyward.schemas import BOOLEAN, LONG, schema_of
+from tallyward.session import STATE_ON_DISK, default_settings
 from tallyward.sources.tables import Table
 
 
@@ -81,13 +82,15 @@ class StreamConsumer(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll at an interval such as ``"1 minute"``; without one, stop when all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self._stream.writeStream.outputMode("update")
             .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        # A query keeps the settings that it starts with.
+        with default_settings(self.spark, STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self) -> Self:
         """Apply all input that has arrived since the last run, then stop."""

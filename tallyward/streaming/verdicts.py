@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.columns import all_filled, union_all
 from tallyward.functions.verdicts import OK, severity
-from tallyward.operators.history import RUN_KEY, alerts, latest_runs, runs, verdict_changes
+from tallyward.operators.history import (
+    RUN_KEY,
+    alerts,
+    latest_runs,
+    latest_verdict,
+    runs,
+    verdict_changes,
+)
 from tallyward.operators.increments import within_range
 from tallyward.operators.skew import lookup_join
 from tallyward.schemas import DEFINITION_KEY, LONG, STRING, TIMESTAMP, schema_of
@@ -57,7 +64,7 @@ class StatusBoard(StreamConsumer):
             additions.unionByName(self._standing(news, name))
             .groupBy("check_id")
             .agg(
-                F.max_by("result", F.struct("last_run", severity("result"))).alias("result"),
+                latest_verdict("last_run").alias("result"),
                 F.max("last_run").alias("last_run"),
                 F.max("last_ok_at").alias("last_ok_at"),
                 F.sum("runs").alias("runs"),

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallyward.session import build_session
+from tests.odd_lake import build_odd_lake
 from tests.support import large_table_routes
 
 
@@ -44,6 +45,11 @@ def small_lake(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_lake(data_root, tmp_path_factory) -> str:
+    return build_odd_lake(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(params=["ordinary keys", "hot keys"])
 def either_route(request, spark):
     """Run a test twice, the second time with every key of two rows or more counting as hot."""

@@ -58,6 +58,8 @@ class TestRegistryCommands:
 
         run("declare", file_of(definition("unique", columns_key="id, seen")))
         assert_rows(cycle(15), [("unique", "OK")])
+        again = run("rerun", "unique", "off", "--tables", tmp_path, "--as-of", NOW.isoformat())
+        assert_rows(again.select("check_id", "result"), [("unique", "OK")])
 
         assert_rows(run("drop", "unique", "other"), [("unique", "DROPPED"), ("other", "NOT_FOUND")])
         assert_rows(cycle(61), [("fresh", "KO")])

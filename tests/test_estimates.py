@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from tallyward.jobs import estimates
 from tallyward.operators import membership, sketches
 from tallyward.sources.workspace import materialize
-from tests.odd_lake import build_odd_lake
-from tests.support import duck, query, rows_of
+from tests.support import duck, frame, large_table_routes, query, rows_of
 
 
 @pytest.fixture(scope="module", params=["large", "odd"])
-def lake(request, data_root, tmp_path_factory) -> str:
-    if request.param == "large":
-        return str(data_root / "sf0.1")
-    return build_odd_lake(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
+def lake(request, data_root, odd_lake) -> str:
+    return str(data_root / "sf0.1") if request.param == "large" else odd_lake
 
 
 def _exact(lake: str, sql: str) -> dict:
@@ -80,6 +77,14 @@ def test_missing_keys_have_no_false_alarms(spark, lake, monkeypatch, broadcast_b
     assert len(exact) - len(found) <= max(0.005 * len(exact), 2)
 
 
+def test_a_large_filter_counts_all_rows_of_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(membership, "MAX_BROADCAST_BLOCKS", 0)
+    present = materialize(membership.key_filter(spark.range(3), ["id"]))
+    rows = frame(spark, "id long", zip([1, 7, None] * 20 + [2, 8, 8]))
+    with large_table_routes(spark, hot_key_rows=10):
+        assert rows_of(membership.absent_keys(rows, present, ["id"])) == [(7, 20), (8, 2)]
+
+
 def test_an_empty_filter_lacks_every_key(spark):
     empty = materialize(membership.key_filter(spark.range(0), ["id"]))
     assert membership.absent_keys(spark.range(5), empty, ["id"]).count() == 5

@@ -10,7 +10,6 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.odd_lake import build_odd_lake
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, large_table_routes, plan_of, settings
 
@@ -51,12 +50,11 @@ class TestOddLake:
 
     @pytest.fixture(scope="class")
     @classmethod
-    def comparisons(cls, request, spark, data_root, tmp_path_factory):
-        lake = build_odd_lake(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
+    def comparisons(cls, request, spark, odd_lake):
         with (
             large_table_routes(spark, hot_key_rows=8),
             settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}),
-            _compare_selected(request, spark, lake) as pending,
+            _compare_selected(request, spark, odd_lake) as pending,
         ):
             yield pending
 

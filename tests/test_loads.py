@@ -7,7 +7,7 @@ from tallyward.jobs.lake import Lake
 from tallyward.operators.batches import BatchRules
 from tallyward.plans.loads import BatchGate, check_new_load
 from tallyward.sources.tables import Table
-from tests.support import NOW, assert_rows, crash_after, frame, minutes_ago
+from tests.support import NOW, assert_rows, crash_after, frame, large_table_routes, minutes_ago
 
 RULES = BatchRules("batch", "record", "id", "read_at", "loaded_at", sla_minutes=60)
 DELIVERIES = "batch long, record long, id long, read_at timestamp, loaded_at timestamp"
@@ -32,9 +32,11 @@ def test_a_repeated_load_is_counted_once(spark, tmp_path):
     assert_rows(check("third", 3), [(3, 1, 1, "AGAINST_EARLIER")])
 
 
-def test_clean_and_quarantined_rows_add_up_to_the_input(spark, small_lake, tmp_path):
-    readings.quarantine_duplicates(spark, small_lake, store=str(tmp_path))
-    staged = Lake(spark, small_lake).read("staged_readings")
+@pytest.mark.parametrize("lake", ["small_lake", "odd_lake"])
+def test_clean_and_quarantined_rows_add_up_to_the_input(spark, request, tmp_path, lake):
+    lake = request.getfixturevalue(lake)
+    readings.quarantine_duplicates(spark, lake, store=str(tmp_path))
+    staged = Lake(spark, lake).read("staged_readings")
     clean, aside = (Table(spark, f"{tmp_path}/{name}").read() for name in ("clean", "quarantine"))
     assert_rows(clean.union(aside.select(*staged.columns)), staged)
     assert_rows(clean.select("reading_id"), staged.select("reading_id").dropna().distinct())
@@ -69,6 +71,17 @@ def test_a_restarted_gate_publishes_each_batch_once_and_whole(spark, tmp_path, w
     assert_rows(gate.results.read().groupBy("result").count(), [("OK", 9), ("KO", 3)])
 
 
+def test_huge_batches_are_routed_whole_and_without_their_copies(spark, tmp_path):
+    passing = [(1, n, n, NOW, NOW) for n in range(30)] + [(3, 99, 1, NOW, NOW)]
+    failing = [(2, n, None, NOW, NOW) for n in range(30, 60)]
+    rows = frame(spark, DELIVERIES, (passing + failing) * 2)
+    gate = BatchGate(spark, str(tmp_path), RULES)
+    with large_table_routes(spark, hot_key_rows=10):
+        gate.admit(rows, frame(spark, "batch long, declared_rows long", [(1, 30)]), "monday")
+    assert_rows(gate.published.read(), passing)
+    assert_rows(gate.quarantine.read(), failing)
+
+
 def test_a_later_load_skips_published_batches_and_retries_held_ones(spark, tmp_path):
     first, half, other_half = (1, 1, 1, NOW, NOW), (2, 2, 2, NOW, NOW), (2, 3, 3, NOW, NOW)
     manifests = frame(spark, "batch long, declared_rows long", [(2, 2)])

@@ -141,3 +141,16 @@ def test_the_dispatcher_follows_edits_and_rests_without_them(spark, tmp_path):
     versions = [table.version() for table in tables]
     Dispatcher(registry).dispatch_pending()
     assert [table.version() for table in tables] == versions
+
+
+def test_a_check_that_is_dropped_and_declared_again_gets_its_task_back(spark, tmp_path):
+    registry = CheckRegistry(spark, str(tmp_path))
+    assert Dispatcher(registry).dispatch_pending().isEmpty()
+    check = definitions(spark, definition("a"))
+    registry.declare(check)
+    Dispatcher(registry).dispatch_pending()
+
+    registry.drop(check)
+    registry.declare(check)
+    Dispatcher(registry).dispatch_pending()
+    assert _tasks(registry) == {"a": ("DEPLOYED", "id")}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward import append_results
 from tallyward.jobs.lake import TABLES
-from tallyward.operators.measures import metric_samples, typed_measures
+from tallyward.operators.measures import metric_rows, metric_samples, typed_measures
 from tallyward.plans.results import compact_history
 from tallyward.sources.tables import Table
 from tests.support import NOW, assert_rows, crash_after, frame, minutes_ago, settings
@@ -57,7 +57,8 @@ def test_only_objects_with_a_numeric_difference_are_metrics(spark):
         run | {"details": '{"a.b":{"REL_DIFF":1e-3},"B":{"REL_DIFF":"0.5"},"C":0.5,"D":{}}'},
         run | {"details": '{"a.b":{"REL_DIFF":0},"A.B":{"REL_DIFF":2}}'},
     )
-    assert_rows(metric_samples(history), [("c", "a.b", NOW, 0.001), ("c", "A.B", NOW, 2.0)])
+    samples = metric_samples(metric_rows(history))
+    assert_rows(samples, [("c", "a.b", NOW, 0.001), ("c", "A.B", NOW, 2.0)])
 
 
 @pytest.mark.parametrize("writes", [1, 2])

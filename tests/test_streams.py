@@ -8,9 +8,9 @@ import pytest
 from pyarrow import parquet
 
 from tallyward.jobs import streams
+from tallyward.session import default_settings
 from tallyward.sources.tables import Table
 from tallyward.streaming.verdicts import AlertMonitor, StatusBoard
-from tests.odd_lake import build_odd_lake
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, assert_rows, crash_after, frame, minutes_ago
 
@@ -27,11 +27,6 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_lake(data_root, tmp_path_factory) -> Path:
-    return Path(build_odd_lake(data_root / "sf0.001", tmp_path_factory.mktemp("odd")))
-
-
 def _deliver(whole: Path, growing: Path, delivery: int) -> None:
     """Add a random share of a table's rows to its growing copy, so that most rows come late."""
     table = parquet.read_table(whole)
@@ -51,7 +46,7 @@ def test_shuffled_deliveries_with_a_crash_and_an_idle_start(spark, odd_lake, tmp
 
     for delivery in range(DELIVERIES):
         for name in streamed:
-            _deliver(odd_lake / name, lake / name, delivery)
+            _deliver(Path(odd_lake, name), lake / name, delivery)
         if delivery == 1:
             with crash_after(1):
                 run()
@@ -62,6 +57,14 @@ def test_shuffled_deliveries_with_a_crash_and_an_idle_start(spark, odd_lake, tmp
     assert set(store.rglob("*.parquet")) == written
 
 
+def test_defaults_yield_to_the_sessions_own_settings_and_leave_no_trace(spark):
+    partitions, unset = "spark.sql.shuffle.partitions", "spark.sql.streaming.minBatchesToRetain"
+    own = spark.conf.get(partitions)
+    with default_settings(spark, {partitions: "1234", unset: "7"}):
+        assert (spark.conf.get(partitions), spark.conf.get(unset)) == (own, "7")
+    assert (spark.conf.get(partitions), spark.conf.get(unset, None)) == (own, None)
+
+
 class TestLateVerdicts:
     @pytest.fixture
     def results(self, spark, tmp_path):

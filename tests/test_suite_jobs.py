@@ -67,10 +67,15 @@ def _evaluate(connection, check: dict) -> dict:
     }
 
 
+@pytest.fixture(scope="module", params=["small_lake", "odd_lake"])
+def lake(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def checks(small_lake) -> list[dict]:
+def checks(lake) -> list[dict]:
     """Every row of the suite with its verdict and measures; what does not apply reads as None."""
-    with duck(small_lake) as connection:
+    with duck(lake) as connection:
         rows = query(connection, validated("check_suite")).to_pylist()
         checks = [defaultdict(lambda: None, row, executed_at=NOW) for row in rows]
         for check in checks:
@@ -99,8 +104,8 @@ def _columns(checks: list[dict], names: str) -> list[tuple]:
     return [tuple(check[name] for name in names.split()) for check in checks]
 
 
-def test_whole_suite(spark, small_lake, checks):
-    verdicts = suites.run_checks(spark, small_lake)
+def test_whole_suite(spark, lake, checks):
+    verdicts = suites.run_checks(spark, lake)
     expected = [
         (c["check_id"], f"TASK_{c['check_id']}", c["check_type"], c["result"], c["error"], NOW)
         for c in checks
@@ -130,45 +135,45 @@ def test_whole_suite(spark, small_lake, checks):
         ),
     ],
 )
-def test_checks_of_one_type(spark, small_lake, checks, tmp_path, job, check_type, measures):
+def test_checks_of_one_type(spark, lake, checks, tmp_path, job, check_type, measures):
     expected = _of_type(checks, check_type)
-    verdicts = job(spark, small_lake, store=str(tmp_path))
+    verdicts = job(spark, lake, store=str(tmp_path))
     assert_rows(verdicts, _columns(expected, f"check_id result {measures}"))
     stored = ResultHistory(spark, f"{tmp_path}/results").read()
     assert_rows(stored.select("check_id", "result"), _columns(expected, "check_id result"))
 
 
-def test_keys_behind_the_uniqueness_verdicts(spark, small_lake, checks):
+def test_keys_behind_the_uniqueness_verdicts(spark, lake, checks):
     expected = [(check["check_id"], size) for check in checks for size in check["repeats"] or ()]
-    keys = suites.declared_duplicate_keys(spark, small_lake)
+    keys = suites.declared_duplicate_keys(spark, lake)
     assert_rows(keys.drop("key_values"), expected)
     assert keys.select("check_id", "key_values").distinct().count() == len(expected) > 0
 
 
-def test_metric_differences(spark, small_lake, checks):
+def test_metric_differences(spark, lake, checks):
     expected = [
         (check["check_id"], name, s, t, _difference(s, t), _difference(_whole(s), _whole(t)))
         for check in _of_type(checks, "CONSISTENCY")
         for name, (s, t) in (check["pairs"] or {}).items()
     ]
-    assert_rows(suites.metric_diff(spark, small_lake), expected)
+    assert_rows(suites.metric_diff(spark, lake), expected)
 
 
-def test_strict_consistency(spark, small_lake, checks):
+def test_strict_consistency(spark, lake, checks):
     expected = [check.copy() for check in _of_type(checks, "CONSISTENCY")]
     for check in expected:
         incomplete = check["source_only"] or check["target_only"] or not check["pairs"]
         if check["result"] == "OK" and incomplete:
             check["result"] = "KO"
     assert_rows(
-        suites.check_consistency_strict(spark, small_lake),
+        suites.check_consistency_strict(spark, lake),
         _columns(expected, "check_id result metrics_compared source_only target_only"),
     )
 
 
-def test_due_cycle(spark, small_lake, checks, tmp_path):
+def test_due_cycle(spark, lake, checks, tmp_path):
     results = {check["check_id"]: check["result"] for check in checks if check["result"]}
-    with duck(small_lake) as connection:
+    with duck(lake) as connection:
         due = query(connection, due_rows("check_suite")).to_pylist()
     assert 0 < len(due) < len(results)
     expected = [
@@ -176,11 +181,11 @@ def test_due_cycle(spark, small_lake, checks, tmp_path):
         for row in due
     ]
     for _ in range(2):
-        assert_rows(suites.run_due_checks(spark, small_lake, store=str(tmp_path)), expected)
+        assert_rows(suites.run_due_checks(spark, lake, store=str(tmp_path)), expected)
         assert ResultHistory(spark, f"{tmp_path}/results").read().count() == len(due)
 
 
-def test_declaration_to_verdict(spark, small_lake, checks, tmp_path):
+def test_declaration_to_verdict(spark, lake, checks, tmp_path):
     expected = set()
     for check in checks:
         reason = "DUPLICATE_ID" if check["copies"] > 1 else check["reason"]
@@ -191,7 +196,7 @@ def test_declaration_to_verdict(spark, small_lake, checks, tmp_path):
         result = check["result"] if state == "DEPLOYED" else None
         expected.add((check["check_id"], state, reason, state != "REMOVED", result))
     for _ in range(2):
-        assert_rows(suites.deploy_and_run_checks(spark, small_lake, store=str(tmp_path)), expected)
+        assert_rows(suites.deploy_and_run_checks(spark, lake, store=str(tmp_path)), expected)
 
 
 def _reconciled(connection, spec: dict, params: dict) -> tuple:
@@ -204,9 +209,9 @@ def _reconciled(connection, spec: dict, params: dict) -> tuple:
     return "OK" if source == target else "KO", len(source - target), len(target - source)
 
 
-def test_parameterized_reconciliation(spark, small_lake):
+def test_parameterized_reconciliation(spark, lake):
     failed, expected = ("ERROR", None, None), []
-    with duck(small_lake) as connection:
+    with duck(lake) as connection:
         for spec in query(connection, "FROM reconciliation_specs").to_pylist():
             try:
                 parsed = json.loads(spec["params"] or "{}")
@@ -220,7 +225,7 @@ def test_parameterized_reconciliation(spark, small_lake):
                     verdict = failed
                 expected.append((spec["spec_id"], number, *verdict))
     assert {row[2] for row in expected} == {"OK", "KO", "ERROR"}
-    assert_rows(suites.reconcile_parameterized(spark, small_lake), expected)
+    assert_rows(suites.reconcile_parameterized(spark, lake), expected)
 
 
 def test_suggestions_find_the_intended_checks_and_can_be_run(spark, data_root):
