@@ -7,8 +7,10 @@ its own.
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, large_table_routes, plan_of, settings
@@ -61,3 +63,20 @@ class TestOddLake:
     @each_job
     def test_job(self, comparisons, job):
         comparisons[job].result()
+
+
+class TestEmptyLake:
+    """Tables without a row, as on the day that a lake is set up."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, small_lake, tmp_path_factory):
+        lake = tmp_path_factory.mktemp("empty")
+        for table in Path(small_lake).glob("*.parquet"):
+            parquet.write_table(parquet.read_schema(table).empty_table(), lake / table.name)
+        with _compare_selected(request, spark, str(lake)) as pending:
+            yield pending
+
+    @each_job
+    def test_job(self, comparisons, job):
+        comparisons[job].result()
