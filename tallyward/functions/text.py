@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import ColumnOrName, any_of
+from tallyward.functions.columns import ColumnOrName, any_of, column
 
 # The characters with Unicode's White_Space property. Spark's trim knows only U+0020.
 WHITE_SPACE = (
@@ -14,6 +14,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_DIGEST_LENGTH = 64
+
 
 def stripped(text: ColumnOrName) -> Column:
     """``text`` without outer white space; null becomes empty text."""
@@ -30,6 +32,12 @@ def has_content(text: str | None) -> bool:
     return bool(text and text.strip(WHITE_SPACE))
 
 
+def digest_if_long(text: ColumnOrName) -> Column:
+    """A stand-in for comparing ``text``: the SHA-256 of all of it, unless the text is shorter."""
+    is_long = F.octet_length(text) >= _DIGEST_LENGTH
+    return F.when(is_long, F.sha2(text, 256)).otherwise(column(text))
+
+
 def row_filter(where: str | None) -> Column:
     """The SQL condition ``where`` as a column; a blank one keeps every row."""
     return F.expr(where) if has_content(where) else F.lit(True)

@@ -18,6 +18,7 @@ from tallyward.jobs.lake import (
 from tallyward.operators import consistency, duplicates, freshness, reconciliation, uniqueness
 from tallyward.operators.batches import BatchRules
 from tallyward.plans import loads
+from tallyward.plans.concurrency import run_concurrently
 from tallyward.plans.results import write_name
 from tallyward.sources.tables import Table
 
@@ -125,8 +126,11 @@ def quarantine_duplicates(
         payload=[*MEASUREMENT_KEY, "kwh"],
     )
     folder = output_folder(spark, store)
-    Table(spark, f"{folder}/clean").replace(kept)
-    quarantined = Table(spark, f"{folder}/quarantine").replace(surplus)
+    _, quarantined = run_concurrently(
+        spark,
+        lambda: Table(spark, f"{folder}/clean").replace(kept),
+        lambda: Table(spark, f"{folder}/quarantine").replace(surplus),
+    )
     return quarantined.select("landing_id", "reading_id", "kept_landing_id", "reason")
 
 

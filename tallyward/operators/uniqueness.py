@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnOrName, other_columns, union_all
-from tallyward.functions.text import row_filter, share_scan
+from tallyward.functions.text import digest_if_long, row_filter, share_scan
 from tallyward.functions.times import instant, utc_day
 from tallyward.functions.variants import variant_object
 from tallyward.functions.verdicts import passes_if
+from tallyward.schemas import STRING
 
 
 def uniqueness_result() -> Column:
@@ -57,11 +58,13 @@ def declared_key(rows: DataFrame, key_text: str, **further: Column) -> DataFrame
 def measure_uniqueness(rows: DataFrame, key_text: str, wheres: Sequence[str | None]) -> DataFrame:
     """``duplicated_keys`` and ``total_rows`` under each of the filters, in one scan and shuffle.
 
-    ``probe`` is the filter's index. What is counted are keys, not their surplus rows.
+    ``probe`` is the filter's index. What is counted are keys, not their surplus rows. Long texts
+    are compared by digest, so a check on a column of documents does not shuffle the documents.
     """
     scanned, filters = share_scan(rows, wheres)
     kept = {f"kept_{index}": keeps for index, keeps in enumerate(filters)}
     keyed = declared_key(scanned, key_text, **kept)
+    texts = [field.name for field in keyed.schema if field.dataType == STRING]
     measures = [
         F.struct(
             F.lit(index).alias("probe"),
@@ -71,7 +74,8 @@ def measure_uniqueness(rows: DataFrame, key_text: str, wheres: Sequence[str | No
         for index, name in enumerate(kept)
     ]
     return (
-        keyed.groupBy(*other_columns(keyed, kept))
+        keyed.withColumns({name: digest_if_long(name) for name in texts})
+        .groupBy(*other_columns(keyed, kept))
         .agg(*(F.count_if(name).alias(name) for name in kept))
         .agg(F.array(*measures).alias("measures"))
         .select(F.inline("measures"))

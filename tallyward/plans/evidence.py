@@ -9,7 +9,8 @@ from tallyward.functions.text import row_filter
 from tallyward.functions.verdicts import UNIQUENESS
 from tallyward.operators.definitions import DEPLOYED, plan_deployment
 from tallyward.operators.uniqueness import declared_key, duplicate_keys
-from tallyward.plans.declared import PAGE_SIZE, Failure, attempt, map_concurrently
+from tallyward.plans.concurrency import map_concurrently
+from tallyward.plans.declared import PAGE_SIZE, Failure, attempt
 from tallyward.schemas import LONG, STRING, schema_of
 from tallyward.sources.catalogs import Catalog
 from tallyward.sources.workspace import new_folder

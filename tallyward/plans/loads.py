@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.operators.batches import BatchRules, batch_results, judge_batches, records_of
 from tallyward.operators.increments import sharing_keys
 from tallyward.operators.skew import HotKeys
 from tallyward.operators.uniqueness import key_counts, new_duplicates
+from tallyward.plans.concurrency import run_concurrently
 from tallyward.plans.results import ResultHistory
 from tallyward.sources.tables import Table
 
@@ -55,9 +55,11 @@ class BatchGate:
             judged = judged.join(self.decisions.read().where("published"), batch_id, "left_anti")
         decisions = self.decisions.append(judged, name)
 
-        for table, published in ((self.published, True), (self.quarantine, False)):
-            if not table.has(name):
-                batches = decisions.where(F.col("published") == published).select(batch_id)
-                table.append(records_of(rows, batches, skew), name)
-        self.results.append(batch_results(decisions, self.rules, as_of), name)
+        passed, failed = decisions.where("published"), decisions.where("NOT published")
+        run_concurrently(
+            rows.sparkSession,
+            lambda: self.published.append(records_of(rows, passed, skew), name),
+            lambda: self.quarantine.append(records_of(rows, failed, skew), name),
+            lambda: self.results.append(batch_results(decisions, self.rules, as_of), name),
+        )
         return decisions

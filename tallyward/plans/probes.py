@@ -13,7 +13,8 @@ from tallyward.functions.verdicts import FRESHNESS, UNIQUENESS
 from tallyward.operators.consistency import measure_metrics
 from tallyward.operators.freshness import measure_freshness
 from tallyward.operators.uniqueness import measure_uniqueness
-from tallyward.plans.declared import Failure, attempt, map_concurrently
+from tallyward.plans.concurrency import map_concurrently
+from tallyward.plans.declared import Failure, attempt
 from tallyward.sources.catalogs import Catalog
 
 # Few enough for their aggregates to stay within whole-stage code generation.

@@ -30,6 +30,7 @@ from tallyward.operators.definitions import (
 )
 from tallyward.operators.history import latest_runs
 from tallyward.operators.schedules import due_checks
+from tallyward.plans.concurrency import map_concurrently, run_concurrently
 from tallyward.plans.results import ResultHistory
 from tallyward.plans.suite import cycle_name, evaluate_tasks
 from tallyward.schemas import DEFINITION_CHANGES, DEFINITION_KEY, DEFINITIONS, TASKS
@@ -75,8 +76,7 @@ class CheckRegistry:
 
     def create(self) -> None:
         """Create the definitions, tasks and results tables where they do not exist."""
-        for table in (self.definitions, self.tasks, self.results):
-            table.create()
+        map_concurrently(self.spark, Table.create, [self.definitions, self.tasks, self.results])
 
     def load(self, requests: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """Start afresh with the definitions that ``requests`` submit, and without results.
@@ -85,9 +85,13 @@ class CheckRegistry:
         """
         parsed = materialize(parse_requests(requests, as_of))
         accepted = F.col("status") == LOADED
-        self.refusals.replace(parsed.where(~accepted).select(*requests.columns, "status"))
-        self.definitions.replace(parsed.where(accepted))
-        self.results.clear()
+        refused = parsed.where(~accepted).select(*requests.columns, "status")
+        run_concurrently(
+            self.spark,
+            lambda: self.refusals.replace(refused),
+            lambda: self.definitions.replace(parsed.where(accepted)),
+            self.results.clear,
+        )
         return parsed
 
     def declare(
@@ -148,8 +152,11 @@ class CheckRegistry:
         decided = materialize(deciding_changes(changes, DEFINITION_KEY))
         deployment = materialize(plan_deployment(decided.where(is_insert())))
         after = apply_decisions(before, decided, DEFINITION_KEY)
-        self.replace_tasks(decided.select("check_id"), deployment, name)
-        self.definitions.replace(_without_removed(after, deployment), name)
+        run_concurrently(
+            self.spark,
+            lambda: self.replace_tasks(decided.select("check_id"), deployment, name),
+            lambda: self.definitions.replace(_without_removed(after, deployment), name),
+        )
 
         counts = (
             known_changes(changes)

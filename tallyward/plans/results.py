@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.times import instant, run_time
 from tallyward.operators.history import daily_summaries
 from tallyward.operators.measures import parsed_details
+from tallyward.plans.concurrency import run_concurrently
 from tallyward.schemas import RESULTS, VARIANT
 from tallyward.sources.tables import Table
 
@@ -56,5 +57,9 @@ def compact_history(
 
     is_old = (F.col("executed_at") < instant(keep_from)) & F.isnotnull("executed_at")
     name = write_name("compaction", keep_from)
-    summaries = archive.replace(daily_summaries(rows.where(is_old)), name)
-    return recent.replace(rows.where(~is_old), name), summaries
+    kept, summaries = run_concurrently(
+        history.sparkSession,
+        lambda: recent.replace(rows.where(~is_old), name),
+        lambda: archive.replace(daily_summaries(rows.where(is_old)), name),
+    )
+    return kept, summaries

@@ -13,7 +13,8 @@ from tallyward.functions.text import has_content
 from tallyward.functions.variants import variant_object
 from tallyward.functions.verdicts import ERROR
 from tallyward.operators.reconciliation import reconcile_keys, reconciliation_verdict
-from tallyward.plans.declared import Failure, attempt, evaluate_in_pages, map_concurrently
+from tallyward.plans.concurrency import map_concurrently
+from tallyward.plans.declared import Failure, attempt, evaluate_in_pages
 from tallyward.schemas import LONG, STRING, schema_of
 from tallyward.sources.catalogs import Catalog
 

@@ -32,7 +32,8 @@ from tallyward.functions.verdicts import (
     UNIQUENESS,
 )
 from tallyward.operators.sketches import profile_keys
-from tallyward.plans.declared import frame_of, map_concurrently
+from tallyward.plans.concurrency import map_concurrently
+from tallyward.plans.declared import frame_of
 from tallyward.schemas import DEFINITIONS, STRING, schema_of
 
 # Columns with this many distinct values per row were probably meant to be a key.

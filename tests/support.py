@@ -1,6 +1,7 @@
 """Helpers for building small frames and for comparing results regardless of row order."""
 
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -79,14 +80,19 @@ def large_table_routes(spark: SparkSession, hot_key_rows: int) -> Iterator[None]
 
 @contextmanager
 def crash_after(writes: int) -> Iterator[None]:
-    """Expect the block to be stopped, by a made-up failure, right after that many table writes."""
-    write, done = Table._write, []
+    """Expect the block to be stopped, by a made-up failure, right after that many table writes.
+
+    Concurrent writes take turns, so that none gets through after the failure.
+    """
+    write, done, turn = Table._write, [], threading.Lock()
 
     def write_then_fail(table, *arguments):
-        done.append(write(table, *arguments))
-        if len(done) >= writes:
-            raise RuntimeError("simulated crash")
-        return done[-1]
+        with turn:
+            if len(done) < writes:
+                done.append(write(table, *arguments))
+            if len(done) == writes:
+                raise RuntimeError("simulated crash")
+            return done[-1]
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(Table, "_write", write_then_fail)

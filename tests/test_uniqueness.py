@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 
 import pytest
@@ -34,6 +35,13 @@ def test_verdict(keyed, key, where, result, duplicated, rows):
     assert_rows(check_uniqueness(keyed, key, where, NOW), [(result, duplicated, key, rows, NOW)])
 
 
+def test_long_texts_are_compared_whole(spark):
+    page = "word " * 5_000
+    lookalikes = [page + ".", page + " ", page.upper(), sha256(page.encode()).hexdigest(), "", None]
+    rows = frame(spark, "text string", zip([page, page, *lookalikes]))
+    assert_rows(check_uniqueness(rows, "text", as_of=NOW), [("KO", 1, "text", 8, NOW)])
+
+
 def test_duplicates_are_listed_with_their_size(keyed):
     assert_rows(duplicate_keys(keyed, ["a", "b"]), [(1, "x", 3), (None, "z", 2)])
 
