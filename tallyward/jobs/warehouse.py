@@ -20,7 +20,6 @@ from tallyward.jobs.lake import (
 )
 from tallyward.operators import candidate_keys, changes, consistency, reconciliation
 from tallyward.operators.definitions import task_name
-from tallyward.operators.skew import HotKeys
 from tallyward.plans.results import ResultHistory, write_name
 from tallyward.sources.tables import Table
 from tallyward.sources.workspace import materialize
@@ -134,7 +133,7 @@ def capture_reading_changes(
     lake = Lake(spark, data_dir)
     published = lake.read("warehouse_readings").dropna(subset=READING_KEY).select(*READING.names)
     log = changes.capture_changes(
-        published, lake.latest_readings(), READING_KEY, skew=HotKeys(published, READING_KEY)
+        published, lake.latest_readings(), READING_KEY, after_is_grouped=True
     )
     reading_changes = Table(spark, f"{output_folder(spark, store)}/reading_changes")
     return reading_changes.replace(log.drop("version"))

@@ -140,31 +140,33 @@ def capture_changes(
     after: DataFrame,
     keys: Sequence[str],
     version: int = 1,
-    skew: HotKeys | None = None,
+    after_is_grouped: bool = False,
 ) -> DataFrame:
     """The changes that turn the distinct rows of ``before`` into those of ``after``.
 
-    ``is_update`` marks the changes of non-null keys that both lose and gain a row. Give ``skew`` if
-    only one side can have hot keys, so that the other is not computed just to look for them.
+    ``is_update`` marks the changes of non-null keys that both lose and gain a row. Pass
+    ``after_is_grouped`` if ``after`` comes straight out of a grouping by the keys: it then has no
+    hot keys to look for, and needs no second shuffle.
     """
     columns = before.columns
     sides = [
         before.withColumn("action", F.lit(DELETE)),
         after.select(*columns, F.lit(INSERT).alias("action")),
     ]
-    skew = skew or HotKeys(union_all(sides), keys)
+    stacked = union_all(sides)
+    skew = HotKeys(before if after_is_grouped else stacked, keys)
+    parts = sides if after_is_grouped else [stacked]
     gains, loses = F.max(is_insert()), F.max(~is_insert())
 
-    def on_one_side(stacked: DataFrame) -> DataFrame:
+    def on_one_side(rows: DataFrame) -> DataFrame:
         action = F.when(~loses, INSERT).when(~gains, DELETE).alias("action")
-        return stacked.groupBy(*columns).agg(action).where(F.isnotnull("action"))
+        return rows.groupBy(*columns).agg(action).where(F.isnotnull("action"))
 
-    # Each side is placed on its own, since one that comes grouped by key needs no shuffle.
-    changes = on_one_side(union_all(skew.ordinary(side).repartition(*keys) for side in sides))
+    changes = on_one_side(union_all(skew.ordinary(part).repartition(*keys) for part in parts))
     by_key = Window.partitionBy(*keys)
     changes = changes.withColumn("is_update", gains.over(by_key) & loses.over(by_key))
     if skew.exist():
-        hot = materialize(on_one_side(skew.hot(union_all(sides))))
+        hot = materialize(on_one_side(skew.hot(stacked)))
         updated = hot.groupBy(*keys).agg((gains & loses).alias("is_update"))
         changes = changes.unionByName(skew.join_in_place(hot, updated, "left"))
     return changes.withColumns(

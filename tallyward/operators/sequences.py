@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import union_all
-from tallyward.operators.skew import HotKeys, sample_of, shuffle_partitions
+from tallyward.operators.skew import HotKeys, shuffle_partitions
 
 # Slices are hashed to partitions, which evens out only if each partition gets several.
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 50_000
+_SAMPLED_PER_SLICE = 20
 
 type Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -62,8 +63,9 @@ class SlicedOrder(Order):
         self._in_slice = Window.partitionBy(*skew.keys, "_slice").orderBy(position)
         slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
         shares = [index / slices for index in range(slices)]
-        sample = sample_of(rows.select(position.cast("double").alias("_at")))
-        cuts = sorted(set(sample.approxQuantile("_at", shares, 0.5 / slices))) or [0.0]
+        rate = min(_SAMPLED_PER_SLICE * slices / skew.estimated_rows(), 1.0)
+        sample = rows.select(position.cast("double").alias("_at")).sample(rate, seed=0)
+        cuts = sorted(set(sample.approxQuantile("_at", shares, 0.1 / slices))) or [0.0]
         self._slicer = Bucketizer(
             splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol="_slice"
         )

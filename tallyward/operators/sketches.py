@@ -18,7 +18,8 @@ _QUANTILE_ACCURACY = 2_000
 _MAX_SKETCHING_TASKS = 10_000
 
 
-def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in few enough tasks for one task to merge a sketch from each."""
     return rows.coalesce(_MAX_SKETCHING_TASKS)
 
 
@@ -36,7 +37,7 @@ def profile_keys(rows: DataFrame, keys: Sequence[Sequence[str]], *further: Colum
     hashes = {f"_hash_{index}": _key_hash(key) for index, key in enumerate(keys)}
     sketches = (F.theta_sketch_agg(name, _LOG_PROFILE_ENTRIES) for name in hashes)
     distinct = F.array(*map(F.theta_sketch_estimate, sketches)).alias("distinct")
-    hashed = _in_bounded_tasks(rows.withColumns(hashes))
+    hashed = in_bounded_tasks(rows.withColumns(hashes))
     return hashed.agg(F.count("*").alias("total_rows"), distinct, *further)
 
 
@@ -47,7 +48,7 @@ def key_summaries(
     hashed = _key_hash(keys) if count_nulls else F.when(all_filled(keys), _key_hash(keys))
     sketch = F.hll_sketch_agg("_hash", _LOG_REGISTERS)
     return (
-        _in_bounded_tasks(rows.withColumn("_hash", hashed))
+        in_bounded_tasks(rows.withColumn("_hash", hashed))
         .groupBy(*groups)
         .agg(F.count("*").alias("total_rows"), sketch.alias("sketch"))
     )
@@ -105,7 +106,7 @@ def approx_heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     tracked = math.ceil(6 / error)
     items = F.expr(f"approx_top_k(value, {tracked}, {tracked})")
     return (
-        _in_bounded_tasks(rows.select(F.col(key).alias("value")))
+        in_bounded_tasks(rows.select(F.col(key).alias("value")))
         .agg(items.alias("items"), F.count("*").alias("total_rows"))
         .select(F.inline("items").alias(key, "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * (share - error))
@@ -122,7 +123,7 @@ def approx_quantiles(
     estimates = F.percentile_approx("_value", list(quantiles.values()), _QUANTILE_ACCURACY)
     named = [F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles)]
     return (
-        _in_bounded_tasks(rows.withColumn("_value", value).where("_value IS NOT NULL"))
+        in_bounded_tasks(rows.withColumn("_value", value).where("_value IS NOT NULL"))
         .groupBy(*groups)
         .agg(F.count("*").alias("samples"), estimates.alias("estimates"))
         .select(*groups, "samples", *named)

@@ -29,11 +29,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sample_of(rows: DataFrame) -> DataFrame:
-    """A share of the rows that is just large enough to notice the smallest hot key."""
-    return rows.sample(min(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, 1.0), seed=0)
-
-
 class HotKeys:
     """The values of ``keys`` that have too many of the ``rows`` for one task. Null is a value.
 
@@ -46,36 +41,49 @@ class HotKeys:
         self._rows = rows
 
     @cached_property
-    def _is_hot(self) -> Column | None:
-        rows = self._rows
-        if is_small(rows):
-            return None
-        fingerprint = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in self.keys))
-        # The rollup adds the size of the whole sample, which sorts first.
-        counts = (
-            sample_of(rows.select(*self.keys))
-            .select(fingerprint.alias("fingerprint"))
+    def _fingerprint(self) -> Column:
+        schema = self._rows.schema
+        return F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
+
+    @cached_property
+    def _sizes(self) -> dict[int, float]:
+        """The estimated rows of each hot key, by its fingerprint."""
+        if is_small(self._rows):
+            return {}
+        rate = min(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
+        # The rollup adds the size of the whole table, which sorts first.
+        sizes = (
+            self._rows.select(*self.keys)
+            .sample(rate, seed=0)
+            .select(self._fingerprint.alias("fingerprint"))
             .rollup("fingerprint")
-            .agg(F.count("*").alias("sampled"))
-            .where(F.col("sampled") >= min(_SAMPLED_PER_HOT_KEY, HOT_KEY_ROWS))
-            .orderBy(F.desc("sampled"), "fingerprint")
+            .agg((F.count("*") / rate).alias("size"))
+            .where(F.col("size") >= HOT_KEY_ROWS)
+            .orderBy(F.desc("size"), "fingerprint")
             .take(MAX_HOT_KEYS + 1)
         )
-        halves = 2 * shuffle_partitions(rows.sparkSession)
-        found = [key.fingerprint for key in counts[1:] if key.sampled * halves >= counts[0].sampled]
-        return fingerprint.isin(found) if found else None
+        halves = 2 * shuffle_partitions(self._rows.sparkSession)
+        return {key: size for key, size in sizes[1:] if size * halves >= sizes[0].size}
+
+    @cached_property
+    def _is_hot(self) -> Column:
+        return self._fingerprint.isin(*self._sizes) if self._sizes else F.lit(False)
 
     def exist(self) -> bool:
         """Whether any key is hot."""
-        return self._is_hot is not None
+        return bool(self._sizes)
+
+    def estimated_rows(self) -> float:
+        """About how many rows the hot keys hold together."""
+        return sum(self._sizes.values())
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows that have a hot key."""
-        return rows.where(self._is_hot) if self.exist() else rows.limit(0)
+        return rows.where(self._is_hot)
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
-        return rows.where(~self._is_hot) if self.exist() else rows
+        return rows.where(~self._is_hot)
 
     def per_key(self, rows: DataFrame, work: Step, hot_work: Step | None = None) -> DataFrame:
         """``work(rows)``, for work in which no key depends on another.

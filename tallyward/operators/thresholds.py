@@ -10,6 +10,7 @@ from tallyward.functions.times import instant, started_minutes
 from tallyward.functions.verdicts import FALLBACK_THRESHOLD
 from tallyward.operators.freshness import pauses
 from tallyward.operators.measures import busy_comparisons, metric_rows, metric_samples
+from tallyward.operators.sketches import in_bounded_tasks
 from tallyward.operators.skew import lookup_join
 from tallyward.sources.workspace import materialize
 
@@ -140,7 +141,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     margin = 4 / _BRACKET_ACCURACY
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
-    brackets = rows.groupBy(*keys).agg(F.count("*").alias("_size"), bracket.alias("_bracket"))
+    groups = in_bounded_tasks(rows).groupBy(*keys)
+    brackets = groups.agg(F.count("*").alias("_size"), bracket.alias("_bracket"))
     clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
     return (
         lookup_join(rows, materialize(brackets), keys)

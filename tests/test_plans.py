@@ -73,7 +73,8 @@ def test_merging_and_capturing_shuffle_each_side_once(spark, small_lake):
     lake = Lake(spark, small_lake)
     stored, latest = lake.read("warehouse_readings"), lake.latest_readings()
     merged = merge_rows(stored, latest, ["reading_id"])
-    captured = capture_changes(stored.select(*latest.columns), latest, ["reading_id"])
+    before = stored.select(*latest.columns)
+    captured = capture_changes(before, latest, ["reading_id"], after_is_grouped=True)
     assert [plan_of(rows).count("Exchange") for rows in (merged, captured)] == [2, 2]
 
 
