@@ -118,8 +118,8 @@ def run_due_checks(
     cycle()
     # A second start, as after a crash, finds the cycle committed and only reads it back.
     appended = cycle()
-    earlier = history.read_before(suite.cycle_name(as_of))
-    last_runs = earlier.groupBy("check_id").agg(F.max("executed_at").alias("last_run"))
+    before_cycle = history.version_before(suite.cycle_name(as_of))
+    last_runs = history.last_runs(before_cycle).withColumnRenamed("executed_at", "last_run")
     return appended.join(last_runs, "check_id", "left").select(
         "check_id", "check_type", "result", "executed_at", "last_run"
     )

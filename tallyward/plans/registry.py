@@ -202,7 +202,7 @@ class CheckRegistry:
         if self.results.has(cycle):
             return self.results.read_commit(cycle)
         tasks = self.tasks.read().withColumn("is_active", F.col("state") == DEPLOYED)
-        due = due_checks(tasks, self.results.read(), as_of)
+        due = due_checks(tasks, self.results.last_runs(), as_of)
         return self.results.append(evaluate_tasks(due, catalog, as_of), cycle)
 
     def status(self) -> DataFrame:

@@ -5,13 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.columns import union_all
 from tallyward.functions.times import instant, run_time
 from tallyward.operators.history import daily_summaries
 from tallyward.operators.measures import parsed_details
 from tallyward.plans.concurrency import run_concurrently
-from tallyward.schemas import RESULTS, VARIANT
+from tallyward.schemas import RESULTS, STRING, TIMESTAMP, VARIANT, schema_of
 from tallyward.sources.tables import Table
 
+_LAST_RUNS = schema_of(check_id=STRING, executed_at=TIMESTAMP)
+
 
 def write_name(purpose: str, as_of: datetime) -> str:
     """A name for the write that belongs to one point in time."""
@@ -23,10 +26,30 @@ class ResultHistory(Table):
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         super().__init__(spark, path, RESULTS, None if base is None else _conformed(base))
+        self._summaries = Table(spark, f"{self.path}/_last_runs", _LAST_RUNS)
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         return super().append(_conformed(rows), name)
 
+    def last_runs(self, version: int | None = None) -> DataFrame:
+        """The greatest ``executed_at`` of each ``check_id`` at ``version``, by default the latest.
+
+        Each answer is stored in a subfolder, under its version. The next is made from it and the
+        rows appended since, so a scheduled cycle does not read the whole history again.
+        """
+        version = self.version() if version is None else version
+        summarized = [int(commit.name) for commit in self._summaries.commits()]
+        if version in summarized:
+            return self._summaries.read_commit(str(version))
+        known = max((earlier for earlier in summarized if earlier < version), default=-1)
+        since = [commit for commit in self.commits() if known < commit.version <= version]
+        if known < 0 or any(commit.replaces for commit in since):
+            rows = self.read(version)
+        else:
+            rows = union_all([self._summaries.read_commit(str(known)), self._scan(since)])
+        latest = rows.groupBy("check_id").agg(F.max("executed_at").alias("executed_at"))
+        return self._summaries.replace(latest, str(version))
+
 
 def _conformed(results: DataFrame) -> DataFrame:
     return results.withColumn("details", parsed_details(results))

@@ -74,7 +74,7 @@ def run_due_checks(
     cycle = cycle_name(as_of)
     if history.has(cycle):
         return history.read_commit(cycle)
-    due = due_checks(validate_definitions(definitions), history.read(), as_of)
+    due = due_checks(validate_definitions(definitions), history.last_runs(), as_of)
     return history.append(evaluate_tasks(_as_tasks(due), catalog, as_of), cycle)
 
 

@@ -100,7 +100,7 @@ class Table:
 
     def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The written rows as a stream. Rows of an interrupted write may be delivered twice."""
-        return stream_files(self.spark, f"{self.path}/*", self.schema, files_per_batch)
+        return stream_files(self.spark, f"{self.path}/[0-9]*", self.schema, files_per_batch)
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward import append_results
 from tallyward.jobs.lake import TABLES
 from tallyward.operators.measures import metric_rows, metric_samples, typed_measures
-from tallyward.plans.results import compact_history
+from tallyward.plans.results import ResultHistory, compact_history
 from tallyward.sources.tables import Table
 from tests.support import NOW, assert_rows, crash_after, frame, minutes_ago, settings
 
@@ -80,3 +80,27 @@ def test_compaction_of_a_stored_history_survives_a_crash(spark, tmp_path, writes
     assert_rows(kept, [(minutes_ago(60), 1), (None, 1)])
     first, last = minutes_ago(90), minutes_ago(61)
     assert_rows(summaries, [("a", "OK", first.date(), 3, first, last)])
+
+
+def test_last_runs_are_kept_current_without_reading_old_rows(spark, tmp_path):
+    def ran(**minutes: int):
+        return _results(
+            spark, *({"check_id": i, "executed_at": minutes_ago(m)} for i, m in minutes.items())
+        )
+
+    def expected(**minutes: int):
+        return [(check_id, minutes_ago(ago)) for check_id, ago in minutes.items()]
+
+    path = f"{tmp_path}/results"
+    assert_rows(ResultHistory(spark, path, ran(a=50, b=40)).last_runs(), expected(a=50, b=40))
+
+    unreadable = ran(a=50, b=40).withColumn("check_id", F.raise_error("read again").cast("string"))
+    history = ResultHistory(spark, path, unreadable)
+    history.append(ran(a=10, b=90))
+    history.append(ran(c=5))
+    assert_rows(history.last_runs(), expected(a=10, b=40, c=5))
+    assert_rows(history.last_runs(version=1), expected(a=10, b=40))
+
+    history.clear()
+    history.append(ran(a=70))
+    assert_rows(history.last_runs(), expected(a=70))

@@ -7,12 +7,22 @@ from pathlib import Path
 import pytest
 from pyarrow import parquet
 
+from tallyward import Catalog, ResultHistory, run_due_checks
 from tallyward.jobs import streams
 from tallyward.session import default_settings
 from tallyward.sources.tables import Table
 from tallyward.streaming.verdicts import AlertMonitor, StatusBoard
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, assert_rows, crash_after, frame, minutes_ago
+from tests.support import (
+    NOW,
+    assert_matches_sql,
+    assert_rows,
+    crash_after,
+    definition,
+    definitions,
+    frame,
+    minutes_ago,
+)
 
 DELIVERIES = 3
 READINGS = ["staged_readings", "warehouse_readings"]
@@ -65,6 +75,15 @@ def test_defaults_yield_to_the_sessions_own_settings_and_leave_no_trace(spark):
     assert (spark.conf.get(partitions), spark.conf.get(unset, None)) == (own, None)
 
 
+def test_a_board_follows_the_cycles_of_a_stored_history(spark, tmp_path):
+    history = ResultHistory(spark, f"{tmp_path}/results")
+    suite = definitions(spark, definition("a", "CONSISTENCY"))
+    for minutes in (15, 0):
+        run_due_checks(suite, Catalog(spark), history, minutes_ago(minutes))
+    board = StatusBoard(history.stream(), f"{tmp_path}/board").catch_up()
+    assert_rows(board.read(), [("a", "OK", NOW, NOW, 2, 0)])
+
+
 class TestLateVerdicts:
     @pytest.fixture
     def results(self, spark, tmp_path):
