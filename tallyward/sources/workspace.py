@@ -2,11 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored nothing reads its shuffle files, so they need not await garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -34,6 +43,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table, unlike ``checkpoint()``, tells the optimizer its true size and lets later
     steps skip columns and rows.
     """
-    path = new_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a ``materialize`` whose tables are removed when the block ends.
+
+    They lie in a new folder of their own, so nothing else is touched. Whatever outlives the block
+    must not depend on them.
+    """
+    folder = new_folder(spark)
+    try:
+        with default_settings(spark, _FREE_SHUFFLES):
+            yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
