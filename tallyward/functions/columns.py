@@ -1,7 +1,7 @@
 """Small helpers for naming, packing and comparing columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` within one expression, computing ``value`` once however often it is read."""
+    return F.transform(F.array(value), lambda held: use(held))[0]
+
+
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """The columns of ``rows`` that are not among ``names``, in table order."""
     excluded = set(names)

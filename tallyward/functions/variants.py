@@ -4,21 +4,32 @@ Spark's own casts turn the text ``"12"`` into a number and 7.5 into 7. These rea
 a value of another kind instead.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import ColumnOrName, column
+from tallyward.functions.columns import ColumnOrName, column, evaluated_once
 
 _ISO_DATE = r"\d{4}-\d\d-\d\d"
 _ISO_LOCAL_TIME = _ISO_DATE + r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
+# Follows a text that is being parsed. No text can know it, so none can pretend to end early.
+_END_MARK = uuid.uuid4().hex
+
 
 def parse_json(text: ColumnOrName, path: str = "$", as_type: str = "variant") -> Column:
     """The value at ``path`` in JSON text; null if the text is invalid or the value is absent."""
-    # Spark's parser ignores whatever follows the first value. Inside an envelope it is an error.
-    enveloped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(enveloped, "$[0].value" + path.removeprefix("$"), as_type)
+    # Spark's parser ignores whatever follows the first value. In an array, the text is one whole
+    # value exactly if the mark comes second.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def value(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]" + path.removeprefix("$"), as_type))
+
+    return evaluated_once(listed, value)
 
 
 def variant_object(**values: ColumnOrName) -> Column:
@@ -54,8 +65,15 @@ def as_number(value: ColumnOrName) -> Column:
 
 
 def as_whole_number(value: ColumnOrName) -> Column:
-    """The value as a long if it is a number without a fraction or an exponent."""
-    return F.to_json(value).try_cast("long")
+    """The value as a long if it is a whole number, however it is spelled: 12, 12.0 or 1.2E1."""
+
+    def whole(text: Column) -> Column:
+        # A number with an exponent is a double, and only those come back as 12.0 or 1.2E7.
+        number = F.when(text.endswith(".0") | text.contains("E"), text.try_cast("double"))
+        is_whole = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
+        return F.coalesce(text.try_cast("long"), F.when(is_whole, number.try_cast("long")))
+
+    return evaluated_once(F.to_json(value), whole)
 
 
 def as_time(value: ColumnOrName) -> Column:

@@ -3,7 +3,6 @@
 from tallyward.jobs.lake_sql import (
     DECIDING_CHANGES,
     DEFINITION_COLUMNS,
-    JSON_KINDS,
     KNOWN_CHANGES,
     NOW,
     defect,
@@ -23,7 +22,7 @@ _SETTING_TYPES = dict.fromkeys(SETTING_COLUMNS, "VARCHAR") | {
     "reference_value": "BIGINT",
 }
 _WRONG_KIND = " OR ".join(
-    f"json_type(object, '$.{name}') NOT IN ('NULL', {JSON_KINDS[sql_type]})"
+    f"json_type(object, '$.{name}') != 'NULL' AND {json_member('object', name, sql_type)} IS NULL"
     for name, sql_type in _SETTING_TYPES.items()
 )
 _SETTINGS = ", ".join(

@@ -93,15 +93,17 @@ def json_object(text: str) -> str:
 JSON_KINDS = {
     "VARCHAR": "'VARCHAR'",
     "BOOLEAN": "'BOOLEAN'",
-    "BIGINT": "'BIGINT', 'UBIGINT'",
+    "BIGINT": "'BIGINT', 'UBIGINT', 'DOUBLE'",
     "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'",
 }
 
 
 def json_member(value: str, name: str, sql_type: str) -> str:
     """A member of a JSON object if it is of the kind that suits ``sql_type``, else null."""
-    return f"""CASE WHEN json_type({value}, '$.{name}') IN ({JSON_KINDS[sql_type]})
-        THEN TRY_CAST(json_extract_string({value}, '$.{name}') AS {sql_type}) END"""
+    text = f"json_extract_string({value}, '$.{name}')"
+    fits = f"TRY_CAST({text} AS DOUBLE) % 1 = 0" if sql_type == "BIGINT" else "true"
+    return f"""CASE WHEN json_type({value}, '$.{name}') IN ({JSON_KINDS[sql_type]}) AND {fits}
+        THEN TRY_CAST({text} AS {sql_type}) END"""
 
 
 ROW_COUNTS = f"""
