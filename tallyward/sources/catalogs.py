@@ -2,7 +2,7 @@
 
 import re
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +40,21 @@ class FolderCatalog(Catalog):
     """The tables of a Parquet folder, as one schema whose name queries may leave out.
 
     They become views on first use, in a private session that leaves the caller's views and
-    settings alone.
+    settings alone. ``substitutes`` turn a table into what checks shall see under its name, such as
+    an earlier state or a version that is not yet published.
     """
 
-    def __init__(self, folder: ParquetFolder, schema: str):
+    def __init__(
+        self, folder: ParquetFolder, schema: str, **substitutes: Callable[[DataFrame], DataFrame]
+    ):
         caller = folder.spark
         super().__init__(caller.newSession())
         for key, value in (caller.conf.getAll | _DIALECT).items():
-            if caller.conf.isModifiable(key):
+            if caller.conf.isModifiable(key) or key.startswith("spark.tallyward."):
                 self.spark.conf.set(key, value)
         self._folder = ParquetFolder(self.spark, folder.path, folder.schemas)
         self._schema = schema
+        self._substitutes = substitutes
         self._unregistered = {name.lower(): name for name in folder.names()}
         self._lock = threading.Lock()
 
@@ -69,5 +73,7 @@ class FolderCatalog(Catalog):
         words = re.findall(r"\w+", " ".join(filter(None, texts)).lower())
         with self._lock:
             for word in self._unregistered.keys() & words:
-                self._folder.read(self._unregistered[word]).createOrReplaceTempView(word)
+                rows = self._folder.read(name := self._unregistered[word])
+                substitute = self._substitutes.get(name)
+                (substitute(rows) if substitute else rows).createOrReplaceTempView(word)
                 del self._unregistered[word]

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,12 +12,16 @@ _SUFFIX = ".parquet"
 FILES_PER_BATCH = 10_000
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark reads ``path`` from, and the path as that file system takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
-    hadoop = spark._jvm.org.apache.hadoop
-    glob = hadoop.fs.Path(pattern)
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    paths = hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(glob))
+    file_system, glob = hadoop_path(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(glob))
     if not paths:
         return []
     # As one text, the paths reach Python in one call instead of several each.
@@ -53,6 +58,11 @@ class ParquetFolder:
             reader = reader.schema(self.schemas[name])
         return reader.parquet(f"{self.path}/{name}{_SUFFIX}")
 
+    def is_one_file(self, name: str) -> bool:
+        """Whether a table is a file, as opposed to a folder of files."""
+        file_system, path = hadoop_path(self.spark, f"{self.path}/{name}{_SUFFIX}")
+        return file_system.getFileStatus(path).isFile()
+
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The present and future files of a table as a stream, read where they lie."""
         schema = self.schemas.get(name) or self.read(name).schema

@@ -1,6 +1,6 @@
 """Size checks that choose between two routes to the same result, without running a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Rows of this size are no burden to a single task, however they are spread over their keys.
 SMALL_BYTES = 512 * 1024
@@ -21,7 +21,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= SMALL_BYTES
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes, negative if it is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether ``rows`` are within the session's :func:`broadcast_limit`."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

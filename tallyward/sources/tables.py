@@ -1,8 +1,9 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Every write goes to a new subfolder and counts only once Spark has put its ``_SUCCESS`` marker
-there. Nothing is overwritten, renamed or deleted, so a job that stops half-way leaves the table as
-it was, on object stores too. A write may carry a name; a second write with that name does nothing.
+Every write goes to a new, pending subfolder, which gets its final name once Spark has put its
+``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a job that stops half-way leaves
+the table as it was, for readers and streams alike. A write may carry a name; a second write with
+that name does nothing.
 """
 
 import re
@@ -13,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyward.sources.folder import FILES_PER_BATCH, list_paths, stream_files
+from tallyward.sources.folder import FILES_PER_BATCH, hadoop_path, list_paths, stream_files
+
+# Matches the subfolders of a table that have got their final names.
+COMMIT_FOLDERS = "[0-9]*"
 
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _NAME = re.compile(r"[A-Za-z0-9_.-]+")
@@ -34,6 +38,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def content_name(purpose: str, rows: DataFrame) -> str:
+    """A name for the write that ``rows`` cause: it changes with them, but not with their order."""
+    hashes = F.xxhash64(F.struct("*"), *(rows[n].isNull() for n in range(len(rows.columns))))
+    count, total = rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38)"))).first()
+    return f"{purpose}-{count}-{int(total or 0) % 2**64:016x}"
+
+
 class Table:
     """A stored table with one writer at a time.
 
@@ -52,17 +63,25 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = base.schema if schema is None and base is not None else schema
         self._base = base
+        self._seen: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        by_name = {}
-        for marker in list_paths(self.spark, f"{self.path}/*/_SUCCESS"):
+        """The finished writes, oldest first. Those that were seen before are not visited again."""
+        commits = self._seen or self._marked(COMMIT_FOLDERS)
+        while self._seen and (newer := self._marked(f"{commits[-1].version + 1:010d}-*")):
+            commits = commits + newer
+        self._seen = commits
+        return sorted({commit.name: commit for commit in reversed(commits)}.values())
+
+    def _marked(self, folders: str) -> list[Commit]:
+        commits = []
+        for marker in list_paths(self.spark, f"{self.path}/{folders}/_SUCCESS"):
             folder = marker.split("/")[-2]
             if match := _FOLDER.fullmatch(folder):
                 version, kind, name = match.groups()
-                commit = Commit(int(version), kind == "replace", name, f"{self.path}/{folder}")
-                by_name.setdefault(name, commit)
-        return list(by_name.values())
+                path = f"{self.path}/{folder}"
+                commits.append(Commit(int(version), kind == "replace", name, path))
+        return commits
 
     def has(self, name: str) -> bool:
         """Whether the write called ``name`` has finished."""
@@ -86,21 +105,27 @@ class Table:
         base = self._base.select(*self.schema.names)
         return base.unionByName(self._scan(commits)) if commits else base
 
-    def version_before(self, name: str) -> int | None:
+    def version_before(self, name: str | None) -> int | None:
         """The version that the write called ``name`` built on; None if it has not happened."""
         return next((c.version - 1 for c in self.commits() if c.name == name), None)
 
-    def read_before(self, name: str) -> DataFrame:
+    def read_before(self, name: str | None) -> DataFrame:
         """The rows as the write called ``name`` finds them, on its first try and on any retry."""
         return self.read(self.version_before(name))
 
-    def read_commit(self, name: str) -> DataFrame:
-        """The rows of the write called ``name`` alone."""
-        return self._scan([commit for commit in self.commits() if commit.name == name])
+    def read_commit(self, *names: str) -> DataFrame:
+        """The rows of the writes with these names alone."""
+        return self._scan([commit for commit in self.commits() if commit.name in names])
 
     def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The written rows as a stream. Rows of an interrupted write may be delivered twice."""
-        return stream_files(self.spark, f"{self.path}/[0-9]*", self.schema, files_per_batch)
+        """The rows of the finished writes, present and future, as a stream."""
+        pattern = f"{self.path}/{COMMIT_FOLDERS}"
+        rows = stream_files(self.spark, pattern, self.schema, files_per_batch)
+        # Where renaming is not atomic, a stop can leave a visible folder without its marker.
+        visible = {path.rpartition("/")[2] for path in list_paths(self.spark, pattern)}
+        unfinished = visible - {commit.path.rpartition("/")[2] for commit in self.commits()}
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        return rows.where(~folder.isin(*unfinished)) if unfinished else rows
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
@@ -110,6 +135,13 @@ class Table:
         """Make ``rows``, which may derive from this table, its content. Returns them as stored."""
         return self._write(rows, "replace", name)
 
+    def snapshot_name(self, rows: DataFrame) -> str:
+        """A name for storing ``rows``, which is new unless the latest snapshot had the same."""
+        content = content_name("", rows)
+        names = [commit.name for commit in self.commits() if commit.name.startswith("snapshot-")]
+        is_repeated = names and names[-1].endswith(content)
+        return names[-1] if is_repeated else f"snapshot-{len(names)}{content}"
+
     def create(self) -> None:
         """Store the schema if nothing has been written yet."""
         if not self.commits():
@@ -129,8 +161,12 @@ class Table:
         commit = next((commit for commit in commits if commit.name == name), None)
         if commit is None:
             version = commits[-1].version + 1 if commits else 1
-            path = f"{self.path}/{version:010d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
-            rows.select(*self.schema.names).write.option(_WRITE_MARKER, "true").parquet(path)
+            folder = f"{version:010d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
+            pending, path = f"{self.path}/pending-{folder}", f"{self.path}/{folder}"
+            rows.select(*self.schema.names).write.option(_WRITE_MARKER, "true").parquet(pending)
+            file_system, written = hadoop_path(self.spark, pending)
+            if not file_system.rename(written, hadoop_path(self.spark, path)[1]):
+                raise OSError(f"Could not commit {path}")
             commit = Commit(version, kind == "replace", name, path)
         return self._scan([commit])
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.session import default_settings
+from tallyward.sources.folder import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,8 +59,28 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         with default_settings(spark, _FREE_SHUFFLES):
             yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        _remove(spark, folder)
+
+
+class Passes:
+    """Stores the passes of an iteration, each in a new folder, and removes the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize(rows)``, after which the previous pass can no longer be read."""
+        previous, self._latest = self._latest, new_folder(self._spark)
+        stored = _stored(rows, self._latest)
+        if previous:
+            _remove(self._spark, previous)
+        return stored
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.delete(path, True)
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What all streaming jobs share: a checkpoint, a trigger and a table that takes upserts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,6 +93,16 @@ class StreamConsumer(ABC):
         with default_settings(self.spark, STATE_ON_DISK):
             return writer.start()
 
+    @contextmanager
+    def running(self, every: str = "1 second") -> Iterator[Self]:
+        """Follow the input for the length of a block, and apply what is left when it ends."""
+        query = self.start(every)
+        try:
+            yield self
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
     def catch_up(self) -> Self:
         """Apply all input that has arrived since the last run, then stop."""
         self.start().awaitTermination()

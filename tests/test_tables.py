@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.sources.folder import list_paths
 from tallyward.sources.tables import Table
-from tallyward.sources.workspace import materialize, shared_folder
-from tallyward.streaming.consumer import KeyedTable
+from tallyward.sources.workspace import materialize, scratch_tables, shared_folder
+from tallyward.streaming.consumer import KeyedTable, StreamConsumer
 from tests.support import assert_rows, frame
 
 
@@ -56,6 +57,37 @@ def test_files_without_a_marker_are_not_part_of_the_table(spark, tmp_path):
     assert not table.has("load") and _ids(table.read()) == []
 
 
+def test_only_finished_writes_reach_a_stream(spark, tmp_path):
+    table, seen = Table(spark, f"{tmp_path}/table", spark.range(0).schema), []
+    table.append(spark.range(3))
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    unmarked = spark.range(10, 20).write.option(marker, False)
+    unmarked.parquet(f"{table.path}/0000000002-append-load-0123abcd")
+
+    class Collector(StreamConsumer):
+        def apply_batch(self, batch, name):
+            seen.extend(_ids(batch))
+
+    with Collector(table.stream(), str(tmp_path)).running("100 milliseconds"):
+        spark.range(20, 30).write.parquet(f"{table.path}/pending-0000000002-append-load-4567abcd")
+        table.append(spark.range(3, 4))
+    assert sorted(seen) == _ids(table.read()) == [0, 1, 2, 3]
+
+
+def test_a_snapshot_is_new_unless_it_equals_the_latest(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for size, version in ((1, 1), (1, 1), (2, 2), (1, 3)):
+        table.replace(spark.range(size), table.snapshot_name(spark.range(size)))
+        assert (table.read().count(), table.version()) == (size, version)
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    with scratch_tables(spark) as store:
+        temporary = store(spark.range(3))
+        lasting, files = materialize(temporary), temporary.inputFiles()
+    assert _ids(lasting) == [0, 1, 2] and not list_paths(spark, files[0])
+
+
 def test_names_cannot_leave_the_tables_folder(spark, tmp_path):
     with pytest.raises(ValueError):
         Table(spark, str(tmp_path)).append(spark.range(1), "../elsewhere")
