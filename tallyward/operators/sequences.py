@@ -13,12 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import union_all
-from tallyward.operators.skew import HotKeys, shuffle_partitions
-
-# Slices are hashed to partitions, which evens out only if each partition gets several.
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 50_000
-_SAMPLED_PER_SLICE = 20
+from tallyward.operators.skew import HotKeys
 
 type Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -55,17 +50,13 @@ class Order:
 
 
 class SlicedOrder(Order):
-    """The same for the ``rows`` of hot keys, in slices that each hold an equal share of them."""
+    """The same for the rows of hot keys, in slices that each hold an equal share of them."""
 
-    def __init__(self, rows: DataFrame, skew: HotKeys, position: Column):
+    def __init__(self, skew: HotKeys, position: Column):
         super().__init__(skew.keys, position)
         self._skew = skew
         self._in_slice = Window.partitionBy(*skew.keys, "_slice").orderBy(position)
-        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-        shares = [index / slices for index in range(slices)]
-        rate = min(_SAMPLED_PER_SLICE * slices / skew.estimated_rows(), 1.0)
-        sample = rows.select(position.cast("double").alias("_at")).sample(rate, seed=0)
-        cuts = sorted(set(sample.approxQuantile("_at", shares, 0.1 / slices))) or [0.0]
+        cuts = skew.cuts() or [0.0]
         self._slicer = Bucketizer(
             splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol="_slice"
         )
@@ -122,11 +113,11 @@ def in_order(
     ``position`` must not be null; negate it to look ahead instead of back. Before it uses the
     order, ``work`` must reduce the rows to one per key and position.
     """
-    skew = HotKeys(rows, keys)
+    skew = HotKeys(rows, keys, position)
     return skew.per_key(
         rows,
         work=lambda ordinary: work(ordinary, Order(keys, position)),
-        hot_work=lambda hot: work(hot, SlicedOrder(hot, skew, position)),
+        hot_work=lambda hot: work(hot, SlicedOrder(skew, position)),
     )
 
 

@@ -7,8 +7,9 @@ route that suits it. The sample only picks the route: every row is processed, wi
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tallyward.sources.sizes import fits_broadcast, is_small
 
@@ -19,6 +20,11 @@ MAX_HOT_KEYS = 10_000
 
 _SAMPLED_PER_HOT_KEY = 30
 _COPIES_PER_PIECE = 10_000
+_PLAIN_TYPES = (IntegralType, StringType)
+
+# Slices are hashed to partitions, which evens out only if each partition gets several.
+_SLICES_PER_PARTITION = 4
+_MAX_SLICES = 50_000
 
 type Step = Callable[[DataFrame], DataFrame]
 
@@ -33,12 +39,16 @@ class HotKeys:
     """The values of ``keys`` that have too many of the ``rows`` for one task. Null is a value.
 
     They are found on first use by reading the key columns, so ``rows`` should be a scan and not the
-    result of a shuffle. The methods take any frame with these columns.
+    result of a shuffle. The methods take any frame with these columns. With a ``position``, the
+    same sample also tells where in that order the rows of the hot keys lie.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], position: Column | None = None):
         self.keys = list(keys)
         self._rows = rows
+        self._position = position
+        self._rate = min(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
+        self._quantiles: list[float] = []
 
     @cached_property
     def _fingerprint(self) -> Column:
@@ -46,44 +56,67 @@ class HotKeys:
         return F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
 
     @cached_property
-    def _sizes(self) -> dict[int, float]:
-        """The estimated rows of each hot key, by its fingerprint."""
+    def _found(self) -> list[Row]:
+        """Each hot key's ``fingerprint``, estimated ``size`` and plain ``values``."""
         if is_small(self._rows):
-            return {}
-        rate = min(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
-        # The rollup adds the size of the whole table, which sorts first.
-        sizes = (
-            self._rows.select(*self.keys)
-            .sample(rate, seed=0)
-            .select(self._fingerprint.alias("fingerprint"))
-            .rollup("fingerprint")
-            .agg((F.count("*") / rate).alias("size"))
+            return []
+        schema = self._rows.schema
+        plain = [key for key in self.keys if isinstance(schema[key].dataType, _PLAIN_TYPES)]
+        at = F.lit(self._position).cast("double").alias("_at")
+        sample = self._rows.select(*self.keys, at).sample(self._rate, seed=0)
+        sample = sample.select(
+            self._fingerprint.alias("fingerprint"), F.struct(*plain).alias("values"), "_at"
+        )
+        if self._position is None:
+            return self._largest(sample)
+        try:
+            if found := self._largest(sample.persist()):
+                hot = sample.where(F.col("fingerprint").isin([key.fingerprint for key in found]))
+                n = min(_SLICES_PER_PARTITION * shuffle_partitions(hot.sparkSession), _MAX_SLICES)
+                self._quantiles = hot.approxQuantile("_at", [k / n for k in range(n)], 0.1 / n)
+            return found
+        finally:
+            sample.unpersist()
+
+    def _largest(self, sample: DataFrame) -> list[Row]:
+        # The empty grouping adds the size of the whole table, which sorts first.
+        total, *sizes = (
+            sample.groupingSets([["fingerprint", "values"], []], "fingerprint", "values")
+            .agg((F.count("*") / self._rate).alias("size"))
             .where(F.col("size") >= HOT_KEY_ROWS)
             .orderBy(F.desc("size"), "fingerprint")
             .take(MAX_HOT_KEYS + 1)
-        )
-        halves = 2 * shuffle_partitions(self._rows.sparkSession)
-        return {key: size for key, size in sizes[1:] if size * halves >= sizes[0].size}
+        ) or [None]
+        halves = 2 * shuffle_partitions(sample.sparkSession)
+        return [key for key in sizes if key.size * halves >= total.size]
 
     @cached_property
-    def _is_hot(self) -> Column:
-        return self._fingerprint.isin(*self._sizes) if self._sizes else F.lit(False)
+    def is_hot(self) -> Column:
+        """Whether a row has a hot key. The test on its plain values can be pushed into a scan."""
+        if not self._found:
+            return F.lit(False)
+        is_hot = self._fingerprint.isin([key.fingerprint for key in self._found])
+        for name in self._found[0]["values"].asDict():
+            values = {key["values"][name] for key in self._found}
+            listed = F.isnotnull(name) & F.col(name).isin(sorted(values - {None}))
+            is_hot &= listed | F.isnull(name) if None in values else listed
+        return is_hot
 
     def exist(self) -> bool:
         """Whether any key is hot."""
-        return bool(self._sizes)
+        return bool(self._found)
 
-    def estimated_rows(self) -> float:
-        """About how many rows the hot keys hold together."""
-        return sum(self._sizes.values())
+    def cuts(self) -> list[float]:
+        """Positions that cut the rows of the hot keys into slices of about equal size."""
+        return sorted(set(self._quantiles)) if self._found else []
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows that have a hot key."""
-        return rows.where(self._is_hot)
+        return rows.where(self.is_hot)
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
-        return rows.where(~self._is_hot)
+        return rows.where(~self.is_hot)
 
     def per_key(self, rows: DataFrame, work: Step, hot_work: Step | None = None) -> DataFrame:
         """``work(rows)``, for work in which no key depends on another.
