@@ -1,30 +1,36 @@
 """Algorithms on a directed graph, given as distinct ``src``, ``dst`` rows without self-loops.
 
 Each improves one small row per node, pass after pass, until nothing changes; depth is not limited.
-Besides its neighbours, a node also listens to one distant node that it already knows of, so a long
-chain takes about as many passes as its length has binary digits. No transitive closure is built.
-
-Every pass is written to the shared folder, so a lost executor costs part of one pass. The row of a
-hub is broadcast to its edges where they lie, and offers to a hub are reduced before their shuffle.
+In the searches for components and longest paths a node also listens to one distant node that it
+already knows of, so a long chain takes about as many passes as its length has binary digits.
+Shortest paths skip unbranched chains in that way and take several hops a pass through the rest. No
+transitive closure is built.
+
+Every pass is written to the shared folder, so a lost executor costs part of one pass, and is
+removed once it is superseded. The row of a hub is broadcast to its edges where they lie, and offers
+to a hub are reduced before their shuffle.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnOrName, union_all
 from tallyward.operators.changes import first_rows
 from tallyward.operators.skew import HotKeys, lookup_join, shuffle_partitions
-from tallyward.sources.workspace import materialize
+from tallyward.sources.workspace import Passes, materialize, scratch_tables
+
+_MAX_HOPS_PER_PASS = 12
 
 
 def _settle(start: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``improve`` until it marks no row as ``changed``, which all rows are at the start."""
-    state = start.withColumn("changed", F.lit(True))
+    state, passes = start.withColumn("changed", F.lit(True)), Passes(start.sparkSession)
     while True:
-        state = materialize(improve(state))
-        if state.where("changed").isEmpty():
+        seen = Observation()
+        state = passes.store(improve(state).observe(seen, F.count_if("changed").alias("changes")))
+        if not seen.get["changes"]:
             return state.drop("changed")
 
 
@@ -191,27 +197,48 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, nearest_only: bool) ->
     Otherwise it has a row for every origin that reaches it.
     """
     routes = _bypass_relays(edges, origins)
-    hubs = HotKeys(routes, ["src"])
     keys = ["node"] if nearest_only else ["node", "origin"]
-
-    def improve(state: DataFrame) -> DataFrame:
-        news = state.where("changed").withColumnRenamed("node", "src")
-        extended = hubs.join(routes, news) if nearest_only else _fan_out(routes, news, hubs)
-        offers = extended.selectExpr("dst AS node", "origin", "hops + length AS hops")
-        return _accept(state, offers, keys, ["hops", "origin"])
-
-    return _settle(origins.selectExpr("node", "node AS origin", "0 AS hops"), improve)
-
-
-def _fan_out(routes: DataFrame, news: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Send ``news``, of which a node may have several, along its routes. A hub's are salted."""
-    if not hubs.exist():
-        return routes.join(news, "src")
-    salts = shuffle_partitions(routes.sparkSession)
-    salted = hubs.hot(routes).withColumn("_salt", F.pmod(F.hash("dst"), F.lit(salts)))
-    copied = hubs.hot(news).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    spread = salted.join(copied, ["src", "_salt"]).drop("_salt")
-    return hubs.ordinary(routes).join(news, "src").unionByName(spread)
+    rank = ["hops", "origin"]
+    with scratch_tables(edges.sparkSession) as store:
+        # With a loop at every node, a hop can carry along what the hops before it have found.
+        nodes = union_all([routes.select("dst"), origins.toDF("dst")]).distinct()
+        routes = store(union_all([routes, nodes.selectExpr("dst AS src", "dst", "0 AS length")]))
+        hubs = HotKeys(routes, ["src"])
+
+        # Each pass stores only its news. Those of its last hop are ``open``: yet to be passed on.
+        found = [origins.selectExpr("node", "node AS origin", "0 AS hops", "true AS open")]
+        while not (reached := found[-1].where("open")).isEmpty():
+            crowded = HotKeys(reached.withColumnRenamed("node", "src"), ["src"])
+            for _ in range(1 if crowded.exist() else min(2 * len(found), _MAX_HOPS_PER_PASS)):
+                offers = _pass_on(routes, reached.withColumnRenamed("node", "src"), hubs, crowded)
+                reached = first_rows(offers, keys, [*rank, "open"])
+            known = union_all(found).select(*keys, F.struct(*rank).alias("rank")).alias("known")
+            is_known = [F.col(f"known.{key}") == F.col(f"new.{key}") for key in keys]
+            is_known.append(F.col("known.rank") <= F.struct("new.hops", "new.origin"))
+            found.append(store(reached.alias("new").join(known, is_known, "left_anti")))
+        return materialize(first_rows(union_all(found).drop("open"), keys, rank))
+
+
+def _pass_on(routes: DataFrame, news: DataFrame, hubs: HotKeys, crowded: HotKeys) -> DataFrame:
+    """Send the open ``news`` along their routes, and all of it along the loops.
+
+    A node with very many routes or very much news is split: that side is salted, the other copied.
+    """
+    keys = ["src"]
+    if hubs.exist() or crowded.exist():
+        salts = shuffle_partitions(routes.sparkSession)
+        every_salt, no_salt = F.sequence(F.lit(0), F.lit(salts - 1)), F.array(F.lit(0))
+        by_origin, by_dst = (F.array(F.pmod(F.hash(by), F.lit(salts))) for by in ("origin", "dst"))
+        of_news = F.when(crowded.is_hot, by_origin).when(hubs.is_hot, every_salt)
+        of_routes = F.when(crowded.is_hot, every_salt).when(hubs.is_hot, by_dst)
+        news = news.withColumn("salt", F.explode(of_news.otherwise(no_salt)))
+        routes = routes.withColumn("salt", F.explode(of_routes.otherwise(no_salt)))
+        keys.append("salt")
+    return (
+        news.join(routes, keys)
+        .where("open OR length = 0")
+        .selectExpr("dst AS node", "origin", "hops + length AS hops", "length > 0 AS open")
+    )
 
 
 def _bypass_relays(edges: DataFrame, origins: DataFrame) -> DataFrame:

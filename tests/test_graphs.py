@@ -1,5 +1,6 @@
 """Graph algorithms against breadth-first search, on graphs of awkward shapes."""
 
+import os
 import random
 from collections import defaultdict
 from graphlib import TopologicalSorter
@@ -8,6 +9,7 @@ from itertools import pairwise
 import pytest
 
 from tallyward.operators import graphs
+from tallyward.sources import workspace
 from tests.support import assert_rows, frame, large_table_routes
 
 
@@ -98,6 +100,23 @@ def test_shortest_paths(spark, edges, nearest_only):
     assert_rows(found.select("node", "hops", "origin"), paths)
 
 
+def test_a_node_that_very_many_origins_reach_is_split(spark, monkeypatch):
+    edges = {(root, 100) for root in range(40)} | {(100, 101), (100, 102), (101, 102), (102, 103)}
+    crowded_passes, pass_on = [], graphs._pass_on
+
+    def watched(routes, news, hubs, crowded):
+        crowded_passes.append(crowded.exist())
+        return pass_on(routes, news, hubs, crowded)
+
+    monkeypatch.setattr(graphs, "_pass_on", watched)
+    monkeypatch.setattr(graphs, "_MAX_HOPS_PER_PASS", 1)
+    with large_table_routes(spark, hot_key_rows=10):
+        found = graphs.shortest_paths(_graph(spark, edges), spark.range(40).toDF("node"), False)
+    paths = [(node, hops, o) for o in range(40) for node, hops in _distances(edges, o).items()]
+    assert_rows(found.select("node", "hops", "origin"), paths)
+    assert crowded_passes[:2] == [False, True]
+
+
 class TestLongChain:
     """A chain of 500 nodes needs a number of passes near its logarithm, not near its length."""
 
@@ -105,14 +124,16 @@ class TestLongChain:
 
     @pytest.fixture(autouse=True)
     def few_passes(self, monkeypatch):
-        written, materialize = [], graphs.materialize
+        written, store = [], workspace._stored
 
-        def counted(rows):
-            written.append(None)
+        def counted(rows, path):
+            written.append(path)
             assert len(written) <= 30
-            return materialize(rows)
+            return store(rows, path)
 
-        monkeypatch.setattr(graphs, "materialize", counted)
+        monkeypatch.setattr(workspace, "_stored", counted)
+        yield
+        assert sum(map(os.path.exists, written)) <= 5
 
     def test_connected_components(self, spark):
         found = graphs.connected_components(_graph(spark, pairwise(self.nodes)))
@@ -127,6 +148,12 @@ class TestLongChain:
         found = graphs.shortest_paths(_graph(spark, pairwise(self.nodes)), start, True)
         assert_rows(found.select("node", "hops"), zip(self.nodes, range(500)))
 
+    def test_shortest_paths_with_skip_links(self, spark):
+        edges = _graph(spark, [*pairwise(self.nodes), *zip(self.nodes, self.nodes[2:])])
+        found = graphs.shortest_paths(edges, frame(spark, "node long", [(self.nodes[0],)]), True)
+        hops = [(place + 1) // 2 for place in range(500)]
+        assert_rows(found.select("node", "hops"), zip(self.nodes, hops))
+
     @pytest.mark.parametrize("tail", [0, 250])
     def test_strong_components(self, spark, tail):
         cycle = self.nodes[tail:]
