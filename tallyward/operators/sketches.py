@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnOrName, all_filled, union_all
@@ -14,7 +14,11 @@ _LOG_REGISTERS = 16
 _LOG_PROFILE_ENTRIES = 14
 _QUANTILE_ACCURACY = 2_000
 
-# Each task sends one sketch per group to the task that merges them, so their number is bounded.
+# The sketches of a scan's tasks are merged in this many bundles first, so that a million tasks
+# make no more than a thousand sketches meet at either level.
+_BUNDLES = 1_000
+
+# Spark's own quantile summaries merge in one level only, so the number of their tasks is bounded.
 _MAX_SKETCHING_TASKS = 10_000
 
 
@@ -23,22 +27,27 @@ def in_bounded_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MAX_SKETCHING_TASKS)
 
 
+def _by_bundle(rows: DataFrame, *groups: ColumnOrName) -> GroupedData:
+    return rows.withColumn("_bundle", F.spark_partition_id() % _BUNDLES).groupBy(*groups, "_bundle")
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     # Spark's hash skips nulls, so without the flags (1, null) and (null, 1) would be one key.
     return F.xxhash64(*keys, *map(F.isnull, keys))
 
 
-def profile_keys(rows: DataFrame, keys: Sequence[Sequence[str]], *further: Column) -> DataFrame:
-    """One row: ``total_rows``, an array with each key's estimated ``distinct`` values, and more.
+def profile_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """One row: ``total_rows`` and an array with each key's estimated ``distinct`` values.
 
-    Null is a value. The ``further`` aggregates share the scan.
+    Null is a value.
     """
     # A sketch interprets its argument row by row, while a projection is compiled.
     hashes = {f"_hash_{index}": _key_hash(key) for index, key in enumerate(keys)}
-    sketches = (F.theta_sketch_agg(name, _LOG_PROFILE_ENTRIES) for name in hashes)
-    distinct = F.array(*map(F.theta_sketch_estimate, sketches)).alias("distinct")
-    hashed = in_bounded_tasks(rows.withColumns(hashes))
-    return hashed.agg(F.count("*").alias("total_rows"), distinct, *further)
+    sketches = (F.theta_sketch_agg(name, _LOG_PROFILE_ENTRIES).alias(name) for name in hashes)
+    merged = (F.theta_union_agg(name, _LOG_PROFILE_ENTRIES) for name in hashes)
+    distinct = F.array(*map(F.theta_sketch_estimate, merged)).alias("distinct")
+    bundles = _by_bundle(rows.withColumns(hashes)).agg(F.count("*").alias("n"), *sketches)
+    return bundles.agg(F.zeroifnull(F.sum("n")).alias("total_rows"), distinct)
 
 
 def key_summaries(
@@ -47,10 +56,12 @@ def key_summaries(
     """Per group, its exact ``total_rows`` and a ``sketch`` of its keys that can be merged."""
     hashed = _key_hash(keys) if count_nulls else F.when(all_filled(keys), _key_hash(keys))
     sketch = F.hll_sketch_agg("_hash", _LOG_REGISTERS)
-    return (
-        in_bounded_tasks(rows.withColumn("_hash", hashed))
-        .groupBy(*groups)
-        .agg(F.count("*").alias("total_rows"), sketch.alias("sketch"))
+    bundles = _by_bundle(rows.withColumn("_hash", hashed), *groups).agg(
+        F.count("*").alias("total_rows"), sketch.alias("sketch")
+    )
+    return bundles.groupBy(*bundles.columns[: len(groups)]).agg(
+        F.zeroifnull(F.sum("total_rows")).alias("total_rows"),
+        F.hll_union_agg("sketch").alias("sketch"),
     )
 
 
@@ -104,11 +115,12 @@ def approx_heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """
     error = share / 4
     tracked = math.ceil(6 / error)
-    items = F.expr(f"approx_top_k(value, {tracked}, {tracked})")
+    items = F.expr(f"approx_top_k_estimate(sketch, {tracked})")
     return (
-        in_bounded_tasks(rows.select(F.col(key).alias("value")))
-        .agg(items.alias("items"), F.count("*").alias("total_rows"))
-        .select(F.inline("items").alias(key, "approx_rows"), "total_rows")
+        _by_bundle(rows.select(F.col(key).alias("value")))
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) sketch"), F.expr("count(*) n"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch"), F.expr("sum(n) total_rows"))
+        .select(F.inline(items).alias(key, "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * (share - error))
     )
 

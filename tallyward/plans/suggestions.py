@@ -1,17 +1,17 @@
 """Proposing checks for tables that have none.
 
-Each table is profiled in one scan that returns one row. The proposals are drawn from those rows
-and come as complete definitions, each with the ``evidence`` for it.
+Spark profiles all rows of each table, down to a few numbers for each column and pair of columns.
+The proposals are drawn from those and come as complete definitions, each with its ``evidence``.
 """
 
-from collections import Counter
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import combinations, pairwise, product
+from itertools import batched, combinations
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -34,13 +34,10 @@ from tallyward.functions.verdicts import (
 from tallyward.operators.sketches import profile_keys
 from tallyward.plans.concurrency import map_concurrently
 from tallyward.plans.declared import frame_of
-from tallyward.schemas import DEFINITIONS, STRING, schema_of
+from tallyward.schemas import DEFINITIONS, LONG, STRING, schema_of
 
-# Columns with this many distinct values per row were probably meant to be a key.
-_KEY_SHARE = 0.9
-# The rhythm of a time column is read from this many hours; it must have values in several of them.
-_RHYTHM_HOURS = 28 * 24
 _MIN_ACTIVE_HOURS = 3
+_SKETCHES_PER_SCAN = 64
 _DAILY = "1440 MINUTE"
 
 type Key = tuple[str, ...]
@@ -53,37 +50,45 @@ class _Profile:
     rows: int
     # The estimated number of distinct values of each candidate key.
     distinct: dict[Key, int]
-    # Per time column, how many whole hours ago its recent values lie; -1 stands for the future.
-    ages: dict[str, list[int]]
-
-    def minimal_keys(self) -> list[Key]:
-        """The nearly unique candidates that contain no smaller one."""
-        usable = [key for key, count in self.distinct.items() if count > _KEY_SHARE * self.rows]
-        return [key for key in usable if not any(set(other) < set(key) for other in usable)]
+    # The nearly unique candidates that contain no smaller one.
+    minimal_keys: list[Key]
+    # Per time column that can serve as a clock, the most whole hours between two of its values.
+    longest_pauses: dict[str, int]
 
 
 def suggest_checks(
-    tables: Mapping[str, DataFrame], schema: str, as_of: datetime | None = None
+    tables: Mapping[str, DataFrame],
+    schema: str,
+    as_of: datetime | None = None,
+    key_share: float = 0.9,
+    stray_share: float = 0.01,
 ) -> DataFrame:
-    """Definitions for the ``tables`` of ``schema``, ready to load, with an ``evidence`` column.
+    """Definitions for the ``tables`` of ``schema``, ready to load, with ``evidence`` and ``rank``.
 
-    * Freshness, on the time column with the steadiest recent activity and no future values. The
-      SLA covers its longest recent pause.
-    * Uniqueness, on each column that is nearly unique, and on the best pair of an id and a time.
+    * Freshness, on the time column with the steadiest activity over its whole history. The SLA
+      covers its longest pause. Up to ``stray_share`` of the rows may come from wrong clocks: that
+      many may lie in the future, and a pause with no more than that before it does not count.
+    * Uniqueness, on every column, and every pair of other columns, that has more than
+      ``key_share`` distinct values per row. Rank 1 is the likeliest to be the table's key.
     * Consistency, between two tables that share a key and most of their columns. The larger one is
       taken for the source.
     """
     as_of = run_time(as_of)
     spark = next(iter(tables.values())).sparkSession
-    profiles = map_concurrently(spark, lambda item: _profile(*item, as_of), tables.items())
+    profiles = map_concurrently(
+        spark, lambda item: _profile(*item, as_of, key_share, stray_share), tables.items()
+    )
     profiles.sort(key=lambda profile: -profile.rows)
 
-    tables_with_key = Counter(key for profile in profiles for key in profile.minimal_keys())
-    proposals = []
+    proposals, tables_with_key = [], defaultdict(list)
+    for target in profiles:
+        larger = {t.name: t for key in target.minimal_keys for t in tables_with_key[key]}
+        for source in larger.values():
+            proposals += _consistency(source, target, schema)
+        for key in target.minimal_keys:
+            tables_with_key[key].append(target)
     for profile in profiles:
         proposals += _freshness(profile) + _uniqueness(profile, tables_with_key)
-    for source, target in combinations(profiles, 2):
-        proposals += _consistency(source, target, schema)
     common = {
         "target_schema": schema,
         "threshold_diff": DEFAULT_THRESHOLD,
@@ -92,31 +97,65 @@ def suggest_checks(
         "updated_at": as_of,
         "created_by": "suggestion",
         "updated_by": "suggestion",
+        "rank": 1,
     }
     rows = [common | proposal for proposal in proposals]
-    return frame_of(spark, rows, schema_of(DEFINITIONS, evidence=STRING))
+    return frame_of(spark, rows, schema_of(DEFINITIONS, evidence=STRING, rank=LONG))
 
 
 def _columns_of(schema: StructType, *types: type) -> list[str]:
     return [sql_name(field.name) for field in schema if isinstance(field.dataType, types)]
 
 
-def _profile(name: str, rows: DataFrame, as_of: datetime) -> _Profile:
+def _profile(
+    name: str, rows: DataFrame, as_of: datetime, key_share: float, stray_share: float
+) -> _Profile:
     ids = _columns_of(rows.schema, IntegralType, StringType)
     times = _columns_of(rows.schema, TimestampType, TimestampNTZType, DateType)
-    owners = [column for column in ids if column.lower().endswith(("id", "key"))]
-    candidates = [(column,) for column in ids] + list(product(owners, times))
-
-    def recent_age(time: str) -> Column:
-        age = floor_div(micros_between(F.col(time).cast("timestamp"), instant(as_of)), HOUR)
-        return F.when(age < 0, -1).when(age < _RHYTHM_HOURS, age)
-
-    aged = {f"_age_{index}": recent_age(time) for index, time in enumerate(times)}
-    active_hours = F.array(*(F.sort_array(F.collect_set(age)) for age in aged))
-    count, distinct, ages = profile_keys(rows.withColumns(aged), candidates, active_hours).first()
-    return _Profile(
-        name, rows.schema, count, dict(zip(candidates, distinct)), dict(zip(times, ages))
+    count = rows.count()
+    distinct = _distinct_values(rows, [(column,) for column in ids + times])
+    repeating = [column for (column,), values in distinct.items() if values <= key_share * count]
+    # A pair has no more values than the product of its columns' values.
+    pairs = [
+        (first, second)
+        for first, second in combinations(repeating, 2)
+        if distinct[first,] * distinct[second,] > key_share * count
+    ]
+    distinct |= _distinct_values(rows, pairs)
+    keys = [key for key, values in distinct.items() if values > key_share * count]
+    pauses = _longest_pauses(rows, times, as_of, stray_share) if times else {}
+    return _Profile(name, rows.schema, count, distinct, keys, pauses)
+
+
+def _distinct_values(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, int]:
+    scans = batched(keys, _SKETCHES_PER_SCAN)
+    return dict(zip(keys, (n for scan in scans for n in profile_keys(rows, scan).first().distinct)))
+
+
+def _longest_pauses(
+    rows: DataFrame, times: Sequence[str], as_of: datetime, stray_share: float
+) -> dict[str, int]:
+    """Rows are counted by hour first, so the calendar bounds what the windows see."""
+    now = instant(as_of)
+    ages = (floor_div(micros_between(F.col(time).cast("timestamp"), now), HOUR) for time in times)
+    aged = rows.select(F.posexplode(F.array(*ages)).alias("time", "age")).dropna()
+    hours = aged.groupBy("time", "age").count()
+    column = Window.partitionBy("time")
+    oldest_first = column.orderBy(F.desc("age"))
+    ordered = hours.withColumns(
+        {
+            "pause": F.lag("age").over(oldest_first) - F.col("age"),
+            "older": F.sum("count").over(oldest_first) - F.col("count"),
+            "strays": stray_share * F.sum("count").over(column),
+        }
     )
+    clocks = ordered.groupBy("time").agg(
+        F.expr("max(pause) FILTER (WHERE age >= 0 AND older > strays) AS longest"),
+        F.expr("count_if(age >= 0) AS active_hours"),
+        F.expr("sum(if(age < 0, count, 0)) <= greatest(1, max(strays)) AS keeps_time"),
+    )
+    usable = clocks.where(f"keeps_time AND active_hours >= {_MIN_ACTIVE_HOURS} AND longest > 0")
+    return {times[row.time]: row.longest for row in sorted(usable.collect())}
 
 
 def _proposal(check_type: str, table: str, subject: str, **settings: Any) -> dict[str, Any]:
@@ -130,16 +169,11 @@ def _proposal(check_type: str, table: str, subject: str, **settings: Any) -> dic
 
 
 def _freshness(table: _Profile) -> list[dict[str, Any]]:
-    longest_pauses = {
-        time: max(older - newer for newer, older in pairwise(ages))
-        for time, ages in table.ages.items()
-        if len(ages) >= _MIN_ACTIVE_HOURS and ages[0] >= 0
-    }
-    if not longest_pauses:
+    if not table.longest_pauses:
         return []
-    time = min(longest_pauses, key=longest_pauses.get)
+    time = min(table.longest_pauses, key=table.longest_pauses.get)
     # Ages are whole hours, so a pause may have lasted up to an hour longer than it seems.
-    hours = longest_pauses[time] + 1
+    hours = table.longest_pauses[time] + 1
     return [
         _proposal(
             FRESHNESS,
@@ -148,17 +182,19 @@ def _freshness(table: _Profile) -> list[dict[str, Any]]:
             columns_key=time,
             reference_value=hours * 60,
             schedule=f"{min(hours * 15, 1440)} MINUTE",
-            evidence=f"No pause of the last {_RHYTHM_HOURS // 24} days reached {hours} hours.",
+            evidence=f"No pause between its values reached {hours} hours.",
         )
     ]
 
 
-def _uniqueness(table: _Profile, tables_with_key: Counter[Key]) -> list[dict[str, Any]]:
+def _uniqueness(
+    table: _Profile, tables_with_key: Mapping[Key, list[_Profile]]
+) -> list[dict[str, Any]]:
     # A precise time makes almost any pair unique. The intended one is likely to travel with the
     # data into other tables, and to name the finest owner.
-    singles = [key for key in table.minimal_keys() if len(key) == 1]
-    pairs = [key for key in table.minimal_keys() if len(key) == 2]
-    pairs.sort(key=lambda key: (tables_with_key[key], table.distinct[key[:1]], table.distinct[key]))
+    def merit(key: Key) -> tuple[int, ...]:
+        return -len(key), len(tables_with_key[key]), table.distinct[key[:1]], table.distinct[key]
+
     return [
         _proposal(
             UNIQUENESS,
@@ -167,15 +203,16 @@ def _uniqueness(table: _Profile, tables_with_key: Counter[Key]) -> list[dict[str
             columns_key=", ".join(key),
             schedule=_DAILY,
             evidence=f"About {min(table.distinct[key], table.rows)} values in {table.rows} rows.",
+            rank=rank,
         )
-        for key in singles + pairs[-1:]
+        for rank, key in enumerate(sorted(table.minimal_keys, key=merit, reverse=True), 1)
     ]
 
 
 def _consistency(source: _Profile, target: _Profile, schema: str) -> list[dict[str, Any]]:
     source_types = {field.name: field.dataType for field in source.schema}
     shared = StructType([f for f in target.schema if source_types.get(f.name) == f.dataType])
-    keys = [key for key in source.minimal_keys() if key in target.minimal_keys()]
+    keys = [key for key in source.minimal_keys if key in target.minimal_keys]
     if not keys or 2 * len(shared) <= len(target.schema):
         return []
     totals = [f"sum({name}) AS {name}" for name in _columns_of(shared, DecimalType)]

@@ -1,5 +1,7 @@
 """Proposals for hand-made tables whose intended checks are known."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from tallyward import validate_definitions
@@ -39,3 +41,26 @@ def test_keys_clocks_and_pairs_are_found_despite_some_dirt(proposals):
 
 def test_every_proposal_can_be_deployed(proposals):
     assert validate_definitions(proposals).where("reason IS NOT NULL").isEmpty()
+
+
+def test_monthly_stalled_and_slightly_wrong_clocks_still_get_a_check(spark):
+    hourly = [minutes_ago(60 * hours) for hours in range(1, 200)]
+    clocks = {
+        "monthly": [minutes_ago(1440 * 30 * months) for months in range(1, 13)],
+        "stalled": [time - timedelta(days=60) for time in hourly],
+        "one_ahead": [*hourly[:9], minutes_ago(-1 / 60)],
+        "one_reset": [*hourly, datetime(2000, 1, 1)],
+    }
+    tables = {name: frame(spark, "at timestamp", zip(times)) for name, times in clocks.items()}
+    freshness = suggest_checks(tables, "shop", NOW).where("check_type = 'FRESHNESS'")
+    assert_rows(
+        freshness.select("target_table", "reference_value"),
+        [("monthly", 721 * 60), ("stalled", 120), ("one_ahead", 120), ("one_reset", 120)],
+    )
+
+
+def test_every_minimal_key_is_proposed_whatever_its_columns_are_called(spark):
+    rows = [(n // 10, n % 10, (n + n // 10) % 10, 0) for n in range(300)]
+    seats = frame(spark, "coach int, seat int, ticket int, class int", rows)
+    keys = suggest_checks({"seats": seats}, "rail", NOW).select("columns_key", "rank")
+    assert_rows(keys, [("coach, seat", 1), ("coach, ticket", 2)])
