@@ -5,20 +5,31 @@ and sets one bit in each of its eight words. At two bytes per key, about one abs
 thousand is taken for present. A present key is never taken for absent.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import all_filled, any_of
+from tallyward.functions.columns import all_filled, any_of, union_all
 from tallyward.operators.skew import HotKeys
 from tallyward.operators.uniqueness import key_counts
+from tallyward.sources.sizes import broadcast_limit
+from tallyward.sources.workspace import materialize
 
 _WORDS = [f"word_{index}" for index in range(8)]
 _KEYS_PER_BLOCK = 32
 
-# About 100 MB of rows, which is enough for 32 million keys.
-MAX_BROADCAST_BLOCKS = 1_000_000
+_BLOCK_BYTES = 128
+
+# A filter is broadcast in slices within the session's broadcast limit. Each costs a pass over the
+# tested columns, so beyond this many the rows are shuffled to the filter instead.
+MAX_SLICES = 16
+
+
+def _slices(spark: SparkSession, blocks: int) -> float:
+    limit = broadcast_limit(spark)
+    return math.ceil(blocks * _BLOCK_BYTES / limit) if limit > 0 else math.inf
 
 
 def _block(keys: Sequence[str], blocks: int) -> Column:
@@ -36,10 +47,15 @@ def _masks(keys: Sequence[str]) -> dict[str, Column]:
 
 def key_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The filter of the non-null keys of ``rows``. Blocks without a key have no row."""
-    keyed = rows.where(all_filled(keys))
+    keyed = rows.where(all_filled(keys)).select(*keys)
     expected = keyed.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
     blocks = expected // _KEYS_PER_BLOCK + 1
-    return keyed.groupBy(_block(keys, blocks).alias("block")).agg(
+    block = _block(keys, blocks)
+    if _slices(rows.sparkSession, blocks) > 1:
+        # A task meets most blocks of a large filter once, and a key is smaller than its words.
+        skew = HotKeys(keyed, keys)
+        keyed = skew.ordinary(keyed).union(skew.hot(keyed).distinct()).repartition(block)
+    return keyed.groupBy(block.alias("block")).agg(
         F.lit(blocks).cast("long").alias("blocks"),
         *(F.bit_or(mask).alias(word) for word, mask in _masks(keys).items()),
     )
@@ -50,9 +66,9 @@ def absent_keys(
 ) -> DataFrame:
     """``row_count`` and ``measures`` of the non-null keys that a :func:`key_filter` surely lacks.
 
-    The key columns must have the types that the filter was built with. A small filter is broadcast
-    and sieves the rows where they lie. To a large one the rows are shuffled once, a hot key as a
-    single row.
+    The key columns must have the types that the filter was built with. The filter is broadcast,
+    slice by slice, and sieves the rows where they lie. To one of more than ``MAX_SLICES`` the rows
+    are shuffled once, a hot key as a single row.
     """
     keyed = rows.where(all_filled(keys))
     header = stored_filter.select("blocks").first()
@@ -62,8 +78,17 @@ def absent_keys(
         unset = any_of(F.col(word).bitwiseAND(mask) == 0 for word, mask in _masks(keys).items())
         return candidates.join(by, (_block(keys, blocks) == F.col("block")) & ~unset, "left_anti")
 
-    if blocks <= MAX_BROADCAST_BLOCKS:
-        return key_counts(sieve(keyed, F.broadcast(stored_filter)), keys, **measures)
+    def absent_from(first: int, last: int) -> DataFrame:
+        part = F.broadcast(stored_filter.where(F.col("block").between(first, last)))
+        candidates = keyed.where(_block(keys, blocks).between(first, last))
+        return key_counts(sieve(candidates, part), keys, **measures)
+
+    slices = _slices(rows.sparkSession, blocks)
+    if slices == 1:
+        return absent_from(0, blocks - 1)
+    if slices <= MAX_SLICES:
+        size = math.ceil(blocks / slices)
+        return union_all(materialize(absent_from(n, n + size - 1)) for n in range(0, blocks, size))
     skew = HotKeys(keyed, keys)
     absent = key_counts(sieve(skew.ordinary(keyed), stored_filter), keys, **measures)
     return absent.unionByName(sieve(key_counts(skew.hot(keyed), keys, **measures), stored_filter))

@@ -64,9 +64,9 @@ def test_key_overlap_per_feed(spark, lake):
             assert abs(estimate - size) <= max(0.02 * union, 2)
 
 
-@pytest.mark.parametrize("broadcast_blocks", [membership.MAX_BROADCAST_BLOCKS, 0])
-def test_missing_keys_have_no_false_alarms(spark, lake, monkeypatch, broadcast_blocks):
-    monkeypatch.setattr(membership, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+@pytest.mark.parametrize("slices", [1, 3, membership.MAX_SLICES + 1])
+def test_missing_keys_have_no_false_alarms(spark, lake, monkeypatch, slices):
+    monkeypatch.setattr(membership, "_slices", lambda *_: slices)
     exact = _exact(
         lake,
         "SELECT reading_id, count(*), min(loaded_at) FROM staged_readings "
@@ -77,8 +77,7 @@ def test_missing_keys_have_no_false_alarms(spark, lake, monkeypatch, broadcast_b
     assert len(exact) - len(found) <= max(0.005 * len(exact), 2)
 
 
-def test_a_large_filter_counts_all_rows_of_a_hot_key(spark, monkeypatch):
-    monkeypatch.setattr(membership, "MAX_BROADCAST_BLOCKS", 0)
+def test_a_large_filter_counts_all_rows_of_a_hot_key(spark):
     present = materialize(membership.key_filter(spark.range(3), ["id"]))
     rows = frame(spark, "id long", zip([1, 7, None] * 20 + [2, 8, 8]))
     with large_table_routes(spark, hot_key_rows=10):
