@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.columns import union_all
 from tallyward.functions.times import instant
 from tallyward.jobs.lake import (
     LANDING_ORDER,
@@ -20,7 +21,7 @@ from tallyward.operators.batches import BatchRules
 from tallyward.plans import loads
 from tallyward.plans.concurrency import run_concurrently
 from tallyward.plans.results import write_name
-from tallyward.sources.tables import Table
+from tallyward.sources.tables import Table, content_name
 
 DELIVERY_RULES = BatchRules(
     batch_id="batch_id",
@@ -145,11 +146,15 @@ def batch_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_checked_batches(
     spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, store: str | None = None
 ) -> DataFrame:
-    """Run all three check types on each batch; publish those that pass and hold back the rest."""
+    """Run all three check types on each batch; publish those that pass and hold back the rest.
+
+    A later run with the same ``store`` does nothing unless records or manifests have changed.
+    """
     lake = Lake(spark, data_dir)
-    decisions = loads.BatchGate(spark, output_folder(spark, store), DELIVERY_RULES).admit(
-        lake.read("staged_readings"), lake.read("batch_manifests"), write_name("load", as_of), as_of
-    )
+    staged, manifests = lake.read("staged_readings"), lake.read("batch_manifests")
+    name = content_name("load", union_all([staged.select("landing_id"), manifests]))
+    gate = loads.BatchGate(spark, output_folder(spark, store), DELIVERY_RULES)
+    decisions = gate.admit(staged, manifests, name, as_of)
     return decisions.withColumnRenamed("total_rows", "row_count").select(
         "batch_id", "row_count", "freshness", "uniqueness", "consistency", "published"
     )

@@ -4,14 +4,20 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyward.functions.columns import union_all
 from tallyward.operators.batches import BatchRules, batch_results, judge_batches, records_of
-from tallyward.operators.increments import sharing_keys
+from tallyward.operators.increments import sharing_keys, within_range
 from tallyward.operators.skew import HotKeys
 from tallyward.operators.uniqueness import key_counts, new_duplicates
 from tallyward.plans.concurrency import run_concurrently
 from tallyward.plans.results import ResultHistory
 from tallyward.sources.tables import Table
+from tallyward.sources.workspace import materialize
+
+# Why a record is held back.
+FAILED_CHECKS, LATE = "FAILED_CHECKS", "LATE"
 
 
 def check_new_load(load: DataFrame, keys: Sequence[str], counts: Table, name: str) -> DataFrame:
@@ -45,21 +51,45 @@ class BatchGate:
         """Judge the batches of the load called ``name`` and return the decisions on them.
 
         The decisions are stored first and every later write follows from them under the same name,
-        so a restart finishes what is missing. A batch that was published before is skipped; one
-        that was held back is judged again.
+        so a restart finishes what is missing. A batch that was held back is judged again, together
+        with its held records. Records that come after their batch was published are held back as
+        ``LATE``. So every record is in exactly one of the two tables.
         """
-        batch_id = self.rules.batch_id
-        skew = HotKeys(rows, [batch_id])
-        judged = judge_batches(rows, manifests, self.rules, skew)
-        if self.decisions.commits():
-            judged = judged.join(self.decisions.read().where("published"), batch_id, "left_anti")
+        skew = HotKeys(rows, [self.rules.batch_id])
+        if self.decisions.version_before(name) == 0 or not self.decisions.commits():
+            unjudged, still_held = rows, []
+        else:
+            unjudged, still_held = self._after_earlier_loads(rows, name, skew)
+        judged = judge_batches(unjudged, manifests, self.rules, skew)
         decisions = self.decisions.append(judged, name)
 
-        passed, failed = decisions.where("published"), decisions.where("NOT published")
+        passed = records_of(unjudged, decisions.where("published"), skew)
+        failed = records_of(unjudged, decisions.where("NOT published"), skew)
+        held = union_all([failed.withColumn("reason", F.lit(FAILED_CHECKS)), *still_held])
+        # The quarantine goes last: it must not let go of records that are not yet published.
         run_concurrently(
             rows.sparkSession,
-            lambda: self.published.append(records_of(rows, passed, skew), name),
-            lambda: self.quarantine.append(records_of(rows, failed, skew), name),
+            lambda: self.published.append(passed, name),
             lambda: self.results.append(batch_results(decisions, self.rules, as_of), name),
         )
+        self.quarantine.replace(held, name)
         return decisions
+
+    def _after_earlier_loads(
+        self, rows: DataFrame, name: str, skew: HotKeys
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """The records to judge, and those that are held back without being judged."""
+        batch_id, record_id = self.rules.batch_id, self.rules.record_id
+        closed = self.decisions.read_before(name).where("published").select(batch_id)
+        arriving = materialize(rows.select(batch_id).distinct().join(closed, batch_id, "left_anti"))
+        held = self.quarantine.read_before(name)
+        together = rows.unionByName(held.drop("reason"))
+
+        stored = union_all(t.select(record_id) for t in (self.published.read_before(name), held))
+        late = (
+            records_of(rows, closed, skew)
+            .join(within_range(stored, rows, record_id), record_id, "left_anti")
+            .withColumn("reason", F.lit(LATE))
+        )
+        still_held = [skew.join(held, arriving, "left_anti"), late]
+        return skew.join(together, arriving, "left_semi").select(*rows.columns), still_held

@@ -67,7 +67,7 @@ def test_a_restarted_gate_publishes_each_batch_once_and_whole(spark, tmp_path, w
         ],
     )
     assert_rows(gate.published.read(), good)
-    assert_rows(gate.quarantine.read(), held_back)
+    assert_rows(gate.quarantine.read(), [(*row, "FAILED_CHECKS") for row in held_back])
     assert_rows(gate.results.read().groupBy("result").count(), [("OK", 9), ("KO", 3)])
 
 
@@ -79,7 +79,7 @@ def test_huge_batches_are_routed_whole_and_without_their_copies(spark, tmp_path)
     with large_table_routes(spark, hot_key_rows=10):
         gate.admit(rows, frame(spark, "batch long, declared_rows long", [(1, 30)]), "monday")
     assert_rows(gate.published.read(), passing)
-    assert_rows(gate.quarantine.read(), failing)
+    assert_rows(gate.quarantine.read(), [(*row, "FAILED_CHECKS") for row in failing])
 
 
 def test_a_later_load_skips_published_batches_and_retries_held_ones(spark, tmp_path):
@@ -89,3 +89,16 @@ def test_a_later_load_skips_published_batches_and_retries_held_ones(spark, tmp_p
     gate.admit(frame(spark, DELIVERIES, [first, half]), manifests, "monday")
     gate.admit(frame(spark, DELIVERIES, [first, half, other_half]), manifests, "tuesday")
     assert_rows(gate.published.read(), [first, half, other_half])
+    assert gate.quarantine.read().isEmpty()
+
+
+def test_published_and_held_records_add_up_across_loads(spark, tmp_path):
+    early, late = ([(1, n, n, NOW, NOW) for n in ids] for ids in (range(5), range(5, 8)))
+    half, other_half, stale = (2, 8, 8, NOW, NOW), (2, 9, 9, NOW, NOW), (3, 10, 10, None, NOW)
+    manifests = frame(spark, "batch long, declared_rows long", [(2, 2)])
+    gate = BatchGate(spark, str(tmp_path), RULES)
+    loads = [*early, half, stale], [early[0], *late, other_half], late
+    for number, load in enumerate(loads):
+        gate.admit(frame(spark, DELIVERIES, load), manifests, f"day-{number}")
+    assert_rows(gate.published.read(), [*early, half, other_half])
+    assert_rows(gate.quarantine.read(), [(*stale, "FAILED_CHECKS"), *((*r, "LATE") for r in late)])
