@@ -56,13 +56,16 @@ def measure_freshness(rows: DataFrame, probes: Sequence[tuple[str, str | None]])
 
 
 def _newest(rows: DataFrame, expression: str, kept: Column) -> Column:
-    time = F.expr(expression)
-    types = [field.dataType for field in rows.where(kept).select(time).schema]
-    newest = F.max(F.when(kept, time))
+    return as_instant(rows.where(kept), expression, F.max(F.when(kept, F.expr(expression))))
+
+
+def as_instant(rows: DataFrame, expression: str, value: Column) -> Column:
+    """A ``value`` of the time ``expression`` as a timestamp; one without a zone is taken as UTC."""
+    types = [field.dataType for field in rows.select(F.expr(expression)).schema]
     if types == [TimestampType()]:
-        return newest
+        return value
     if types in ([DateType()], [TimestampNTZType()]):
-        return F.concat(newest.cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
+        return F.concat(value.cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
     raise ValueError(f"Not a date or a time: {expression}")
 
 

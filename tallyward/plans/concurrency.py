@@ -6,14 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENT_JOBS = 8
+# The Spark setting that says how many jobs may run at a time; raise it on a large cluster.
+CONCURRENT_JOBS_SETTING = "spark.tallyward.concurrentJobs"
 
 
 def map_concurrently[T, R](
     spark: SparkSession, work: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:
     """``work`` for each item, in the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8"))) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
 

@@ -4,6 +4,7 @@ Spark can plan a query only from its text, so such rows are fetched, a page at a
 they speak of stays on the executors; each query sends back one row of measurements.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -61,16 +62,20 @@ def evaluate_in_pages(
     order: Sequence[str],
     evaluate_page: Callable[[Sequence[Row]], list[dict[str, Any]]],
     schema: StructType,
+    progress: str | None = None,
 ) -> DataFrame:
     """The rows that ``evaluate_page`` gives for all pages.
 
-    If there are several, they follow ``order`` and each is stored before the next is fetched.
+    If there are several, they follow ``order`` and each is stored before the next is fetched. A
+    run that is started again with the same ``progress`` folder skips the pages stored there.
     """
     spark = declarations.sparkSession
     opening = declarations.take(PAGE_SIZE + 1)
     if len(opening) <= PAGE_SIZE:
         return frame_of(spark, evaluate_page(opening), schema).coalesce(1)
-    measured = Table(spark, new_folder(spark), schema)
+    measured, names = Table(spark, progress or new_folder(spark), schema), []
     for page in batched(declarations.orderBy(*order).toLocalIterator(), PAGE_SIZE):
-        measured.append(frame_of(spark, evaluate_page(page), schema).coalesce(1))
-    return measured.read()
+        names.append(f"{len(names)}-{hashlib.sha256(repr(page).encode()).hexdigest()[:16]}")
+        if not measured.has(names[-1]):
+            measured.append(frame_of(spark, evaluate_page(page), schema).coalesce(1), names[-1])
+    return measured.read_commit(*names)

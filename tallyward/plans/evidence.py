@@ -1,48 +1,60 @@
 """The rows behind a verdict: a uniqueness check says how many keys repeat, and this says which."""
 
+import uuid
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import row_filter
-from tallyward.functions.verdicts import UNIQUENESS
+from tallyward.functions.verdicts import ERROR, KO, UNIQUENESS
 from tallyward.operators.definitions import DEPLOYED, plan_deployment
 from tallyward.operators.uniqueness import declared_key, duplicate_keys
 from tallyward.plans.concurrency import map_concurrently
-from tallyward.plans.declared import PAGE_SIZE, Failure, attempt
+from tallyward.plans.declared import PAGE_SIZE, attempt, frame_of
 from tallyward.schemas import LONG, STRING, schema_of
 from tallyward.sources.catalogs import Catalog
+from tallyward.sources.folder import list_paths
+from tallyward.sources.tables import COMMIT_FOLDERS, Table, empty_frame
 from tallyward.sources.workspace import new_folder
 
-_DUPLICATED_KEYS = schema_of(check_id=STRING, key_values=STRING, row_count=LONG)
+_DUPLICATED_KEYS = schema_of(
+    check_id=STRING, result=STRING, key_values=STRING, row_count=LONG, message=STRING
+)
 
 
 def declared_duplicate_keys(definitions: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every key that fails a working uniqueness check, with its ``row_count``.
+    """Every key that fails a working uniqueness check, as a ``KO`` row with its ``row_count``.
 
     ``key_values`` is a JSON array with the parts of the key as text. A check that cannot be
-    evaluated has no rows and does not stop the others.
+    evaluated has one ``ERROR`` row with a ``message``, and does not stop the others.
     """
-    spark = definitions.sparkSession
+    spark, folder = definitions.sparkSession, new_folder(definitions.sparkSession)
     is_wanted = (F.col("state") == DEPLOYED) & (F.col("check_type") == UNIQUENESS)
     tasks = plan_deployment(definitions).where(is_wanted)
 
-    def try_check(task: Row) -> str | Failure:
-        return attempt(lambda: _write_keys(catalog, task, new_folder(spark)))
+    def store(rows: DataFrame) -> None:
+        Table(spark, f"{folder}/{uuid.uuid4().hex}").append(rows)
+
+    def drill_down(task: Row) -> None:
+        if failure := attempt(lambda: store(_duplicated_keys(catalog, task))):
+            error = {"check_id": task.check_id, "result": ERROR, "message": failure.message}
+            store(frame_of(spark, [error], _DUPLICATED_KEYS))
 
-    paths = []
     for page in batched(tasks.toLocalIterator(), PAGE_SIZE):
-        paths += [p for p in map_concurrently(spark, try_check, page) if not isinstance(p, Failure)]
-    return spark.read.schema(_DUPLICATED_KEYS).parquet(*paths)
+        map_concurrently(spark, drill_down, page)
+    if not list_paths(spark, folder):
+        return empty_frame(spark, _DUPLICATED_KEYS)
+    return spark.read.schema(_DUPLICATED_KEYS).parquet(f"{folder}/*/{COMMIT_FOLDERS}")
 
 
-def _write_keys(catalog: Catalog, task: Row, path: str) -> str:
+def _duplicated_keys(catalog: Catalog, task: Row) -> DataFrame:
     rows = catalog.table(task.target, task.columns_key, task.row_filter)
     keyed = declared_key(rows.where(row_filter(task.row_filter)), task.columns_key)
     texts = F.array(*(F.col(part).cast("string") for part in keyed.columns))
-    duplicates = duplicate_keys(keyed, keyed.columns).select(
-        F.lit(task.check_id).alias("check_id"), F.to_json(texts).alias("key_values"), "row_count"
+    return duplicate_keys(keyed, keyed.columns).select(
+        F.lit(task.check_id).alias("check_id"),
+        F.lit(KO).alias("result"),
+        F.to_json(texts).alias("key_values"),
+        "row_count",
     )
-    duplicates.write.parquet(path)
-    return path

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import batched, chain
 from typing import Any
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from tallyward.functions.verdicts import FRESHNESS, UNIQUENESS
 from tallyward.operators.consistency import measure_metrics
-from tallyward.operators.freshness import measure_freshness
-from tallyward.operators.uniqueness import measure_uniqueness
+from tallyward.operators.shared_scans import measure_table
 from tallyward.plans.concurrency import map_concurrently
 from tallyward.plans.declared import Failure, attempt
 from tallyward.sources.catalogs import Catalog
@@ -80,16 +79,10 @@ def measure_all(catalog: Catalog, needs: Sequence[Collection[Probe]]) -> dict[Pr
 
 
 def _scans(probes: Iterable[Probe]) -> list[Scan]:
-    """Freshness probes of one table share a scan, and so do uniqueness probes of one key."""
+    """All freshness and uniqueness probes of one table share a scan."""
     sharing = defaultdict(list)
     for probe in dict.fromkeys(probes):
-        match probe:
-            case NewestTime(target):
-                sharing[target].append(probe)
-            case DuplicatedKeys(target, key_text):
-                sharing[target, key_text].append(probe)
-            case Metrics():
-                sharing[probe].append(probe)
+        sharing[probe if isinstance(probe, Metrics) else probe.target].append(probe)
     return [scan for alike in sharing.values() for scan in batched(alike, _PROBES_PER_SCAN)]
 
 
@@ -110,18 +103,15 @@ def _try_plan(catalog: Catalog, scan: Scan) -> Plan:
 
 def _plan(catalog: Catalog, scan: Scan) -> DataFrame:
     """The query that gives one row of measurements for each probe of a scan, in order."""
-    match scan[0]:
-        case NewestTime(target):
-            pairs = [(probe.expression, probe.row_filter) for probe in scan]
-            measured = measure_freshness(catalog.table(target, *chain(*pairs)), pairs)
-            # Microseconds, because Python's datetime cannot hold every Spark timestamp.
-            return measured.selectExpr("unix_micros(max_date) AS max_micros", "total_rows")
-        case DuplicatedKeys(target, key_text):
-            filters = [probe.row_filter for probe in scan]
-            rows = catalog.table(target, key_text, *filters)
-            return measure_uniqueness(rows, key_text, filters).drop("probe")
-        case Metrics(query):
-            return measure_metrics(catalog.query(query))
+    if isinstance(scan[0], Metrics):
+        return measure_metrics(catalog.query(scan[0].query))
+    texts = (text for probe in scan for text in astuple(probe)[1:])
+    return measure_table(
+        catalog.table(scan[0].target, *texts),
+        wheres=[probe.row_filter for probe in scan],
+        times={n: p.expression for n, p in enumerate(scan) if isinstance(p, NewestTime)},
+        keys={n: p.key_text for n, p in enumerate(scan) if isinstance(p, DuplicatedKeys)},
+    )
 
 
 def _isolate(catalog: Catalog, scan: Scan, plan: Plan) -> dict[Probe, Reading]:

@@ -5,13 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import union_all
+from tallyward.functions.columns import other_columns, union_all
 from tallyward.functions.times import instant, run_time
 from tallyward.operators.history import daily_summaries
 from tallyward.operators.measures import parsed_details
+from tallyward.operators.skew import repeat_rows
 from tallyward.plans.concurrency import run_concurrently
 from tallyward.schemas import RESULTS, STRING, TIMESTAMP, VARIANT, schema_of
+from tallyward.sources.sizes import is_known_empty
 from tallyward.sources.tables import Table
+from tallyward.sources.workspace import materialize
 
 _LAST_RUNS = schema_of(check_id=STRING, executed_at=TIMESTAMP)
 
@@ -31,6 +34,30 @@ class ResultHistory(Table):
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         return super().append(_conformed(rows), name)
 
+    def append_missing(self, rows: DataFrame, recorded: DataFrame) -> None:
+        """Append the ``rows`` that are not among ``recorded``, a part of this history.
+
+        A row that comes three times and is recorded twice is appended once, so an export that has
+        grown can be imported again. If nothing is missing, nothing is written.
+        """
+        if is_known_empty(recorded):
+            self.append(rows)
+            return
+        signed = _conformed(rows).withColumn("n", F.lit(1)), recorded.withColumn("n", F.lit(-1))
+        surplus = materialize(
+            union_all(signed)
+            .groupBy(*other_columns(recorded, ["details"]), F.to_json("details").alias("json"))
+            .agg(F.first("details").alias("details"), F.sum("n").alias("n"))
+            .where("n > 0")
+            .drop("json")
+        )
+        if not surplus.isEmpty():
+            self.append(repeat_rows(surplus, "n"))
+
+    def progress_folder(self, as_of: datetime, name: str | None = None) -> str:
+        """Where the run for ``as_of`` that is to be appended next keeps what it has finished."""
+        return f"{self.path}/_progress/{write_name(name or 'run', as_of)}-{self.version()}"
+
     def last_runs(self, version: int | None = None) -> DataFrame:
         """The greatest ``executed_at`` of each ``check_id`` at ``version``, by default the latest.
 

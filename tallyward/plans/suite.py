@@ -56,7 +56,9 @@ def run_checks(
     selected = validate_definitions(definitions).where(is_active())
     if check_type:
         selected = selected.where((F.col("check_type") == check_type) & F.isnull("reason"))
-    outcomes = evaluate_tasks(_as_tasks(selected), catalog, as_of, strict)
+    as_of = run_time(as_of)
+    progress = None if history is None else history.progress_folder(as_of)
+    outcomes = evaluate_tasks(as_tasks(selected), catalog, as_of, strict, progress)
     if history is not None:
         history.append(outcomes)
     return outcomes
@@ -75,7 +77,17 @@ def run_due_checks(
     if history.has(cycle):
         return history.read_commit(cycle)
     due = due_checks(validate_definitions(definitions), history.last_runs(), as_of)
-    return history.append(evaluate_tasks(_as_tasks(due), catalog, as_of), cycle)
+    return run_tasks(as_tasks(due), catalog, history, as_of, cycle)
+
+
+def run_tasks(
+    tasks: DataFrame, catalog: Catalog, history: ResultHistory, as_of: datetime, name: str | None
+) -> DataFrame:
+    """Evaluate tasks and append their verdicts, once per ``name``. Returns them as stored."""
+    if name and history.has(name):
+        return history.read_commit(name)
+    outcomes = evaluate_tasks(tasks, catalog, as_of, progress=history.progress_folder(as_of, name))
+    return history.append(outcomes, name)
 
 
 def cycle_name(as_of: datetime) -> str:
@@ -83,21 +95,30 @@ def cycle_name(as_of: datetime) -> str:
     return write_name("cycle", as_of)
 
 
-def _as_tasks(validated: DataFrame) -> DataFrame:
+def as_tasks(validated: DataFrame) -> DataFrame:
+    """A task for each validated definition row, with its ``reason`` if it is invalid."""
     packed = validated.select("check_id", "reason", task_parameters().alias("task"))
     return packed.select("check_id", "reason", "task.*")
 
 
 def evaluate_tasks(
-    tasks: DataFrame, catalog: Catalog, as_of: datetime | None = None, strict: bool = False
+    tasks: DataFrame,
+    catalog: Catalog,
+    as_of: datetime | None = None,
+    strict: bool = False,
+    progress: str | None = None,
 ) -> DataFrame:
-    """One outcome per task. A task that comes with a ``reason`` is not run and gets ``ERROR``."""
+    """One outcome per task. A task that comes with a ``reason`` is not run and gets ``ERROR``.
+
+    A long run keeps its finished pages in the folder ``progress``, where a restart finds them.
+    """
     as_of = run_time(as_of)
     if "reason" not in tasks.columns:
         tasks = tasks.withColumn("reason", F.lit(None).cast("string"))
     # Tasks that can share a scan or a query should meet on one page.
     order = ["target", "source_query", "check_id"]
-    measured = evaluate_in_pages(tasks, order, partial(_measure_page, catalog), _MEASURED)
+    measure = partial(_measure_page, catalog)
+    measured = evaluate_in_pages(tasks, order, measure, _MEASURED, progress)
     return _judge(measured, as_of, strict)
 
 

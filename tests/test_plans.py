@@ -9,7 +9,8 @@ from tallyward.jobs import estimates, history, learning, readings, warehouse
 from tallyward.jobs.lake import Lake
 from tallyward.operators.changes import capture_changes, merge_rows
 from tallyward.operators.freshness import measure_freshness
-from tests.support import NO_BROADCAST, plan_of, settings
+from tallyward.operators.shared_scans import measure_table
+from tests.support import NO_BROADCAST, large_table_routes, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -47,6 +48,26 @@ def test_uniqueness_counts_keys_and_rows_in_one_scan(staged):
     assert _columns_read(plan) == [{"feed_id", "meter_id", "read_at"}]
 
 
+def test_the_freshness_and_uniqueness_checks_of_a_table_take_one_scan(staged):
+    wheres = ["feed_id = 7", "feed_id = 8", "feed_id = 7"]
+    keys = {1: "reading_id", 2: "meter_id"}
+    plan = plan_of(measure_table(staged, wheres, {0: "loaded_at"}, keys))
+    assert "Or(EqualTo(feed_id,7),EqualTo(feed_id,8))" in plan
+    assert _columns_read(plan) == [{"feed_id", "loaded_at", "reading_id", "meter_id"}]
+    assert plan.count("hashpartitioning") == 1
+
+
+def test_a_hot_key_is_found_in_one_sample_and_pushed_into_the_scan(spark, odd_lake, monkeypatch):
+    samples, frame_type = [], type(spark.range(0))
+    sample = frame_type.sample
+    monkeypatch.setattr(frame_type, "sample", lambda *a, **k: samples.append(a) or sample(*a, **k))
+    counts = Lake(spark, odd_lake).read("check_results").groupBy("check_id").count()
+    hottest = counts.dropna().orderBy("count", ascending=False).first()
+    with large_table_routes(spark, hot_key_rows=20):
+        plan = plan_of(history.flapping_checks(spark, odd_lake))
+    assert re.search(rf"PushedFilters: .*{hottest.check_id}", plan) and len(samples) == 1
+
+
 def test_key_reconciliation_is_one_shuffle_and_no_join(spark, small_lake):
     plan = plan_of(reconcile_keys(*Lake(spark, small_lake).source_and_target(), ["reading_id"]))
     assert plan.count("Exchange") == 1 and "Join" not in plan

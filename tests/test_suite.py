@@ -126,7 +126,7 @@ def scan_sizes(monkeypatch) -> list[int]:
     return sizes
 
 
-def test_equal_work_is_done_once_and_freshness_checks_share_a_scan(spark, catalog, scan_sizes):
+def test_equal_work_is_done_once_and_a_tables_checks_share_a_scan(spark, catalog, scan_sizes):
     suite = definitions(
         spark,
         *(_fresh(f"f{n}", where_clause=f"id = {n}") for n in (1, 2, 3)),
@@ -135,7 +135,7 @@ def test_equal_work_is_done_once_and_freshness_checks_share_a_scan(spark, catalo
     )
     results = _results(run_checks(suite, catalog, as_of=NOW))
     assert [results[f"f{n}"] for n in (1, 2, 3)] == ["OK", "KO", "KO"]
-    assert sorted(scan_sizes) == [1, 1, 3]
+    assert sorted(scan_sizes) == [1, 4]
 
 
 def test_one_key_under_several_filters_shares_a_scan(spark, catalog, scan_sizes):
@@ -205,6 +205,20 @@ def test_a_suite_longer_than_a_page(spark, catalog, monkeypatch):
     assert _results(run_checks(suite, catalog, as_of=NOW)) == expected
 
 
+def test_a_restarted_run_skips_its_finished_pages(
+    spark, catalog, tmp_path, monkeypatch, scan_sizes
+):
+    monkeypatch.setattr(declared, "PAGE_SIZE", 1)
+    suite = definitions(spark, *(_fresh(str(n), where_clause=f"id = {n}") for n in range(3)))
+    history = ResultHistory(spark, str(tmp_path))
+    with crash_after(2):
+        run_checks(suite, catalog, history, NOW)
+    run_checks(suite, catalog, history, NOW)
+    assert history.read().count() == len(scan_sizes) == 3
+    run_checks(suite, catalog, history, NOW)
+    assert history.read().count() == len(scan_sizes) == 6
+
+
 def test_the_keys_behind_a_failed_uniqueness_check(spark, catalog):
     suite = definitions(
         spark,
@@ -214,9 +228,14 @@ def test_the_keys_behind_a_failed_uniqueness_check(spark, catalog):
         definition("off", columns_key="label", is_active=False),
         definition("broken", columns_key="cast(label as int)"),
     )
+    keys = declared_duplicate_keys(suite, catalog)
     assert_rows(
-        declared_duplicate_keys(suite, catalog),
-        [("composite", '["a",null]', 2), ("filtered", '["true"]', 2)],
+        keys.withColumn("message", F.col("message").contains("CAST_INVALID_INPUT")),
+        [
+            ("composite", "KO", '["a",null]', 2, None),
+            ("filtered", "KO", '["true"]', 2, None),
+            ("broken", "ERROR", None, None, True),
+        ],
     )
     assert declared_duplicate_keys(definitions(spark), catalog).isEmpty()
 

@@ -145,8 +145,11 @@ def test_checks_of_one_type(spark, lake, checks, tmp_path, job, check_type, meas
 
 def test_keys_behind_the_uniqueness_verdicts(spark, lake, checks):
     expected = [(check["check_id"], size) for check in checks for size in check["repeats"] or ()]
-    keys = suites.declared_duplicate_keys(spark, lake)
-    assert_rows(keys.drop("key_values"), expected)
+    errors = [check for check in _of_type(checks, "UNIQUENESS") if check["result"] == "ERROR"]
+    found = suites.declared_duplicate_keys(spark, lake)
+    keys = found.where("result = 'KO'")
+    assert_rows(found.where("result != 'KO'").select("check_id"), _columns(errors, "check_id"))
+    assert_rows(keys.select("check_id", "row_count"), expected)
     assert keys.select("check_id", "key_values").distinct().count() == len(expected) > 0
 
 
