@@ -10,10 +10,13 @@ from pathlib import Path
 import duckdb
 import pyarrow
 import pytest
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyward.jobs.lake import TABLES
 from tallyward.operators import skew
 from tallyward.plans.declared import frame_of
 from tallyward.schemas import DEFINITIONS
@@ -56,6 +59,26 @@ def definitions(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, DEFINITIONS, rows)
 
 
+def write_lake(folder: Path, **tables: list[dict]) -> str:
+    """A lake with these rows, which may leave columns out. Its other tables are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in TABLES.items():
+        rows = pyarrow.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
+        parquet.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def verdict(check_id: str | None, result: str | None, minutes: float | None, **columns) -> dict:
+    """A row of the results table from that many minutes ago."""
+    executed_at = None if minutes is None else minutes_ago(minutes)
+    return {"check_id": check_id, "result": result, "executed_at": executed_at, **columns}
+
+
+def numbered(name: str, rows: Iterable[dict]) -> list[dict]:
+    """The rows with their positions in the column ``name``."""
+    return [{name: number} | row for number, row in enumerate(rows)]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
