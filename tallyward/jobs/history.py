@@ -15,13 +15,17 @@ from tallyward.sources.tables import Table
 def append_results(
     spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, store: str | None = None
 ) -> DataFrame:
-    """Import the exported results, the backlog and then the last day, and read them back typed."""
+    """Import the exported results, the backlog and then the last day, and read them back typed.
+
+    A later run with the same ``store`` adds exactly the rows that the export has gained.
+    """
     exported = Lake(spark, data_dir).read("check_results")
     is_backlog = (F.col("executed_at") < instant(as_of - ONE_DAY)) & F.isnotnull("executed_at")
     results = ResultHistory(spark, f"{output_folder(spark, store)}/results")
+    recorded = results.read()
     results.create()
-    results.append(exported.where(is_backlog), "backlog")
-    results.append(exported.where(~is_backlog), "last_day")
+    for load in (is_backlog, ~is_backlog):
+        results.append_missing(exported.where(load), recorded.where(load))
     return measures.typed_measures(results.read())
 
 
@@ -54,6 +58,15 @@ def due_checks(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END)
     return due.select("check_id", "schedule", "last_run", "due_at")
 
 
+def due_cron_checks(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
+    """When each check with a cron schedule last fired and fires next, and whether it is due."""
+    lake = Lake(spark, data_dir)
+    declared = lake.read("check_definitions").unionByName(lake.read("check_suite"))
+    return schedules.cron_status(declared, lake.read("check_results"), as_of).select(
+        "check_id", "schedule", "last_run", "previous_fire_at", "next_fire_at", "due"
+    )
+
+
 def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in the history, where a check ran less often than its schedule demands."""
     return schedules.missed_runs(*Lake(spark, data_dir).definitions_and_results())

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.columns import floor_div
 from tallyward.functions.times import SECOND, instant, micros_between, schedule_seconds, shifted
+from tallyward.operators.cron import cron_firings, is_cron
 from tallyward.operators.definitions import defined_once, is_active
 from tallyward.operators.sequences import Order, in_order
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import HotKeys, lookup_join
 from tallyward.schemas import DEFINITION_KEY
+from tallyward.sources.workspace import materialize
 
 
 def due_checks(
@@ -21,14 +23,39 @@ def due_checks(
     A check that never ran, or whose schedule is not an interval, has no ``due_at`` and is always
     due, so that it is never silently skipped.
     """
-    last_runs = history.groupBy("check_id").agg(F.max("executed_at").alias("last_run"))
     return (
-        lookup_join(definitions.where(is_active()), last_runs, DEFINITION_KEY, "left")
+        _with_last_run(definitions.where(is_active()), history)
         .withColumn("due_at", shifted("last_run", schedule_seconds("schedule") * SECOND))
         .where(F.isnull("due_at") | (F.col("due_at") <= instant(as_of)))
     )
 
 
+def cron_status(
+    definitions: DataFrame, history: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """The active definitions with a cron schedule, with ``last_run`` and :func:`with_firings`."""
+    scheduled = definitions.where(is_active() & is_cron("schedule"))
+    return with_firings(_with_last_run(scheduled, history), scheduled, as_of)
+
+
+def with_firings(
+    checks: DataFrame, schedules: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """Add ``previous_fire_at``, ``next_fire_at`` and whether the check is ``due``.
+
+    ``schedules`` has every ``schedule`` of the checks. A check is due unless its ``last_run`` is at
+    or after its previous firing, so one whose schedule has no firings is never silently skipped.
+    """
+    firings = materialize(cron_firings(schedules, as_of))
+    is_due = F.expr("(last_run >= previous_fire_at) IS NOT TRUE")
+    return HotKeys(schedules, ["schedule"]).join(checks, firings, "left").withColumn("due", is_due)
+
+
+def _with_last_run(checks: DataFrame, history: DataFrame) -> DataFrame:
+    last_runs = history.groupBy("check_id").agg(F.max("executed_at").alias("last_run"))
+    return lookup_join(checks, last_runs, DEFINITION_KEY, "left")
+
+
 def missed_runs(definitions: DataFrame, history: DataFrame) -> DataFrame:
     """Gaps of at least one and a half intervals between two runs, with the runs ``missed``.
 
