@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         result = function(build_session(), **options)
     except InvalidDefinitions as faults:
-        raise SystemExit(f"Nothing was declared:\n{faults}") from None
+        raise SystemExit(f"Nothing was declared: {faults}") from None
     if output:
         result.write.parquet(output)
     else:

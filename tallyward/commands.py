@@ -32,7 +32,8 @@ def declare(
 ) -> DataFrame:
     """Create or replace checks from files with one JSON definition per line.
 
-    If any line is malformed or could not be deployed, none takes effect.
+    If any line is malformed or could not be deployed, none takes effect. The error shows some of
+    the faults and says how many there are and where all are stored.
     """
     requests = read_requests(spark, definitions, user, as_of)
     parsed = parse_requests(requests, as_of)
@@ -41,9 +42,13 @@ def declare(
         parsed.where(~loaded).withColumn("reason", F.col("status")),
         validate_definitions(parsed.where(loaded)),
     ]
-    if faults := union_all(judged).select("reason", "body").dropna().take(_FAULTS_SHOWN):
-        raise InvalidDefinitions("\n".join(f"{reason}: {body}" for reason, body in faults))
     checks = CheckRegistry(spark, registry)
+    faults = union_all(judged).where("reason IS NOT NULL")
+    if not faults.isEmpty():
+        refused = checks.refusals.replace(faults.select(*requests.columns, F.expr("reason status")))
+        shown = [f"{row.status}: {row.body}" for row in refused.take(_FAULTS_SHOWN)]
+        total = f"{refused.count()} faulty, all listed in {checks.refusals.commits()[-1].path}"
+        raise InvalidDefinitions("\n".join([total, *shown]))
     checks.upsert(requests, as_of)
     return checks.status().join(requests, "check_id", "left_semi")
 

@@ -66,7 +66,8 @@ def capture_definition_changes(
     lake = Lake(spark, data_dir)
     folder = output_folder(spark, store)
     snapshots = Table(spark, f"{folder}/definitions", base=lake.read("previous_definitions"))
-    snapshots.replace(lake.read("check_definitions"), "check_definitions")
+    current = lake.read("check_definitions")
+    snapshots.replace(current, snapshots.snapshot_name(current))
     log = Table(spark, f"{folder}/changes", DEFINITION_CHANGES)
     publish_changes(snapshots, log, DEFINITION_KEY)
     return log.read()
@@ -81,11 +82,11 @@ def apply_definition_changes(
 
 
 def dispatch_definition_changes(
-    spark: SparkSession, data_dir: str, store: str | None = None, batch: str = "pending"
+    spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Create, replace or drop the task of every changed check, once per ``batch``."""
+    """Create, replace or drop the task of every check that has a change not dispatched before."""
     lake = Lake(spark, data_dir)
-    return _registry(lake, store).dispatch(lake.read("definition_changes"), batch)
+    return _registry(lake, store).dispatch_feed(lake.read("definition_changes"))
 
 
 def net_definition_changes(

@@ -4,15 +4,18 @@ Each applies the files that have arrived since it last ran with the same ``store
 returns its table as it then stands.
 """
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.jobs.lake import PERIOD_END, Lake, output_folder
-from tallyward.schemas import DEFINITION_KEY
+from tallyward.plans.registry import DROPPED, CheckRegistry
+from tallyward.schemas import DEFINITION_KEY, TASKS
 from tallyward.sources.tables import Table
-from tallyward.streaming.changes import stream_changes
+from tallyward.sources.workspace import materialize
+from tallyward.streaming.changes import Dispatcher, EditFollower, stream_changes
 from tallyward.streaming.checks import (
     ConsistencyMonitor,
     DuplicateMonitor,
@@ -25,20 +28,65 @@ from tallyward.streaming.verdicts import AlertMonitor, StatusBoard
 def stream_definition_changes(
     spark: SparkSession, data_dir: str, store: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """The catalog as its change stream leaves it, with the version of every changed row.
+    """The catalog as its change stream leaves it, with the version of every changed row."""
+    lake, folder = Lake(spark, data_dir), output_folder(spark, store)
+    changes = _arrivals(lake, "definition_changes", "change_id", folder, batches)
+    snapshot = lake.read("check_definitions")
+    return stream_changes(snapshot, changes, f"{folder}/definitions", DEFINITION_KEY)
+
 
-    The feed is an export that is rewritten as it grows, which a file stream would not notice. Its
-    new changes are therefore added to a log first, and taken from there in several ``batches``.
+def stream_edits_to_tasks(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = PERIOD_END,
+    store: str | None = None,
+    batches: int = 3,
+) -> DataFrame:
+    """Let users' requests edit the catalog while a dispatcher keeps its tasks current.
+
+    Returns every id with its deciding request, what became of it and the task that it now has.
     """
     lake, folder = Lake(spark, data_dir), output_folder(spark, store)
-    feed = lake.read("definition_changes")
-    log = Table(spark, f"{folder}/changes", feed.schema)
-    files_per_batch = max(len(feed.inputFiles()), 1)
-    pending = feed.join(log.read(), "change_id", "left_anti")
+    registry = CheckRegistry(spark, folder, lake.read("check_definitions"))
+    initial = registry.deploy("initial")
+    requests = _arrivals(lake, "definition_requests", "request_id", folder, batches)
+    with Dispatcher(registry).running("200 milliseconds") as dispatcher:
+        edits = EditFollower(registry, requests, as_of).catch_up().deciding.read()
+
+    fate = F.struct("state", "reason")
+    known = (
+        initial.select("check_id", fate.alias("initial"))
+        .join(edits, "check_id", "full")
+        .join(dispatcher.states.read().select("check_id", fate.alias("latest")), "check_id", "left")
+        .join(registry.tasks.read().drop("state"), "check_id", "left")
+    )
+    # An upsert that changes nothing never reaches the dispatcher.
+    edited = F.when(F.col("operation") != "DROP", F.coalesce("latest", "initial"))
+    fate = F.when(F.isnull("operation"), F.col("initial")).otherwise(edited)
+    return registry.with_still_defined(known).select(
+        "check_id",
+        "request_id",
+        "still_defined",
+        F.coalesce(fate["state"], F.lit(DROPPED)).alias("state"),
+        fate["reason"].alias("reason"),
+        *(name for name in TASKS.names if name not in ("check_id", "state")),
+    )
+
+
+def _arrivals(lake: Lake, table: str, record_id: str, folder: str, batches: int) -> DataFrame:
+    """A table as a stream that takes its present rows in about that many ``batches``.
+
+    A folder of files is read where it lies. A single file is an export that is rewritten as it
+    grows, which a file stream would not notice, so its new records are added to a log first.
+    """
+    export = lake.read(table)
+    if not lake.is_one_file(table):
+        return lake.stream(table, max(1, math.ceil(len(export.inputFiles()) / batches)))
+    log = Table(lake.spark, f"{folder}/{table}_log", export.schema)
+    pending = materialize(export.join(log.read(), record_id, "anti")) if log.commits() else export
     if not pending.isEmpty():
-        log.append(pending.repartition(batches * files_per_batch))
-    snapshot, changes = lake.read("check_definitions"), log.stream(files_per_batch)
-    return stream_changes(snapshot, changes, f"{folder}/definitions", DEFINITION_KEY)
+        log.append(pending.repartition(batches))
+    return log.stream(files_per_batch=1)
 
 
 def stream_meter_freshness(

@@ -1,13 +1,16 @@
 """The control tables, and the life of a check from its declaration to its verdicts."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.times import run_time
+from tallyward.functions.times import instant, run_time
 from tallyward.operators.changes import (
     apply_changes,
     apply_decisions,
@@ -29,13 +32,14 @@ from tallyward.operators.definitions import (
     tasks_of,
 )
 from tallyward.operators.history import latest_runs
-from tallyward.operators.schedules import due_checks
+from tallyward.operators.schedules import due_checks, with_firings
+from tallyward.operators.skew import lookup_join
 from tallyward.plans.concurrency import map_concurrently, run_concurrently
 from tallyward.plans.results import ResultHistory
-from tallyward.plans.suite import cycle_name, evaluate_tasks
+from tallyward.plans.suite import cycle_name, run_tasks
 from tallyward.schemas import DEFINITION_CHANGES, DEFINITION_KEY, DEFINITIONS, TASKS
 from tallyward.sources.catalogs import Catalog
-from tallyward.sources.tables import Table
+from tallyward.sources.tables import Table, content_name
 from tallyward.sources.workspace import materialize
 
 DROPPED, NOT_FOUND, CREATED, REPLACED = "DROPPED", "NOT_FOUND", "CREATED", "REPLACED"
@@ -55,11 +59,17 @@ def publish_changes(table: Table, log: Table, keys: Sequence[str]) -> None:
         log.append(capture_changes(table.read(old), table.read(new), keys, new), str(new))
 
 
+@cache
+def _turns(path: str) -> threading.RLock:
+    return threading.RLock()
+
+
 class CheckRegistry:
     """Definitions, their change log, their tasks and their results, stored under ``path``.
 
     ``existing`` adopts a catalog that is already in force: its rows are the definitions until the
-    first edit, and its valid checks count as deployed.
+    first edit, and its valid checks count as deployed. Every edit reaches the change log by itself,
+    where a running dispatcher finds it.
     """
 
     def __init__(self, spark: SparkSession, path: str, existing: DataFrame | None = None):
@@ -74,6 +84,22 @@ class CheckRegistry:
         self.drops = Table(spark, f"{path}/drops")
         self.dispatches = Table(spark, f"{path}/dispatches")
 
+    @contextmanager
+    def editing(self) -> Iterator[None]:
+        """A block that may write definitions and tasks. Its changes are logged when it ends.
+
+        The blocks of one process take turns, so users can edit while a dispatcher runs. Changes
+        that a stop left unlogged are logged by the next block.
+        """
+        with _turns(self.definitions.path):
+            yield
+            self.log_edits()
+
+    def log_edits(self) -> None:
+        """Add to the change log whatever has changed in the definitions and is not there yet."""
+        with _turns(self.definitions.path):
+            publish_changes(self.definitions, self.changes, DEFINITION_KEY)
+
     def create(self) -> None:
         """Create the definitions, tasks and results tables where they do not exist."""
         map_concurrently(self.spark, Table.create, [self.definitions, self.tasks, self.results])
@@ -86,48 +112,64 @@ class CheckRegistry:
         parsed = materialize(parse_requests(requests, as_of))
         accepted = F.col("status") == LOADED
         refused = parsed.where(~accepted).select(*requests.columns, "status")
-        run_concurrently(
-            self.spark,
-            lambda: self.refusals.replace(refused),
-            lambda: self.definitions.replace(parsed.where(accepted)),
-            self.results.clear,
-        )
+        with self.editing():
+            run_concurrently(
+                self.spark,
+                lambda: self.refusals.replace(refused),
+                lambda: self.definitions.replace(parsed.where(accepted)),
+                self.results.clear,
+            )
         return parsed
 
     def declare(
         self, definitions: DataFrame, as_of: datetime | None = None, name: str | None = None
     ) -> None:
         """Insert definition rows, with defaults for absent columns, once per ``name``."""
-        self.definitions.append(load_definitions(definitions, as_of), name)
+        with self.editing():
+            self.definitions.append(load_definitions(definitions, as_of), name)
+
+    def mirror(self, definitions: DataFrame, as_of: datetime | None = None) -> None:
+        """Make these rows the definitions, unless they are the same as at the last call."""
+        with self.editing():
+            name = self.definitions.snapshot_name(definitions)
+            self.definitions.replace(load_definitions(definitions, as_of), name)
 
     def upsert(self, requests: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """Create or replace each id from its latest acceptable request. Returns the definitions."""
         accepted = parse_requests(requests, as_of).where(F.col("status") == LOADED).drop("body")
         latest = materialize(last_rows(accepted, DEFINITION_KEY, ["requested_at", "request_id"]))
-        merged = upsert_rows(self.definitions.read(), latest, DEFINITION_KEY, "requested_by", as_of)
-        return self.definitions.replace(merged)
+        with self.editing():
+            before = self.definitions.read()
+            merged = upsert_rows(before, latest, DEFINITION_KEY, "requested_by", as_of)
+            return self.definitions.replace(merged)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Fold changes into the definitions without validating them. Returns the definitions."""
-        changed = apply_changes(self.definitions.read(), changes, DEFINITION_KEY)
-        return self.definitions.replace(changed)
+        with self.editing():
+            changed = apply_changes(self.definitions.read(), changes, DEFINITION_KEY)
+            return self.definitions.replace(changed)
 
     def drop(self, ids: DataFrame) -> DataFrame:
         """Remove checks and their tasks; their results stay. Returns an ``outcome`` per id."""
         ids = ids.select("check_id").dropna().distinct()
-        definitions = self.definitions.read()
-        # Tasks go first: a stop in between must not leave a task without its definition.
-        self.tasks.replace(self.tasks.read().join(ids, "check_id", "left_anti"))
-        self.definitions.replace(drop_rows(definitions, ids, DEFINITION_KEY))
+        with self.editing():
+            definitions = self.definitions.read()
+            # Tasks go first: a stop in between must not leave a task without its definition.
+            self.tasks.replace(self.tasks.read().join(ids, "check_id", "left_anti"))
+            self.definitions.replace(drop_rows(definitions, ids, DEFINITION_KEY))
         outcome = F.when(F.col("known"), DROPPED).otherwise(NOT_FOUND).alias("outcome")
         return self.drops.append(_with_known(ids, definitions).select("check_id", outcome))
 
-    def deploy(self) -> DataFrame:
-        """Rebuild all tasks and delete keyless definitions. Returns the state of every id."""
-        definitions = self.definitions.read()
-        deployment = materialize(plan_deployment(definitions))
-        self.tasks.replace(tasks_of(deployment))
-        self.definitions.replace(_without_removed(definitions, deployment))
+    def deploy(self, name: str | None = None) -> DataFrame:
+        """Rebuild all tasks and delete keyless definitions, once per ``name``.
+
+        Returns the state that this gave every id.
+        """
+        with self.editing():
+            definitions = self.definitions.read_before(name)
+            deployment = materialize(plan_deployment(definitions))
+            self.tasks.replace(tasks_of(deployment), name)
+            self.definitions.replace(_without_removed(definitions, deployment), name)
         return deployment
 
     def replace_tasks(self, ids: DataFrame, deployment: DataFrame, name: str) -> None:
@@ -148,15 +190,16 @@ class CheckRegistry:
         """
         if self.dispatches.has(name):
             return self.dispatches.read_commit(name)
-        before = self.definitions.read_before(name)
         decided = materialize(deciding_changes(changes, DEFINITION_KEY))
         deployment = materialize(plan_deployment(decided.where(is_insert())))
-        after = apply_decisions(before, decided, DEFINITION_KEY)
-        run_concurrently(
-            self.spark,
-            lambda: self.replace_tasks(decided.select("check_id"), deployment, name),
-            lambda: self.definitions.replace(_without_removed(after, deployment), name),
-        )
+        with self.editing():
+            before = self.definitions.read_before(name)
+            after = apply_decisions(before, decided, DEFINITION_KEY)
+            run_concurrently(
+                self.spark,
+                lambda: self.replace_tasks(decided.select("check_id"), deployment, name),
+                lambda: self.definitions.replace(_without_removed(after, deployment), name),
+            )
 
         counts = (
             known_changes(changes)
@@ -177,6 +220,23 @@ class CheckRegistry:
         )
         return self.dispatches.append(report, name)
 
+    def dispatch_feed(self, feed: DataFrame) -> DataFrame:
+        """:meth:`dispatch` what a growing feed has gained since the last call, as one batch.
+
+        An id with a new change is decided by all its changes, so a late, older one cannot win. If
+        the feed has not grown, the last report is returned again.
+        """
+        consumed = Table(self.spark, f"{self.path}/consumed")
+        name = content_name("feed", feed.select("change_id"))
+        pending = batch = feed
+        if consumed.commits():
+            pending = feed.join(consumed.read(), "change_id", "left_anti")
+            ids = known_changes(pending).select("check_id").distinct()
+            batch = lookup_join(feed, ids, DEFINITION_KEY, "left_semi")
+        report = self.dispatch(batch, name)
+        consumed.append(pending.select("change_id"), name)
+        return report
+
     def run(
         self,
         catalog: Catalog,
@@ -188,22 +248,34 @@ class CheckRegistry:
 
         A task has the parameters of its last deployment. Returns the verdicts as stored.
         """
-        if name and self.results.has(name):
-            return self.results.read_commit(name)
         deployed = self.tasks.read().where(F.col("state") == DEPLOYED)
         if check_ids:
             deployed = deployed.where(F.col("check_id").isin(*check_ids))
-        return self.results.append(evaluate_tasks(deployed, catalog, as_of), name)
+        return run_tasks(deployed, catalog, self.results, run_time(as_of), name)
+
+    def run_once(self, catalog: Catalog, as_of: datetime) -> DataFrame:
+        """Run the deployed tasks that lack a verdict for ``as_of``. Returns all for that time."""
+        deployed = self.tasks.read().where(F.col("state") == DEPLOYED)
+        at_run_time = F.col("executed_at") == instant(as_of)
+        waiting = deployed.join(self.results.read().where(at_run_time), "check_id", "left_anti")
+        if not waiting.isEmpty():
+            run_tasks(waiting, catalog, self.results, as_of, None)
+        return self.results.read().where(at_run_time).join(deployed, "check_id", "left_semi")
 
     def run_due(self, catalog: Catalog, as_of: datetime | None = None) -> DataFrame:
-        """Run the deployed tasks whose schedule has elapsed, once per ``as_of``."""
+        """Run the deployed tasks that are due by interval or cron schedule, once per ``as_of``."""
         as_of = run_time(as_of)
         cycle = cycle_name(as_of)
         if self.results.has(cycle):
             return self.results.read_commit(cycle)
         tasks = self.tasks.read().withColumn("is_active", F.col("state") == DEPLOYED)
-        due = due_checks(tasks, self.results.last_runs(), as_of)
-        return self.results.append(evaluate_tasks(due, catalog, as_of), cycle)
+        due = with_firings(due_checks(tasks, self.results.last_runs(), as_of), tasks, as_of)
+        return run_tasks(due.where("due"), catalog, self.results, as_of, cycle)
+
+    def with_still_defined(self, ids: DataFrame) -> DataFrame:
+        """Add ``still_defined``: whether the definitions now have a row with the ``check_id``."""
+        marked = _with_known(ids, self.definitions.read())
+        return marked.withColumn("still_defined", F.isnotnull("known")).drop("known")
 
     def status(self) -> DataFrame:
         """Every defined check with its deployment ``state`` and its latest verdict."""

@@ -1,20 +1,30 @@
 """Following a change log: replicas of keyed tables, and tasks that keep up with definitions."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import union_all
-from tallyward.operators.changes import apply_decisions, deciding_changes
-from tallyward.operators.definitions import REMOVED, plan_deployment
+from tallyward.operators.changes import (
+    apply_decisions,
+    deciding_changes,
+    drop_rows,
+    last_rows,
+    upsert_rows,
+)
+from tallyward.operators.definitions import LOADED, REMOVED, parse_requests, plan_deployment
 from tallyward.operators.skew import lookup_join
-from tallyward.plans.registry import DROPPED, CheckRegistry, publish_changes
+from tallyward.plans.concurrency import run_concurrently
+from tallyward.plans.registry import DROPPED, CheckRegistry
 from tallyward.schemas import DEFINITION_KEY, STRING, schema_of
 from tallyward.sources.folder import FILES_PER_BATCH
 from tallyward.sources.workspace import materialize
 from tallyward.streaming.consumer import KeyedTable, StoredAggregate, StreamConsumer
 
+_EDIT_ORDER = ("requested_at", "request_id")
+
 
 class Replica(StoredAggregate):
     """A keyed table as a ``snapshot`` plus the deciding change of every key since.
@@ -55,19 +65,63 @@ class Dispatcher(StreamConsumer):
         self.states = KeyedTable(self.spark, f"{path}/states", states, DEFINITION_KEY)
 
     def dispatch_pending(self) -> DataFrame:
-        """Log and dispatch all edits so far. Returns what last became of each id."""
-        publish_changes(self._registry.definitions, self._registry.changes, DEFINITION_KEY)
-        return self.catch_up().states.read()
+        """Dispatch all edits so far. Returns what last became of each id."""
+        self._registry.log_edits()
+        # Deleting a keyless definition is an edit too, which may call for one more batch.
+        dispatched = None
+        while dispatched != (logged := self._registry.changes.version()):
+            self.catch_up()
+            dispatched = logged
+        return self.states.read()
+
+    def apply_batch(self, batch: DataFrame, name: str) -> None:
+        registry, ids = self._registry, batch.select("check_id").distinct()
+        with registry.editing():
+            definitions = registry.definitions.read_before(name)
+            changed = lookup_join(definitions, ids, DEFINITION_KEY, "left_semi")
+            deployment = materialize(plan_deployment(changed))
+            # Removing a keyless definition comes back as a change, which must not hide the reason.
+            removed = self.states.read(before=name).where(F.col("state") == REMOVED)
+            dropped = ids.join(union_all([deployment, removed]), "check_id", "left_anti")
+            states = union_all([deployment, dropped.withColumn("state", F.lit(DROPPED))])
+            run_concurrently(
+                self.spark,
+                lambda: self.states.upsert(states, name),
+                lambda: registry.replace_tasks(ids, deployment, name),
+            )
+            registry.remove_keyless(deployment, name)
+
+
+class EditFollower(StreamConsumer):
+    """Applies a stream of users' requests to the definitions of a registry.
+
+    Of an id's acceptable upserts and drops the latest decides, on a tie the one with the highest
+    ``request_id``. The deciding edit is remembered, so a late, older one changes nothing.
+    """
+
+    def __init__(self, registry: CheckRegistry, requests: DataFrame, as_of: datetime | None = None):
+        path = f"{registry.path}/edits"
+        super().__init__(requests, path)
+        self._registry = registry
+        self._as_of = as_of
+        schema = requests.select("check_id", "operation", *_EDIT_ORDER).schema
+        self.deciding = KeyedTable(self.spark, f"{path}/deciding", schema, DEFINITION_KEY)
 
     def apply_batch(self, batch: DataFrame, name: str) -> None:
-        ids = batch.select("check_id").distinct()
-        definitions = self._registry.definitions.read_before(name)
-        changed = lookup_join(definitions, ids, DEFINITION_KEY, "left_semi")
-        deployment = materialize(plan_deployment(changed))
-        # Removing a keyless definition comes back as a change, which must not hide the reason.
-        removed = self.states.read(before=name).where(F.col("state") == REMOVED)
-        dropped = ids.join(union_all([deployment, removed]), "check_id", "left_anti")
-        states = union_all([deployment, dropped.withColumn("state", F.lit(DROPPED))])
-        self.states.upsert(states, name)
-        self._registry.replace_tasks(ids, deployment, name)
-        self._registry.remove_keyless(deployment, name)
+        is_drop = F.col("operation") == "DROP"
+        upserts = parse_requests(batch, self._as_of).where(F.col("status") == LOADED)
+        edits = union_all([upserts, batch.where(is_drop & F.isnotnull("check_id"))]).drop("body")
+        rank = F.struct(*_EDIT_ORDER)
+        standing = self.deciding.read(before=name).select("check_id", rank.alias("standing"))
+        winners = materialize(
+            last_rows(edits, DEFINITION_KEY, _EDIT_ORDER)
+            .join(standing, "check_id", "left")
+            .where(F.isnull("standing") | (rank > F.col("standing")))
+        )
+        self.deciding.upsert(winners, name)
+        with self._registry.editing():
+            definitions = self._registry.definitions
+            remaining = drop_rows(definitions.read(), winners.where(is_drop), DEFINITION_KEY)
+            incoming = winners.where(~is_drop)
+            edited = upsert_rows(remaining, incoming, DEFINITION_KEY, "requested_by", self._as_of)
+            definitions.replace(edited, f"edits-{name}")

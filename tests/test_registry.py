@@ -1,6 +1,7 @@
 """The life of checks in the control tables."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
@@ -154,3 +155,21 @@ def test_a_check_that_is_dropped_and_declared_again_gets_its_task_back(spark, tm
     registry.declare(check)
     Dispatcher(registry).dispatch_pending()
     assert _tasks(registry) == {"a": ("DEPLOYED", "id")}
+
+
+def test_a_started_dispatcher_follows_edits_with_no_further_call(spark, tmp_path):
+    registry = CheckRegistry(spark, str(tmp_path))
+    with Dispatcher(registry).running("100 milliseconds"):
+        keyless = definition("keyless", columns_key="")
+        registry.declare(definitions(spark, *map(definition, ["a", "b", "c"]), keyless))
+        registry.upsert(_requests(spark, definition("a", columns_key="other")), NOW)
+        registry.drop(frame(spark, "check_id string", [("b",)]))
+    assert _tasks(registry) == {"a": ("DEPLOYED", "other"), "c": ("DEPLOYED", "id")}
+    assert _defined(registry) == ["a", "c"]
+
+
+def test_a_daily_cron_check_runs_once_a_day(spark, tmp_path):
+    daily = definition("daily", "CONSISTENCY", schedule="USING CRON 0 6 * * * UTC")
+    registry = CheckRegistry(spark, str(tmp_path), definitions(spark, daily))
+    times = [NOW + timedelta(hours=hours) for hours in (7, 29.9, 30)]
+    assert [registry.run_due(Catalog(spark), time).count() for time in times] == [1, 0, 1]
