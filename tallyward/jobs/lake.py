@@ -1,5 +1,6 @@
 """The metering lake that the ready-made jobs work on: its tables, its dates and their output."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,9 +98,9 @@ class Lake(ParquetFolder):
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__(spark, data_dir, TABLES)
 
-    def catalog(self) -> FolderCatalog:
+    def catalog(self, **substitutes: Callable[[DataFrame], DataFrame]) -> FolderCatalog:
         """The lake as declared checks see it."""
-        return FolderCatalog(self, SCHEMA)
+        return FolderCatalog(self, SCHEMA, **substitutes)
 
     def definitions_and_results(self) -> tuple[DataFrame, DataFrame]:
         """The catalog of checks, and the history of their verdicts."""

@@ -6,17 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.variants import as_text, member
+from tallyward.functions.columns import union_all
+from tallyward.functions.times import instant
+from tallyward.functions.variants import as_text, as_whole_number, member
 from tallyward.functions.verdicts import CONSISTENCY, ERROR, FRESHNESS, UNIQUENESS
-from tallyward.jobs.lake import PERIOD_END, SCHEMA, Lake, output_folder
+from tallyward.jobs.lake import ONE_DAY, PERIOD_END, SCHEMA, Lake, output_folder
 from tallyward.operators.consistency import difference_at_scale, list_metrics
+from tallyward.operators.history import RUN_KEY
 from tallyward.plans import evidence, specs, suggestions, suite
 from tallyward.plans.declared import frame_of
 from tallyward.plans.registry import CheckRegistry
 from tallyward.plans.results import ResultHistory, write_name
 from tallyward.schemas import DEFINITIONS
-from tallyward.sources.tables import Table
 from tallyward.streaming.changes import Dispatcher
+from tallyward.streaming.verdicts import AlertMonitor
 
 
 def _run_suite(
@@ -128,33 +131,65 @@ def run_due_checks(
 def deploy_and_run_checks(
     spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, store: str | None = None
 ) -> DataFrame:
-    """From declaration to verdict: insert the suite, dispatch its changes and run its tasks."""
+    """From declaration to verdict: insert the suite, dispatch its changes and run its tasks.
+
+    A later run with the same ``store`` follows what has changed in the suite.
+    """
     lake = Lake(spark, data_dir)
     registry = CheckRegistry(spark, output_folder(spark, store))
     registry.create()
-    registry.declare(lake.read("check_suite"), as_of, name="check_suite")
-    states = Dispatcher(registry).dispatch_pending()
-    verdicts = registry.run(lake.catalog(), as_of, write_name("run", as_of))
-
-    defined = registry.definitions.read().select("check_id", F.lit(True).alias("still_defined"))
-    return (
-        states.join(defined.distinct(), "check_id", "left")
-        .fillna({"still_defined": False})
-        .join(verdicts.select("check_id", "result"), "check_id", "left")
-    )
+    registry.mirror(lake.read("check_suite"), as_of)
+    states = registry.with_still_defined(Dispatcher(registry).dispatch_pending())
+    verdicts = registry.run_once(lake.catalog(), as_of)
+    return states.join(verdicts.select("check_id", "result"), "check_id", "left")
 
 
 def reconcile_parameterized(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, store: str | None = None
 ) -> DataFrame:
     """Reconcile the keys of each declared pair of queries, once per set of parameters.
 
-    The stored table also holds the ``reason`` object of every iteration.
+    The verdicts go to the history, with the parameters and the counts or the error as details.
     """
     lake = Lake(spark, data_dir)
     verdicts = specs.reconcile_parameterized(lake.read("reconciliation_specs"), lake.catalog())
-    reconciliations = Table(spark, f"{output_folder(spark, store)}/reconciliations")
-    return reconciliations.append(verdicts).drop("reason")
+    specs.record_reconciliations(verdicts, _history(spark, store), as_of)
+    return verdicts.drop("reason")
+
+
+def reconcile_and_alert(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, store: str | None = None
+) -> DataFrame:
+    """Record the reconciliations of yesterday and today, and the alerts that their verdicts raise.
+
+    Yesterday's run sees the readings that had been loaded by then. With the same ``store``, a run
+    time that is already recorded is not evaluated again.
+    """
+    lake, folder = Lake(spark, data_dir), output_folder(spark, store)
+    history = _history(spark, folder, base=lake.read("check_results"))
+    streams = lake.stream("check_results"), history.stream()
+    monitor = AlertMonitor(union_all(s.drop("details") for s in streams), f"{folder}/alerts")
+
+    yesterday = as_of - ONE_DAY
+    as_of_yesterday = lake.catalog(
+        staged_readings=lambda rows: rows.where(F.col("loaded_at") <= instant(yesterday)),
+        warehouse_readings=lambda rows: rows.where(F.col("created_at") <= instant(yesterday)),
+    )
+    names = []
+    for time, catalog in ((yesterday, as_of_yesterday), (as_of, lake.catalog())):
+        names.append(write_name("reconciliation", time))
+        if not history.has(names[-1]):
+            verdicts = specs.reconcile_parameterized(lake.read("reconciliation_specs"), catalog)
+            specs.record_reconciliations(verdicts, history, time, names[-1])
+        monitor.catch_up()
+
+    sides = ("source_only", "target_only")
+    counts = [as_whole_number(member("details", side.upper())).alias(side) for side in sides]
+    return (
+        history.read_commit(*names)
+        .select(*RUN_KEY, "check_name", "check_type", "result", *counts)
+        .join(monitor.read().select(*RUN_KEY, "alert"), list(RUN_KEY), "left")
+    )
 
 
 def suggest_checks(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:

@@ -15,13 +15,15 @@ from tallyward.jobs.lake import (
     PLACEHOLDER_METER,
     READING,
     READING_KEY,
+    SCHEMA,
     Lake,
     output_folder,
 )
 from tallyward.operators import candidate_keys, changes, consistency, reconciliation
 from tallyward.operators.definitions import task_name
+from tallyward.plans.releases import GuardedTable
 from tallyward.plans.results import ResultHistory, write_name
-from tallyward.sources.tables import Table
+from tallyward.sources.tables import Table, content_name
 from tallyward.sources.workspace import materialize
 
 
@@ -123,7 +125,26 @@ def merge_readings(
     merged = changes.merge_rows(
         warehouse.read().drop("outcome"), lake.latest_readings(), READING_KEY, as_of
     )
-    return warehouse.replace(merged, write_name("merge", as_of))
+    return warehouse.replace(merged, _merge_name(lake, as_of))
+
+
+def _merge_name(lake: Lake, as_of: datetime) -> str:
+    landings = lake.read("staged_readings").select("landing_id")
+    return content_name(write_name("merge", as_of), landings)
+
+
+def audit_before_publish(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, store: str | None = None
+) -> DataFrame:
+    """Merge the staged readings aside, and publish the result only if no check gets worse.
+
+    Returns each of the warehouse's checks with its verdict and measure on both versions.
+    """
+    lake, table = Lake(spark, data_dir), "warehouse_readings"
+    warehouse = GuardedTable(f"{output_folder(spark, store)}/{table}", lake, SCHEMA, table)
+    merged = changes.merge_rows(warehouse.read(), lake.latest_readings(), READING_KEY, as_of)
+    suite, name = lake.read("check_suite"), _merge_name(lake, as_of)
+    return warehouse.propose(merged.drop("outcome"), suite, as_of, name)
 
 
 def capture_reading_changes(

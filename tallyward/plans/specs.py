@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from datetime import datetime
 from decimal import Decimal
 from typing import Any, NamedTuple
 
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.columns import sql_name
 from tallyward.functions.text import has_content
+from tallyward.functions.times import instant
 from tallyward.functions.variants import variant_object
-from tallyward.functions.verdicts import ERROR
+from tallyward.functions.verdicts import CONSISTENCY, ERROR
+from tallyward.operators.definitions import task_name
 from tallyward.operators.reconciliation import reconcile_keys, reconciliation_verdict
 from tallyward.plans.concurrency import map_concurrently
 from tallyward.plans.declared import Failure, attempt, evaluate_in_pages
+from tallyward.plans.results import ResultHistory
 from tallyward.schemas import LONG, STRING, schema_of
 from tallyward.sources.catalogs import Catalog
 
@@ -64,6 +68,24 @@ def reconcile_parameterized(specs: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def record_reconciliations(
+    verdicts: DataFrame, history: ResultHistory, as_of: datetime, name: str | None = None
+) -> DataFrame:
+    """Append the output of :func:`reconcile_parameterized` to the history, once per ``name``.
+
+    An iteration is the consistency check ``<spec_id>#<iteration>`` there, so health reports,
+    incidents and alerts cover it like any other. Returns the verdicts as stored.
+    """
+    results = verdicts.select(
+        F.concat_ws("#", "spec_id", "iteration").alias("check_id"),
+        F.lit(CONSISTENCY).alias("check_type"),
+        "result",
+        F.col("reason").alias("details"),
+        instant(as_of).alias("executed_at"),
+    )
+    return history.append(results.withColumn("check_name", task_name()), name)
+
+
 def _iterations(spec: Row) -> list[_Iteration]:
     parameter_sets = attempt(lambda: _parameter_sets(spec.params))
     if isinstance(parameter_sets, Failure):
