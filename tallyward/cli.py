@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from tallyward.commands import COMMANDS, InvalidDefinitions
@@ -27,7 +27,6 @@ _PARAMETERS = {
     "as_of": {"type": _time, "help": "the time to judge the data at: ISO 8601, or 'now'"},
     "store": {"help": "the folder in which the job keeps its tables between runs"},
     "days": {"type": int, "help": "how many days to look back"},
-    "batch": {"help": "the name under which the changes are marked as consumed"},
     "batches": {"type": int, "help": "the number of batches in which new changes are applied"},
 }
 
@@ -36,17 +35,17 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None
     """Offer each parameter after the session: as an option if it has a default."""
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         if parameter.default is parameter.empty:
-            parser.add_argument(name, **_PARAMETERS[name])
+            parser.add_argument(name, **_PARAMETERS.get(name, {}))
         else:
             flag = "--" + name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, **_PARAMETERS[name])
+            parser.add_argument(flag, default=parameter.default, **_PARAMETERS.get(name, {}))
     parser.add_argument("--output", help="a new folder for the result; else a preview is shown")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyward", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in (COMMANDS | all_jobs()).items():
+    for name, function in functions.items():
         description = inspect.getdoc(function)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -55,9 +54,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command or job that ``arguments`` name, and write or preview its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, functions: Mapping[str, Callable] | None = None
+) -> None:
+    """Run the function that ``arguments`` name, and write or preview its result.
+
+    The ``functions`` on offer are by default the registry's commands and the lake's jobs.
+    """
+    options = vars(_parser(functions or COMMANDS | all_jobs()).parse_args(arguments))
     function, output = options.pop("function"), options.pop("output")
     try:
         result = function(build_session(), **options)
