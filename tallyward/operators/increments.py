@@ -1,36 +1,48 @@
 """Narrowing a long stored history to the part that an arriving batch can affect."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tallyward.functions.columns import any_of
 from tallyward.schemas import TIMESTAMP
 from tallyward.sources.sizes import fits_broadcast, is_known_empty
 
 
 def within_range(stored: DataFrame, arriving: DataFrame, name: str) -> DataFrame:
-    """The ``stored`` rows whose column ``name`` lies in the range that ``arriving`` covers.
+    """The ``stored`` rows whose column ``name`` lies in the ranges that ``arriving`` covers.
 
     Nulls are kept if ``arriving`` has any. The bounds are fetched first so that they reach the
     scan: where the column grows with time, as ids and timestamps do, most stored files are skipped.
+    Such values get a range for each power of two of their distance from the greatest, at most 65,
+    so a very late row opens only its own place in the history and not all that came since.
     """
     if is_known_empty(stored):
         return stored
     # Python would receive a time in its local zone, where one hour a year is ambiguous.
-    is_time = arriving.schema[name].dataType == TIMESTAMP
-    value = F.unix_micros(name) if is_time else F.col(name)
-    *bounds, nulls = arriving.agg(F.min(value), F.max(value), F.count_if(value.isNull())).first()
-    least, greatest = (F.timestamp_micros(F.lit(b)) if is_time else F.lit(b) for b in bounds)
-    in_range = F.col(name).between(least, greatest)
-    return stored.where(in_range | F.isnull(name) if nulls else in_range)
+    data_type = arriving.schema[name].dataType
+    value = F.unix_micros(name) if data_type == TIMESTAMP else F.col(name)
+    lateness = F.lit(None)
+    if data_type == TIMESTAMP or isinstance(data_type, IntegralType):
+        newest = arriving.agg(F.max(value).cast("double")).first()[0]
+        lateness = F.floor(F.log2(F.lit(newest) - value + 1))
+    ranges = arriving.groupBy(value.isNull(), lateness).agg(F.min(value), F.max(value)).collect()
+
+    def covers(is_null: bool, _: int | None, *bounds: Any) -> Column:
+        ends = (F.timestamp_micros(F.lit(b)) if data_type == TIMESTAMP else b for b in bounds)
+        return F.isnull(name) if is_null else F.col(name).between(*ends)
+
+    return stored.where(any_of([F.lit(False), *(covers(*bounds) for bounds in ranges)]))
 
 
 def sharing_keys(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``stored`` rows whose key also arrives, null equal to null, and possibly some others.
 
-    Rows outside the range of the first key column are skipped. If hashes of the arriving keys fit a
-    broadcast, the rest are sieved where they lie, so a small batch never shuffles the history.
+    Rows outside the ranges of the first key column are skipped. If hashes of the arriving keys fit
+    a broadcast, the rest are sieved where they lie, so a small batch never shuffles the history.
     """
     nearby = within_range(stored, arriving, keys[0])
     wanted = arriving.select(F.xxhash64(*keys).alias("_wanted"))

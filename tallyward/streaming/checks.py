@@ -127,7 +127,7 @@ class DuplicateMonitor(StreamConsumer):
         # A redelivery has the time of its original, so only that period is searched for it.
         same_period = within_range(earlier, batch, time)
         unseen = batch.distinct().join(same_period, self._record_id, "left_anti")
-        fresh = self.records.append(unseen, name)
+        fresh = self.records.append(unseen.sortWithinPartitions(time), name)
 
         sightings = union_all(
             [fresh.withColumn("_fresh", F.lit(True)), sharing_keys(earlier, fresh, [key])]

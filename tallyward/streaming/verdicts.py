@@ -1,6 +1,6 @@
 """Live views of the result history: a status board and alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import all_filled, union_all
@@ -30,6 +30,9 @@ _STATUS = schema_of(
     failed_runs=LONG,
 )
 
+# Parquet can skip by a list of this many values; Spark reduces a longer one to its range.
+_NAMED_STRAGGLERS = 10
+
 
 class StatusBoard(StreamConsumer):
     """The latest verdict and the running totals of every check.
@@ -47,9 +50,8 @@ class StatusBoard(StreamConsumer):
         known = runs(within_range(self.runs.read_before(name), batch, "executed_at"))
         compared = runs(batch).join(known.toDF(*RUN_KEY, "replaces"), list(RUN_KEY), "left")
         is_new = F.isnull("replaces")
-        news = self.runs.append(
-            compared.where(is_new | (severity("result") > severity("replaces"))), name
-        )
+        news = compared.where(is_new | (severity("result") > severity("replaces")))
+        news = self.runs.append(news.sortWithinPartitions("executed_at"), name)
 
         passed = F.col("result") == OK
         additions = news.select(
@@ -112,7 +114,7 @@ class AlertMonitor(StreamConsumer):
         self.changes = KeyedTable(self.spark, f"{path}/alerts", changes, RUN_KEY)
 
     def apply_batch(self, batch: DataFrame, name: str) -> None:
-        arrived = self.runs.append(runs(batch), name)
+        arrived = self.runs.append(runs(batch).sortWithinPartitions(*RUN_KEY), name)
         if self.runs.version_before(name) == 0:
             self.changes.upsert(verdict_changes(arrived), name)
         elif not arrived.isEmpty():
@@ -125,9 +127,7 @@ class AlertMonitor(StreamConsumer):
         stored = materialize(self.changes.read(before=name, among=starts))
         anchors = latest_runs(stored.where(~reopened))
 
-        # A literal bound reaches the scan, so a batch of current rows skips all older files.
-        earliest = arrived.agg(F.min(F.unix_micros("executed_at"))).first()[0]
-        recent = self.runs.read().where(F.col("executed_at") >= F.timestamp_micros(F.lit(earliest)))
+        recent = self.runs.read().where(_may_be_reopened(starts))
         replayed = lookup_join(recent, starts, DEFINITION_KEY).where(reopened).drop("since")
 
         verdicts = F.struct("previous_result", "result")
@@ -141,3 +141,20 @@ class AlertMonitor(StreamConsumer):
     def read(self) -> DataFrame:
         """All alerts as they stand."""
         return alerts(self.changes.read())
+
+
+def _may_be_reopened(starts: DataFrame) -> Column:
+    """Literal bounds that reach the scan, so that a batch of current rows skips all older files.
+
+    The checks that look back furthest are named, so that they take no other check with them.
+    """
+    earliest = starts.select("check_id", F.unix_micros("since").alias("since")).orderBy("since")
+    *stragglers, rest = earliest.take(_NAMED_STRAGGLERS + 1)
+
+    def from_on(start: Row) -> Column:
+        return F.col("executed_at") >= F.timestamp_micros(F.lit(start.since))
+
+    if not stragglers:
+        return from_on(rest)
+    is_straggler = F.col("check_id").isin([start.check_id for start in stragglers])
+    return from_on(rest) | (is_straggler & from_on(stragglers[0]))

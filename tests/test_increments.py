@@ -2,24 +2,32 @@
 
 from tallyward.operators.increments import sharing_keys, within_range
 from tallyward.sources.workspace import materialize
-from tests.support import NO_BROADCAST, assert_rows, frame, minutes_ago, settings
+from tests.support import NO_BROADCAST, assert_rows, frame, minutes_ago, plan_of, settings
 
 
-def test_only_the_arriving_range_is_read(spark):
+def test_only_the_arriving_ranges_are_read(spark):
     times = [minutes_ago(minutes) for minutes in range(5)]
     stored = materialize(frame(spark, "at timestamp", zip([*times, None])))
 
     def read_for(*arriving):
         return within_range(stored, frame(spark, "at timestamp", zip(arriving)), "at")
 
-    assert_rows(read_for(times[1], times[3]), zip(times[1:4]))
+    assert_rows(read_for(times[1], times[3]), zip([times[1], times[3]]))
     assert_rows(read_for(None), [(None,)])
     assert_rows(read_for(), [])
 
 
+def test_a_very_late_row_opens_only_its_own_place_in_the_history(spark):
+    stored = materialize(spark.range(10_000))
+    nearby = within_range(stored, spark.range(9_998, 10_002).union(spark.range(5, 6)), "id")
+    assert_rows(nearby, zip([5, 9_998, 9_999]))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,5))" in plan_of(nearby.select("*"))
+
+
 def test_a_small_batch_sieves_the_history_and_a_large_one_keeps_its_range(spark):
     stored = frame(spark, "id long", zip([1, 2, 2, 3, 4, 5, None]))
-    arriving = frame(spark, "id long", zip([2, 4, 4, None]))
+    arriving = frame(spark, "id long", zip([2, 4, 4, 100, None]))
     assert_rows(sharing_keys(stored, arriving, ["id"]), zip([2, 2, 4, None]))
     with settings(spark, NO_BROADCAST):
         assert_rows(sharing_keys(stored, arriving, ["id"]), zip([2, 2, 3, 4, None]))

@@ -112,6 +112,14 @@ class TestLateVerdicts:
         self.record(results, (10, "OK"), (5, "ERROR"), (1, "ok"))
         assert_rows(alerts(), revised)
 
+    def test_late_rows_of_many_checks_all_take_their_place(self, results, tmp_path):
+        for result, minutes in (("KO", 10), ("OK", 5), ("ERROR", 20)):
+            rows = [(str(n), minutes_ago(minutes + 100 * n), result) for n in range(30)]
+            results.append(frame(results.spark, results.schema, rows))
+            monitor = AlertMonitor(results.stream(), f"{tmp_path}/alerts").catch_up()
+        counts = monitor.read().groupBy("alert").count()
+        assert_rows(counts, [("OPENED", 30), ("CHANGED", 30), ("RECOVERED", 30)])
+
     def test_the_board_takes_back_a_pass_that_failed_after_all(self, results, tmp_path):
         def board():
             return StatusBoard(results.stream(), f"{tmp_path}/board").catch_up().read()
