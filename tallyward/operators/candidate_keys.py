@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import union_all
 from tallyward.operators.sketches import profile_keys
 from tallyward.operators.skew import HotKeys
+from tallyward.sources.workspace import materialize
 
 # Columns with at least this many distinct values per row rule out most duplicates by themselves.
 _SELECTIVE_SHARE = 0.8
@@ -70,23 +71,33 @@ def _duplicate_groups(
     A row that is unique in some columns is unique in every combination with them. Candidates that
     contain a selective key therefore look only at the few rows that repeat that key.
     """
+    covered: dict[Key, list[Key]] = {}
     for part in selective:
-        covered = [key for key in candidates if set(part) <= set(key)]
-        if len(covered) > 1:
-            yield _group_by_each(_repeating(rows.select(*_columns_of(covered)), part), covered)
-            candidates = [key for key in candidates if key not in covered]
+        if len(supersets := [key for key in candidates if set(part) <= set(key)]) > 1:
+            covered[part] = supersets
+            candidates = [key for key in candidates if key not in supersets]
+    if covered:
+        columns = _columns_of(list(chain(*covered.values())))
+        repeating = materialize(_repeating(rows.select(*columns), list(covered)))
+        for number, supersets in enumerate(covered.values()):
+            yield _group_by_each(repeating.where(F.col("_key") == number), supersets)
     if candidates:
         yield _group_by_each(rows, candidates)
 
 
-def _repeating(rows: DataFrame, key: Key) -> DataFrame:
-    """The rows that share their ``key`` with another, as all rows of a hot key do."""
+def _repeating(rows: DataFrame, keys: list[Key]) -> DataFrame:
+    """For each ``_key`` by number, the rows that share its hash with another, from one scan.
+
+    All rows of a hot value do, and one sample finds the hot values of all keys.
+    """
 
     def drop_singles(ordinary: DataFrame) -> DataFrame:
-        counted = ordinary.withColumn("_rows", F.count("*").over(Window.partitionBy(*key)))
-        return counted.where("_rows > 1").drop("_rows")
+        size = F.count("*").over(Window.partitionBy("_key", "_hash"))
+        return ordinary.withColumn("_rows", size).where("_rows > 1").drop("_rows")
 
-    return HotKeys(rows, key).per_key(rows, drop_singles, hot_work=lambda hot: hot)
+    hashes = F.array(*(F.xxhash64(*key) for key in keys))
+    hashed = rows.select("*", F.posexplode(hashes).alias("_key", "_hash"))
+    return HotKeys(hashed, ["_key", "_hash"]).per_key(hashed, drop_singles, lambda hot: hot)
 
 
 def _columns_of(keys: list[Key]) -> list[str]:
