@@ -52,8 +52,8 @@ class _Profile:
     distinct: dict[Key, int]
     # The nearly unique candidates that contain no smaller one.
     minimal_keys: list[Key]
-    # Per time column that can serve as a clock, the most whole hours between two of its values.
-    longest_pauses: dict[str, int]
+    # The time columns that can serve as a clock, best first, with their longest pauses in hours.
+    clocks: list[tuple[str, int]]
 
 
 def suggest_checks(
@@ -65,9 +65,10 @@ def suggest_checks(
 ) -> DataFrame:
     """Definitions for the ``tables`` of ``schema``, ready to load, with ``evidence`` and ``rank``.
 
-    * Freshness, on the time column with the steadiest activity over its whole history. The SLA
-      covers its longest pause. Up to ``stray_share`` of the rows may come from wrong clocks: that
-      many may lie in the future, and a pause with no more than that before it does not count.
+    * Freshness, on the time column with the fewest future values and then the steadiest activity
+      over its whole history. The SLA covers its longest pause. Up to ``stray_share`` of the rows
+      may come from wrong clocks: that many may lie in the future, and a pause with no more than
+      that before it does not count.
     * Uniqueness, on every column, and every pair of other columns, that has more than
       ``key_share`` distinct values per row. Rank 1 is the likeliest to be the table's key.
     * Consistency, between two tables that share a key and most of their columns. The larger one is
@@ -114,7 +115,8 @@ def _profile(
     times = _columns_of(rows.schema, TimestampType, TimestampNTZType, DateType)
     count = rows.count()
     distinct = _distinct_values(rows, [(column,) for column in ids + times])
-    repeating = [column for (column,), values in distinct.items() if values <= key_share * count]
+    # A time that is unique by itself is so by chance, and needs a second column to be a key.
+    repeating = [column for column in ids if distinct[column,] <= key_share * count] + times
     # A pair has no more values than the product of its columns' values.
     pairs = [
         (first, second)
@@ -122,9 +124,9 @@ def _profile(
         if distinct[first,] * distinct[second,] > key_share * count
     ]
     distinct |= _distinct_values(rows, pairs)
-    keys = [key for key, values in distinct.items() if values > key_share * count]
-    pauses = _longest_pauses(rows, times, as_of, stray_share) if times else {}
-    return _Profile(name, rows.schema, count, distinct, keys, pauses)
+    keys = [key for key in [*zip(ids), *pairs] if distinct[key] > key_share * count]
+    clocks = _clocks(rows, times, as_of, stray_share) if times else []
+    return _Profile(name, rows.schema, count, distinct, keys, clocks)
 
 
 def _distinct_values(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, int]:
@@ -132,9 +134,9 @@ def _distinct_values(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, int]:
     return dict(zip(keys, (n for scan in scans for n in profile_keys(rows, scan).first().distinct)))
 
 
-def _longest_pauses(
+def _clocks(
     rows: DataFrame, times: Sequence[str], as_of: datetime, stray_share: float
-) -> dict[str, int]:
+) -> list[tuple[str, int]]:
     """Rows are counted by hour first, so the calendar bounds what the windows see."""
     now = instant(as_of)
     ages = (floor_div(micros_between(F.col(time).cast("timestamp"), now), HOUR) for time in times)
@@ -152,10 +154,12 @@ def _longest_pauses(
     clocks = ordered.groupBy("time").agg(
         F.expr("max(pause) FILTER (WHERE age >= 0 AND older > strays) AS longest"),
         F.expr("count_if(age >= 0) AS active_hours"),
-        F.expr("sum(if(age < 0, count, 0)) <= greatest(1, max(strays)) AS keeps_time"),
+        F.expr("sum(if(age < 0, count, 0)) AS future_rows"),
+        F.expr("greatest(1, max(strays)) AS strays"),
     )
-    usable = clocks.where(f"keeps_time AND active_hours >= {_MIN_ACTIVE_HOURS} AND longest > 0")
-    return {times[row.time]: row.longest for row in sorted(usable.collect())}
+    usable = clocks.where(f"future_rows <= strays AND active_hours >= {_MIN_ACTIVE_HOURS}").dropna()
+    ranked = sorted(usable.select("future_rows", "longest", "time").collect())
+    return [(times[clock.time], clock.longest) for clock in ranked]
 
 
 def _proposal(check_type: str, table: str, subject: str, **settings: Any) -> dict[str, Any]:
@@ -169,11 +173,11 @@ def _proposal(check_type: str, table: str, subject: str, **settings: Any) -> dic
 
 
 def _freshness(table: _Profile) -> list[dict[str, Any]]:
-    if not table.longest_pauses:
+    if not table.clocks:
         return []
-    time = min(table.longest_pauses, key=table.longest_pauses.get)
+    time, longest_pause = table.clocks[0]
     # Ages are whole hours, so a pause may have lasted up to an hour longer than it seems.
-    hours = table.longest_pauses[time] + 1
+    hours = longest_pause + 1
     return [
         _proposal(
             FRESHNESS,
