@@ -5,22 +5,25 @@ from tallyward.operators.consistency import check_consistency, metric_diff
 from tallyward.operators.definitions import load_definitions, validate_definitions
 from tallyward.operators.freshness import check_freshness
 from tallyward.operators.reconciliation import reconcile_keys, reconciliation_verdict
-from tallyward.operators.schedules import due_checks
+from tallyward.operators.schedules import cron_status, due_checks
 from tallyward.operators.uniqueness import check_uniqueness, duplicate_keys
 from tallyward.plans.registry import CheckRegistry
+from tallyward.plans.releases import GuardedTable
 from tallyward.plans.results import ResultHistory, append_results
 from tallyward.plans.specs import reconcile_parameterized
 from tallyward.plans.suite import run_checks, run_due_checks
 from tallyward.session import build_session
 from tallyward.sources.catalogs import Catalog, FolderCatalog
 from tallyward.sources.folder import ParquetFolder
-from tallyward.streaming.changes import Dispatcher, stream_changes
+from tallyward.streaming.changes import Dispatcher, EditFollower, stream_changes
 
 __all__ = [
     "Catalog",
     "CheckRegistry",
     "Dispatcher",
+    "EditFollower",
     "FolderCatalog",
+    "GuardedTable",
     "ParquetFolder",
     "ResultHistory",
     "append_results",
@@ -30,6 +33,7 @@ __all__ = [
     "check_consistency",
     "check_freshness",
     "check_uniqueness",
+    "cron_status",
     "drop_rows",
     "due_checks",
     "duplicate_keys",
