@@ -27,15 +27,15 @@ N_SHARDS = 8
 GOOD_SCORE = 0.7
 
 
-def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document is in, and which one of each group stays."""
-    return near_duplicate_groups(_documents(spark, folder))
+    return near_duplicate_groups(_documents(spark, data_dir))
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for each document, from a model that never saw the labels of a quarter."""
-    docs = _documents(spark, folder)
-    labels = ParquetFolder(spark, folder).read("labels").where(~_is_held_out())
+    docs = _documents(spark, data_dir)
+    labels = ParquetFolder(spark, data_dir).read("labels").where(~_is_held_out())
     return score_quality(docs, train_quality_model(docs, labels)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
@@ -46,14 +46,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def balanced_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def balanced_shards(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Turn the files of the documents into eight shards of equal bytes, and list their contents.
 
-    Equal texts share a shard. New files go to ``output``, by default in the shared folder.
+    Equal texts share a shard. New files go to the new folder ``store``, or to the shared folder.
     """
-    docs = _documents(spark, folder)
-    output = output or new_folder(spark)
-    layout = reshard(spark, files_as_shards(docs), [1] * N_SHARDS, output, together="text")
+    docs = _documents(spark, data_dir)
+    store = store or new_folder(spark)
+    layout = reshard(spark, files_as_shards(docs), [1] * N_SHARDS, store, together="text")
     nowhere = {"shard": F.lit(0), "slot": F.lit(0).cast("long")}
     return (read_shards(spark, layout) if layout else docs.withColumns(nowhere)).select(
         "doc_id",
@@ -66,41 +66,41 @@ def balanced_shards(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality signals of each document and the verdict on it, with its source as its host."""
-    return judge_documents(_documents(spark, folder))
+    return judge_documents(_documents(spark, data_dir))
 
 
-def sentence_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+def sentence_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text again."""
     model = load_piece_model(model_path)
     decoded = decode_pieces(F.col("token_ids"), model)
-    return encode_documents(_documents(spark, folder), model).select(
+    return encode_documents(_documents(spark, data_dir), model).select(
         "doc_id", "token_ids", "n_tokens", (decoded == whole_text()).alias("round_trip")
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    pages = ParquetFolder(spark, folder).read("pages")
+    pages = ParquetFolder(spark, data_dir).read("pages")
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
-def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
-    return scan_licenses(_documents(spark, folder)).drop("spans")
+    return scan_licenses(_documents(spark, data_dir)).drop("spans")
 
 
-def token_counts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The length of each document in greedy word pieces of a SentencePiece model's vocabulary."""
     vocabulary = WordPieces.from_piece_model(load_piece_model(model_path))
-    counted = count_tokens(_documents(spark, folder), vocabulary)
+    counted = count_tokens(_documents(spark, data_dir), vocabulary)
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
-def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return remove_repeats(_documents(spark, folder)).select(
+    return remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -109,13 +109,13 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document contains."""
-    return find_leaks(_documents(spark, folder), ParquetFolder(spark, folder).read("benchmark"))
+    return find_leaks(_documents(spark, data_dir), ParquetFolder(spark, data_dir).read("benchmark"))
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return ParquetFolder(spark, folder).read("documents")
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ParquetFolder(spark, data_dir).read("documents")
 
 
 def _is_held_out() -> Column:

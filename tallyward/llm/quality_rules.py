@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import ColumnOrName
+from tallyward.functions.columns import ColumnOrName, column, evaluated_once
 from tallyward.llm.documents import document_key, spread, whole_text, without
 from tallyward.operators.skew import lookup_join
 from tallyward.sources.workspace import materialize
@@ -135,9 +135,8 @@ def _exceeds(count: str, percent: float, total: str = "n_words") -> Column:
 
 
 def _judged(docs: DataFrame, host: ColumnOrName, rules: QualityRules) -> DataFrame:
-    host = F.col(host) if isinstance(host, str) else host
     texts = spread(docs).select(
-        document_key().alias("key"), host.alias("host"), whole_text().alias("text")
+        document_key().alias("key"), column(host).alias("host"), whole_text().alias("text")
     )
     too_short, repetitive = rules.base_failures().values()
     failed = (F.when(fails, name) for name, fails in rules.failures().items())
@@ -194,8 +193,7 @@ def _hashed_pairs(values: Column, distance: int) -> Column:
         later = F.slice(held, distance + 1, F.size(held))
         return F.zip_with(held, later, lambda first, second: F.xxhash64(first, second))
 
-    # As the argument of a lambda the array is built once, however often it is read.
-    return F.transform(F.array(values), pairs)[0]
+    return evaluated_once(values, pairs)
 
 
 def _sorted_windows(words: Column) -> Column:
