@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm.decontamination import find_leaks
-from tallyward.llm.documents import whole_text
 from tallyward.llm.html_text import extract_main_text
 from tallyward.llm.licenses import scan_licenses
 from tallyward.llm.near_duplicates import near_duplicate_groups
@@ -18,7 +17,7 @@ from tallyward.llm.quality_classifier import score_quality, train_quality_model
 from tallyward.llm.quality_rules import judge_documents
 from tallyward.llm.repeats import remove_repeats
 from tallyward.llm.resharding import files_as_shards, read_shards, reshard, row_size
-from tallyward.llm.sentence_pieces import decode_pieces, encode_documents
+from tallyward.llm.sentence_pieces import encode_documents
 from tallyward.llm.token_counts import WordPieces, count_tokens
 from tallyward.sources.folder import ParquetFolder
 from tallyward.sources.workspace import new_folder
@@ -73,11 +72,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text again."""
-    model = load_piece_model(model_path)
-    decoded = decode_pieces(F.col("token_ids"), model)
-    return encode_documents(_documents(spark, data_dir), model).select(
-        "doc_id", "token_ids", "n_tokens", (decoded == whole_text()).alias("round_trip")
-    )
+    encoded = encode_documents(_documents(spark, data_dir), load_piece_model(model_path))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

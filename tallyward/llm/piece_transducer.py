@@ -11,7 +11,6 @@ the lattice is composed further with an acceptor of such pairs, built as far as
 """
 
 import math
-from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,8 @@ from tallyward.llm.piece_models import PieceModel
 
 # SentencePiece scores an unknown character this far below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
-_PAIRS_REMEMBERED = 1 << 19
+# The acceptor remembers one pair of pieces for each remainder by this prime.
+_PAIR_SLOTS = 2_097_143
 
 # What stands before the first piece: a byte that UTF-8 never uses, so nothing merges with it.
 _NO_PIECE, _NO_TEXT = -1, b"\xff"
@@ -51,8 +51,9 @@ class PieceTransducer:
                 self.transitions[states[prefix[:-1]], prefix[-1]] = state
         self.outputs = np.array([model.piece_ids.get(prefix, -1) for prefix in states], np.int32)
 
-        self._merges = cache(self._merges)
-        self._stay_apart = lru_cache(_PAIRS_REMEMBERED)(self._stay_apart)
+        self._histories = {_NO_PIECE: [(_NO_TEXT, _NO_TEXT, -math.inf)]}
+        self._pairs = np.zeros(_PAIR_SLOTS, np.int64)
+        self._is_accepted = np.zeros(_PAIR_SLOTS, bool)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each UTF-8 text. No piece spans two words, so each is solved once."""
@@ -125,16 +126,21 @@ class PieceTransducer:
 
         Just one path to any place is accepted, so its last piece is the acceptor's state there.
         """
-        pairs = pa.array(lefts.astype(np.int64) << 32 | rights).dictionary_encode()
-        is_accepted = np.fromiter(map(self._stay_apart, pairs.dictionary.to_numpy().tolist()), bool)
-        return np.where(is_accepted, 0, math.inf)[pairs.indices.to_numpy()]
-
-    def _stay_apart(self, pair: int) -> bool:
+        pairs = (lefts.astype(np.int64) - _NO_PIECE) * len(self.weights) + rights + 1
+        slots = pairs % _PAIR_SLOTS
+        is_accepted, unseen = self._is_accepted[slots], np.flatnonzero(self._pairs[slots] != pairs)
+        new, firsts, repeats = np.unique(pairs[unseen], return_index=True, return_inverse=True)
+        firsts = unseen[firsts]
+        verdicts = map(self._stay_apart, lefts[firsts].tolist(), rights[firsts].tolist())
+        is_accepted[unseen] = np.fromiter(verdicts, bool)[repeats]
+        self._pairs[slots[firsts]], self._is_accepted[slots[firsts]] = new, is_accepted[firsts]
+        return np.where(is_accepted, 0, math.inf)
+
+    def _stay_apart(self, first: int, second: int) -> bool:
         """Replay the merges within two pieces by priority: none may be overtaken by one across.
 
         Nor is a piece accepted that merging never arrives at.
         """
-        first, second = divmod(pair, 1 << 32)
         left, right = iter(self._merges(first)), iter(self._merges(second))
         (_, tail, left_priority), (head, _, right_priority) = next(left), next(right)
         while True:
@@ -150,15 +156,15 @@ class PieceTransducer:
 
     def _merges(self, piece: int) -> list[tuple[bytes, bytes, float]]:
         """The first and last symbol, and the next merge's priority, as BPE builds up a piece."""
-        if piece == _NO_PIECE:
-            return [(_NO_TEXT, _NO_TEXT, -math.inf)]
+        if piece in self._histories:
+            return self._histories[piece]
         chars = self.model.spellings[piece].decode(errors="surrogateescape")
         symbols, history = [char.encode(errors="surrogateescape") for char in chars], []
         while True:
             priorities = [self._priority(a + b) for a, b in zip(symbols, symbols[1:])]
             history.append((symbols[0], symbols[-1], max(priorities, default=-math.inf)))
             if history[-1][2] == -math.inf:
-                return history
+                return self._histories.setdefault(piece, history)
             place = priorities.index(history[-1][2])
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
 

@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding as columns, with the ids of the SentencePiece library."""
+"""SentencePiece encoding and decoding, with the ids of the SentencePiece library."""
 
 from collections.abc import Iterator
 
@@ -8,60 +8,74 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.columns import ColumnOrName
 from tallyward.llm.arrays import flat_bytes, offsets_of, portions, text_portions
 from tallyward.llm.documents import spread, whole_text
 from tallyward.llm.piece_models import PieceModel
 from tallyward.llm.piece_transducer import PieceTransducer
 
 # More text at once has more repeated words to skip; the lattices take 30 to 200 bytes a byte.
-_TEXT_BYTES_AT_ONCE = 2 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 20
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``docs`` with the ``token_ids`` of each whole text and ``n_tokens``, replacing any so named.
+    """``docs`` with ``token_ids``, ``n_tokens`` and ``round_trip``, replacing any so named.
 
-    A null or empty text has no tokens, and no start or end token is added. Every row gives one row.
+    The ids are those of the whole text, without a start or end token. ``round_trip`` tells whether
+    they decode to that very text, as they do unless the normaliser changed it. A null or empty text
+    has no tokens. Every row gives one row. The model must have byte fallback.
     """
-    encoded = spread(docs).withColumn("token_ids", encode_pieces(whole_text(), model))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-
-
-def encode_pieces(text: Column, model: PieceModel) -> Column:
-    """The piece ids of a text, none for null. The model must have byte fallback."""
     if len(model.byte_ids) < 256:
         raise ValueError("The model has no byte fallback.")
     if any(b" " in piece.lstrip(b" ") for piece in model.piece_ids):
         raise ValueError("Models whose pieces span several words are not supported.")
+    names = ["token_ids", "n_tokens", "round_trip"]
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("token_ids array<int>, n_tokens long, round_trip boolean")
     def shortest_path_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = None
+        transducer, decode = None, _Decoder(model)
         for texts in batches:
             transducer = transducer or PieceTransducer(model)
             for rows in text_portions(texts, _TEXT_BYTES_AT_ONCE):
-                yield transducer.encode(texts[rows])
+                ids = transducer.encode(texts[rows])
+                columns = ids, ids.value_lengths().cast("int64"), pc.equal(decode(ids), texts[rows])
+                yield pa.StructArray.from_arrays(columns, names)
 
-    return shortest_path_pieces(F.coalesce(text, F.lit("")))
+    encoded = shortest_path_pieces(whole_text())
+    return spread(docs).withColumns({name: encoded[name] for name in names})
 
 
-def decode_pieces(ids: Column, model: PieceModel) -> Column:
+def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
     """The text that piece ids spell, which for an encoded text is its normal form.
 
     Null gives the empty text, and null and control ids spell nothing. Bytes that are not UTF-8
     become U+FFFD. An id that the model does not have is an error.
     """
-    spellings, prefix = model.spellings, b" " * model.normaliser.adds_prefix
 
     @F.arrow_udf("string")
     def spell_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(spellings, pa.large_binary())
+        decode = _Decoder(model)
         for lists in batches:
-            offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            for rows in portions(offsets, _IDS_AT_ONCE):
-                data, ends = flat_bytes(table.take(lists[rows].flatten()).fill_null(b""))
-                cuts = ends[offsets[rows] - offsets[rows.start]]
-                spelled = (text.tobytes().removeprefix(prefix) for text in np.split(data, cuts[1:]))
-                yield pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+            for rows in portions(_list_offsets(lists), _IDS_AT_ONCE):
+                yield decode(lists[rows])
 
     return spell_pieces(ids)
+
+
+class _Decoder:
+    """The transducer the other way round, which has just one path for any ids."""
+
+    def __init__(self, model: PieceModel):
+        self._spellings = pa.array(model.spellings, pa.large_binary())
+        self._prefix = b" " * model.normaliser.adds_prefix
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        data, ends = flat_bytes(self._spellings.take(lists.flatten()).fill_null(b""))
+        spelled = np.split(data, ends[_list_offsets(lists)[1:-1]])
+        texts = (text.tobytes().removeprefix(self._prefix) for text in spelled)
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def _list_offsets(lists: pa.Array) -> np.ndarray:
+    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
