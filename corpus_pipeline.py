@@ -7,6 +7,7 @@ repeated rows is stated by the operator that it calls.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.cli import main
 from tallyward.llm.decontamination import drop_contaminated
 from tallyward.llm.near_duplicates import drop_near_duplicates
 from tallyward.llm.piece_models import load_piece_model
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(functions={"run": run})
