@@ -30,7 +30,7 @@ _SETTINGS = ", ".join(
     for name, sql_type in _SETTING_TYPES.items()
 )
 
-_PARSED_REQUESTS = f"""
+PARSED_REQUESTS = f"""
     SELECT * REPLACE (
             if(json_exists(object, '$.threshold_diff'), threshold_diff, 0.05) AS threshold_diff,
             if(json_exists(object, '$.is_active'), is_active, true) AS is_active),
@@ -46,7 +46,7 @@ _PARSED_REQUESTS = f"""
         WHERE operation = 'UPSERT')"""
 
 LOADED_DEFINITIONS = f"""
-    WITH parsed AS ({_PARSED_REQUESTS})
+    WITH parsed AS ({PARSED_REQUESTS})
     SELECT * FROM (SELECT request_id, status, check_id FROM parsed)
     LEFT JOIN (SELECT request_id, {DEFINITION_COLUMNS} FROM parsed WHERE status = 'LOADED')
         USING (request_id, check_id)"""
@@ -55,8 +55,11 @@ VALIDATED_DEFINITIONS = f"""
     SELECT check_id, check_type, reason, {tolerance("threshold_diff")} AS effective_threshold
     FROM ({_VALIDATED})"""
 
-DEPLOYED_CHECKS = f"""
-    WITH validated AS ({_VALIDATED}),
+
+def deployment(definitions: str) -> str:
+    """What deploying makes of each id of the table ``definitions``."""
+    return f"""
+    WITH validated AS ({validated(definitions)}),
     valid AS (
         SELECT *, if(is_active IS FALSE, 'SUSPENDED', 'DEPLOYED') AS state,
             'TASK_' || check_id AS task_name
@@ -76,9 +79,12 @@ DEPLOYED_CHECKS = f"""
         {tolerance("threshold_diff")} AS threshold
     FROM valid WHERE check_type = 'CONSISTENCY'"""
 
+
+DEPLOYED_CHECKS = deployment("check_definitions")
+
 UPSERTED_DEFINITIONS = f"""
     WITH winners AS (
-        SELECT {DEFINITION_COLUMNS} FROM ({_PARSED_REQUESTS}) WHERE status = 'LOADED'
+        SELECT {DEFINITION_COLUMNS} FROM ({PARSED_REQUESTS}) WHERE status = 'LOADED'
         QUALIFY row_number() OVER (
             PARTITION BY check_id ORDER BY requested_at DESC, request_id DESC) = 1),
     oldest AS (

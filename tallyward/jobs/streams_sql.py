@@ -1,5 +1,6 @@
 """What the streaming jobs hold once all input has arrived, stated in DuckDB's SQL."""
 
+from tallyward.jobs.catalog_sql import PARSED_REQUESTS, deployment
 from tallyward.jobs.lake_sql import DECIDING_CHANGES, DEFINITION_COLUMNS, NOW, RUNS, difference
 
 VERSIONED_DEFINITIONS = f"""
@@ -8,6 +9,26 @@ VERSIONED_DEFINITIONS = f"""
     UNION ALL
     SELECT *, NULL FROM check_definitions ANTI JOIN deciding USING (check_id)"""
 
+EDITED_TASKS = f"""
+    WITH edits AS (
+        FROM (
+            FROM ({PARSED_REQUESTS}) WHERE status = 'LOADED'
+            UNION ALL BY NAME
+            FROM definition_requests WHERE operation = 'DROP' AND check_id IS NOT NULL)
+        QUALIFY row_number() OVER (
+            PARTITION BY check_id ORDER BY requested_at DESC, request_id DESC) = 1),
+    edited AS (
+        SELECT {DEFINITION_COLUMNS} FROM edits WHERE operation = 'UPSERT'
+        UNION ALL
+        SELECT * FROM check_definitions ANTI JOIN edits USING (check_id)),
+    fates AS (
+        FROM ({deployment("edited")})
+        UNION ALL BY NAME
+        SELECT check_id, 'DROPPED' AS state FROM edits WHERE operation = 'DROP')
+    SELECT check_id, request_id, state NOT IN ('DROPPED', 'REMOVED') AS still_defined,
+        fates.* EXCLUDE (check_id)
+    FROM fates LEFT JOIN edits USING (check_id)"""
+
 METER_FRESHNESS = f"""
     SELECT meter_id, max(read_at) AS max_date, count(landing_id) AS total_rows,
         if(max_date >= {NOW} - to_minutes(1440), 'OK', 'KO') AS result

@@ -82,6 +82,7 @@ STATEMENTS = {
     lineage.check_run_order: lineage_sql.CHECK_RUN_ORDER,
     lineage.failure_spread_by_link: lineage_sql.FAILURE_SPREAD_BY_LINK,
     streams.stream_definition_changes: streams_sql.VERSIONED_DEFINITIONS,
+    streams.stream_edits_to_tasks: streams_sql.EDITED_TASKS,
     streams.stream_meter_freshness: streams_sql.METER_FRESHNESS,
     streams.stream_duplicate_keys: streams_sql.DUPLICATED_READINGS,
     streams.stream_consistency_windows: streams_sql.CONSISTENCY_BY_HOUR,
