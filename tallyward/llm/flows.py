@@ -1,11 +1,14 @@
-"""Minimum-cost flow on a small network, by successive shortest paths."""
+"""Minimum-cost flow by successive shortest paths, where equally short ones share a search."""
 
 import math
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Hashable, Iterable
+from itertools import pairwise
 
 type Arc = tuple[Hashable, Hashable]
 
+_UNREACHED = (math.inf, 0)
+
 
 def min_cost_flow(
     arcs: Iterable[tuple[Hashable, Hashable, int, int]], source: Hashable, sink: Hashable
@@ -22,25 +25,48 @@ def min_cost_flow(
         costs[tail, head], costs[head, tail] = cost, -cost
         given.append((tail, head))
 
-    while path := _cheapest_path(room, costs, source, sink):
-        amount = min(room[tail][head] for tail, head in path)
-        for tail, head in path:
-            room[tail][head] -= amount
-            room[head][tail] += amount
+    while onward := _cheapest_arcs(room, costs, source, sink):
+        while path := _open_path(room, onward, source, sink):
+            amount = min(room[tail][head] for tail, head in path)
+            for tail, head in path:
+                room[tail][head] -= amount
+                room[head][tail] += amount
     return {(tail, head): room[head][tail] for tail, head in given if room[head][tail]}
 
 
-def _cheapest_path(room: dict, costs: dict, source: Hashable, sink: Hashable) -> list[Arc]:
-    """The arcs of a cheapest path with room left, by Bellman-Ford; none if there is no path."""
-    distances, parents, pending = {source: 0}, {}, deque([source])
+def _cheapest_arcs(room: dict, costs: dict, source: Hashable, sink: Hashable) -> dict:
+    """By tail, the heads on cheapest paths with room left, by Bellman-Ford; none without a path.
+
+    Of equally cheap paths the shortest count, so these arcs form no cycle.
+    """
+    distances, pending = {source: (0, 0)}, {source}
+
+    def via(tail: Hashable, head: Hashable) -> tuple[float, int]:
+        cost, hops = distances[tail]
+        return (cost + costs[tail, head], hops + 1) if room[tail][head] else _UNREACHED
+
     while pending:
-        tail = pending.popleft()
-        for head, left in room[tail].items():
-            if left and distances[tail] + costs[tail, head] < distances.get(head, math.inf):
-                distances[head], parents[head] = distances[tail] + costs[tail, head], tail
-                pending.append(head)
-    path, node = [], sink
-    while node in parents:
-        path.append((parents[node], node))
-        node = parents[node]
-    return path
+        tails, pending = pending, set()
+        for tail, head in ((tail, head) for tail in tails for head in room[tail]):
+            if via(tail, head) < distances.get(head, _UNREACHED):
+                distances[head] = via(tail, head)
+                pending.add(head)
+    return {
+        tail: [head for head in reversed(room[tail]) if via(tail, head) == distances.get(head)]
+        for tail in distances
+        if sink in distances
+    }
+
+
+def _open_path(room: dict, onward: dict, source: Hashable, sink: Hashable) -> list[Arc]:
+    """A path along ``onward``, from which full arcs and dead ends are struck on the way."""
+    nodes = [source]
+    while nodes and nodes[-1] != sink:
+        heads = onward[nodes[-1]]
+        if not heads:
+            nodes.pop()
+        elif room[nodes[-1]][heads[-1]] and (heads[-1] == sink or onward[heads[-1]]):
+            nodes.append(heads[-1])
+        else:
+            heads.pop()
+    return list(pairwise(nodes))

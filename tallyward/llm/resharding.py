@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyward.llm.flows import min_cost_flow
 from tallyward.sources.workspace import Store, scratch_tables
 
-# The most text in a rewritten file, and in a group of rows that stays together.
+# The most text in a rewritten file of several blocks, and in a group of rows that stays together.
 FILE_BYTES = 64 << 20
 
 # Shards end up within a block or so of their share. There are at most MAX_BLOCKS and one a file.
@@ -79,9 +79,10 @@ def reshard(
 ) -> list[ShardFile]:
     """The layout with a shard for each of ``capacities``, filled by ``row_size`` in proportion.
 
-    A shard keeps its number and as many of its rows as fit. Rewritten files go to ``folder``, which
-    must not exist. Rows that agree on the column ``together``, null included, share a shard unless
-    they outweigh a file or half the smallest shard; such a group is split to keep the balance.
+    A shard keeps its number and as many of its rows as fit. Rewritten files and, last of all, the
+    layout go to the new ``folder``. Rows that agree on the column ``together``, null included,
+    share a shard unless they outweigh a file or half the smallest shard; such a group is split to
+    keep the balance.
 
     Every row is kept once with all its columns, whatever is null or repeated in it. An empty layout
     stays empty.
@@ -94,27 +95,36 @@ def reshard(
         weights = store(_rows(spark, dict(enumerate(layout)), together).drop("row"))
         file_sizes = dict(weights.groupBy("file").sum("size").collect())
         targets = _shares(sum(file_sizes.values()), capacities)
-        largest_group = min(file_bytes, min(filter(None, targets)) // 2)
-        blocking = _Blocking(weights, file_sizes, len(targets), largest_group, store)
-
-        sizes = blocking.apply(weights).groupBy("file", "home", "block").sum("size").collect()
-        block_sizes = Counter()
-        for _, home, number, size in sizes:
-            block_sizes[home, number] += size
-        blocks = [_Block(size, *key) for key, size in sorted(block_sizes.items())]
+        blocking = _Blocking(weights, file_sizes, targets, file_bytes, store)
+        pieces = store(blocking.apply(weights).groupBy("file", "home", "block").agg(_size()))
+        blocks = pieces.groupBy("home", "block").agg(_size()).collect()
+        blocks = [_Block(size, file, number) for file, number, size in sorted(blocks)]
         shards = _assign_blocks(blocks, [file.shard for file in layout], targets)
 
-        destinations = defaultdict(set)
-        for file, home, number, _ in sizes:
-            destinations[file].add(shards[home, number])
-        whole = {file: min(to) for file, to in sorted(destinations.items()) if len(to) == 1}
-        kept = [layout[file]._replace(shard=shard) for file, shard in whole.items()]
-        leaving = [(shards[home, n], home, n, size) for f, home, n, size in sizes if f not in whole]
-        if leaving:
-            affected = {file: layout[file] for file in destinations if file not in whole}
-            rows = blocking.apply(_rows(spark, affected, together))
-            kept += _rewrite(rows, sorted(leaving), folder, file_bytes)
-    return sorted(kept, key=lambda file: file.shard)
+        plan = [{"home": home, "block": n, "shard": shard} for (home, n), shard in shards.items()]
+        pieces = pieces.join(_table(spark, plan), ["home", "block"])
+        fates = pieces.groupBy("file").agg(F.min("shard").alias("to"), F.max("shard").alias("last"))
+        whole = store(fates.where("to = last").drop("last"))
+        files = dict(enumerate(layout))
+        new_layout = [files.pop(file)._replace(shard=to) for file, to in sorted(whole.collect())]
+        if files:
+            leaving = pieces.join(whole, "file", "left_anti").groupBy("shard", "home", "block")
+            rows = blocking.apply(_rows(spark, files, together))
+            new_layout += _rewrite(rows, sorted(leaving.agg(_size()).collect()), folder, file_bytes)
+    new_layout.sort(key=lambda file: file.shard)
+    listed = [{"place": place, **file._asdict()} for place, file in enumerate(new_layout)]
+    spark.createDataFrame(pa.Table.from_pylist(listed)).write.parquet(f"{folder}/layout")
+    return new_layout
+
+
+def load_layout(spark: SparkSession, folder: str) -> list[ShardFile]:
+    """The layout that ``reshard`` has left in ``folder``."""
+    listed = spark.read.parquet(f"{folder}/layout").select("place", *ShardFile._fields)
+    return [ShardFile(*file) for _, *file in sorted(listed.collect())]
+
+
+def _size() -> Column:
+    return F.sum("size").alias("size")
 
 
 def plan_transfers(sizes: dict[int, int], targets: Sequence[int]) -> dict[tuple[int, int], int]:
@@ -200,18 +210,20 @@ class _Blocking:
         self,
         weights: DataFrame,
         file_sizes: dict[int, int],
-        n_shards: int,
-        largest_group: int,
+        targets: Sequence[int],
+        file_bytes: int,
         store: Store,
     ):
+        largest_group = min(file_bytes, min(filter(None, targets)) // 2)
         groups = (
             weights.dropna(subset="group")
             .groupBy("group")
-            .agg(F.min("file").alias("home"), F.count("*").alias("n"), F.sum("size").alias("size"))
+            .agg(F.min("file").alias("home"), F.count("*").alias("n"), _size())
             .where((F.col("n") > 1) & (F.col("size") <= largest_group))
         )
         self.homes = store(groups.select("group", "home"))
-        block_bytes = sum(file_sizes.values()) / min(MAX_BLOCKS, BLOCKS_PER_SHARD * n_shards)
+        wanted_bytes = min(file_bytes, sum(targets) / (BLOCKS_PER_SHARD * len(targets)))
+        block_bytes = max(wanted_bytes, sum(targets) / MAX_BLOCKS)
         counts = [
             {"home": file, "n_blocks": math.ceil(size / block_bytes)}
             for file, size in file_sizes.items()
@@ -233,8 +245,7 @@ def _rewrite(
 ) -> list[ShardFile]:
     """Write ``rows`` in new files of whole ``blocks``: shard, home, number and size, in order."""
     shards, parts, room = [], [], 0
-    for (shard, home, number), pieces in groupby(blocks, lambda block: block[:3]):
-        size = sum(piece[3] for piece in pieces)
+    for shard, home, number, size in blocks:
         if shards[-1:] != [shard] or size > room:
             shards.append(shard)
             room = file_bytes
@@ -251,9 +262,9 @@ def _rewrite(
         .sortWithinPartitions("part", "file", "index")
         .select("row.*", F.col("part").alias(name))
         .write.partitionBy(name)
-        .parquet(folder, compression="zstd")
+        .parquet(f"{folder}/rows", compression="zstd")
     )
-    written = sorted(_row_counts(spark.read.schema(schema).parquet(folder)))
+    written = sorted(_row_counts(spark.read.schema(schema).parquet(f"{folder}/rows")))
     return [
         ShardFile(shards[int(path.split("/")[-2].removeprefix(f"{name}="))], path, n_rows)
         for path, n_rows in written

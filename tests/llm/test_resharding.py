@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tallyward.llm.flows import min_cost_flow
 from tallyward.llm.resharding import (
     files_as_shards,
+    load_layout,
     plan_transfers,
     read_shards,
     reshard,
@@ -59,10 +60,18 @@ def test_only_the_surplus_moves():
     }
 
 
+def test_tens_of_thousands_of_shards_are_planned_exactly():
+    sizes = {shard: 100 + shard % 201 for shard in range(20_100)}
+    transfers = plan_transfers(sizes, [150] * 26_800)
+    moved = sum(amount for (giver, taker), amount in transfers.items() if giver != taker)
+    assert moved == sum(max(0, size - 150) for size in sizes.values())
+
+
 def test_growing_moves_the_fewest_bytes_and_spares_the_other_files(spark, tmp_path):
     files = numbered(range(1500)), numbered(range(1500, 1800)), numbered(range(1800, 2000))
     old = stored(spark, tmp_path / "old + new", *files)
     new = reshard(spark, old, [1, 1, 1, 2], str(tmp_path / "new"), file_bytes=50_000)
+    assert load_layout(spark, str(tmp_path / "new")) == new
     before, after = contents(spark, old), contents(spark, new)
 
     fifth = sum(row.size for row in before) / 5
@@ -80,7 +89,7 @@ def test_files_that_fit_change_shards_without_being_rewritten(spark, tmp_path):
     old = stored(spark, tmp_path / "old", *([(n, "same size")] for n in range(4)))
     new = reshard(spark, old, [1, 1], str(tmp_path / "new"))
     assert {file.path for file in new} == {file.path for file in old}
-    assert [file.shard for file in new] == [0, 0, 1, 1] and not (tmp_path / "new").exists()
+    assert [file.shard for file in new] == [0, 0, 1, 1] and not (tmp_path / "new/rows").exists()
 
 
 def test_copies_stay_together_unless_they_would_overfill_a_shard(spark, tmp_path):
