@@ -5,12 +5,14 @@ Only the groups are wanted, so a pair that is already connected is never compare
 1. Equal texts are represented by their first document.
 2. Each member of a bucket is compared with the bucket's first member. For a group of true copies,
    however large, that is one comparison each.
-3. A bucket that still holds several groups is *open*. Its members are dropped if they share too
-   few shingles with other groups to link, which disposes of documents that merely quote the same
-   passage. The rest are compared with a growing number of pivots until no bucket is open.
-
-The groups are the same as if all pairs of every bucket had been compared. Buckets are only counted,
-with partial aggregation, and joined from stored tables, so adaptive execution can split a hot one.
+3. A bucket that still holds several groups is *open*. A member leaves it if too few of its shingles
+   are widespread to carry a link, which disposes of documents that merely quote one passage and of
+   copies edited beyond the threshold. It could then link only through a rare shingle, and meets the
+   few documents that have one of those.
+4. The rest are compared with a growing number of pivots until no bucket is open.
+
+No link is lost that comparing all pairs of every bucket would find. Buckets are only counted, with
+partial aggregation, and joined from stored tables, so adaptive execution can split a hot one.
 """
 
 from itertools import count
@@ -28,6 +30,8 @@ _FIRST_QUOTA = 2
 _QUOTA_GROWTH = 8
 # So few comparisons cost less than another pass, so every bucket gets them on top of its quota.
 _FREE_PAIRS = 200
+# A shingle is rare if no more documents have it; all their pairs are among the free ones.
+_FEW_HOLDERS = 20
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -110,31 +114,34 @@ class _LinkSearch:
         """Every linked ``node`` with its ``component``."""
         stars = self.followers.selectExpr("first_id AS src", "doc_id AS dst")
         links = self._confirm(self.store(stars.distinct()))
-        components = connected_components(links.unionByName(known_links))
+        components = connected_components(links.unionByName(known_links)).where("node != component")
 
         # The first members have met all the others.
-        members = self._open(self.followers.select("bucket", "doc_id"), components)
-        members = self._able_to_link(members)
+        members = self._narrowed(self._open(self.followers.select("bucket", "doc_id"), components))
         for attempt in count():
             if members.isEmpty():
                 return components
-            smallest = F.min(F.struct("size", "doc_id")).alias("smallest")
-            members = self._open(members, components, smallest).where(self._reaches_smallest())
-            members = self.store(members.withColumn("is_pivot", self._is_pivot(attempt)))
+            members = self.store(self._with_pivots(members, components, attempt))
             pairs = self.store(self._pivot_pairs(members))
             if not pairs.isEmpty() and not (links := self._confirm(pairs)).isEmpty():
-                held = components.where("node != component").toDF("src", "dst")
-                components = connected_components(links.unionByName(held))
+                components = self._merged(components, links.select("between.*"))
             members = members.where("NOT is_pivot").select("bucket", "doc_id", "size", "reach")
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
-        """The ``src``, ``dst`` pairs whose full shingle sets are similar."""
+        """The ``pairs`` whose ``src`` and ``dst`` have similar full shingle sets."""
+        with_texts = pairs
         for end in ("src", "dst"):
-            pairs = pairs.join(self.texts.toDF(end, f"{end}_text"), end)
+            with_texts = with_texts.join(self.texts.toDF(end, f"{end}_text"), end)
         similar = self.similarity.confirmed(F.col("src_text"), F.col("dst_text"))
-        judged = self.store(pairs.select("src", "dst", similar.alias("similar")))
+        judged = self.store(with_texts.select(*pairs.columns, similar.alias("similar")))
         return judged.where("similar").drop("similar")
 
+    def _merged(self, components: DataFrame, links: DataFrame) -> DataFrame:
+        """The ``components`` after those at the ends of ``links`` have become one."""
+        moves = connected_components(links).where("node != component")
+        moved = components.join(moves.toDF("component", "moved"), "component", "left")
+        return self.store(moves.union(moved.select("node", F.coalesce("moved", "component"))))
+
     def _open(self, members: DataFrame, components: DataFrame, *measures: Column) -> DataFrame:
         """The members of buckets that hold several components, with ``measures`` of the bucket.
 
@@ -155,10 +162,12 @@ class _LinkSearch:
             buckets = buckets.join(members.groupBy("bucket").agg(*measures), "bucket")
         return members.join(self.store(buckets), "bucket")
 
-    def _able_to_link(self, members: DataFrame) -> DataFrame:
-        """The members that may still link, with the ``size`` and ``reach`` of their sets.
+    def _narrowed(self, members: DataFrame) -> DataFrame:
+        """The members that may still link, with the ``size`` of their sets and their ``reach``.
 
-        The reach counts the shingles that another component has too. No new link can rest on more.
+        A new link can rest only on shingles that another component has too. In a band's bucket the
+        reach counts the widespread ones. The holders of a rare one form a bucket of their own, a
+        *circle*, in which the reach counts all.
         """
         owners = members.select("doc_id", "component").distinct()
         hashes = self.similarity.shingle_hashes(F.col("text"))
@@ -166,38 +175,55 @@ class _LinkSearch:
         shingles = self.store(sets).select(
             "doc_id", "component", F.size("set").alias("size"), F.explode("set").alias("shingle")
         )
-        spans = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
-        shared = self.store(spans.where("shared").select("shingle"))
-        bounds = (
-            shingles.join(shared, "shingle", "left_semi")
+        census = shingles.groupBy("shingle").agg(
+            F.expr("min(component) < max(component) AS is_shared"),
+            F.when(F.count("*") <= _FEW_HOLDERS, F.bit_xor(F.xxhash64("doc_id"))).alias("circle"),
+        )
+        holdings = self.store(
+            shingles.join(self.store(census.where("is_shared")), "shingle")
             .groupBy("doc_id")
-            .agg(F.min("size").cast("long").alias("size"), F.count("*").alias("reach"))
-            .where(self.similarity.reached(F.col("reach"), F.col("size"), F.col("reach")))
+            .agg(
+                F.min("size").cast("long").alias("size"),
+                F.count("*").alias("n_shared"),
+                F.count_if(F.isnull("circle")).alias("reach"),
+                F.collect_set("circle").alias("circles"),
+            )
         )
-        return members.select("bucket", "doc_id").join(self.store(bounds), "doc_id")
+        circles = holdings.select(F.explode("circles"), "doc_id", "size", "n_shared")
+        bands = members.join(holdings, "doc_id").select("bucket", "doc_id", "size", "reach")
+        reach = F.col("reach")
+        return bands.union(circles).where(self.similarity.reached(reach, F.col("size"), reach))
 
-    def _reaches_smallest(self) -> Column:
-        """Whether a member's reach suffices for the smallest set of its bucket."""
-        return self.similarity.reached(F.col("reach"), F.col("size"), F.col("smallest.size"))
+    def _with_pivots(self, members: DataFrame, components: DataFrame, attempt: int) -> DataFrame:
+        """The members of open buckets whose reach suffices for the smallest set there.
 
-    @staticmethod
-    def _is_pivot(attempt: int) -> Column:
-        """A bucket's smallest set, which is the easiest to link with, and a draw from the others.
-
-        The draw depends on the id alone, so that different buckets propose the same pairs.
+        ``is_pivot`` marks the member with the most reach to spare, which is the easiest to link
+        with, and a draw from the others. The draw depends on the id alone, so that different
+        buckets propose the same pairs.
         """
+        reach, size, percent = F.col("reach"), F.col("size"), self.similarity.percent
+        spare = F.struct((100 + percent) * reach - percent * size, "doc_id")
+        measures = F.min(size).alias("least"), F.max(spare).alias("best")
+        opened = self._open(members, components, *measures)
         quota = float(_FIRST_QUOTA * _QUOTA_GROWTH**attempt)
         draw = F.pmod(F.xxhash64("doc_id", F.lit(attempt)), F.lit(1 << 52)) / (1 << 52)
-        is_drawn = draw * F.col("n_pairs") < quota * F.col("n_members")
-        return is_drawn | F.expr("doc_id = smallest.doc_id")
+        is_drawn = draw * F.col("n_pairs") < quota * F.col("n_members") + _FREE_PAIRS
+        return opened.where(self.similarity.reached(reach, size, F.col("least"))).withColumn(
+            "is_pivot", is_drawn | F.expr("doc_id = best.doc_id")
+        )
 
     def _pivot_pairs(self, members: DataFrame) -> DataFrame:
-        """Each pivot with the members of other components that its bounds do not rule out."""
+        """The pairs with a pivot that their bounds allow and that lie ``between`` components."""
         pairs = members.where("is_pivot").alias("a").join(members.alias("b"), "bucket")
         common = F.least("a.reach", "b.reach")
+
+        def ends(name: str) -> list[Column]:
+            both = f"a.{name}", f"b.{name}"
+            return [F.least(*both).alias("src"), F.greatest(*both).alias("dst")]
+
         return (
             pairs.where("a.component != b.component")
             .where(self.similarity.reached(common, F.col("a.size"), F.col("b.size")))
-            .selectExpr("least(a.doc_id, b.doc_id) AS src", "greatest(a.doc_id, b.doc_id) AS dst")
+            .select(*ends("doc_id"), F.struct(*ends("component")).alias("between"))
             .distinct()
         )

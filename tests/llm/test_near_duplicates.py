@@ -24,7 +24,7 @@ def brute_force(texts: list[str]) -> list[tuple]:
 def edited(text: str, draw: random.Random, n_edits: int) -> str:
     words = text.split()
     for _ in range(n_edits):
-        words[draw.randrange(len(words))] = f"edit{draw.random()}"
+        words[draw.randrange(len(words))] = draw.choice(["this", "that"])
     return " ".join(words)
 
 
@@ -50,7 +50,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     draw = random.Random(1)
     chain, passage, boundary = prose(2, 400).split(), prose(3, 60), prose(4, 45).split()
     texts = [
-        *(edited(prose(1, 120), draw, draw.randint(1, 4)) for _ in range(60)),
+        *(edited(prose(1, 120), draw, draw.randint(1, 5)) for _ in range(150)),
         *(" ".join(chain[start : start + 100]) for start in range(0, 150, 10)),
         *(f"{passage} {prose(100 + n, draw.randint(8, 30))}" for n in range(60)),
         *[prose(5, 50)] * 30,
