@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import ColumnOrName, union_all
 from tallyward.operators.changes import first_rows
 from tallyward.operators.skew import HotKeys, lookup_join, shuffle_partitions
+from tallyward.sources.sizes import is_small
 from tallyward.sources.workspace import Passes, materialize, scratch_tables
 
 _MAX_HOPS_PER_PASS = 12
@@ -32,6 +33,12 @@ def _settle(start: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> Data
         state = passes.store(improve(state).observe(seen, F.count_if("changed").alias("changes")))
         if not seen.get["changes"]:
             return state.drop("changed")
+        state = _gathered(state)
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rows that are known to be few in one partition, whose groupings then need no shuffle."""
+    return rows.coalesce(1) if is_small(rows) else rows
 
 
 def _accept(
@@ -60,7 +67,11 @@ def label_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with the least node connected to it, ``component``, ignoring direction."""
-    arcs = materialize(edges.unionByName(_reversed(edges)))
+    with scratch_tables(edges.sparkSession) as store:
+        return _least_connected(_gathered(store(edges.unionByName(_reversed(edges)))))
+
+
+def _least_connected(arcs: DataFrame) -> DataFrame:
     hubs = HotKeys(arcs, ["src"])
 
     def improve(state: DataFrame) -> DataFrame:
@@ -138,7 +149,7 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
 
     Every node must have a parent and a child. ``far`` is an ancestor whose distance doubles.
     """
-    arcs = _both_ways(edges)
+    arcs = _both_ways(_gathered(edges))
 
     def improve(state: DataFrame) -> DataFrame:
         jumps = state.selectExpr("forward", "far AS src", "node AS dst", "true AS jumped")
@@ -175,7 +186,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     The graph must have no cycle.
     """
-    edges = materialize(edges).withColumn("length", F.lit(1))
+    edges = _gathered(materialize(edges)).withColumn("length", F.lit(1))
 
     def improve(state: DataFrame) -> DataFrame:
         known_paths = state.selectExpr("start AS src", "node AS dst", "hops AS length")
@@ -207,7 +218,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, nearest_only: bool) ->
 
         # Each pass stores only its news. Those of its last hop are ``open``: yet to be passed on.
         found = [origins.selectExpr("node", "node AS origin", "0 AS hops", "true AS open")]
-        while not (reached := found[-1].where("open")).isEmpty():
+        while not (reached := _gathered(found[-1]).where("open")).isEmpty():
             crowded = HotKeys(reached.withColumnRenamed("node", "src"), ["src"])
             for _ in range(1 if crowded.exist() else min(2 * len(found), _MAX_HOPS_PER_PASS)):
                 offers = _pass_on(routes, reached.withColumnRenamed("node", "src"), hubs, crowded)
