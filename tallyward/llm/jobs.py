@@ -96,12 +96,16 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return remove_repeats(_documents(spark, data_dir)).select(
+
+    def digest(kept: Column) -> Column:
+        return F.struct(F.length(kept).alias("size"), F.sha2(kept, 256).alias("sha256"))
+
+    return remove_repeats(_documents(spark, data_dir), summarize=digest).select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        (F.col("n_bytes") - F.col("kept.size")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("kept.sha256").alias("kept_sha256"),
     )
 
 

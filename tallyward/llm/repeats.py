@@ -11,7 +11,7 @@ should hold, as at the edge of a passage that a third of the corpus quotes, is s
 excerpts again with longer anchors. The longest anchor is the string itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyward.functions.columns import evaluated_once, union_all
 from tallyward.llm.arrays import begins_run, binary_array, flat_bytes, offsets_of, portions, ranges
 from tallyward.llm.documents import document_key, spread
 from tallyward.llm.run_length_index import RunLengthIndex
@@ -42,25 +43,31 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_anchor_bytes: int = MAX_ANCHOR_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_anchor_bytes: int = MAX_ANCHOR_BYTES,
+    summarize: Callable[[Column], Column] = lambda kept: kept,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts
     anywhere else, in the same document or another; no occurrence is spared. Spans are maximal and
-    in order, with a ``start`` from 0 and an exclusive ``end``.
+    in order, with a ``start`` from 0 and an exclusive ``end``. If less than the bytes is wanted,
+    such as their digest, ``summarize`` takes it before the untouched texts would be shuffled.
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Every row is a document
     of its own, also if its id is null or repeated, so repeated rows remove each other. An empty
     table gives an empty result.
     """
-    rows = _with_spans(docs, min_bytes, max_anchor_bytes)
-    data = _utf8("row.text")
-    return rows.select(
-        "row.doc_id",
-        F.length(data).cast("long").alias("n_bytes"),
-        "spans",
-        F.array_join(_between(data, F.col("spans")), "").cast("binary").alias("kept"),
+    rest = F.array_join("pieces", "").cast("binary")
+    edits = _edits(docs, min_bytes, max_anchor_bytes).withColumn("rest", summarize(rest))
+    whole = docs.select(
+        document_key().alias("key"),
+        F.length(_utf8()).cast("long").alias("n_bytes"),
+        summarize(_utf8()).alias("whole"),
+    )
+    return whole.join(edits, "key", "left").selectExpr(
+        "key.doc_id", "n_bytes", "ifnull(spans, array()) AS spans", "ifnull(rest, whole) AS kept"
     )
 
 
@@ -70,14 +77,13 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A character that a cut splits goes too, and so does a document that is cut down to white space.
     Documents without repeats, those with a null or empty text among them, stay as they are.
     """
-    is_cut = F.size("spans") > 0
     pieces = F.transform(
-        _between(_utf8("row.text"), F.col("spans")),
+        "pieces",
         lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}")),
     )
-    rows = _with_spans(docs, min_bytes, MAX_ANCHOR_BYTES).select(
-        "row", F.when(is_cut, F.array_join(pieces, "")).alias("rest")
-    )
+    edits = _edits(docs, min_bytes, MAX_ANCHOR_BYTES).withColumn("rest", F.array_join(pieces, ""))
+    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    rows = keyed.join(edits, "key", "left")
     row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("rest").cast(docs.schema["n_chars"].dataType)
@@ -86,41 +92,37 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return rows.where(has_text).select(row.alias("row")).select("row.*")
 
 
-def _utf8(column: str) -> Column:
-    return F.coalesce(F.col(column), F.lit("")).cast("binary")
+def _utf8() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
 
 
 def _between(data: Column, spans: Column) -> Column:
     """The pieces of ``data`` around the spans, as strings that need not be valid UTF-8."""
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length(data))
 
     def pieces(whole: Column) -> Column:
+        starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(whole))
         return F.zip_with(starts, ends, lambda a, b: whole.substr(a + 1, b - a).cast("string"))
 
-    # As the argument of a lambda the bytes are copied out of their row once, not once a piece.
-    return F.transform(F.array(data), pieces)[0]
+    return evaluated_once(data, pieces)
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataFrame:
-    """Each ``row`` of ``docs`` with its ``spans``."""
+def _edits(docs: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataFrame:
+    """The ``spans`` of each ``key`` that has any, and the ``pieces`` of its text around them."""
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive: {min_bytes}")
-    texts = spread(docs).select(document_key().alias("key"), _utf8("text").alias("data"))
+    texts = spread(docs).select(document_key().alias("key"), _utf8().alias("data"))
     anchor_bytes = min(_ANCHOR_BYTES, (min_bytes + 1) // 2)
     with scratch_tables(docs.sparkSession) as store:
-        matches = _matches(texts, min_bytes, anchor_bytes, max_anchor_bytes, store)
-        spans = materialize(_merged(matches))
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(spans, "key", "left").select(
-        "row", F.coalesce("spans", F.array()).alias("spans")
-    )
+        matches, suspects = _matches(texts, min_bytes, anchor_bytes, max_anchor_bytes, store)
+        edited = suspects.join(_merged(matches), "key").dropDuplicates(["key"])
+        pieces = _between(F.col("data"), F.col("spans")).alias("pieces")
+        return materialize(edited.select("key", "spans", pieces))
 
 
 def _matches(
     texts: DataFrame, min_bytes: int, anchor_bytes: int, max_anchor_bytes: int, store: Store
-) -> DataFrame:
-    """``key``, ``start`` and ``end`` of matches that together cover all repeats in ``texts``."""
+) -> tuple[DataFrame, DataFrame]:
+    """Matches (``key``, ``start``, ``end``) that cover all repeats, and the suspect texts."""
     schema = StructType([texts.schema["key"]])
     schema.add("start", "integer").add("size", "integer")
     schema.add("anchor", "long").add("digest", "binary").add("is_periodic", "boolean")
@@ -129,37 +131,47 @@ def _matches(
     anchors = places.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(is_periodic) AS recurs"))
     shared = store(anchors.where("recurs").select("anchor"))
     places = store(places.join(shared, "anchor", "left_semi"))
-    excerpts = store(_distinct_excerpts(texts, places, store))
 
-    is_crowded = (F.col("anchor_size") > max_anchor_bytes) & F.lit(anchor_bytes < min_bytes)
-    grouped = excerpts.where(~is_crowded).repartition("anchor").sortWithinPartitions("anchor")
+    counted = places.groupBy("anchor", "digest", "size").agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("first")
+    )
+    excerpts = store(counted.select("anchor", "digest", "size", "copies", "first.*"))
+    sizes = excerpts.groupBy("anchor").agg((F.sum("size") > max_anchor_bytes).alias("is_crowded"))
+    crowded = store(sizes.where(F.col("is_crowded") & F.lit(anchor_bytes < min_bytes)))
+    suspects = store(texts.join(_cuts(excerpts.join(crowded, "anchor", "left"), places), "key"))
+
+    grouped = _cut_out(suspects, "cuts").repartition("anchor").sortWithinPartitions("anchor")
     index = partial(_indexed_matches, min_bytes=min_bytes)
     found = grouped.mapInArrow(index, "digest binary, start int, end int")
-
-    crowded = excerpts.where(is_crowded)
     if not crowded.isEmpty():
         longer = min_bytes - (min_bytes - anchor_bytes) // _SPLIT
         # Two copies of an excerpt repeat it as well as any number does.
-        parts = crowded.selectExpr(
+        parts = _cut_out(suspects, "crowded_cuts").selectExpr(
             "digest AS key", "explode(array_repeat(data, int(least(copies, 2)))) AS data"
         )
-        found = found.union(_matches(parts, min_bytes, longer, max_anchor_bytes, store))
+        found = found.union(_matches(parts, min_bytes, longer, max_anchor_bytes, store)[0])
 
     placed = places.withColumnRenamed("start", "origin").join(store(found), "digest")
-    return placed.selectExpr("key", "origin + start AS start", "origin + end AS end")
+    matches = placed.selectExpr("key", "origin + start AS start", "origin + end AS end")
+    return matches, suspects.select("key", "data")
+
+
+def _cuts(excerpts: DataFrame, places: DataFrame) -> DataFrame:
+    """For each ``key`` of ``places``, the distinct excerpts that are to be cut from its text."""
+    cut = F.when(F.isnotnull("copies"), F.struct("anchor", "digest", "copies", "start", "size"))
+    return (
+        union_all([excerpts, places.select("key")])
+        .groupBy("key")
+        .agg(
+            F.collect_list(F.when(F.isnull("is_crowded"), cut)).alias("cuts"),
+            F.collect_list(F.when(F.col("is_crowded"), cut)).alias("crowded_cuts"),
+        )
+    )
 
 
-def _distinct_excerpts(texts: DataFrame, places: DataFrame, store: Store) -> DataFrame:
-    """Each excerpt once, with its ``data``, its ``copies`` and the size of all its anchor's."""
-    counted = places.groupBy("anchor", "digest", "size").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("first")
-    )
-    excerpts = store(counted.select("anchor", "digest", "size", "copies", "first.*"))
-    sizes = store(excerpts.groupBy("anchor").agg(F.sum("size").alias("anchor_size")))
-    cut = F.struct("anchor", "digest", "copies", "anchor_size", "start", "size")
-    wanted = excerpts.join(sizes, "anchor").groupBy("key").agg(F.collect_list(cut).alias("cuts"))
-    fields = "anchor long, digest binary, copies long, anchor_size long, data binary"
-    return texts.join(wanted, "key").select("data", "cuts").mapInArrow(_cut_excerpts, fields)
+def _cut_out(suspects: DataFrame, cuts: str) -> DataFrame:
+    wanted = suspects.select("data", F.col(cuts).alias("cuts")).where("size(cuts) > 0")
+    return wanted.mapInArrow(_cut_excerpts, "anchor long, digest binary, copies long, data binary")
 
 
 def _merged(matches: DataFrame) -> DataFrame:
