@@ -32,6 +32,7 @@ _QUOTA_GROWTH = 8
 _FREE_PAIRS = 200
 # A shingle is rare if no more documents have it; all their pairs are among the free ones.
 _FEW_HOLDERS = 20
+_PARITY_WORDS = 8
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -117,7 +118,9 @@ class _LinkSearch:
         components = connected_components(links.unionByName(known_links)).where("node != component")
 
         # The first members have met all the others.
-        members = self._narrowed(self._open(self.followers.select("bucket", "doc_id"), components))
+        members = self.store(self._open(self.followers.select("bucket", "doc_id"), components))
+        members = self._narrowed(members)
+        columns = members.columns
         for attempt in count():
             if members.isEmpty():
                 return components
@@ -125,7 +128,7 @@ class _LinkSearch:
             pairs = self.store(self._pivot_pairs(members))
             if not pairs.isEmpty() and not (links := self._confirm(pairs)).isEmpty():
                 components = self._merged(components, links.select("between.*"))
-            members = members.where("NOT is_pivot").select("bucket", "doc_id", "size", "reach")
+            members = members.where("NOT is_pivot").select(*columns)
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` whose ``src`` and ``dst`` have similar full shingle sets."""
@@ -166,8 +169,8 @@ class _LinkSearch:
         """The members that may still link, with the ``size`` of their sets and their ``reach``.
 
         A new link can rest only on shingles that another component has too. In a band's bucket the
-        reach counts the widespread ones. The holders of a rare one form a bucket of their own, a
-        *circle*, in which the reach counts all.
+        reach counts the widespread ones, and each of them flips one bit of the member's ``parity``.
+        The holders of a rare one form a bucket of their own, a *circle*, where all count.
         """
         owners = members.select("doc_id", "component").distinct()
         hashes = self.similarity.shingle_hashes(F.col("text"))
@@ -179,6 +182,9 @@ class _LinkSearch:
             F.expr("min(component) < max(component) AS is_shared"),
             F.when(F.count("*") <= _FEW_HOLDERS, F.bit_xor(F.xxhash64("doc_id"))).alias("circle"),
         )
+        bit = F.expr("if(circle IS NULL, shiftleft(1L, int(shingle & 63)), 0)")
+        word = F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS))
+        parity = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS))
         holdings = self.store(
             shingles.join(self.store(census.where("is_shared")), "shingle")
             .groupBy("doc_id")
@@ -186,12 +192,13 @@ class _LinkSearch:
                 F.min("size").cast("long").alias("size"),
                 F.count("*").alias("n_shared"),
                 F.count_if(F.isnull("circle")).alias("reach"),
+                F.array(*parity).alias("parity"),
                 F.collect_set("circle").alias("circles"),
             )
         )
-        circles = holdings.select(F.explode("circles"), "doc_id", "size", "n_shared")
-        bands = members.join(holdings, "doc_id").select("bucket", "doc_id", "size", "reach")
-        reach = F.col("reach")
+        reach, even = F.col("reach"), F.array_repeat(F.lit(0), _PARITY_WORDS)
+        circles = holdings.select(F.explode("circles"), "doc_id", "size", "n_shared", even)
+        bands = members.join(holdings, "doc_id").select("bucket", "doc_id", "size", reach, "parity")
         return bands.union(circles).where(self.similarity.reached(reach, F.col("size"), reach))
 
     def _with_pivots(self, members: DataFrame, components: DataFrame, attempt: int) -> DataFrame:
@@ -213,9 +220,14 @@ class _LinkSearch:
         )
 
     def _pivot_pairs(self, members: DataFrame) -> DataFrame:
-        """The pairs with a pivot that their bounds allow and that lie ``between`` components."""
+        """The pairs with a pivot that their bounds allow and that lie ``between`` components.
+
+        Two sets differ in at least as many shingles as their parities do in bits (the bitmap filter
+        of Sandes, Teodoro and Melo, 2020), which tells apart copies edited in different places.
+        """
         pairs = members.where("is_pivot").alias("a").join(members.alias("b"), "bucket")
-        common = F.least("a.reach", "b.reach")
+        bits = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(_PARITY_WORDS))
+        common = F.least("a.reach", "b.reach", F.expr(f"(a.reach + b.reach - ({bits})) div 2"))
 
         def ends(name: str) -> list[Column]:
             both = f"a.{name}", f"b.{name}"

@@ -64,7 +64,7 @@ def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
 
 
 class _Decoder:
-    """The transducer the other way round, which has just one path for any ids."""
+    """The inverse of the transducer, which has just one path for any ids."""
 
     def __init__(self, model: PieceModel):
         self._spellings = pa.array(model.spellings, pa.large_binary())
