@@ -7,6 +7,7 @@ that name does nothing.
 """
 
 import re
+import threading
 import uuid
 from typing import NamedTuple
 
@@ -46,7 +47,7 @@ def content_name(purpose: str, rows: DataFrame) -> str:
 
 
 class Table:
-    """A stored table with one writer at a time.
+    """A stored table, written through one object at a time, which threads may share.
 
     ``base`` adopts existing rows as version 0 without copying them. Without ``schema`` or
     ``base``, the table takes the schema of the first rows written to it.
@@ -64,6 +65,7 @@ class Table:
         self.schema = base.schema if schema is None and base is not None else schema
         self._base = base
         self._seen: list[Commit] = []
+        self._numbering = threading.Lock()
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first. Those that were seen before are not visited again."""
@@ -157,18 +159,22 @@ class Table:
             raise ValueError(f"A write is named with letters, digits, '_', '.' and '-': {name!r}")
         if self.schema is None:
             self.schema = rows.schema
-        commits = self.commits()
-        commit = next((commit for commit in commits if commit.name == name), None)
+        commit = next((commit for commit in self.commits() if commit.name == name), None)
         if commit is None:
-            version = commits[-1].version + 1 if commits else 1
-            folder = f"{version:010d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
-            pending, path = f"{self.path}/pending-{folder}", f"{self.path}/{folder}"
+            pending = f"{self.path}/pending-{name}-{uuid.uuid4().hex[:8]}"
             rows.select(*self.schema.names).write.option(_WRITE_MARKER, "true").parquet(pending)
-            file_system, written = hadoop_path(self.spark, pending)
+            commit = self._commit(pending, kind, name)
+        return self._scan([commit])
+
+    def _commit(self, pending: str, kind: str, name: str) -> Commit:
+        """Make a written folder the next version. Writes that overlap are numbered as they end."""
+        file_system, written = hadoop_path(self.spark, pending)
+        with self._numbering:
+            version = self.version() + 1
+            path = f"{self.path}/{version:010d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
             if not file_system.rename(written, hadoop_path(self.spark, path)[1]):
                 raise OSError(f"Could not commit {path}")
-            commit = Commit(version, kind == "replace", name, path)
-        return self._scan([commit])
+        return Commit(version, kind == "replace", name, path)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if commits:

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyward.sources.folder import list_paths
@@ -120,3 +121,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_write_that_another_overtakes_gets_the_next_version(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    write_files = DataFrameWriter.parquet
+
+    def write_and_be_overtaken(writer: DataFrameWriter, path: str) -> None:
+        monkeypatch.undo()
+        write_files(writer, path)
+        table.append(spark.range(1), "quick")
+        assert table.has("quick")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_be_overtaken)
+    table.append(spark.range(2), "slow")
+    assert [(c.version, c.name) for c in table.commits()] == [(1, "quick"), (2, "slow")]
+    assert table.read_commit("slow").count() == 2
