@@ -2,8 +2,9 @@
 
 A passage of m characters that occurs with at most k edits shares at least ``m + 1 - q * (k + 1)``
 of its q-grams with the text, on at most k + 1 neighbouring diagonals (the q-gram lemma; the filter
-follows Rasmussen, Stoye and Myers, 2006). So shared q-grams are counted in overlapping bands of
-diagonals, and only bands that reach the bound are aligned. The filter loses no match.
+follows Rasmussen, Stoye and Myers, 2006). So shared q-grams are counted in a window that slides
+along each band of diagonals, and where they reach the bound, item and text are aligned in both
+directions from there. The filter loses no match, wherever in the item it begins.
 
 The corpus is never shuffled for the search. The benchmark goes to it in blocks of bounded size.
 """
@@ -11,11 +12,9 @@ The corpus is never shuffled for the search. The benchmark goes to it in blocks
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,10 +28,11 @@ from tallyward.sources.workspace import materialize
 _TEXT_BYTES_AT_ONCE = 1 << 18
 _CHARS_AT_ONCE = 1 << 19
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 1 << 12
+_SEEDS_AT_ONCE = 1 << 12
+_PIECE_STRIDE = 1 << 12
 _SPACE = ord(" ")
 
-Passage = tuple[int | None, np.ndarray]
+Piece = tuple[int | None, str]
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,13 @@ class LeakSearch:
     """What counts as a leak.
 
     Texts are compared in lower case, with one space for each run of characters that are neither
-    letters nor digits. An item is cut into passages of ``passage_chars`` that overlap by half, and
-    has leaked if one of them occurs with at most ``edit_percent`` edits per hundred characters. A
-    shorter item is one passage, with no more edits than leave a q-gram whole. An item under
-    ``min_chars`` could occur by chance and is no evidence.
+    letters nor digits. A passage is any stretch of an item, at any offset, that is ``quote_chars``
+    to ``passage_chars`` long. The item has leaked if a passage occurs with at most ``edit_percent``
+    edits per hundred characters, and no more than leave a q-gram whole. A shorter item is one
+    passage. An item under ``min_chars`` could occur by chance and is no evidence.
 
-    ``block_passages`` bounds what is sent to the tasks; each block takes one scan of the corpus.
+    The tasks get the items in blocks with as much text as ``block_passages`` of the longest
+    passages; each block takes one scan of the corpus.
     """
 
     passage_chars: int = 100
@@ -53,10 +54,13 @@ class LeakSearch:
     gram_chars: int = 10
     min_chars: int = 30
     block_passages: int = 20_000
+    quote_chars: int = 66
 
     def __post_init__(self):
         if not 0 < self.gram_chars <= self.min_chars <= self.passage_chars:
             raise ValueError("Sizes must rise from gram_chars to min_chars to passage_chars.")
+        if self.quote_chars < self.min_chars:
+            raise ValueError("quote_chars must not be under min_chars.")
         edits = self.passage_chars * self.edit_percent // 100
         if not 0 <= edits < self.passage_chars // self.gram_chars:
             raise ValueError("So many edits could spoil every q-gram; lower gram_chars.")
@@ -65,14 +69,25 @@ class LeakSearch:
         """The edits allowed in passages of these lengths."""
         return np.minimum(lengths * self.edit_percent // 100, lengths // self.gram_chars - 1)
 
-    def passages(self, items: Iterable[tuple[int | None, str]]) -> Iterator[Passage]:
-        """The passages of benchmark items, each with its item's id."""
+    def shortest_passage(self, lengths: np.ndarray) -> np.ndarray:
+        """The length of the shortest passage in items of these lengths."""
+        return np.minimum(lengths, min(self.quote_chars, self.passage_chars))
+
+    def least_shared(self, lengths: np.ndarray) -> np.ndarray:
+        """The fewest q-grams that a leaked passage keeps whole, in items of these lengths."""
+        sizes = np.arange(self.passage_chars + 1)
+        shared = sizes + 1 - self.gram_chars * (self.edit_budget(sizes) + 1)
+        shared[self.quote_chars :] = np.minimum.accumulate(shared[self.quote_chars :])
+        return shared[np.minimum(lengths, self.passage_chars)]
+
+    def pieces(self, items: Iterable[tuple[int | None, str]]) -> Iterator[Piece]:
+        """The normalised items with their ids, long ones in pieces that keep each passage whole."""
+        overlap = self.passage_chars - 1
         for item_id, text in items:
-            chars = np.trim_zeros(_folded([text], 0)[0] - _SPACE, "b") + _SPACE
-            if len(chars) >= self.min_chars:
-                last = max(0, len(chars) - self.passage_chars)
-                for start in [*range(0, last, (self.passage_chars + 1) // 2), last]:
-                    yield item_id, chars[start : start + self.passage_chars]
+            text = _folded([text], 0)[0].tobytes().decode("utf-32-le").rstrip()
+            if len(text) >= self.min_chars:
+                for start in range(0, max(1, len(text) - overlap), _PIECE_STRIDE):
+                    yield item_id, text[start : start + _PIECE_STRIDE + overlap]
 
 
 def find_leaks(
@@ -122,22 +137,34 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataF
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator()
     found = [
         materialize(texts.mapInArrow(partial(_scan, block=block, search=search), schema))
-        for block in batched(search.passages(items), search.block_passages)
+        for block in _blocks(search.pieces(items), search.block_passages * search.passage_chars)
     ]
     return union_all(found) if found else empty_frame(docs.sparkSession, schema)
 
 
+def _blocks(pieces: Iterable[Piece], block_chars: int) -> Iterator[list[Piece]]:
+    block, size = [], 0
+    for piece in pieces:
+        block.append(piece)
+        size += len(piece[1])
+        if size >= block_chars:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _scan(
-    batches: Iterator[pa.RecordBatch], block: Sequence[Passage], search: LeakSearch
+    batches: Iterator[pa.RecordBatch], block: Sequence[Piece], search: LeakSearch
 ) -> Iterator[pa.RecordBatch]:
-    index = _GramIndex([chars for _, chars in block], search)
+    index = _GramIndex([text for _, text in block], search)
     item_ids = pa.array([item_id for item_id, _ in block], pa.int64())
     for batch in batches:
         for rows in text_portions(batch["text"], _TEXT_BYTES_AT_ONCE):
             chars, ends = _folded(batch["text"][rows].to_pylist(), index.reach)
-            for passages, places, edits in index.matches(chars):
+            for pieces, places, edits in index.matches(chars):
                 owners = rows.start + np.searchsorted(ends, places, "right")
-                found = pa.table({"row": owners, "item": item_ids.take(passages), "edits": edits})
+                found = pa.table({"row": owners, "item": item_ids.take(pieces), "edits": edits})
                 best = found.group_by(["row", "item"]).aggregate([("edits", "min")])
                 columns = [batch["key"].take(best["row"]), best["item"], best["edits_min"]]
                 yield from pa.table(columns, ["key", "item_id", "edits"]).to_batches()
@@ -161,25 +188,26 @@ def _folded(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _GramIndex:
-    """Where each q-gram occurs in a block of passages. Hash collisions can only add candidates."""
+    """Where each q-gram occurs in a block of pieces. Hash collisions can only add candidates."""
 
-    def __init__(self, passages: Sequence[np.ndarray], search: LeakSearch):
+    def __init__(self, pieces: Sequence[str], search: LeakSearch):
+        self.search = search
         self.q = search.gram_chars
-        self.lengths = np.array([len(chars) for chars in passages])
-        self.budgets = search.edit_budget(self.lengths)
-        self.least_shared = self.lengths + 1 - self.q * (self.budgets + 1)
+        lengths = np.array([len(text) for text in pieces])
+        self.shortest = search.shortest_passage(lengths)
+        self.least_shared = search.least_shared(lengths)
+        self.most_edits = int(search.edit_budget(search.passage_chars))
         # An alignment within budget touches two strips of diagonals at most, and hits are counted
-        # in such pairs. It may begin in the strip before its first hit, so three are aligned.
-        self.strip_bits = int(self.budgets.max()).bit_length()
-        self.band = 3 << self.strip_bits
-        self.reach = search.passage_chars + self.band
-
-        self.passages = np.zeros((len(passages), search.passage_chars), np.uint32)
-        for row, chars in zip(self.passages, passages):
-            row[: len(chars)] = chars
-        owners, offsets = np.nonzero(self.passages[:, self.q - 1 :])
+        # in such pairs.
+        self.strip_bits = self.most_edits.bit_length()
+        self.reach = search.passage_chars + self.most_edits
+
+        self.chars = np.frombuffer("\0".join(["", *pieces, ""]).encode("utf-32-le"), np.uint32)
+        n_grams = lengths - self.q + 1
+        owners = np.repeat(np.arange(len(pieces)), n_grams)
+        offsets = ranges(offsets_of(lengths + 1)[:-1] + 1, n_grams)
         self.slot_bits = min(24, len(owners).bit_length() + 4)
-        slots = self._slots(self.passages.ravel())[owners * search.passage_chars + offsets]
+        slots = self._slots(self.chars)[offsets]
         order = np.argsort(slots)
         self.owners, self.offsets = owners[order], offsets[order]
         self.bounds = np.zeros((1 << self.slot_bits) + 1, np.int32)
@@ -188,15 +216,14 @@ class _GramIndex:
         np.cumsum(self.bounds, out=self.bounds)
 
     def matches(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The passage, place and edits of the alignments within budget; ``chars`` is padded."""
-        windows = sliding_window_view(chars, self.reach)
-        for all_passages, all_places in self._bands(chars, 0, len(chars)):
-            for start in range(0, len(all_places), _BANDS_AT_ONCE):
-                passages = all_passages[start : start + _BANDS_AT_ONCE]
-                places = all_places[start : start + _BANDS_AT_ONCE]
-                edits = self._align(passages, windows[places])
-                if (close := edits <= self.budgets[passages]).any():
-                    yield passages[close], places[close], edits[close]
+        """The piece, place and edits of the alignments within budget; ``chars`` is padded."""
+        for all_grams, all_places in self._seeds(chars, 0, len(chars)):
+            for start in range(0, len(all_places), _SEEDS_AT_ONCE):
+                grams = all_grams[start : start + _SEEDS_AT_ONCE]
+                places = all_places[start : start + _SEEDS_AT_ONCE]
+                edits = self._align(chars, grams, places)
+                if (close := edits <= self.most_edits).any():
+                    yield self.owners[grams[close]], places[close], edits[close]
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(chars) - self.q + 1, np.uint32)
@@ -205,10 +232,10 @@ class _GramIndex:
             hashes *= np.uint32(0x9E3779B1)
         return hashes >> (32 - self.slot_bits)
 
-    def _bands(
+    def _seeds(
         self, chars: np.ndarray, start: int, stop: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band that meets the lemma's bound.
+        """The q-gram and place of each hit from which a match could be aligned.
 
         A stretch that is too long or has too many hits is taken as two overlapping halves.
         """
@@ -220,28 +247,61 @@ class _GramIndex:
             firsts = self.bounds[slots[places]]
             counts = self.bounds[slots[places] + 1] - firsts
             if is_short or counts.sum() <= _HITS_AT_ONCE:
-                yield self._vote(np.repeat(start + places, counts), ranges(firsts, counts))
+                yield self._vote(chars, ranges(firsts, counts), np.repeat(start + places, counts))
                 return
         middle = (start + stop) // 2
-        yield from self._bands(chars, start, middle + self.reach)
-        yield from self._bands(chars, middle, stop)
-
-    def _vote(self, places: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        strips = self.owners[grams] << 32 | (places - self.offsets[grams]) >> self.strip_bits
-        strips, shared = np.unique(strips, return_counts=True)
-        shared[:-1] += shared[1:] * (np.diff(strips) == 1)
-        strips = strips[shared >= self.least_shared[strips >> 32]]
-        return strips >> 32, ((strips & 0xFFFFFFFF) - 1) << self.strip_bits
-
-    def _align(self, passages: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each passage into a part of its window, within the band."""
-        patterns, lengths = self.passages[passages], self.lengths[passages]
-        steps = np.arange(self.band, dtype=np.int32)
-        costs = np.zeros((len(passages), self.band), np.int32)
-        edits = np.zeros(len(passages), np.int64)
-        for row in range(lengths.max()):
-            best = costs + (windows[:, row : row + self.band] != patterns[:, row, None])
-            np.minimum(best[:, :-1], costs[:, 1:] + 1, out=best[:, :-1])
-            costs = np.minimum.accumulate(best - steps, axis=1) + steps
-            edits[lengths == row + 1] = costs[lengths == row + 1].min(axis=1)
-        return edits
+        yield from self._seeds(chars, start, middle + self.reach)
+        yield from self._seeds(chars, middle, stop)
+
+    def _vote(
+        self, chars: np.ndarray, grams: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The hits that begin both a run of equal text and a window that meets the lemma's bound.
+
+        All hits of a run align alike, and a window that moves back along a run gains a q-gram for
+        each one that it may lose. So the first hit stands for the others.
+        """
+        offsets = self.offsets[grams]
+        keys = ((places - offsets) >> self.strip_bits << 32) + offsets
+        before = self.chars[offsets - 1]
+        order = np.argsort(keys)
+        seeds = order[((before == 0) | (before != chars[places - 1]))[order]]
+        starts, keys = keys[seeds] + (np.array([[-1], [0], [1]]) << 32), keys[order]
+        ends = starts + self.search.passage_chars - self.q + 1
+        below, own, above = np.searchsorted(keys, ends) - np.searchsorted(keys, starts)
+        shared = own + np.maximum(below, above)
+        seeds = seeds[shared >= self.least_shared[self.owners[grams[seeds]]]]
+        return grams[seeds], places[seeds]
+
+    def _align(self, chars: np.ndarray, grams: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The fewest edits of a leaked passage around each hit; over ``most_edits`` for none."""
+        offsets, shortest = self.offsets[grams], self.shortest[self.owners[grams]]
+        behind = self._extend(chars, offsets - 1, places - 1, -1)
+        ahead = self._extend(chars, offsets, places, 1)
+        fewest = np.full(len(grams), self.most_edits + 1)
+        for edits in range(self.most_edits, -1, -1):
+            lengths = (behind[:, : edits + 1] + ahead[:, edits::-1]).max(axis=1)
+            fewest[(lengths >= shortest) & (self.search.edit_budget(lengths) >= edits)] = edits
+        return fewest
+
+    def _extend(
+        self, chars: np.ndarray, offsets: np.ndarray, places: np.ndarray, step: int
+    ) -> np.ndarray:
+        """How many characters of a piece align with 0, 1, ... edits, going one way from a hit."""
+        most = self.most_edits
+        shifts = np.arange(-most, most + 1, dtype=np.int32)[:, None]
+        costs = np.where(shifts < 0, most + 1, shifts).repeat(len(places), axis=1)
+        gained = np.zeros((len(places), most + 1), np.int64)
+        alive = np.arange(len(places))
+        for row in range(self.search.passage_chars):
+            wanted = self.chars[offsets[alive] + step * row]
+            best = costs + (chars[places[alive] + step * (row + shifts)] != wanted)
+            np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
+            costs = np.minimum.accumulate(best - shifts) + shifts
+            edits = costs.min(axis=0)
+            goes_on = (edits <= most) & (wanted > 0)
+            alive, costs = alive[goes_on], costs[:, goes_on]
+            if not len(alive):
+                break
+            gained[alive, edits[goes_on]] += 1
+        return gained.cumsum(axis=1)

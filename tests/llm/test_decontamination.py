@@ -27,6 +27,33 @@ def least_edits(passage: str, text: str) -> int:
     return int(costs.min())
 
 
+def closest_passage(item: str, text: str) -> int | None:
+    """The fewest edits of a passage within its budget, from a whole table for each offset."""
+    wanted, chars = np.array(list(item)), np.array(list(text))
+    steps, shortest = np.arange(len(text) + 1), min(66, len(item))
+    costs = np.zeros((len(item) - shortest + 1, len(text) + 1), int)
+    found = []
+    for size in range(1, min(100, len(item)) + 1):
+        costs = costs[: len(item) - size + 1]
+        differs = chars != wanted[size - 1 :][: len(costs), None]
+        best = costs + 1
+        best[:, 1:] = np.minimum(best[:, 1:], costs[:, :-1] + differs)
+        costs = np.minimum.accumulate(best - steps, axis=1) + steps
+        if size >= shortest and costs.min() <= min(size * 8 // 100, size // 10 - 1):
+            found.append(int(costs.min()))
+    return min(found, default=None)
+
+
+def brute_force(texts: list[str], items: list[str]) -> list[tuple]:
+    rows = []
+    for doc_id, text in enumerate(texts):
+        edits = [closest_passage(item, normal(text)) for item in items]
+        found = [n for n in range(len(items)) if edits[n] is not None]
+        closest = min((edits[n] for n in found), default=None)
+        rows.append((doc_id, bool(found), found, closest, not found))
+    return rows
+
+
 def with_typos(text: str, draw: random.Random, n_edits: int) -> str:
     """Deliberately corrupted text, made up for the test."""
     kinds = draw.choice([[(0, "x")], [(1, "")], [(0, "x"), (1, ""), (1, "x")]])
@@ -47,18 +74,50 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(spark, block_passage
         + prose(500 + n, draw.randint(0, 9))
         for n in range(200)
     ]
-    expected = []
-    for doc_id, text in enumerate(texts):
+    expected = brute_force(texts, items)
+    for text, (_, _, found, _, _) in zip(texts, expected):
         edits = [least_edits(item, normal(text)) for item in items]
-        found = [n for n in range(len(items)) if edits[n] <= budgets[n]]
-        closest = min((edits[n] for n in found), default=None)
-        expected.append((doc_id, bool(found), found, closest, not found))
+        assert {n for n in range(len(items)) if edits[n] <= budgets[n]} <= set(found)
     search = LeakSearch(block_passages=block_passages)
     leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), search)
     assert 50 < sum(row[1] for row in expected) < 180
     assert unordered(leaks) == unordered(expected)
 
 
+@pytest.mark.parametrize("size", [66, 80, 100, 120])
+def test_a_quote_leaks_at_every_offset(spark, size):
+    item = prose(1, 60)
+    quotes = [item[start : start + size] for start in range(len(item) - size + 1)]
+    texts = [f"{prose(2, 20)} {quote} {prose(3, 20)}" for quote in quotes]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(5, item)]))
+    assert unordered(leaks) == unordered((n, True, [5], 0, False) for n in range(len(texts)))
+
+
+def test_edited_quotes_leak_as_full_alignment_says(spark):
+    draw = random.Random(1)
+    items = [prose(1, 35), prose(2, 25)]
+    quotes = [draw.choice(items)[draw.randrange(90) :][: draw.randint(55, 120)] for _ in range(150)]
+    texts = [
+        prose(100 + n, draw.randint(0, 5))
+        + with_typos(quote, draw, draw.randint(0, 12))
+        + prose(500 + n, draw.randint(0, 5))
+        for n, quote in enumerate(quotes)
+    ]
+    expected = brute_force(texts, items)
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert 40 < sum(row[1] for row in expected) < 120
+    assert unordered(leaks) == unordered(expected)
+
+
+def test_no_passage_is_lost_between_the_pieces_of_a_long_item(spark):
+    item = prose(1, 900).replace(" ", "")
+    # Made-up damage in the middle, so that only the whole passage is within its budget.
+    texts = [f"{item[n : n + 46]}00000000{item[n + 54 : n + 100]}" for n in range(len(item) - 99)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(5, item)]))
+    assert unordered(leaks) == unordered((n, True, [5], 8, False) for n in range(len(texts)))
+    assert len(list(LeakSearch().pieces([(5, item)]))) > 1
+
+
 def test_parts_and_reformatted_copies_leak_but_not_across_documents(spark):
     item = prose(1, 80)
     texts = [
