@@ -57,13 +57,11 @@ class LineBlocks:
     """How the distribution is read.
 
     A block is ``window`` lines. Text surges where a block has ``surge_chars``, or as many as the
-    fullest block of a short page. Stretches with less than ``least_share`` of the text of the
-    largest one are left out.
+    fullest block of a short page. Every stretch that surges is kept, however long the others are.
     """
 
     window: int = 3
     surge_chars: int = 80
-    least_share: float = 0.25
 
 
 def extract_main_text(
@@ -109,9 +107,7 @@ def main_text(source: str, blocks: LineBlocks = LineBlocks()) -> str:
         run = list(run)
         if max(sums[block] for block in run) >= surge:
             stretches.append(slice(next(line for line in run if weights[line]), run[-1] + 1))
-    least = blocks.least_share * max((sum(weights[s]) for s in stretches), default=0)
-    kept = (line for s in stretches if sum(weights[s]) >= least for line in lines[s])
-    return " ".join(line.text for line in kept if line.text)
+    return " ".join(line.text for stretch in stretches for line in lines[stretch] if line.text)
 
 
 class _Element(NamedTuple):

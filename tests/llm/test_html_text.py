@@ -36,7 +36,18 @@ def test_the_distribution_finds_the_text_of_a_page_without_labels():
         <div><ul>{MENU}</ul></div><div>Welcome back</div>
         <div><h1>Title</h1><p>{FIRST}<p>So.<p><a href="/x">A source</a><p>{SECOND}<p>End.</div>
         <div><div>Opening hours</div><div>{prose(4, 16)}</div></div><div>Imprint</div>"""
-    assert main_text(page) == f"Title {FIRST} So. A source {SECOND} End."
+    expected = f"Title {FIRST} So. A source {SECOND} End. Opening hours {prose(4, 16)}"
+    assert main_text(page) == expected
+
+
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("n_words", [20, 150])
+def test_a_short_section_stays_beside_a_long_one(tag, n_words):
+    long, short = prose(5, 800), prose(6, n_words)
+    page = f"""<body><div><ul>{MENU}</ul></div>
+        <{tag}><h2>One</h2><p>{long}</p></{tag}><{tag}><h2>Two</h2><p>{short}</p></{tag}>
+        <div><div>Opening hours</div><div>Nine to five</div></div>"""
+    assert main_text(page) == f"One {long} Two {short}"
 
 
 def test_a_run_of_links_is_a_dive_and_the_text_may_surge_again():
