@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +24,7 @@ from tallyward.functions.columns import union_all
 from tallyward.llm.arrays import offsets_of, ranges, text_portions
 from tallyward.llm.documents import document_key, spread, whole_text, without
 from tallyward.sources.tables import empty_frame
-from tallyward.sources.workspace import materialize
+from tallyward.sources.workspace import Store, materialize, scratch_tables
 
 _TEXT_BYTES_AT_ONCE = 1 << 18
 _CHARS_AT_ONCE = 1 << 19
@@ -132,33 +133,61 @@ def drop_contaminated(
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """``key``, ``item_id`` and ``edits`` for each leak."""
+    spark = docs.sparkSession
     texts = spread(docs).select(document_key().alias("key"), whole_text().alias("text"))
     schema = StructType([texts.schema["key"]]).add("item_id", "long").add("edits", "long")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator()
-    found = [
-        materialize(texts.mapInArrow(partial(_scan, block=block, search=search), schema))
-        for block in _blocks(search.pieces(items), search.block_passages * search.passage_chars)
-    ]
-    return union_all(found) if found else empty_frame(docs.sparkSession, schema)
-
-
-def _blocks(pieces: Iterable[Piece], block_chars: int) -> Iterator[list[Piece]]:
-    block, size = [], 0
-    for piece in pieces:
-        block.append(piece)
-        size += len(piece[1])
-        if size >= block_chars:
+    found = []
+    with scratch_tables(spark) as store:
+        for pieces in _blocks(benchmark, search, store):
+            block = spark.sparkContext.broadcast(pieces)
+            scan = partial(_scan, block=block, search=search)
+            found.append(materialize(texts.mapInArrow(scan, schema)))
+            block.destroy()
+    return union_all(found) if found else empty_frame(spark, schema)
+
+
+def _blocks(benchmark: DataFrame, search: LeakSearch, store: Store) -> Iterator[pa.Table]:
+    """The ``item_id`` and ``text`` of all pieces, cut by the executors and fetched block by block.
+
+    With the pieces laid end to end, each belongs to the block in which it starts. So a block
+    exceeds its size by less than one piece.
+    """
+    items = spread(benchmark).select(F.col("item_id").cast("long"), whole_text())
+    cut = items.mapInArrow(partial(_cut, search=search), "item_id long, text string, start long")
+    pieces = store(cut.withColumn("part", F.spark_partition_id()))
+    parts = pieces.groupBy("part").agg(F.sum(F.length("text")).alias("size")).toArrow()
+    if not len(parts):
+        return
+    bases = offsets_of(parts["size"].to_numpy())
+    parts = benchmark.sparkSession.createDataFrame(parts.append_column("base", [bases[:-1]]))
+    block_chars = search.block_passages * search.passage_chars
+    numbered = store(
+        pieces.join(F.broadcast(parts), "part").selectExpr(
+            "item_id", "text", f"(base + start) DIV {block_chars} AS block"
+        )
+    )
+    for number in range(int(bases[-1] - 1) // block_chars + 1):
+        if len(block := numbered.where(F.col("block") == number).drop("block").toArrow()):
             yield block
-            block, size = [], 0
-    if block:
-        yield block
+
+
+def _cut(batches: Iterator[pa.RecordBatch], search: LeakSearch) -> Iterator[pa.RecordBatch]:
+    """The pieces of a partition's items, each with the number of characters before it."""
+    total = 0
+    for batch in batches:
+        if pieces := list(search.pieces(zip(batch[0].to_pylist(), batch[1].to_pylist()))):
+            item_ids, texts = zip(*pieces)
+            starts = total + offsets_of([len(text) for text in texts])
+            total = starts[-1]
+            columns = [pa.array(item_ids, pa.int64()), pa.array(texts), pa.array(starts[:-1])]
+            yield pa.record_batch(columns, ["item_id", "text", "start"])
 
 
 def _scan(
-    batches: Iterator[pa.RecordBatch], block: Sequence[Piece], search: LeakSearch
+    batches: Iterator[pa.RecordBatch], block: Broadcast[pa.Table], search: LeakSearch
 ) -> Iterator[pa.RecordBatch]:
-    index = _GramIndex([text for _, text in block], search)
-    item_ids = pa.array([item_id for item_id, _ in block], pa.int64())
+    index = _GramIndex(block.value["text"].to_pylist(), search)
+    item_ids = block.value["item_id"].combine_chunks()
     for batch in batches:
         for rows in text_portions(batch["text"], _TEXT_BYTES_AT_ONCE):
             chars, ends = _folded(batch["text"][rows].to_pylist(), index.reach)

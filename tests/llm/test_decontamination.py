@@ -3,8 +3,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
+from tallyward.llm import decontamination
 from tallyward.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
+from tallyward.sources.workspace import materialize
 from tests.llm.corpora import LONG_TEXT, by_id, documents, odd_documents, prose, unordered
 
 
@@ -151,6 +154,28 @@ def test_odd_rows_on_both_sides(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 6, 7, 7, 8]
 
 
+def test_items_are_normalised_on_the_executors(spark, monkeypatch):
+    folded = decontamination._folded
+
+    def folded_in_a_task(texts, gap):
+        if TaskContext.get() is None:
+            raise AssertionError("A text was normalised outside a task.")
+        return folded(texts, gap)
+
+    monkeypatch.setattr(decontamination, "_folded", folded_in_a_task)
+    docs = documents(spark, [prose(1, 30), prose(2, 30)])
+    leaks = find_leaks(docs, benchmark(spark, [(5, prose(1, 30).upper())]))
+    assert unordered(leaks.select("doc_id", "item_ids")) == [(0, [5]), (1, [])]
+
+
+def test_blocks_are_bounded_and_hold_every_item(spark):
+    items = spark.range(0, 24_000, 1, 2).selectExpr("id AS item_id", "lpad(id, 50, 'x') AS text")
+    blocks = list(decontamination._blocks(items, LeakSearch(block_passages=5_000), materialize))
+    assert [len(block) for block in blocks] == [10_000, 10_000, 4_000]
+    rows = sorted(tuple(row.values()) for block in blocks for row in block.to_pylist())
+    assert rows == [(n, str(n).rjust(50, "x")) for n in range(24_000)]
+
+
 def test_an_empty_benchmark_keeps_everything(spark):
     assert find_leaks(odd_documents(spark), benchmark(spark, [])).where("kept").count() == 10
 
