@@ -24,6 +24,8 @@ from tallyward.sources.workspace import new_folder
 
 N_SHARDS = 8
 GOOD_SCORE = 0.7
+# A passage of more than fifty words is longer than this, unless they average under three bytes.
+PASSAGE_BYTES = 200
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +97,23 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    Many copied passages are too short to be removed. ``n_repeated`` shows them too: it counts the
+    bytes that lie in repeated 200-byte strings, the removed ones among them.
+    """
 
     def digest(kept: Column) -> Column:
         return F.struct(F.length(kept).alias("size"), F.sha2(kept, 256).alias("sha256"))
 
-    return remove_repeats(_documents(spark, data_dir), summarize=digest).select(
+    docs, zero = _documents(spark, data_dir), F.lit(0).cast("long")
+    return remove_repeats(docs, summarize=digest, report_bytes=PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.col("kept.size")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.col("kept.sha256").alias("kept_sha256"),
+        F.aggregate("repeats", zero, lambda n, span: n + span.end - span.start).alias("n_repeated"),
     )
 
 

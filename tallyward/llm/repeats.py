@@ -47,6 +47,7 @@ def remove_repeats(
     min_bytes: int = MIN_BYTES,
     max_anchor_bytes: int = MAX_ANCHOR_BYTES,
     summarize: Callable[[Column], Column] = lambda kept: kept,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
@@ -55,20 +56,27 @@ def remove_repeats(
     in order, with a ``start`` from 0 and an exclusive ``end``. If less than the bytes is wanted,
     such as their digest, ``summarize`` takes it before the untouched texts would be shuffled.
 
+    With ``report_bytes``, at most ``min_bytes``, one more column ``repeats`` holds the spans that
+    repeated strings of that length cover, removed or not. What is removed stays the same.
+
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Every row is a document
     of its own, also if its id is null or repeated, so repeated rows remove each other. An empty
     table gives an empty result.
     """
     rest = F.array_join("pieces", "").cast("binary")
-    edits = _edits(docs, min_bytes, max_anchor_bytes).withColumn("rest", summarize(rest))
+    columns = ["key.doc_id", "n_bytes", "ifnull(spans, array()) spans", "ifnull(rest, whole) kept"]
+    if report_bytes is None:
+        edits = _edits(_texts(docs), min_bytes, max_anchor_bytes)
+    else:
+        edits = _repeats_and_edits(_texts(docs), report_bytes, min_bytes, max_anchor_bytes)
+        columns.append("ifnull(repeats, array()) repeats")
+    edits = edits.withColumn("rest", F.when(F.isnotnull("pieces"), summarize(rest)))
     whole = docs.select(
         document_key().alias("key"),
         F.length(_utf8()).cast("long").alias("n_bytes"),
         summarize(_utf8()).alias("whole"),
     )
-    return whole.join(edits, "key", "left").selectExpr(
-        "key.doc_id", "n_bytes", "ifnull(spans, array()) AS spans", "ifnull(rest, whole) AS kept"
-    )
+    return whole.join(edits, "key", "left").selectExpr(*columns)
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -81,9 +89,9 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         "pieces",
         lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}")),
     )
-    edits = _edits(docs, min_bytes, MAX_ANCHOR_BYTES).withColumn("rest", F.array_join(pieces, ""))
+    edits = _edits(_texts(docs), min_bytes, MAX_ANCHOR_BYTES)
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    rows = keyed.join(edits, "key", "left")
+    rows = keyed.join(edits.withColumn("rest", F.array_join(pieces, "")), "key", "left")
     row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("rest").cast(docs.schema["n_chars"].dataType)
@@ -96,6 +104,10 @@ def _utf8() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return spread(docs).select(document_key().alias("key"), _utf8().alias("data"))
+
+
 def _between(data: Column, spans: Column) -> Column:
     """The pieces of ``data`` around the spans, as strings that need not be valid UTF-8."""
 
@@ -106,23 +118,54 @@ def _between(data: Column, spans: Column) -> Column:
     return evaluated_once(data, pieces)
 
 
-def _edits(docs: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataFrame:
+def _edits(texts: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataFrame:
     """The ``spans`` of each ``key`` that has any, and the ``pieces`` of its text around them."""
+    with scratch_tables(texts.sparkSession) as store:
+        edited = _repeating(texts, min_bytes, max_anchor_bytes, store).dropDuplicates(["key"])
+        pieces = _between(F.col("data"), F.col("spans")).alias("pieces")
+        return materialize(edited.select("key", "spans", pieces))
+
+
+def _repeats_and_edits(
+    texts: DataFrame, report_bytes: int, min_bytes: int, max_anchor_bytes: int
+) -> DataFrame:
+    """The ``repeats`` of each ``key`` that has any of ``report_bytes``, with its edits or nulls."""
+    if not 0 < report_bytes <= min_bytes:
+        raise ValueError(f"report_bytes must be from 1 to {min_bytes}: {report_bytes}")
+    with scratch_tables(texts.sparkSession) as keep:
+        with scratch_tables(texts.sparkSession) as store:
+            found = keep(_repeating(texts, report_bytes, max_anchor_bytes, store, index_all=False))
+        # Every occurrence of a long repeat lies within one span of the short ones.
+        has_room = F.exists("spans", lambda span: span.end - span.start >= min_bytes)
+        edits = _edits(spread(found).where(has_room).drop("spans"), min_bytes, max_anchor_bytes)
+        repeats = found.selectExpr("key", "spans AS repeats").distinct()
+        return materialize(repeats).join(edits, "key", "left")
+
+
+def _repeating(
+    texts: DataFrame, min_bytes: int, max_anchor_bytes: int, store: Store, index_all: bool = True
+) -> DataFrame:
+    """The rows of ``texts`` that hold a repeat, with the ``spans`` that their repeats cover."""
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive: {min_bytes}")
-    texts = spread(docs).select(document_key().alias("key"), _utf8().alias("data"))
     anchor_bytes = min(_ANCHOR_BYTES, (min_bytes + 1) // 2)
-    with scratch_tables(docs.sparkSession) as store:
-        matches, suspects = _matches(texts, min_bytes, anchor_bytes, max_anchor_bytes, store)
-        edited = suspects.join(_merged(matches), "key").dropDuplicates(["key"])
-        pieces = _between(F.col("data"), F.col("spans")).alias("pieces")
-        return materialize(edited.select("key", "spans", pieces))
+    matches, suspects = _matches(texts, min_bytes, anchor_bytes, max_anchor_bytes, store, index_all)
+    return suspects.join(_merged(matches), "key")
 
 
 def _matches(
-    texts: DataFrame, min_bytes: int, anchor_bytes: int, max_anchor_bytes: int, store: Store
+    texts: DataFrame,
+    min_bytes: int,
+    anchor_bytes: int,
+    max_anchor_bytes: int,
+    store: Store,
+    index_all: bool,
 ) -> tuple[DataFrame, DataFrame]:
-    """Matches (``key``, ``start``, ``end``) that cover all repeats, and the suspect texts."""
+    """Matches (``key``, ``start``, ``end``) that cover all repeats, and the suspect texts.
+
+    An excerpt that has a copy matches as a whole, so without ``index_all`` only the anchors with
+    an excerpt that has none are indexed. The matches cover the same bytes either way.
+    """
     schema = StructType([texts.schema["key"]])
     schema.add("start", "integer").add("size", "integer")
     schema.add("anchor", "long").add("digest", "binary").add("is_periodic", "boolean")
@@ -136,20 +179,26 @@ def _matches(
         F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("first")
     )
     excerpts = store(counted.select("anchor", "digest", "size", "copies", "first.*"))
+    copied = []
+    if not index_all:
+        copied = [excerpts.where("copies > 1").selectExpr("digest", "0 AS start", "size AS end")]
+        undecided = store(excerpts.where("copies = 1").select("anchor").distinct())
+        excerpts = store(excerpts.join(undecided, "anchor", "left_semi"))
     sizes = excerpts.groupBy("anchor").agg((F.sum("size") > max_anchor_bytes).alias("is_crowded"))
     crowded = store(sizes.where(F.col("is_crowded") & F.lit(anchor_bytes < min_bytes)))
     suspects = store(texts.join(_cuts(excerpts.join(crowded, "anchor", "left"), places), "key"))
 
     grouped = _cut_out(suspects, "cuts").repartition("anchor").sortWithinPartitions("anchor")
     index = partial(_indexed_matches, min_bytes=min_bytes)
-    found = grouped.mapInArrow(index, "digest binary, start int, end int")
+    found = union_all([grouped.mapInArrow(index, "digest binary, start int, end int"), *copied])
     if not crowded.isEmpty():
         longer = min_bytes - (min_bytes - anchor_bytes) // _SPLIT
         # Two copies of an excerpt repeat it as well as any number does.
         parts = _cut_out(suspects, "crowded_cuts").selectExpr(
             "digest AS key", "explode(array_repeat(data, int(least(copies, 2)))) AS data"
         )
-        found = found.union(_matches(parts, min_bytes, longer, max_anchor_bytes, store)[0])
+        in_parts, _ = _matches(parts, min_bytes, longer, max_anchor_bytes, store, index_all)
+        found = found.union(in_parts)
 
     placed = places.withColumnRenamed("start", "origin").join(store(found), "digest")
     matches = placed.selectExpr("key", "origin + start AS start", "origin + end AS end")

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tallyward.llm import jobs, jobs_sql
 from tallyward.llm.piece_models import DEFAULT_MODEL
 from tests.llm import test_licenses, test_repeats
-from tests.llm.corpora import by_id, unordered
+from tests.llm.corpora import by_id, documents, prose, unordered
 
 JOBS = [
     jobs.near_duplicates,
@@ -100,9 +100,21 @@ def test_repeated_spans_equal_a_brute_force(spark, small_lake, texts):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in test_repeats.brute_force(list(texts.items()), 400)
     ]
+    passages = test_repeats.brute_force(list(texts.items()), 200)
+    expected = [(*row, size - len(kept)) for row, (_, size, _, kept) in zip(expected, passages)]
     assert unordered(jobs.repeated_spans(spark, small_lake)) == unordered(expected)
 
 
+def test_a_shared_passage_too_short_to_remove_is_counted(spark, tmp_path):
+    passage = prose(1, 51)
+    size = len(passage.encode())
+    assert size < 400
+    rows = [f"{prose(2, 40)}<{passage}>", f"[{passage}]{prose(3, 40)}", prose(4, 200)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    counts = jobs.repeated_spans(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated")
+    assert unordered(counts) == [(0, 0, size), (1, 0, size), (2, 0, 0)]
+
+
 def test_leaks_are_the_documents_that_quote_an_item(spark, small_lake, texts):
     def phrases(text: str) -> set:
         words = re.findall(r"\w+", text.lower())

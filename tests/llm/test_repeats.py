@@ -80,6 +80,26 @@ def test_crowded_anchors_are_split_without_losing_a_match(spark):
     assert plain(removed) == unordered(brute_force(rows, 100))
 
 
+@pytest.mark.parametrize("max_anchor_bytes", [500, 1 << 20])
+def test_shorter_repeats_are_reported_and_stay(spark, max_anchor_bytes):
+    passage = prose(1, 400).encode("ascii", "ignore").decode()
+    parts = [passage[:199], passage[200:400], passage[400:799], passage[800:1200]]
+    texts = [f"{n}{part}{n}" for n, part in enumerate(parts * 2)]
+    # A quote from the middle of a removed span, and texts that overlap with themselves.
+    texts += [passage[900:1150], "x" * 200, "y" * 201, "zw" * 1000]
+    rows = ODD_ROWS + list(enumerate(texts, 10))
+    results = remove_repeats(documents(spark, rows), 400, max_anchor_bytes, report_bytes=200)
+    assert plain(results) == unordered(brute_force(rows, 400))
+    reported = ((r.doc_id, r.n_bytes, list(map(tuple, r.repeats))) for r in results.collect())
+    assert unordered(reported) == unordered(row[:3] for row in brute_force(rows, 200))
+
+
+@pytest.mark.parametrize("report_bytes", [0, 401])
+def test_the_reported_length_is_positive_and_at_most_the_removed_one(spark, report_bytes):
+    with pytest.raises(ValueError):
+        remove_repeats(documents(spark, []), report_bytes=report_bytes)
+
+
 def test_cutting_keeps_valid_text_and_the_other_columns(spark):
     passage = prose(1, 80)
     # The last byte of "é" and "©" is the same, so the repeat begins inside a character.
