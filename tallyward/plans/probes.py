@@ -1,5 +1,7 @@
 """The distinct measurements that a page of tasks needs, and how they share their scans."""
 
+import re
+import threading
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import astuple, dataclass
@@ -51,6 +53,29 @@ type Plan = DataFrame | Failure
 type Reading = dict[str, Any] | Failure
 
 
+class SharedReadings:
+    """What runs on several versions of ``table`` have in common: the scans that do not read it.
+
+    The first run that needs such a scan measures it, and the others wait for its readings.
+    """
+
+    def __init__(self, table: str):
+        # An IDENTIFIER clause can name the table without spelling it out.
+        self._names_table = re.compile(rf"\b({re.escape(table)}|identifier)\b", re.IGNORECASE)
+        self._turns: dict[tuple[Probe, ...], threading.Lock] = {}
+        self._readings: dict[tuple[Probe, ...], dict[Probe, Reading]] = {}
+
+    def measure(self, catalog: Catalog, scan: Scan, plan: Plan) -> dict[Probe, Reading]:
+        """The readings of a scan, taken from another run if the version cannot matter."""
+        if any(self._names_table.search(text or "") for probe in scan for text in astuple(probe)):
+            return _isolate(catalog, scan, plan)
+        probes = tuple(scan)
+        with self._turns.setdefault(probes, threading.Lock()):
+            if probes not in self._readings:
+                self._readings[probes] = _isolate(catalog, scan, plan)
+            return self._readings[probes]
+
+
 def probes_of(task: Row) -> dict[str, Probe]:
     """What a task needs measured, by the prefix that each probe's columns get."""
     if task.check_type == FRESHNESS:
@@ -60,7 +85,9 @@ def probes_of(task: Row) -> dict[str, Probe]:
     return {"source_": Metrics(task.source_query), "target_": Metrics(task.target_query)}
 
 
-def measure_all(catalog: Catalog, needs: Sequence[Collection[Probe]]) -> dict[Probe, Reading]:
+def measure_all(
+    catalog: Catalog, needs: Sequence[Collection[Probe]], shared: SharedReadings | None = None
+) -> dict[Probe, Reading]:
     """Measure what several tasks need, each distinct probe once and in as few scans as possible.
 
     All SQL is analysed before any of it runs. An invalid probe then leaves its scan without
@@ -73,7 +100,8 @@ def measure_all(catalog: Catalog, needs: Sequence[Collection[Probe]]) -> dict[Pr
     }
     wanted = {probe for need in needs if readings.keys().isdisjoint(need) for probe in need}
     useful = [(scan, plan) for scan, plan in planned if wanted.intersection(scan)]
-    for measured in map_concurrently(catalog.spark, lambda item: _isolate(catalog, *item), useful):
+    measure = shared.measure if shared else _isolate
+    for measured in map_concurrently(catalog.spark, lambda item: measure(catalog, *item), useful):
         readings |= measured
     return readings
 

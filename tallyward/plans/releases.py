@@ -10,6 +10,7 @@ from tallyward.functions.verdicts import ERROR, FRESHNESS, UNIQUENESS, severity
 from tallyward.operators.definitions import is_active, validate_definitions
 from tallyward.plans.concurrency import run_concurrently
 from tallyward.plans.declared import frame_of
+from tallyward.plans.probes import SharedReadings
 from tallyward.plans.suite import as_tasks, evaluate_tasks
 from tallyward.schemas import DOUBLE, RESULTS, STRING, schema_of
 from tallyward.sources.catalogs import FolderCatalog
@@ -42,17 +43,18 @@ class GuardedTable:
 
         The checks are the valid, active definitions that have the table as target or source. Each
         is returned with its result and measure before and after, whether it ``regressed`` and
-        whether the candidate was ``published``. All steps happen once per ``candidate`` name.
+        whether the candidate was ``published``. All steps happen once per ``candidate`` name,
+        and a query that does not read the table runs once for both versions.
         """
         self.candidates.replace(rows, candidate)
         concerns_table = F.lit(self._name).isin(F.col("target_table"), F.col("source_table"))
         checks = validate_definitions(definitions).where("reason IS NULL")
         tasks = as_tasks(checks.where(is_active() & concerns_table))
-        live = self._live()
+        live, shared = self._live(), SharedReadings(self._name)
         before, after = run_concurrently(
             self._folder.spark,
-            lambda: self._judge(tasks, live, as_of, candidate, "before"),
-            lambda: self._judge(tasks, candidate, as_of, candidate, "after"),
+            lambda: self._judge(tasks, live, as_of, candidate, "before", shared),
+            lambda: self._judge(tasks, candidate, as_of, candidate, "after", shared),
         )
         compared = before.join(after, ["check_id", "check_type"]).select(
             *("check_id", "check_type", "result_before", "result_after"),
@@ -72,7 +74,13 @@ class GuardedTable:
         return stored.read_commit(candidate) if candidate else original
 
     def _judge(
-        self, tasks: DataFrame, version: str | None, as_of: datetime, candidate: str, side: str
+        self,
+        tasks: DataFrame,
+        version: str | None,
+        as_of: datetime,
+        candidate: str,
+        side: str,
+        shared: SharedReadings,
     ) -> DataFrame:
         """The verdicts on one version, as stored. A measure is an age, a count or a difference."""
         name = f"{candidate}-{side}"
@@ -87,7 +95,8 @@ class GuardedTable:
                 .otherwise(F.col("max_rel_diff"))
             )
             labels = {"measure": measure, "candidate": F.lit(candidate), "side": F.lit(side)}
-            self.verdicts.append(evaluate_tasks(tasks, catalog, as_of).withColumns(labels), name)
+            outcomes = evaluate_tasks(tasks, catalog, as_of, shared=shared)
+            self.verdicts.append(outcomes.withColumns(labels), name)
         return self.verdicts.read_commit(name).selectExpr(
             "check_id", "check_type", f"result AS result_{side}", f"measure AS measure_{side}"
         )

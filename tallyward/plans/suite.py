@@ -21,7 +21,7 @@ from tallyward.operators.freshness import freshness_details, freshness_result
 from tallyward.operators.schedules import due_checks
 from tallyward.operators.uniqueness import uniqueness_details, uniqueness_result
 from tallyward.plans.declared import Failure, evaluate_in_pages
-from tallyward.plans.probes import Probe, Reading, measure_all, probes_of
+from tallyward.plans.probes import Probe, Reading, SharedReadings, measure_all, probes_of
 from tallyward.plans.results import ResultHistory, write_name
 from tallyward.schemas import LONG, STRING, TASKS, schema_of
 from tallyward.sources.catalogs import Catalog
@@ -107,24 +107,28 @@ def evaluate_tasks(
     as_of: datetime | None = None,
     strict: bool = False,
     progress: str | None = None,
+    shared: SharedReadings | None = None,
 ) -> DataFrame:
     """One outcome per task. A task that comes with a ``reason`` is not run and gets ``ERROR``.
 
     A long run keeps its finished pages in the folder ``progress``, where a restart finds them.
+    Runs on different versions of a table measure all else once if they get the same ``shared``.
     """
     as_of = run_time(as_of)
     if "reason" not in tasks.columns:
         tasks = tasks.withColumn("reason", F.lit(None).cast("string"))
     # Tasks that can share a scan or a query should meet on one page.
     order = ["target", "source_query", "check_id"]
-    measure = partial(_measure_page, catalog)
+    measure = partial(_measure_page, catalog, shared)
     measured = evaluate_in_pages(tasks, order, measure, _MEASURED, progress)
     return _judge(measured, as_of, strict)
 
 
-def _measure_page(catalog: Catalog, tasks: Sequence[Row]) -> list[dict[str, Any]]:
+def _measure_page(
+    catalog: Catalog, shared: SharedReadings | None, tasks: Sequence[Row]
+) -> list[dict[str, Any]]:
     needs = [{} if task.reason else probes_of(task) for task in tasks]
-    readings = measure_all(catalog, [need.values() for need in needs])
+    readings = measure_all(catalog, [need.values() for need in needs], shared)
     return [task.asDict() | _measures(need, readings) for task, need in zip(tasks, needs)]
 
 
