Share scans between iterations in reconcile_and_alert

Symptom: Every parameter set of a key reconciliation scanned its source and its target on its own.
Evidence: On 0.11 GB, twelve stages each read all 4,441,546 staged and warehouse rows, which made 53 of the 69 million rows read.
Fix: Iterations that only filter the same two tables and compare the same key run in one scan, up to 16 at a time, with their parameters still bound as values. Any other SQL runs alone as before, and a failing scan is halved until the failing iteration stands alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 647 -> 647 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.77 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1862 -> 1426 s, shuffle 3.04 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 27.85 -> 16.59 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 530 -> 523 s, shuffle 0.52 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.77 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,10 +29,13 @@ def reconcile_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def reconciliation_verdict(unmatched: DataFrame) -> DataFrame:
-    """One row that sums up the output of :func:`reconcile_keys`; ``OK`` if there is none."""
+def reconciliation_verdict(unmatched: DataFrame, *groups: str) -> DataFrame:
+    """One row that sums up the output of :func:`reconcile_keys`; ``OK`` if there is none.
+
+    With ``groups``, there is such a row for each of their values.
+    """
     counts = [F.count_if(F.col("side") == s).alias(s.lower()) for s in (SOURCE_ONLY, TARGET_ONLY)]
-    return unmatched.agg(*counts).withColumn("result", _all_matched())
+    return unmatched.groupBy(*groups).agg(*counts).withColumn("result", _all_matched())
 
 
 def _all_matched() -> Column:

@@ -1,15 +1,19 @@
 """Declared key reconciliations, repeated for each set of parameters."""
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
+from itertools import batched, chain
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import sql_name
+from tallyward.functions.columns import sql_name, union_all
 from tallyward.functions.text import has_content
 from tallyward.functions.times import instant
 from tallyward.functions.variants import variant_object
@@ -19,6 +23,7 @@ from tallyward.operators.reconciliation import reconcile_keys, reconciliation_ve
 from tallyward.plans.concurrency import map_concurrently
 from tallyward.plans.declared import Failure, attempt, evaluate_in_pages
 from tallyward.plans.results import ResultHistory
+from tallyward.plans.selections import Selection, as_selection, select_shared
 from tallyward.schemas import LONG, STRING, schema_of
 from tallyward.sources.catalogs import Catalog
 
@@ -32,11 +37,20 @@ _ITERATIONS = schema_of(
     error=STRING,
 )
 
+# Bounds how many iterations' keys one task counts at a time.
+_ITERATIONS_PER_SCAN = 16
+_PLAIN_COLUMNS = re.compile(r"\w+(\s*,\s*\w+)*")
+
 
 class _Iteration(NamedTuple):
     spec: Row
     number: int
     params: dict[str, Any] | Failure
+    sides: tuple[Selection, ...] = ()
+
+    @property
+    def fields(self) -> list[str]:
+        return [sql_name(name.strip()) for name in (self.spec.key_fields or "").split(",")]
 
 
 def reconcile_parameterized(specs: DataFrame, catalog: Catalog) -> DataFrame:
@@ -45,12 +59,14 @@ def reconcile_parameterized(specs: DataFrame, catalog: Catalog) -> DataFrame:
     A spec has ``spec_id``, ``source_query``, ``target_query``, the comma-separated ``key_fields``
     and ``params``: a JSON object, an array of them, or nothing. Their members are bound as values
     to the ``:name`` markers of both queries. An iteration that cannot be evaluated gets ``ERROR``,
-    and so does a spec with unreadable ``params``.
+    and so does a spec with unreadable ``params``. Iterations that only filter the same two tables
+    and compare the same key share their scans.
     """
 
     def evaluate_page(page: Sequence[Row]) -> list[dict[str, Any]]:
         iterations = [iteration for spec in page for iteration in _iterations(spec)]
-        return map_concurrently(catalog.spark, lambda item: _evaluate(catalog, item), iterations)
+        scans = _scans(catalog, iterations)
+        return list(chain(*map_concurrently(catalog.spark, partial(_isolate, catalog), scans)))
 
     reason = variant_object(
         PARAMS=F.try_parse_json("params"),
@@ -107,21 +123,62 @@ def _refuse_constant(word: str) -> None:
     raise ValueError(f"{word} is not valid JSON.")
 
 
+def _scans(catalog: Catalog, iterations: Sequence[_Iteration]) -> list[Sequence[_Iteration]]:
+    """The iterations in groups with the same tables and key. One without ``sides`` stands alone."""
+    pairs = map_concurrently(catalog.spark, lambda i: _sides(catalog, *i), enumerate(iterations))
+    sharing = defaultdict(list)
+    for index, (iteration, sides) in enumerate(zip(iterations, pairs)):
+        compared = (*(side.table for side in sides), *map(str.lower, iteration.fields))
+        sharing[compared if sides else index].append(iteration._replace(sides=sides))
+    return [scan for alike in sharing.values() for scan in batched(alike, _ITERATIONS_PER_SCAN)]
+
+
+def _sides(catalog: Catalog, index: int, iteration: _Iteration) -> tuple[Selection, ...]:
+    """The source and the target, if both take the key fields unchanged from a filtered table."""
+    if isinstance(iteration.params, Failure):
+        return ()
+    sides = []
+    for sql in (iteration.spec.source_query, iteration.spec.target_query):
+        side = as_selection(catalog, sql, _bindings(sql or "", iteration.params), f"i{index}_")
+        if not side or not _lists_plainly(side.columns, iteration.fields):
+            return ()
+        sides.append(side)
+    return tuple(sides)
+
+
+def _lists_plainly(columns: str, fields: Sequence[str]) -> bool:
+    listed = re.findall(r"\w+", columns.lower()) if _PLAIN_COLUMNS.fullmatch(columns) else []
+    return all(field.lower() in listed for field in fields)
+
+
+def _isolate(catalog: Catalog, scan: Sequence[_Iteration]) -> list[dict[str, Any]]:
+    """Evaluate a scan. If it fails, halve it until the failing iterations stand alone."""
+    if len(scan) == 1:
+        return [_evaluate(catalog, scan[0])]
+    verdicts = attempt(lambda: _reconcile_together(catalog, scan))
+    if isinstance(verdicts, Failure):
+        middle = len(scan) // 2
+        return _isolate(catalog, scan[:middle]) + _isolate(catalog, scan[middle:])
+    return list(map(_outcome, scan, verdicts))
+
+
 def _evaluate(catalog: Catalog, iteration: _Iteration) -> dict[str, Any]:
-    spec, number, params = iteration
-    row = {"spec_id": spec.spec_id, "iteration": number}
-    if isinstance(params, Failure):
-        verdict = params
-    else:
-        row["params"] = json.dumps(params)
-        verdict = attempt(lambda: _reconcile(catalog, spec, params))
+    if isinstance(iteration.params, Failure):
+        return _outcome(iteration, iteration.params)
+    return _outcome(iteration, attempt(lambda: _reconcile(catalog, iteration)))
+
+
+def _outcome(iteration: _Iteration, verdict: Row | Failure) -> dict[str, Any]:
+    row = {"spec_id": iteration.spec.spec_id, "iteration": iteration.number}
+    if not isinstance(iteration.params, Failure):
+        row["params"] = json.dumps(iteration.params)
     if isinstance(verdict, Failure):
         return row | {"result": ERROR, "error": verdict.message}
-    return row | verdict.asDict()
+    return row | {name: verdict[name] for name in ("result", "source_only", "target_only")}
 
 
-def _reconcile(catalog: Catalog, spec: Row, params: dict[str, Any]) -> Row:
-    fields = [sql_name(name.strip()) for name in (spec.key_fields or "").split(",")]
+def _reconcile(catalog: Catalog, iteration: _Iteration) -> Row:
+    spec, params, fields = iteration.spec, iteration.params, iteration.fields
     keys = [f"key_{index}" for index in range(len(fields))]
     source, target = (
         catalog.query(sql, _bindings(sql or "", params)).select(*fields).toDF(*keys)
@@ -130,6 +187,27 @@ def _reconcile(catalog: Catalog, spec: Row, params: dict[str, Any]) -> Row:
     return reconciliation_verdict(reconcile_keys(source, target, keys)).first()
 
 
+def _reconcile_together(catalog: Catalog, scan: Sequence[_Iteration]) -> list[Row]:
+    """The verdicts of several iterations, in order, from one scan of each side.
+
+    A row counts once for each iteration that keeps it. Rows that none keeps are dropped first.
+    """
+    fields = scan[0].fields
+    keys = ["_index", *(f"key_{index}" for index in range(len(fields)))]
+
+    def keys_of(selections: Sequence[Selection]) -> DataFrame:
+        keeping = ", ".join(f"if({s.condition}, {n}, null)" for n, s in enumerate(selections))
+        rows = select_shared(catalog, f"*, explode(array({keeping})) AS _index", selections)
+        return rows.where(F.isnotnull("_index")).select("_index", *fields).toDF(*keys)
+
+    source, target = map(keys_of, zip(*(iteration.sides for iteration in scan)))
+    unmatched = reconcile_keys(source, target, keys)
+    # A row without a side gives a verdict to each iteration whose keys all match.
+    placeholders = catalog.spark.range(0, len(scan), numPartitions=1).toDF("_index")
+    verdicts = reconciliation_verdict(union_all([unmatched, placeholders]), "_index")
+    return sorted(verdicts.collect(), key=lambda verdict: verdict["_index"])
+
+
 def _bindings(sql: str, params: dict[str, Any]) -> dict[str, Any]:
     """The members that ``sql`` may ask for. Spare ones need not be anything that Spark can bind."""
     return {
