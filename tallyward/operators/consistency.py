@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, NullType, NumericType, StringType
+from pyspark.sql.types import MapType, NullType, NumericType, StringType, StructType
 
 from tallyward.functions.columns import ColumnOrName, union_all
 from tallyward.functions.times import instant
@@ -16,7 +16,7 @@ from tallyward.functions.verdicts import (
     fails_if,
     relative_difference,
 )
-from tallyward.schemas import DOUBLE, STRING
+from tallyward.schemas import DOUBLE, STRING, schema_of
 
 METRICS = MapType(STRING, DOUBLE)
 
@@ -27,24 +27,40 @@ def measure_metrics(query: DataFrame) -> DataFrame:
     Names are upper-cased and values are doubles. A query without a row has no metrics. A repeated
     name or a column that cannot be a number raises at once; a second row fails the job.
     """
-    names = [name.upper() for name in query.columns]
-    if len(set(names)) < len(names):
-        raise ValueError(f"Metric names repeat: {', '.join(names)}")
-    for field in query.schema:
-        if not isinstance(field.dataType, (NumericType, StringType, NullType)):
-            raise ValueError(f"Metric {field.name} is a {field.dataType.simpleString()}")
-
+    names = _metric_names(query.schema)
     plain = [f"metric_{index}" for index in range(len(names))]
     values = F.array(*(F.col(name).cast("double") for name in plain))
     only_row = F.when(
         F.count("*") > 1, F.raise_error("A metric query returned more than one row.")
     ).otherwise(F.first(values))
-    metrics = F.map_filter(F.map_from_arrays(F.lit(names), only_row), lambda _, v: v.isNotNull())
+    metrics = _filled_metrics(names, only_row)
     # A second row settles the matter, so a query that returns a whole table need not finish.
     first_rows = query.toDF(*plain).limit(2)
     return first_rows.agg(F.coalesce(metrics, F.create_map().cast(METRICS)).alias("metrics"))
 
 
+def metrics_of(row: Column, schema: StructType) -> Column:
+    """The map of :func:`measure_metrics` from a struct with the one row of a query's ``schema``."""
+    names = _metric_names(schema)
+    plain = {f"metric_{index}": DOUBLE for index in range(len(names))}
+    numbers = row.cast(schema_of(**plain))
+    return _filled_metrics(names, F.array(*(numbers[name] for name in plain)))
+
+
+def _metric_names(schema: StructType) -> list[str]:
+    names = [name.upper() for name in schema.names]
+    if len(set(names)) < len(names):
+        raise ValueError(f"Metric names repeat: {', '.join(names)}")
+    for field in schema:
+        if not isinstance(field.dataType, (NumericType, StringType, NullType)):
+            raise ValueError(f"Metric {field.name} is a {field.dataType.simpleString()}")
+    return names
+
+
+def _filled_metrics(names: list[str], values: Column) -> Column:
+    return F.map_filter(F.map_from_arrays(F.lit(names), values), lambda _, v: v.isNotNull())
+
+
 def compared_metrics() -> Column:
     """For each name in both ``source_metrics`` and ``target_metrics``, its values and difference.
 

@@ -3,19 +3,21 @@
 import re
 import threading
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Hashable, Iterable, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import batched, chain
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tallyward.functions.verdicts import FRESHNESS, UNIQUENESS
-from tallyward.operators.consistency import measure_metrics
+from tallyward.operators.consistency import measure_metrics, metrics_of
 from tallyward.operators.shared_scans import measure_table
 from tallyward.plans.concurrency import map_concurrently
 from tallyward.plans.declared import Failure, attempt
+from tallyward.plans.selections import as_selection, shared_totals, totalled_columns
 from tallyward.sources.catalogs import Catalog
 
 # Few enough for their aggregates to stay within whole-stage code generation.
@@ -93,7 +95,8 @@ def measure_all(
     All SQL is analysed before any of it runs. An invalid probe then leaves its scan without
     splitting it, and a probe whose tasks all need an invalid one too is not measured.
     """
-    analysed = map_concurrently(catalog.spark, partial(_analyse, catalog), _scans(chain(*needs)))
+    scans = _scans(catalog, chain(*needs))
+    analysed = map_concurrently(catalog.spark, partial(_analyse, catalog), scans)
     planned = list(chain(*analysed))
     readings = {
         scan[0]: plan for scan, plan in planned if len(scan) == 1 and isinstance(plan, Failure)
@@ -106,14 +109,28 @@ def measure_all(
     return readings
 
 
-def _scans(probes: Iterable[Probe]) -> list[Scan]:
-    """All freshness and uniqueness probes of one table share a scan."""
-    sharing = defaultdict(list)
-    for probe in dict.fromkeys(probes):
-        sharing[probe if isinstance(probe, Metrics) else probe.target].append(probe)
+def _scans(catalog: Catalog, probes: Iterable[Probe]) -> list[Scan]:
+    """All freshness and uniqueness probes of one table share a scan, and so do alike totals."""
+    distinct, sharing = list(dict.fromkeys(probes)), defaultdict(list)
+    subjects = map_concurrently(catalog.spark, partial(_subject, catalog), distinct)
+    for probe, subject in zip(distinct, subjects):
+        sharing[subject].append(probe)
     return [scan for alike in sharing.values() for scan in batched(alike, _PROBES_PER_SCAN)]
 
 
+def _subject(catalog: Catalog, probe: Probe) -> Hashable:
+    """What the probes of one scan have in common.
+
+    Totals must be of the same columns. A query with a narrow filter would otherwise have its
+    columns read for all the rows that a wider one keeps.
+    """
+    if not isinstance(probe, Metrics):
+        return probe.target
+    selection = as_selection(catalog, probe.query)
+    columns = totalled_columns(selection) if selection else None
+    return probe if columns is None else (selection.table, columns)
+
+
 def _analyse(catalog: Catalog, scan: Scan) -> list[tuple[Scan, Plan]]:
     """The scan with its plan, or else each invalid probe alone and all valid ones together."""
     plan = _try_plan(catalog, scan)
@@ -132,7 +149,7 @@ def _try_plan(catalog: Catalog, scan: Scan) -> Plan:
 def _plan(catalog: Catalog, scan: Scan) -> DataFrame:
     """The query that gives one row of measurements for each probe of a scan, in order."""
     if isinstance(scan[0], Metrics):
-        return measure_metrics(catalog.query(scan[0].query))
+        return _plan_metrics(catalog, [probe.query for probe in scan])
     texts = (text for probe in scan for text in astuple(probe)[1:])
     return measure_table(
         catalog.table(scan[0].target, *texts),
@@ -142,6 +159,15 @@ def _plan(catalog: Catalog, scan: Scan) -> DataFrame:
     )
 
 
+def _plan_metrics(catalog: Catalog, queries: Sequence[str]) -> DataFrame:
+    declared = [catalog.query(sql) for sql in queries]
+    if len(declared) == 1:
+        return measure_metrics(declared[0])
+    totals = shared_totals(catalog, [as_selection(catalog, sql) for sql in queries])
+    metrics = (metrics_of(totals[index], query.schema) for index, query in enumerate(declared))
+    return totals.select(F.explode(F.array(*metrics)).alias("metrics"))
+
+
 def _isolate(catalog: Catalog, scan: Scan, plan: Plan) -> dict[Probe, Reading]:
     """Measure a scan. If its data makes it fail, halve it until the failing probes stand alone."""
     readings = plan if isinstance(plan, Failure) else attempt(lambda: _measure(plan))

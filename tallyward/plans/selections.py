@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -15,6 +16,11 @@ _CLAUSES = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _MARKER = re.compile(r":(\w+)")
+_TOTAL = re.compile(r"\b(?:count|sum|min|max|avg)\(\s*(\*|\w+)\s*\)", re.IGNORECASE)
+# Quotes, comments and unknown functions, any of which could hide an aggregate or imitate one.
+_BEYOND_ARITHMETIC = re.compile(
+    r"[^\w\s,.()+*/-]|--|/\*|\b(?!(?:abs|cast|coalesce|nullif|round)\b)\w+\s*\(", re.IGNORECASE
+)
 
 
 class Selection(NamedTuple):
@@ -57,3 +63,24 @@ def select_shared(catalog: Catalog, columns: str, selections: Sequence[Selection
     wanted = " OR ".join(selection.condition for selection in selections)
     params = {name: value for selection in selections for name, value in selection.params.items()}
     return catalog.query(f"SELECT {columns} FROM {selections[0].table} WHERE {wanted}", params)
+
+
+def totalled_columns(selection: Selection) -> frozenset[str] | None:
+    """The columns that a selection sums up, or None unless it is arithmetic on plain totals.
+
+    A plain total is the count, sum, minimum, maximum or average of a column, or the count of rows.
+    """
+    arguments = _TOTAL.findall(selection.columns.lower())
+    if not arguments or _BEYOND_ARITHMETIC.search(_TOTAL.sub("0", selection.columns)):
+        return None
+    return frozenset(arguments) - {"*"}
+
+
+def shared_totals(catalog: Catalog, selections: Sequence[Selection]) -> DataFrame:
+    """One row with a struct for each selection of plain totals, from one scan of their table."""
+
+    def totals(index: int, selection: Selection) -> str:
+        own_rows = f" FILTER (WHERE {selection.condition})"
+        return f"struct({_TOTAL.sub(lambda m: m[0] + own_rows, selection.columns)}) AS _row_{index}"
+
+    return select_shared(catalog, ", ".join(starmap(totals, enumerate(selections))), selections)

@@ -149,6 +149,47 @@ def test_one_key_under_several_filters_shares_a_scan(spark, catalog, scan_sizes)
     assert scan_sizes == [4]
 
 
+def test_totals_of_the_same_column_share_a_scan(spark, catalog, scan_sizes):
+    queries = {
+        "all": "select count(*) as n, sum(id) as spare from things",
+        "later": "select round(avg(ID)) as n from things where id between 2 and 3;",
+        "timed": "select max(id) as n from things where seen is not null -- so far",
+        "none": "select count(id) + 3 as n from things where label = 'z'",
+    }
+    suite = definitions(spark, *(_consistent(name, sql) for name, sql in queries.items()))
+    results = _results(run_checks(suite, catalog, as_of=NOW))
+    assert results == {"all": "OK", "later": "OK", "timed": "KO", "none": "OK"}
+    assert sorted(scan_sizes) == [1, 4]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "1"), (1, "1"), (None, None), (2, ""), (None, "x")]])
+def test_shared_totals_equal_those_of_each_query_alone(spark, tmp_path, monkeypatch, rows):
+    frame(spark, "id long, label string", rows).coalesce(1).write.parquet(f"{tmp_path}/t.parquet")
+    queries = [
+        "select sum(id), count(*), -min(id) as least from t",
+        "select sum(id) as n, count(id) from t where label is null",
+        "select sum(id) as n, count_if(true) as kept from t where id = 1",
+        "select count(distinct id) as n from t where id = 1",
+        "select sum(id) as n, length('count(*)') as text from t where id = 1",
+        "select sum(id) as n from t where id > 0 group by label",
+        "select sum(id) as n from t where id > 0 having n > 9",
+        "select sum(id) over () as n from t where id = 2",
+        "select sum(id) as n, max(id) as N from t",
+        "select 1 / count(id) as n from t where id > 9",
+        "select min(label) as n from t where id = 1",
+        "select max(label) as n from t",
+    ]
+    suite = definitions(spark, *(_consistent(str(n), sql) for n, sql in enumerate(queries)))
+
+    def outcomes() -> list:
+        measured = run_checks(suite, FolderCatalog(ParquetFolder(spark, tmp_path), "lake"))
+        return measured.select("check_id", "result", "message", "source_metrics").collect()
+
+    together = outcomes()
+    monkeypatch.setattr(probes, "_PROBES_PER_SCAN", 1)
+    assert_rows(together, outcomes())
+
+
 def test_a_cast_fails_only_the_checks_that_keep_its_row(spark, catalog):
     key = "cast(if(id = 3, label, '1') as int)"
     checks = (definition(str(n), columns_key=key, where_clause=f"id <= {n}") for n in (1, 2, 3))
