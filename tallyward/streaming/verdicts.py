Search the stored runs once per batch in reconcile_and_alert

Symptom: Each later batch of the alert monitor searched the stored runs twice for the few that it reopens.
Fix: The reopened runs are stored once in the shared folder, and both steps read them from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 647 -> 647 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.77 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1862 -> 1426 s, shuffle 3.04 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 27.85 -> 16.59 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 530 -> 523 s, shuffle 0.52 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.77 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -129,11 +129,13 @@ class AlertMonitor(StreamConsumer):
 
         recent = self.runs.read().where(_may_be_reopened(starts))
         replayed = lookup_join(recent, starts, DEFINITION_KEY).where(reopened).drop("since")
+        # Ordering reads its input more than once, which must not repeat the search of all runs.
+        timeline = materialize(anchors.unionByName(replayed))
 
         verdicts = F.struct("previous_result", "result")
         formerly = union_all([anchors, stored.where(reopened)])
         return (
-            verdict_changes(anchors.unionByName(replayed))
+            verdict_changes(timeline)
             .join(formerly.select(*RUN_KEY, verdicts.alias("formerly")), list(RUN_KEY), "full")
             .where(~verdicts.eqNullSafe(F.col("formerly")))
         )

@@ -9,6 +9,7 @@ from pyarrow import parquet
 
 from tallyward import Catalog, ResultHistory, run_due_checks
 from tallyward.jobs import streams
+from tallyward.operators.history import verdict_changes
 from tallyward.session import default_settings
 from tallyward.sources.tables import Table
 from tallyward.streaming.verdicts import AlertMonitor, StatusBoard
@@ -120,6 +121,22 @@ class TestLateVerdicts:
         counts = monitor.read().groupBy("alert").count()
         assert_rows(counts, [("OPENED", 30), ("CHANGED", 30), ("RECOVERED", 30)])
 
+    def test_ordering_a_batch_does_not_read_all_runs_again(
+        self, results, tmp_path, monkeypatch, either_route
+    ):
+        self.record(results, (50, "OK"), (30, "KO"))
+        monitor = AlertMonitor(results.stream(), f"{tmp_path}/alerts").catch_up()
+        files = []
+
+        def ordered(rows):
+            files.extend(rows.inputFiles())
+            return verdict_changes(rows)
+
+        monkeypatch.setattr("tallyward.streaming.verdicts.verdict_changes", ordered)
+        self.record(results, (20, "OK"), (20, "OK"), (10, None))
+        assert_rows(monitor.catch_up().read().select("alert"), [("OPENED",), ("RECOVERED",)])
+        assert files and set(files).isdisjoint(monitor.runs.read().inputFiles())
+
     def test_the_board_takes_back_a_pass_that_failed_after_all(self, results, tmp_path):
         def board():
             return StatusBoard(results.stream(), f"{tmp_path}/board").catch_up().read()
