@@ -185,10 +185,11 @@ def reconcile_and_alert(
 
     sides = ("source_only", "target_only")
     counts = [as_whole_number(member("details", side.upper())).alias(side) for side in sides]
+    raised = monitor.read().where(F.col("executed_at").isin(instant(yesterday), instant(as_of)))
     return (
         history.read_commit(*names)
         .select(*RUN_KEY, "check_name", "check_type", "result", *counts)
-        .join(monitor.read().select(*RUN_KEY, "alert"), list(RUN_KEY), "left")
+        .join(raised.select(*RUN_KEY, "alert"), list(RUN_KEY), "left")
     )
 
 

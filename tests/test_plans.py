@@ -5,12 +5,12 @@ import re
 import pytest
 
 from tallyward import check_freshness, check_uniqueness, reconcile_keys
-from tallyward.jobs import estimates, history, learning, readings, warehouse
+from tallyward.jobs import estimates, history, learning, readings, suites, warehouse
 from tallyward.jobs.lake import Lake
 from tallyward.operators.changes import capture_changes, merge_rows
 from tallyward.operators.freshness import measure_freshness
 from tallyward.operators.shared_scans import measure_table
-from tests.support import NO_BROADCAST, large_table_routes, plan_of, settings
+from tests.support import NO_BROADCAST, large_table_routes, plan_of, settings, write_lake
 
 
 @pytest.fixture(autouse=True)
@@ -74,6 +74,12 @@ def test_key_reconciliation_is_one_shuffle_and_no_join(spark, small_lake):
     assert _columns_read(plan) == [{"reading_id"}] * 2
 
 
+def test_only_the_alerts_of_the_reconciled_days_are_read_back(spark, tmp_path):
+    plan = plan_of(suites.reconcile_and_alert(spark, write_lake(tmp_path)))
+    (alerts,) = re.findall(r"PushedFilters: (.*) ReadSchema: .*previous_result", plan)
+    assert "In(executed_at, [2024-01-30" in alerts
+
+
 @pytest.mark.parametrize(
     "job, shuffles",
     [
